@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from stewardlake.assistant.questions import DEFAULT_TOP_K
 from stewardlake.functions.vectors import DIMENSIONS, is_usable
-from stewardlake.operators.centres import MAX_CENTRES, Centres, fit_centres
+from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
 from stewardlake.operators.nearest import nearest
-from stewardlake.session import materialize
+from stewardlake.operators.sizing import spread
+from stewardlake.session import checkpoint
 from stewardlake.sources.store import Store, replace
 
 TRAINING_ROWS_PER_CELL = 64
-TRAINING_ITERATIONS = 6
+TRAINING_STEPS = 8
+TRAINING_TOLERANCE = 0.1
+
+_VECTOR_BYTES_PER_TASK = 1 << 19
 
 
 class VectorIndex:
@@ -34,26 +38,24 @@ class VectorIndex:
         chunk_count = max(chunks.count(), 1)
         cells = cells or min(math.isqrt(chunk_count), MAX_CENTRES)
         usable = chunks.where(is_usable(F.col("embedding"), self.dimensions)).select("chunk_id", "embedding")
-        fraction = cells * TRAINING_ROWS_PER_CELL / chunk_count
-        training = usable
-        if fraction < 1:
-            sample = materialize(usable.sample(fraction, seed=0))
-            cores = chunks.sparkSession.sparkContext.defaultParallelism
-            training = usable if sample.isEmpty() else sample.repartition(min(cores, cells))
-        centres = fit_centres(training, cells, TRAINING_ITERATIONS, init="random")
-        filed = usable.withColumn("cell", Centres(centres, self.dimensions).closest(F.col("embedding"))[0])
+        usable = spread(usable, _VECTOR_BYTES_PER_TASK)
+        sample = usable.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / chunk_count), seed=0)
+        centres = self._train(sample, cells)
+        if centres.count == 0:
+            centres = self._train(usable, cells)
+        filed = usable.withColumn("cell", centres.closest(F.col("embedding"))[0])
         # Files then hold few cells each, which lets a search skip most of them; a huge cell is split among files.
         by_cell = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        self.store.commit(replace("centres", centres), replace("cells", by_cell))
+        self.store.commit(replace("centres", centres.to_table()), replace("cells", by_cell))
 
     def search(self, questions: DataFrame, top_k: int = DEFAULT_TOP_K, cells_searched: int | None = None) -> DataFrame:
         """(question_id, hit_rank, chunk_id, similarity_score) for distinct questions with an embedding.
 
         More `cells_searched` find more of the true neighbours; the default is twice the square root of all cells.
         """
-        centres = Centres(self.store.read("centres"), self.dimensions)
+        centres = Centres.from_table(self.store.read("centres"), self.dimensions)
         closest = centres.closest(F.col("embedding"), cells_searched or math.ceil(2 * math.sqrt(centres.count)))
-        routed = materialize(questions.select("question_id", "embedding", closest.alias("cells")))
+        routed = checkpoint(questions.select("question_id", "embedding", closest.alias("cells")))
         wanted_cells = [row.cell for row in routed.selectExpr("explode(cells) AS cell").distinct().collect()]
 
         probes = routed.where("cells IS NOT NULL").selectExpr(
@@ -70,3 +72,7 @@ class VectorIndex:
             .where(F.col("hit_rank") <= top_k)
             .selectExpr("probe_id AS question_id", "hit_rank", "point_id AS chunk_id", "cosine AS similarity_score")
         )
+
+    def _train(self, vectors: DataFrame, cells: int) -> Centres:
+        training = checkpoint(vectors.select("embedding").hint("rebalance"))
+        return k_means(training, cells, self.dimensions, TRAINING_STEPS, TRAINING_TOLERANCE).means

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +20,18 @@ from stewardlake.schemas import TEXT, VECTOR, struct
 # should open connections or load weights on first use.
 EmbeddingModel = Callable[[list[str]], Sequence[Sequence[float]]]
 
+_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
 
 def hashed_words(texts: list[str]) -> np.ndarray:
     """An offline model: signed counts of hashed words, so that texts with words in common are similar."""
-    words = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
-    coded = pc.utf8_trim(words.flatten(), ".,;:!?()\"'").dictionary_encode()
-    hashes = np.array([zlib.crc32(word.encode()) for word in coded.dictionary.to_pylist()], dtype=np.int64)
-    hashes = hashes[np.asarray(coded.indices)]
-    cells = np.asarray(words.value_parent_indices()) * DIMENSIONS + hashes % DIMENSIONS
-    counts = np.bincount(cells, 1.0 - 2.0 * (hashes >> 31), len(texts) * DIMENSIONS).reshape(-1, DIMENSIONS)
-    # Half a count for the text as a whole tells reorderings apart, and no sum of whole counts can cancel it.
-    counts[np.arange(len(texts)), [zlib.crc32(text.encode()) % DIMENSIONS for text in texts]] += 0.5
+    counts = np.zeros((len(texts), DIMENSIONS))
+    for row, text in zip(counts, texts):
+        words = text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
+        hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+        row += np.bincount(hashes % DIMENSIONS, 1.0 - 2.0 * (hashes >> 31), DIMENSIONS)
+        # Half a count for the text as a whole tells reorderings apart, and no sum of whole counts can cancel it.
+        row[zlib.crc32(text.encode()) % DIMENSIONS] += 0.5
     return unit_rows(counts)
 
 

@@ -16,6 +16,7 @@ from stewardlake.functions.text import file_suffix
 from stewardlake.operators.keys import last_per_key
 from stewardlake.operators.sizing import spread_by
 from stewardlake.session import scratch_folder
+from stewardlake.sources.document_files import read_document_files
 from stewardlake.sources.store import Store, replace
 from stewardlake.sources.tables import Tables
 
@@ -27,9 +28,10 @@ def open_knowledge_base(tables: Tables) -> KnowledgeBase:
     return base
 
 
-def validate_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each upload and update with its defaults filled in, and a reject_reason if it is refused."""
-    checked = validate_requests(_requests(spark, folder, *FILE_REQUESTS))
+def validate_document_files(spark: SparkSession, folder: str, files_folder: str | None = None) -> DataFrame:
+    """Each upload and update, or each file in `files_folder`, with its defaults and a reject_reason if refused."""
+    requests = read_document_files(spark, files_folder) if files_folder else _requests(spark, folder, *FILE_REQUESTS)
+    checked = validate_requests(requests)
     return checked.select(
         "request_id", "request_type", "doc_id", "suffix", "size_bytes", "language", "doc_type", "reject_reason"
     ).distinct()

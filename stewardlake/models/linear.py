@@ -39,11 +39,15 @@ def tokens(**features: str) -> Column:
 
 @dataclass(frozen=True)
 class TokenModel(ABC):
-    """A model kept in a store. Subclasses say what is learnt and how it is measured."""
+    """A model kept in a store. Subclasses say what is learnt and how it is measured.
+
+    `shrinkage` pulls each token's weight towards 0 with about the force of that many rows. It reins in rare tokens
+    and fades for common ones, whatever the size of the data.
+    """
 
     store: Store
     features: int = 1 << 14
-    regularisation: float = 0.01
+    shrinkage: float = 10.0
     iterations: int = 20
 
     metric: ClassVar[str]
@@ -58,7 +62,10 @@ class TokenModel(ABC):
         model_path = None
         if "train" in sizes:
             model_path = self.store.new_path("model")
-            self._fit(self._hashed(examples.where("data_split = 'train'"), self.features)).write().save(model_path)
+            train = self._hashed(examples.where("data_split = 'train'"), self.features)
+            penalty = self.shrinkage / sizes["train"]
+            model = self._fit(train, regParam=penalty, standardization=False, maxIter=self.iterations, tol=1e-4)
+            model.write().save(model_path)
         scored = self._score_with(model_path, examples)
         value = self._quality(scored.where("data_split = 'test'")) if model_path and "test" in sizes else None
 
@@ -89,7 +96,7 @@ class TokenModel(ABC):
         return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True).transform(examples)
 
     @abstractmethod
-    def _fit(self, train: DataFrame) -> Model:
+    def _fit(self, train: DataFrame, **settings: float) -> Model:
         """Learn from rows with `features` and `label`."""
 
     @abstractmethod
@@ -108,8 +115,8 @@ class ProbabilityModel(TokenModel):
     model_class = LogisticRegressionModel
     uninformed = 0.5
 
-    def _fit(self, train: DataFrame) -> Model:
-        learner = LogisticRegression(family="binomial", regParam=self.regularisation, maxIter=self.iterations, tol=1e-4)
+    def _fit(self, train: DataFrame, **settings: float) -> Model:
+        learner = LogisticRegression(family="binomial", **settings)
         return learner.fit(train.withColumn("label", F.col("label").cast("double")))
 
     def _estimate(self) -> Column:
@@ -126,8 +133,8 @@ class PositiveAmountModel(TokenModel):
     metric = "mean_absolute_error"
     model_class = LinearRegressionModel
 
-    def _fit(self, train: DataFrame) -> Model:
-        learner = LinearRegression(solver="l-bfgs", regParam=self.regularisation, maxIter=self.iterations, tol=1e-4)
+    def _fit(self, train: DataFrame, **settings: float) -> Model:
+        learner = LinearRegression(solver="l-bfgs", **settings)
         return learner.fit(train.withColumn("label", F.log("label")))
 
     def _estimate(self) -> Column:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardlake.assistant.confidence import score_confidence
+from stewardlake.assistant.questions import accepted_questions
+from stewardlake.assistant.retrieval import search_with_fallback
 from stewardlake.models import subjects
+from stewardlake.models.case_mix import observed_to_expected
 from stewardlake.models.examples import deviation_examples, duration_examples, prescribing_examples
 from stewardlake.models.linear import PositiveAmountModel, ProbabilityModel
 from stewardlake.session import scratch_folder
@@ -15,16 +19,20 @@ from stewardlake.sources.tables import Tables
 
 def predict_prescribing(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's chance of getting an antimicrobial, given their symptoms and setting."""
-    examples = prescribing_examples(Landing.from_tables(Tables(spark, folder)))
-    scored = ProbabilityModel(_model_store(spark)).fit_and_score(examples)
+    scored = _scored_patients(spark, folder)
     return scored.selectExpr("patient_id", "data_split", "label AS treated", "estimate AS probability")
 
 
+def institution_case_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's treated patients against the number that its patients' symptoms and setting predict."""
+    return observed_to_expected(_scored_patients(spark, folder))
+
+
 def predict_guideline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Each treatment's chance of departing from the drug guideline, also where nobody assessed that."""
     tables = Tables(spark, folder)
     examples = deviation_examples(tables["treatments"], tables["outpatients"])
-    scored = ProbabilityModel(_model_store(spark), regularisation=0.1).fit_and_score(examples)
+    scored = ProbabilityModel(_model_store(spark)).fit_and_score(examples)
     return scored.selectExpr("treatment_id", "data_split", "label AS deviates", "estimate AS probability")
 
 
@@ -40,5 +48,18 @@ def cluster_questions(spark: SparkSession, folder: str, max_subjects: int = subj
     return subjects.cluster_questions(Tables(spark, folder)["questions"], _model_store(spark), max_subjects)
 
 
+def knowledge_gaps(spark: SparkSession, folder: str, max_subjects: int = subjects.MAX_SUBJECTS) -> DataFrame:
+    """Per subject, how many valid questions the knowledge base cannot answer with confidence."""
+    tables = Tables(spark, folder)
+    accepted = accepted_questions(tables["questions"])
+    graded = score_confidence(accepted, search_with_fallback(accepted, tables["chunk_vectors"]))
+    return subjects.knowledge_gaps(subjects.cluster_questions(accepted, _model_store(spark), max_subjects), graded)
+
+
+def _scored_patients(spark: SparkSession, folder: str) -> DataFrame:
+    examples = prescribing_examples(Landing.from_tables(Tables(spark, folder)))
+    return ProbabilityModel(_model_store(spark)).fit_and_score(examples)
+
+
 def _model_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "model"))

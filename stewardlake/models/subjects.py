@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.vectors import DIMENSIONS, is_usable
-from stewardlake.operators.centres import Centres, fit_centres, mean_directions
-from stewardlake.session import materialize
+from stewardlake.operators.centres import Centres, Clustering, k_means
+from stewardlake.session import checkpoint
 from stewardlake.sources.store import Store, replace
 
 SUBJECT_CENTRES = "subject_centres"
 MAX_SUBJECTS = 32
-MAX_ITERATIONS = 30
+MAX_STEPS = 50
+
+# The share of questions that may be left closer to another subject's centre than to their own.
+TOLERANCE = 0.02
 
 
 def cluster_questions(
@@ -22,19 +25,37 @@ def cluster_questions(
 
     `similarity` is the cosine to the mean direction of the question's group. These centres are kept in the store.
     """
-    usable = materialize(_usable(questions, dimensions))
-    members = materialize(_assigned(usable, Centres(fit_centres(usable, max_subjects, MAX_ITERATIONS), dimensions)))
-    # k-means stops one step short: its centres are the means of the groups before the last assignment.
-    store.commit(replace(SUBJECT_CENTRES, mean_directions(members.withColumnRenamed("cluster_id", "centre_id"))))
+    usable = checkpoint(_usable(questions, dimensions))
+    clustering = k_means(usable, max_subjects, dimensions, MAX_STEPS, TOLERANCE)
+    store.commit(replace(SUBJECT_CENTRES, clustering.means.to_table()))
+    members = checkpoint(_assigned(usable, clustering))
     one_row_per_subject = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    scored = _with_similarity(members, Centres(store.read(SUBJECT_CENTRES), dimensions))
-    return scored.join(F.broadcast(one_row_per_subject), "cluster_id").select(*scored.columns, "cluster_size")
+    return members.join(F.broadcast(one_row_per_subject), "cluster_id").select(*members.columns, "cluster_size")
 
 
 def assign_questions(questions: DataFrame, store: Store, dimensions: int = DIMENSIONS) -> DataFrame:
     """(question_id, cluster_id, similarity) for later questions, by the stored centres."""
-    centres = Centres(store.read(SUBJECT_CENTRES), dimensions)
-    return _with_similarity(_assigned(_usable(questions, dimensions), centres), centres)
+    centres = Centres.from_table(store.read(SUBJECT_CENTRES), dimensions)
+    return _assigned(_usable(questions, dimensions), Clustering(centres, centres))
+
+
+def knowledge_gaps(members: DataFrame, graded: DataFrame) -> DataFrame:
+    """Per subject: the share of its graded questions that were escalated, and the most typical of those.
+
+    Subjects with many escalations are the ones to write documents for.
+    """
+    typicality = "if(escalate, struct(similarity, question_id), NULL)"
+    return (
+        members.join(graded, "question_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.expr("count(*) AS questions"),
+            F.expr("count_if(escalate) AS escalated"),
+            F.expr("count_if(escalate) / count(*) AS escalation_rate"),
+            F.expr("avg(best_score) AS mean_best_score"),
+            F.expr(f"max_by(question, {typicality}) AS typical_escalated_question"),
+        )
+    )
 
 
 def _usable(questions: DataFrame, dimensions: int) -> DataFrame:
@@ -42,10 +63,8 @@ def _usable(questions: DataFrame, dimensions: int) -> DataFrame:
     return usable.select("question_id", "embedding").dropDuplicates(["question_id"])
 
 
-def _assigned(questions: DataFrame, centres: Centres) -> DataFrame:
-    return questions.withColumn("cluster_id", centres.closest(F.col("embedding"))[0])
-
-
-def _with_similarity(members: DataFrame, centres: Centres) -> DataFrame:
-    similarity = centres.similarity(F.col("embedding"), F.col("cluster_id"))
+def _assigned(questions: DataFrame, clustering: Clustering) -> DataFrame:
+    embedding = F.col("embedding")
+    similarity = clustering.means.similarity(embedding, F.col("cluster_id"))
+    members = questions.withColumn("cluster_id", clustering.assigners.closest(embedding)[0])
     return members.select("question_id", "cluster_id", similarity.alias("similarity"))

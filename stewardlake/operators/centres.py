@@ -1,94 +1,188 @@
-"""Centres of groups of embeddings under cosine similarity."""
+"""Spherical k-means: centres of groups of embeddings under cosine similarity.
+
+Each step is one Spark job. Tasks assign their rows with a matrix product and add them up per centre, and Spark merges
+those sums. Spark ML's k-means compares one pair of vectors at a time, which is too slow for thousands of centres, and
+can fail on data with many equal vectors.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stewardlake.functions.vectors import to_list_array, unit_rows, usable_vectors
-from stewardlake.schemas import DOUBLE, INT, VECTOR, struct
+from stewardlake.schemas import DOUBLE, INT, LONG, VECTOR, struct
 
 # Every task holds all centres; this many take 48 MiB at 768 dimensions.
 MAX_CENTRES = 16_384
 
-CENTRES = struct(centre_id=INT, centre=VECTOR)
-
+_SEED_ROWS_PER_CENTRE = 16
+_MAX_CAREFUL_SEEDS = 128
 _ROWS_PER_PRODUCT = 512
 
-
-def fit_centres(vectors: DataFrame, count: int, iterations: int, init: str = "k-means||") -> DataFrame:
-    """At most `count` centres (centre_id, centre) for the usable `embedding` column, by spherical k-means."""
-    if not 1 <= count <= MAX_CENTRES:
-        raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}")
-    if count == 1 or vectors.isEmpty():
-        return mean_directions(vectors.withColumn("centre_id", F.lit(0)))
-    k_means = KMeans(k=count, maxIter=iterations, initMode=init, distanceMeasure="cosine", seed=0)
-    matrix = np.array(k_means.fit(vectors.select(array_to_vector("embedding").alias("features"))).clusterCenters())
-    ids = np.arange(len(matrix), dtype=np.int32)
-    centres = pa.table({"centre_id": ids, "centre": to_list_array(matrix.astype(np.float32), ids, len(ids))})
-    return vectors.sparkSession.createDataFrame(centres, CENTRES)
-
-
-def mean_directions(members: DataFrame) -> DataFrame:
-    """For rows (centre_id, embedding): each group's mean embedding, every member scaled to length 1 first."""
-    vectors = members.select("centre_id", array_to_vector("embedding").alias("vector"))
-    units = Normalizer(inputCol="vector", outputCol="unit").transform(vectors)
-    return units.groupBy("centre_id").agg(vector_to_array(Summarizer.mean(F.col("unit")), "float32").alias("centre"))
+_CENTRES = struct(centre_id=INT, centre=VECTOR)
+_PARTIAL_SUMS = struct(centre_id=INT, total=ArrayType(DOUBLE), members=LONG, moved=LONG)
 
 
 class Centres:
-    """A table of at most `MAX_CENTRES` centres, broadcast so that embeddings are compared with them in place."""
-
-    def __init__(self, centres: DataFrame, dimensions: int) -> None:
-        table = centres.toArrow().sort_by("centre_id")
-        if len(table) > MAX_CENTRES:
-            raise ValueError(f"{len(table)} centres are too many to broadcast")
-        rows, matrix = usable_vectors(table["centre"], dimensions)
-        self.count = len(rows)
-        self._dimensions = dimensions
-        self._shared = centres.sparkSession.sparkContext.broadcast(
-            (np.asarray(table["centre_id"])[rows], unit_rows(matrix))
-        )
+    """At most `MAX_CENTRES` directions with ascending ids, broadcast so that rows are compared with them in place."""
+
+    def __init__(self, spark: SparkSession, ids: np.ndarray, directions: np.ndarray) -> None:
+        if len(ids) > MAX_CENTRES:
+            raise ValueError(f"{len(ids)} centres are too many to broadcast")
+        self.spark = spark
+        self.count, self.dimensions = directions.shape
+        self.shared = spark.sparkContext.broadcast((ids.astype(np.int32), unit_rows(directions)))
+
+    @classmethod
+    def from_table(cls, centres: DataFrame, dimensions: int) -> Centres:
+        """Load centres that `to_table` has stored."""
+        return _centres_in(centres.sparkSession, centres.toArrow(), dimensions)
+
+    def to_table(self) -> DataFrame:
+        """The rows (centre_id, centre)."""
+        ids, units = self.shared.value
+        table = pa.table([ids, to_list_array(units, np.arange(self.count), self.count)], _CENTRES.names)
+        return self.spark.createDataFrame(table, _CENTRES)
 
     def closest(self, embedding: Column, count: int = 1) -> Column:
         """The ids of the `count` most similar centres, best first; null for an unusable embedding."""
-        shared, dimensions, count = self._shared, self._dimensions, min(count, self.count)
+        shared, dimensions, count = self.shared, self.dimensions, min(count, self.count)
         if count == 0:
             return F.lit(None).cast("array<int>")
 
         @F.arrow_udf(ArrayType(INT))
         def closest_centres(embeddings: pa.Array) -> pa.Array:
-            ids, units = shared.value
+            ids, centres = shared.value
             rows, vectors = usable_vectors(embeddings, dimensions)
-            best = np.empty((len(rows), count), dtype=np.int32)
-            for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-                scores = unit_rows(vectors[start : start + _ROWS_PER_PRODUCT]) @ units.T
-                order = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1)[:, :count]
-                best[start : start + _ROWS_PER_PRODUCT] = ids[order]
-            return to_list_array(best, rows, len(embeddings))
+            return to_list_array(ids[_closest(unit_rows(vectors), centres, count)], rows, len(embeddings))
 
         return closest_centres(embedding)
 
     def similarity(self, embedding: Column, centre_id: Column) -> Column:
         """The cosine between a usable embedding and the named centre; 0 if that centre has no direction."""
-        shared, dimensions = self._shared, self._dimensions
+        shared, dimensions = self.shared, self.dimensions
 
         @F.arrow_udf(DOUBLE)
         def cosine_to_centre(embeddings: pa.Array, centre_ids: pa.Array) -> pa.Array:
-            ids, units = shared.value
+            ids, centres = shared.value
             rows, vectors = usable_vectors(embeddings, dimensions)
             named = np.asarray(centre_ids)[rows]
             known = np.isin(named, ids)
             cosines = np.zeros(len(embeddings))
-            products = unit_rows(vectors[known]) * units[np.searchsorted(ids, named[known])]
+            products = unit_rows(vectors[known]) * centres[np.searchsorted(ids, named[known])]
             cosines[rows[known]] = products.sum(axis=1, dtype=np.float64).clip(-1, 1)
             return pa.array(cosines)
 
         return cosine_to_centre(embedding, centre_id)
+
+
+class Clustering(NamedTuple):
+    """A row belongs to the closest of `assigners`; `means` are the exact mean directions of the groups so formed."""
+
+    assigners: Centres
+    means: Centres
+
+
+def k_means(vectors: DataFrame, count: int, dimensions: int, max_steps: int, tolerance: float) -> Clustering:
+    """Divide the usable `embedding` column of stored rows into at most `count` groups.
+
+    Stops once no more than the share `tolerance` of the rows are closer to another group's mean than to their own.
+    """
+    if not 1 <= count <= MAX_CENTRES:
+        raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}")
+    vectors = vectors.select("embedding")
+    assigners = _seeds(vectors, count, dimensions)
+    if assigners.count == 0:
+        return Clustering(assigners, assigners)
+    means, _ = _step(vectors, assigners, assigners)
+    for _ in range(max_steps if means.count else 0):
+        next_means, moved_share = _step(vectors, means, assigners)
+        if moved_share <= tolerance:
+            break
+        assigners, means = means, next_means
+    return Clustering(assigners, means)
+
+
+def _step(vectors: DataFrame, current: Centres, previous: Centres) -> tuple[Centres, float]:
+    """The means of the groups around `current`, and the share of rows that `previous` would have put elsewhere."""
+    now, before, dimensions = current.shared, previous.shared, current.dimensions
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (ids, centres), (earlier_ids, earlier_centres) = now.value, before.value
+        totals = np.zeros(centres.shape)
+        members, moved = np.zeros((2, len(ids)), dtype=np.int64)
+        for batch in batches:
+            units = unit_rows(usable_vectors(batch["embedding"], dimensions)[1])
+            own = _closest(units, centres)[:, 0]
+            for centre in np.unique(own):
+                totals[centre] += units[own == centre].sum(axis=0, dtype=np.float64)
+            np.add.at(members, own, 1)
+            np.add.at(moved, own, ids[own] != earlier_ids[_closest(units, earlier_centres)[:, 0]])
+        used = np.flatnonzero(members)
+        sums = to_list_array(totals[used], np.arange(len(used)), len(used))
+        yield pa.record_batch([ids[used], sums, members[used], moved[used]], _PARTIAL_SUMS.names)
+
+    one_row_per_centre = (
+        vectors.mapInArrow(partial_sums, _PARTIAL_SUMS)
+        .groupBy("centre_id")
+        .agg(
+            vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("centre"),
+            F.sum("members").alias("members"),
+            F.sum("moved").alias("moved"),
+        )
+        .toArrow()
+    )
+    moved_share = np.sum(one_row_per_centre["moved"]) / np.sum(one_row_per_centre["members"])
+    return _centres_in(current.spark, one_row_per_centre, dimensions), moved_share
+
+
+def _seeds(vectors: DataFrame, count: int, dimensions: int) -> Centres:
+    """Starting centres from a sample whose size depends on `count` alone."""
+    size = min(count * _SEED_ROWS_PER_CENTRE, MAX_CENTRES)
+    sample = vectors.sample(min(1.0, size / max(vectors.count(), 1)), seed=0).toArrow()
+    units = np.unique(unit_rows(usable_vectors(sample["embedding"], dimensions)[1]), axis=0)
+    random = np.random.default_rng(0)
+    if len(units) and count <= _MAX_CAREFUL_SEEDS:
+        chosen = _spread_out(units, count, random)
+    else:
+        chosen = random.permutation(len(units))[:count]
+    return Centres(vectors.sparkSession, np.arange(len(chosen)), units[chosen])
+
+
+def _spread_out(units: np.ndarray, count: int, random: np.random.Generator, trials: int = 16) -> list[int]:
+    """Greedy k-means++: draw rows far from the seeds so far, and keep the one that brings the sample closest."""
+    chosen: list[int] = []
+    distances = np.full(len(units), 2.0)
+    while len(chosen) < count and distances.any():
+        drawn = random.choice(len(units), trials, p=distances / distances.sum())
+        outcomes = np.minimum(distances, 1 - units[drawn] @ units.T)
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        # Rounding leaves a trace of distance between equal directions.
+        distances = np.where(outcomes[best] < 1e-5, 0, outcomes[best])
+    return chosen
+
+
+def _closest(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """For each row, the positions of the `count` most similar centres."""
+    best = np.empty((len(units), count), dtype=np.int64)
+    for start in range(0, len(units), _ROWS_PER_PRODUCT):
+        scores = units[start : start + _ROWS_PER_PRODUCT] @ centres.T
+        order = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1)[:, :count]
+        best[start : start + _ROWS_PER_PRODUCT] = order
+    return best
+
+
+def _centres_in(spark: SparkSession, table: pa.Table, dimensions: int) -> Centres:
+    table = table.sort_by("centre_id")
+    rows, directions = usable_vectors(table["centre"], dimensions)
+    return Centres(spark, np.asarray(table["centre_id"])[rows], directions)

@@ -18,12 +18,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 class Distribution:
-    """The non-null values of one measure within each group of `keys`, widened to double."""
+    """The non-null values of one measure within each group of `keys`, widened to double.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], measure: str) -> None:
+    `copies` is SQL for how many times each row counts.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], measure: str, copies: str = "1") -> None:
         self.keys = list(keys)
-        values = rows.select(*keys, F.col(measure).cast("double").alias("value")).where("value IS NOT NULL")
-        counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+        values = rows.where(f"{measure} IS NOT NULL").groupBy(*keys, F.col(measure).cast("double").alias("value"))
+        counts = values.agg(F.expr(f"sum({copies}) AS copies"))
         self._ascending = Sequences.of(counts, keys, ["value"])
 
     @property

@@ -28,10 +28,9 @@ _ARROW_REACHED = to_arrow_schema(_REACHED)
 def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(graph, node, depth) for every node that `seeds` (graph, node) reach over `edges` (graph, source, node).
 
-    `edges` is read more than once, so it should be stored data and not the result of costly work.
+    Both are read more than once, so they should be stored data and not the result of costly work.
     """
     spark = edges.sparkSession
-    frontier = seeds.select("graph", "node").distinct().withColumn("depth", F.lit(0))
     folder = scratch_folder(spark, "reached")
     paths: list[str] = []
 
@@ -40,29 +39,30 @@ def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         PARQUET.write(nodes, paths[-1])
         return PARQUET.read(spark, paths[-1:], _REACHED)
 
-    reached = frontier
-    while not (large := _large_graphs(frontier, edges)).isEmpty():
+    start = frontier = seeds.select("graph", "node").distinct().withColumn("depth", F.lit(0))
+    while not (large := _large_graphs(edges)).isEmpty():
         large = materialize(large)
         keep(_walk_each_graph(frontier.join(large, "graph", "left_anti"), edges.join(large, "graph", "left_anti")))
         visited = frontier = materialize(frontier.join(large, "graph", "left_semi"))
         for _ in range(LEVELS_BETWEEN_PRUNING):
-            targets = edges.join(frontier.withColumnRenamed("node", "source"), ["graph", "source"])
-            frontier = keep(targets.select(*_REACHED.names).distinct().join(visited, ["graph", "node"], "left_anti"))
+            frontier = keep(_next_level(frontier, edges).join(visited, ["graph", "node"], "left_anti"))
             visited = visited.union(frontier)
-        edges = materialize(edges.join(large, "graph", "left_semi").join(visited, ["graph", "node"], "left_anti"))
-    if paths:
-        reached = reached.union(PARQUET.read(spark, paths, _REACHED))
-    return reached.union(_walk_each_graph(frontier, _of_active_graphs(edges, frontier)))
+        # With the edges into visited nodes gone, later levels need not be checked against these.
+        unfinished = edges.join(large.join(frontier.select("graph").distinct(), "graph", "left_semi"), "graph")
+        edges = materialize(unfinished.join(visited, ["graph", "node"], "left_anti"))
+    reached = start.union(_walk_each_graph(frontier, edges))
+    return reached.union(PARQUET.read(spark, paths, _REACHED)) if paths else reached
 
 
-def _of_active_graphs(rows: DataFrame, frontier: DataFrame) -> DataFrame:
-    return rows.join(frontier.select("graph", "depth").distinct(), "graph", "left_semi")
+def _large_graphs(edges: DataFrame) -> DataFrame:
+    """The graphs with more edges than one task may take."""
+    sizes = edges.groupBy("graph").agg(F.sum(F.octet_length("source") + F.octet_length("node")).alias("bytes"))
+    return sizes.where(F.col("bytes") > one_task_budget(edges)).select("graph")
 
 
-def _large_graphs(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The graphs that are still being searched and have more edges than one task may take."""
-    sizes = edges.groupBy("graph").agg(F.sum(F.octet_length("source") + F.octet_length("node")).alias("bytes"))
-    return _of_active_graphs(sizes.where(F.col("bytes") > one_task_budget(edges)).select("graph"), frontier)
+def _next_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    leaving = edges.join(frontier.withColumnRenamed("node", "source"), ["graph", "source"])
+    return leaving.selectExpr("graph", "node", "depth + 1 AS depth").distinct()
 
 
 def _walk_each_graph(frontier: DataFrame, edges: DataFrame) -> DataFrame:

@@ -81,28 +81,32 @@ def duration_outliers(treatments: DataFrame) -> DataFrame:
     )
 
 
-def weight_histogram(treatments: DataFrame, bins: int = 10, max_kg: float = 150.0) -> DataFrame:
+def weight_histogram(treatments: DataFrame, bins: int = 10, max_kg: float = 150.0, copies: str = "1") -> DataFrame:
     """Treatments per equal bin of patient_weight from 0 to `max_kg`, empty bins included.
 
-    A bin includes its lower edge; the last includes its upper edge too.
+    A bin includes its lower edge; the last includes its upper edge too. `copies` is SQL for how many treatments
+    a row stands for.
     """
     weight = F.col("patient_weight").cast("double")
     own_bin = F.least(F.width_bucket(weight, F.lit(0.0), F.lit(max_kg), bins), F.lit(bins))
-    counted = treatments.where(weight.between(0, max_kg)).select(own_bin.alias("bin"), F.lit(1).alias("treatments"))
-    every_bin = treatments.sparkSession.range(1, bins + 1, numPartitions=1).withColumn("treatments", F.lit(0))
+    counted = treatments.where(weight.between(0, max_kg)).select(own_bin.alias("bin"), F.expr(f"{copies} AS copies"))
+    every_bin = treatments.sparkSession.range(1, bins + 1, numPartitions=1).withColumn("copies", F.lit(0))
     width = max_kg / bins
     return (
         counted.union(every_bin)
         .groupBy(F.col("bin").cast("int").alias("bin"))
-        .agg(F.sum("treatments").alias("frequency"))
+        .agg(F.sum("copies").alias("frequency"))
         .selectExpr("bin", f"(bin - 1) * {width}D AS lower_kg", f"bin * {width}D AS upper_kg", "frequency")
     )
 
 
-def describe_measures(treatments: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Eight rows of `STATISTICS`, one column per measure, rounded half to even to 2 decimals."""
-    values = treatments.unpivot([], list(measures), "measure", "amount")
-    summaries = Distribution(values, ["measure"], "amount").summary()
+def describe_measures(treatments: DataFrame, measures: Sequence[str] = MEASURES, copies: str = "1") -> DataFrame:
+    """Eight rows of `STATISTICS`, one column per measure, rounded half to even to 2 decimals.
+
+    Each measure ignores its own nulls. `copies` is SQL for how many treatments a row stands for.
+    """
+    values = treatments.withColumn("copies", F.expr(copies)).unpivot("copies", list(measures), "measure", "amount")
+    summaries = Distribution(values, ["measure"], "amount", "copies").summary()
 
     def cell(measure: str, figure: str) -> str:
         value = f"bround(double(max({figure}) FILTER (WHERE measure = '{measure}')), 2)"
@@ -115,12 +119,12 @@ def describe_measures(treatments: DataFrame, measures: Sequence[str] = MEASURES)
     return summaries.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
 
 
-def with_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataFrame:
-    """Raw treatments with the two weights that fact rows carry, so that the same reports run on either."""
-    weights = patients.selectExpr(
-        "id AS outpatient_id", "weight AS patient_weight", "birth_weight AS patient_birth_weight"
+def treated_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataFrame:
+    """For raw tables: each treated patient's two weights, and their number of `treatments` to use as `copies`."""
+    counts = treatments.groupBy(F.col("outpatient_id").alias("id")).agg(F.count("*").alias("treatments"))
+    return counts.join(patients.dropDuplicates(["id"]), "id").selectExpr(
+        "weight AS patient_weight", "birth_weight AS patient_birth_weight", "treatments"
     )
-    return treatments.join(weights.distinct(), "outpatient_id", "left")
 
 
 def _classified(treatments: DataFrame) -> DataFrame:

@@ -42,13 +42,16 @@ def duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments per 15 kg of patient weight, from 0 to 150 kg."""
     tables = Tables(spark, folder)
-    return daily.weight_histogram(daily.with_patient_weights(tables["treatments"], tables["outpatients"]))
+    weights = daily.treated_patient_weights(tables["treatments"], tables["outpatients"])
+    return daily.weight_histogram(weights, copies="treatments")
 
 
 def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and quartiles of the treatments' five numeric measures."""
     tables = Tables(spark, folder)
-    return daily.describe_measures(daily.with_patient_weights(tables["treatments"], tables["outpatients"]))
+    weights = daily.treated_patient_weights(tables["treatments"], tables["outpatients"])
+    doses = tables["treatments"].selectExpr(*sketches.DOSE_MEASURES, "1 AS treatments")
+    return daily.describe_measures(weights.unionByName(doses, allowMissingColumns=True), copies="treatments")
 
 
 def approx_measure_quartiles(spark: SparkSession, folder: str) -> DataFrame:

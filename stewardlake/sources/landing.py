@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from stewardlake import schemas
 from stewardlake.functions.cleaning import NULL_MARKERS
+from stewardlake.operators.joins import crowded_keys
 from stewardlake.session import run_together
 from stewardlake.sources.delimited import read_delimited
 from stewardlake.sources.formats import PIPE_DELIMITED
@@ -64,6 +66,16 @@ class Landing:
             subregions=subregions(tables["code_lists"]),
         )
 
+    @cached_property
+    def crowded_patient_ids(self) -> list[str]:
+        """Patients delivered so many times that joins must treat them apart; looked for once, when first needed."""
+        return crowded_keys(self.patients, "id")
+
+    @cached_property
+    def crowded_unit_ids(self) -> list[str]:
+        """The same for units."""
+        return crowded_keys(self.units, "id")
+
 
 def write_landing(landing: Landing, folder: str) -> Store:
     """Write all seven datasets. They take the place of an earlier export together, once the last is complete."""

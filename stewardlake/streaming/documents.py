@@ -39,14 +39,12 @@ def document_stream(requests: DataFrame, base: KnowledgeBase) -> StoreStream:
         start = store.read(STARTING_CATALOG).join(touched.toDF("id"), "id", "left_semi")
 
         replayed = replay_requests(history.drop("file_bytes"), start)
-        applied = replayed.where("outcome IN ('created', 'updated', 'deleted')")
+        applied = materialize(replayed.where("outcome IN ('created', 'updated', 'deleted')"))
         present = materialize(with_files(revised_documents(applied, start, F.col("version_after")), history))
-        # An absent id is left alone if it never was a document, even where stray vectors carry it.
-        ever_present = history.where("request_type = 'upload'").select("doc_id").union(start.select("id")).distinct()
         return [
             append(REQUEST_LOG, arrived.select(SCHEMAS[REQUEST_LOG].names)),
             append(REQUEST_HISTORY, writes),
-            *removals(ever_present.join(present.selectExpr("id AS doc_id"), "doc_id", "left_anti")),
+            *removals(applied.where("outcome = 'deleted'").select("doc_id").distinct()),
             *base.index(present),
         ]
 

@@ -17,7 +17,7 @@ from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Change, Store, append, upsert
 from stewardlake.streaming.runtime import StoreStream, added_counts, counting_stream, first_arrivals, only_in_this_batch
 from stewardlake.warehouse.schema import FACT, FACT_SCHEMA, QUARANTINE
-from stewardlake.warehouse.star import fact_treatments
+from stewardlake.warehouse.star import fact_rows, patient_lookup
 
 WEEKLY_DRUG_CLASSES = "weekly_drug_classes"
 UNIT_PREVALENCE = "unit_prevalence"
@@ -29,17 +29,19 @@ _REJECTED_EXPORTS = struct(treatment_id=TEXT, exported_at=TIME, reject_reason=TE
 def fact_stream(treatments: DataFrame, landing: Landing, code_lists: DataFrame, store: Store) -> StoreStream:
     """Keep table `FACT` at each treatment's latest export that fits the column types.
 
-    Patients, units and the rest are looked up in `landing`. Exports that do not fit go to `QUARANTINE`, once each.
+    Patients, units and the rest are those in `landing` when the stream starts. Exports that do not fit go to
+    `QUARANTINE`, once each.
     """
     store.create({FACT: storage_schema(_CURRENT_FACT), QUARANTINE: _REJECTED_EXPORTS})
+    lookup = materialize(
+        patient_lookup(replace(landing, patients=landing.patients.distinct(), units=landing.units.distinct()))
+    )
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        # The static tables are cut down to what the batch needs first, so they are scanned but not shuffled.
-        patients = landing.patients.join(batch.selectExpr("outpatient_id AS id").distinct(), "id", "left_semi")
-        patients = materialize(patients.select("id", "unit_registration_id", "weight", "birth_weight").distinct())
-        units = landing.units.join(patients.selectExpr("unit_registration_id AS id").distinct(), "id", "left_semi")
-        needed = replace(landing, treatments=batch.distinct(), patients=patients, units=units.distinct())
-        rows = materialize(conform(fact_treatments(needed, code_lists), _CURRENT_FACT))
+        # The lookup is cut down to the batch's patients first, so a small batch scans it but does not shuffle it.
+        needed = lookup.join(batch.select("outpatient_id").distinct(), "outpatient_id", "left_semi")
+        keyed = batch.distinct().join(needed, "outpatient_id", "left")
+        rows = materialize(conform(fact_rows(keyed, code_lists), _CURRENT_FACT))
 
         latest = last_per_key(accepted(rows), ["treatment_id"], ["exported_at"])
         stored = store.read(FACT).join(latest.select("treatment_id"), "treatment_id", "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
-from stewardlake.operators.joins import crowded_keys, left_join_keeping_repeats
+from stewardlake.operators.joins import left_join_keeping_repeats
 from stewardlake.operators.ordering import number_rows
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
@@ -68,23 +68,32 @@ def patient_keys(landing: Landing) -> DataFrame:
 
 def with_patient(treatments: DataFrame, landing: Landing) -> DataFrame:
     """Treatments with their patient's unit_registration_id, and the patient's other columns prefixed 'patient_'."""
-    described = ("age_group", "gender", "weight", "birth_weight", "symptom_codes")
-    patients = landing.patients.withColumnsRenamed({"id": "outpatient_id", **{c: f"patient_{c}" for c in described}})
-    return left_join_keeping_repeats(treatments, patients, "outpatient_id", crowded_keys(landing.patients, "id"))
+    return left_join_keeping_repeats(treatments, _patients(landing), "outpatient_id", landing.crowded_patient_ids)
 
 
 def with_unit(rows: DataFrame, unit_columns: DataFrame, landing: Landing) -> DataFrame:
     """Join rows that have a unit_registration_id to `unit_columns`, which has one row per row of the units."""
-    return left_join_keeping_repeats(rows, unit_columns, "unit_registration_id", crowded_keys(landing.units, "id"))
+    return left_join_keeping_repeats(rows, unit_columns, "unit_registration_id", landing.crowded_unit_ids)
 
 
 def fact_treatments(landing: Landing, code_lists: DataFrame) -> DataFrame:
     """Every treatment with its patient's weights, its dimension keys, and the codes that their lists know."""
-    treatments = landing.treatments
+    return fact_rows(_with_unit_keys(with_patient(landing.treatments, landing), landing), code_lists)
+
+
+def patient_lookup(landing: Landing) -> DataFrame:
+    """All that a fact row takes from outside its treatment, by outpatient_id, for loads that need it many times."""
+    return _with_unit_keys(_patients(landing), landing).select(
+        "outpatient_id", "patient_weight", "patient_birth_weight", "unit_registration_id", "survey_id", "geographic_id"
+    )
+
+
+def fact_rows(treatments: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Fact rows from treatments that already have the columns of `patient_lookup`."""
     for name in ("diagnosis", "indication"):
         known = code_list(code_lists, name).selectExpr(f"code AS {name}_code", f"code AS {name}_id")
         treatments = treatments.join(known, f"{name}_code", "left")
-    return _with_unit_keys(with_patient(treatments, landing), landing).withColumns(
+    return treatments.withColumns(
         {
             "treatment_id": F.col("id"),
             "department_id": F.col("unit_registration_id"),
@@ -108,6 +117,11 @@ def star_rows(landing: Landing, code_lists: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _patients(landing: Landing) -> DataFrame:
+    described = ("age_group", "gender", "weight", "birth_weight", "symptom_codes")
+    return landing.patients.withColumnsRenamed({"id": "outpatient_id", **{c: f"patient_{c}" for c in described}})
+
+
 def _numbered_countries(landing: Landing) -> DataFrame:
     """Numbered by ISO code and not by file order, so that every run gives a country the same key."""
     countries = landing.countries.withColumnsRenamed({"iso": "country_iso", "name": "country_name"})
