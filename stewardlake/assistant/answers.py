@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.assistant.confidence import CONFIDENCE_THRESHOLD, escalate_declined, with_confidence
 from stewardlake.assistant.questions import accepted_questions, rejected_questions
 from stewardlake.assistant.replies import Chat
 from stewardlake.assistant.retrieval import Hits, search_with_fallback
+from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.functions.vectors import DIMENSIONS
-from stewardlake.session import materialize
+from stewardlake.operators.sizing import spread_by
+from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Store, replace, upsert
 
 ANSWERS = "answers"
@@ -26,18 +28,19 @@ INSTRUCTIONS = (
     f'When the passages do not settle the question, reply only: "{NO_ANSWER}"'
 )
 
+_ANSWER_COLUMNS = ("question_id", "answer", "confidence", "sources", "escalate", "escalation_reason", "language")
+
 
 def assemble_prompts(questions: DataFrame, hits: Hits) -> DataFrame:
     """Questions with their hit_count, best_score, sources, passages and `prompt`, which is null without hits."""
-    origin = "struct(doc_id, filename, chunk_index, similarity_score)"
-    passage = "'[Source: ' || hit.source.filename || ', chunk ' || hit.source.chunk_index || ']\\n' || hit.text"
+    source = F.struct("doc_id", "filename", "chunk_index", "similarity_score").alias("source")
     # A question has at most ten hits, so gathering them is safe.
     gathered = (
         hits.with_payload()
         .groupBy("question_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(hit_rank, {origin} AS source, text))) AS hits"))
+        .agg(F.sort_array(F.collect_list(F.struct("hit_rank", source, "text"))).alias("hits"))
     )
-    context = F.array_join(F.expr(f"transform(hits, hit -> {passage})"), PASSAGE_SEPARATOR)
+    context = F.array_join(F.transform("hits", _labelled_passage), PASSAGE_SEPARATOR)
     return questions.join(gathered, "question_id", "left").select(
         *questions.columns,
         F.expr("coalesce(array_size(hits), 0) AS hit_count"),
@@ -62,27 +65,39 @@ def answer_questions(
     chat: Chat = Chat(),
     embedder: Embedder | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,
+    index: VectorIndex | None = None,
 ) -> DataFrame:
     """Validate, retrieve, generate and grade; stores the answers by question_id and returns that table.
 
-    Questions bring their own `embedding` unless an `embedder` is given. The store also keeps the rejected questions
-    with their reason, and this run's questions that a model failed on with its error.
+    Args:
+        questions: The questions as they were sent, unchecked and possibly repeated.
+        chunks: The knowledge base's vectors.
+        store: Keeps the answers, the model's replies, the rejected questions with their reason, and this run's
+            questions that a model failed on with its error.
+        chat: The model that words the answers.
+        embedder: The model that embeds the questions. Without one, they must bring their own `embedding`.
+        threshold: The best score below which an answer is escalated to a human.
+        index: An index of `chunks` to search, where comparing every question with every chunk would take too long.
     """
-    accepted = accepted_questions(questions)
-    if embedder is None:
-        prepared, dimensions = accepted.selectExpr("*", "string(NULL) AS error"), DIMENSIONS
-    else:
-        prepared, dimensions = materialize(embedder.embed(accepted, "question")), embedder.dimensions
-    embedded = prepared.where("error IS NULL")
-    generated = generate_answers(embedded, search_with_fallback(embedded, chunks, dimensions), store, chat)
-
-    answers = escalate_declined(with_confidence(generated.where("error IS NULL"), threshold), F.col("answer")).select(
-        "question_id", "answer", "confidence", "sources", "escalate", "escalation_reason", "language"
-    )
-    errors = generated.select("question_id", "error").union(prepared.select("question_id", "error"))
-    store.commit(
-        upsert(ANSWERS, answers, "question_id"),
-        upsert(REJECTED_QUESTIONS, rejected_questions(questions), "question_id"),
-        replace(FAILED_QUESTIONS, errors.where("error IS NOT NULL")),
-    )
+    with temporary_scratch(store.spark):
+        accepted = accepted_questions(questions)
+        if embedder is None:
+            prepared, dimensions = accepted.withColumn("error", F.lit(None).cast("string")), DIMENSIONS
+        else:
+            prepared = materialize(embedder.embed(spread_by(accepted, "question_id"), "question"))
+            dimensions = embedder.dimensions
+        embedded = prepared.where("error IS NULL")
+        generated = generate_answers(embedded, search_with_fallback(embedded, chunks, dimensions, index), store, chat)
+
+        graded = escalate_declined(with_confidence(generated.where("error IS NULL"), threshold), F.col("answer"))
+        errors = generated.select("question_id", "error").union(prepared.select("question_id", "error"))
+        store.commit(
+            upsert(ANSWERS, graded.select(*_ANSWER_COLUMNS), "question_id"),
+            upsert(REJECTED_QUESTIONS, rejected_questions(questions), "question_id"),
+            replace(FAILED_QUESTIONS, errors.where("error IS NOT NULL")),
+        )
     return store.read(ANSWERS)
+
+
+def _labelled_passage(hit: Column) -> Column:
+    return F.format_string("[Source: %s, chunk %d]\n%s", hit.source.filename, hit.source.chunk_index, hit.text)

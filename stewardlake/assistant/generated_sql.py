@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.assistant.replies import Chat
 from stewardlake.functions.text import first_select_statement
+from stewardlake.operators.salting import hot_keys, salted_join
 from stewardlake.schemas import TEXT, struct
 from stewardlake.session import MAX_CONCURRENT_JOBS, materialize, run_together, scratch_folder
 from stewardlake.sources.store import Store, append
@@ -68,7 +69,9 @@ def run_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     outcomes = results.read(_RECORDS).unionByName(results.read(_FAILURES), allowMissingColumns=True)
     error = F.coalesce("error", "failure", F.when(F.col("statement").isNull(), NO_STATEMENT))
-    return asked.join(outcomes, "statement", "left").select("question_id", "statement", "record", error.alias("error"))
+    many_records = hot_keys(outcomes, "statement")
+    answered = salted_join(asked, outcomes, "statement", "left", repeated=many_records, row_id="question_id")
+    return answered.select("question_id", "statement", "record", error.alias("error"))
 
 
 def _confined_session(warehouse: Warehouse) -> SparkSession:

@@ -31,9 +31,7 @@ def similarity_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similarity_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Store an index of the chunks and find each question's five nearest in it."""
     tables = Tables(spark, folder)
-    index = VectorIndex(spark, scratch_folder(spark, "vector-index"))
-    index.build(tables["chunk_vectors"])
-    return index.search(tables["questions"].dropDuplicates(["question_id"]))
+    return _indexed(tables).search(tables["questions"].dropDuplicates(["question_id"]))
 
 
 def retrieve_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +66,13 @@ def answer_questions(spark: SparkSession, folder: str, chat: Chat = Chat()) -> D
     return answers.answer_questions(tables["questions"], tables["chunk_vectors"], store, chat)
 
 
+def answer_from_index(spark: SparkSession, folder: str, chat: Chat = Chat()) -> DataFrame:
+    """Each valid question's graded answer, found through an index of the chunks and not by a full search."""
+    tables = Tables(spark, folder)
+    store = Store(spark, scratch_folder(spark, "answers"))
+    return answers.answer_questions(tables["questions"], tables["chunk_vectors"], store, chat, index=_indexed(tables))
+
+
 def document_citations(spark: SparkSession, folder: str) -> DataFrame:
     """How often each catalog document is retrieved for the questions."""
     _, hits = _retrieved(spark, folder)
@@ -106,6 +111,12 @@ def answer_with_generated_sql(spark: SparkSession, folder: str, chat: Chat | Non
     return generated_sql.run_replies(replies, warehouse)
 
 
+def _indexed(tables: Tables) -> VectorIndex:
+    index = VectorIndex(tables.spark, scratch_folder(tables.spark, "vector-index"))
+    index.build(tables["chunk_vectors"])
+    return index
+
+
 def _retrieved(spark: SparkSession, folder: str) -> tuple[DataFrame, retrieval.Hits]:
     tables = Tables(spark, folder)
     accepted = questions.accepted_questions(tables["questions"])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stewardlake.functions.batching import call_in_batches
-from stewardlake.operators.joins import not_yet_in
+from stewardlake.operators.joins import not_yet_in, touched_by
+from stewardlake.operators.salting import salted_join
+from stewardlake.operators.sizing import spread_by
 from stewardlake.schemas import TEXT, struct
 from stewardlake.session import scratch_folder
 from stewardlake.sources.formats import PARQUET
@@ -64,12 +66,11 @@ class Chat:
             store.commit(append(REPLIES, self._call_model(share, instructions)))
 
         replies = (
-            store.read(REPLIES)
-            .join(keyed.select("prompt_key").distinct(), "prompt_key", "left_semi")
+            touched_by(store.read(REPLIES), keyed, ["prompt_key"])
             .groupBy("prompt_key")
             .agg(F.max("reply").alias("reply"), F.expr("if(count(reply) = 0, max(error), NULL) AS error"))
         )
-        return keyed.join(replies, "prompt_key", "left").drop("prompt_key")
+        return salted_join(keyed, replies, "prompt_key", "left").drop("prompt_key")
 
     @staticmethod
     def _shares(prompts: DataFrame, count: int) -> list[DataFrame]:
@@ -95,4 +96,4 @@ class Chat:
             return pa.array(list(call_in_batches(reply_to, batch, batch_size)), reply_type)
 
         outcome = ask_model.asNondeterministic()("prompt", "passages")
-        return prompts.withColumn("outcome", outcome).select("prompt_key", "outcome.*")
+        return spread_by(prompts, "prompt_key").withColumn("outcome", outcome).select("prompt_key", "outcome.*")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.assistant.questions import DEFAULT_TOP_K, MAX_TOP_K
+from stewardlake.assistant.vector_index import VectorIndex, nearest_of_all
 from stewardlake.corpus.validation import DEFAULT_DOC_TYPE
 from stewardlake.functions.urls import DEFAULT_LANGUAGE
 from stewardlake.functions.vectors import DIMENSIONS
-from stewardlake.operators.nearest import Neighbours, nearest
+from stewardlake.operators.salting import salted_join
+from stewardlake.session import materialize
 
 SCORE_DECIMALS = 4
 
@@ -35,14 +37,16 @@ class Hits:
 
     ranked: DataFrame
     chunks: DataFrame
-    are_few: bool
+
+    @classmethod
+    def stored(cls, ranked: DataFrame, chunks: DataFrame) -> Hits:
+        """Write the ranking out, so that the costly search runs once, whatever reads it and whichever task fails."""
+        return cls(materialize(ranked.select("question_id", "hit_rank", "chunk_id", "similarity_score")), chunks)
 
     def with_payload(self) -> DataFrame:
         """The hits with their chunks' text and origin, which are fetched for the winners only."""
-        # At most ten hits for each question of one block: small enough to send to the chunks.
-        ranked = F.broadcast(self.ranked) if self.are_few else self.ranked
         payload = self.chunks.select("chunk_id", *PAYLOAD_DEFAULTS).fillna(PAYLOAD_DEFAULTS)
-        return payload.join(ranked, "chunk_id").select(
+        return salted_join(self.ranked, payload, "chunk_id", row_id="question_id").select(
             "question_id",
             "hit_rank",
             "chunk_id",
@@ -56,32 +60,44 @@ class Hits:
         )
 
 
-def search(questions: DataFrame, chunks: DataFrame, dimensions: int = DIMENSIONS) -> Hits:
-    """The top_k chunks for each distinct question, from its language only if it names one."""
-    wanted = questions.fillna({"top_k": DEFAULT_TOP_K}).where(F.col("top_k").between(1, MAX_TOP_K))
-    found = _nearest_chunks(wanted, "array(nullif(language, ''))", chunks, dimensions)
-    return Hits(found.hits.withColumnRenamed("rank", "hit_rank").drop("scope", "k"), chunks, found.are_few)
+def search(
+    questions: DataFrame, chunks: DataFrame, dimensions: int = DIMENSIONS, index: VectorIndex | None = None
+) -> Hits:
+    """The top_k chunks for each distinct question, from its language only if it names one.
 
+    The search is exact, unless an `index` of the chunks is given.
+    """
+    searches = questions.fillna({"top_k": DEFAULT_TOP_K}).selectExpr(
+        "question_id", "embedding", "top_k AS k", "nullif(language, '') AS language"
+    )
+    found = _nearest_chunks(searches.where(F.col("k").between(1, MAX_TOP_K)), chunks, dimensions, index)
+    return Hits.stored(found.withColumnRenamed("rank", "hit_rank"), chunks)
 
-def search_with_fallback(questions: DataFrame, chunks: DataFrame, dimensions: int = DIMENSIONS) -> Hits:
-    """The top_k chunks for each accepted question.
+
+def search_with_fallback(
+    questions: DataFrame, chunks: DataFrame, dimensions: int = DIMENSIONS, index: VectorIndex | None = None
+) -> Hits:
+    """The top_k chunks for each accepted question; exact, unless an `index` of the chunks is given.
 
     An English question searches every language. Any other searches its own and, if that yields too little, English
     as well. Both of those searches are made up front, so that the vectors are read only once.
     """
-    scopes = f"if(language = '{DEFAULT_LANGUAGE}', array(string(NULL)), array(language, '{DEFAULT_LANGUAGE}'))"
-    found = _nearest_chunks(questions, scopes, chunks, dimensions)
-    is_fallback = F.col("scope").eqNullSafe(DEFAULT_LANGUAGE)
+    any_language, own_and_english = F.array(F.lit(None)), F.array("language", F.lit(DEFAULT_LANGUAGE))
+    languages = F.when(F.col("language") == DEFAULT_LANGUAGE, any_language).otherwise(own_and_english)
+    searches = questions.select(
+        "question_id", "embedding", F.col("top_k").alias("k"), F.posexplode(languages).alias("attempt", "language")
+    )
+    is_own = F.col("attempt") == 0
     per_question = Window.partitionBy("question_id")
-    best_first = per_question.orderBy(F.desc("similarity_score"), is_fallback, "rank")
+    best_first = per_question.orderBy(F.desc("similarity_score"), "attempt", "rank")
     ranked = (
-        found.hits.withColumn("own_hits", F.count_if(~is_fallback).over(per_question))
-        .where(~is_fallback | (F.col("own_hits") < MIN_OWN_LANGUAGE_HITS))
+        _nearest_chunks(searches, chunks, dimensions, index)
+        .withColumn("own_hits", F.count_if(is_own).over(per_question))
+        .where(is_own | (F.col("own_hits") < MIN_OWN_LANGUAGE_HITS))
         .withColumn("hit_rank", F.row_number().over(best_first))
         .where("hit_rank <= k")
-        .select("question_id", "hit_rank", "chunk_id", "similarity_score")
     )
-    return Hits(ranked, chunks, found.are_few)
+    return Hits.stored(ranked, chunks)
 
 
 def document_citations(catalog: DataFrame, hits: Hits) -> DataFrame:
@@ -100,10 +116,6 @@ def document_citations(catalog: DataFrame, hits: Hits) -> DataFrame:
     return cited.fillna(0, ["hits", "questions", "first_hits"])
 
 
-def _nearest_chunks(questions: DataFrame, scopes: str, chunks: DataFrame, dimensions: int) -> Neighbours:
-    probes = questions.selectExpr("question_id AS probe_id", "embedding", "top_k AS k", f"{scopes} AS scopes")
-    points = chunks.selectExpr("chunk_id AS point_id", "embedding", "language AS group")
-    found = nearest(probes, points, MAX_TOP_K, dimensions)
-    score = f"round(cosine, {SCORE_DECIMALS}) AS similarity_score"
-    hits = found.hits.selectExpr("probe_id AS question_id", "rank", "point_id AS chunk_id", score, "scope", "k")
-    return Neighbours(hits, found.are_few)
+def _nearest_chunks(searches: DataFrame, chunks: DataFrame, dimensions: int, index: VectorIndex | None) -> DataFrame:
+    found = index.nearest(searches, MAX_TOP_K) if index else nearest_of_all(searches, chunks, MAX_TOP_K, dimensions)
+    return found.withColumn("similarity_score", F.round("cosine", SCORE_DECIMALS))

@@ -1,14 +1,17 @@
-"""An inverted-file index, for corpora too large to compare every question with every chunk.
+"""Two ways to find a question's nearest chunks: among all of them, or in an inverted-file index.
 
-Chunks are filed in cells, each under its closest k-means centre. A question is compared only with the chunks of the
-cells closest to it, so it may miss a neighbour, but every score it reports is the true cosine.
+In the index, chunks are filed in cells, each under its closest k-means centre. A question is compared only with the
+chunks of the most promising cells, so it may miss a neighbour, but every score it reports is the true cosine.
+
+Both take a table of searches with `embedding`, `k`, a `language` to stay within (null for any), and further columns
+that identify a search. They return those further columns and k, with chunk_id, cosine and rank.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlake.assistant.questions import DEFAULT_TOP_K
@@ -17,62 +20,106 @@ from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
 from stewardlake.operators.nearest import nearest
 from stewardlake.operators.sizing import spread
 from stewardlake.session import checkpoint
-from stewardlake.sources.store import Store, replace
+from stewardlake.sources.store import Store, append, delete, replace
+
+CENTRES = "centres"
+CELLS = "cells"
 
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_STEPS = 8
 TRAINING_TOLERANCE = 0.1
 
+# Beyond its few closest cells, a search skips those whose centre is less than half as similar as the closest one.
+# After Chen et al., "SPANN: Highly-efficient Billion-scale Approximate Nearest Neighbor Search", 2021.
+CELLS_ALWAYS_SEARCHED = 4
+PROMISING_RATIO = 0.5
+
 _VECTOR_BYTES_PER_TASK = 1 << 19
 
 
+def nearest_of_all(searches: DataFrame, chunks: DataFrame, max_k: int, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The exact answer to each search. The work grows with the searches times the chunks."""
+    return _nearest_in_cells(searches.withColumn("cells", F.lit([0])), chunks, F.lit(0), max_k, dimensions)
+
+
 class VectorIndex:
-    """A stored index of chunk embeddings that any number of later question batches can search."""
+    """A stored index of chunk embeddings that any number of later question batches can search.
 
-    def __init__(self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS) -> None:
+    `cells_searched` is the most cells that one search looks at. More find more of the true neighbours; the default
+    is four times the square root of all cells.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS, cells_searched: int | None = None
+    ) -> None:
         self.store = Store(spark, path)
         self.dimensions = dimensions
+        self.cells_searched = cells_searched
 
     def build(self, chunks: DataFrame, cells: int | None = None) -> None:
         """Index every usable chunk, in about sqrt(n) cells by default. Only the centres are learnt from a sample."""
         chunk_count = max(chunks.count(), 1)
         cells = cells or min(math.isqrt(chunk_count), MAX_CENTRES)
-        usable = chunks.where(is_usable(F.col("embedding"), self.dimensions)).select("chunk_id", "embedding")
-        usable = spread(usable, _VECTOR_BYTES_PER_TASK)
-        sample = usable.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / chunk_count), seed=0)
-        centres = self._train(sample, cells)
+        centres = self._train(chunks.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / chunk_count), seed=0), cells)
         if centres.count == 0:
-            centres = self._train(usable, cells)
-        filed = usable.withColumn("cell", centres.closest(F.col("embedding"))[0])
-        # Files then hold few cells each, which lets a search skip most of them; a huge cell is split among files.
-        by_cell = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        self.store.commit(replace("centres", centres.to_table()), replace("cells", by_cell))
-
-    def search(self, questions: DataFrame, top_k: int = DEFAULT_TOP_K, cells_searched: int | None = None) -> DataFrame:
-        """(question_id, hit_rank, chunk_id, similarity_score) for distinct questions with an embedding.
-
-        More `cells_searched` find more of the true neighbours; the default is twice the square root of all cells.
-        """
-        centres = Centres.from_table(self.store.read("centres"), self.dimensions)
-        closest = centres.closest(F.col("embedding"), cells_searched or math.ceil(2 * math.sqrt(centres.count)))
-        routed = checkpoint(questions.select("question_id", "embedding", closest.alias("cells")))
-        wanted_cells = [row.cell for row in routed.selectExpr("explode(cells) AS cell").distinct().collect()]
-
-        probes = routed.where("cells IS NOT NULL").selectExpr(
-            "question_id AS probe_id", "embedding", f"{top_k:d} AS k", "CAST(cells AS array<string>) AS scopes"
-        )
-        cells = self.store.read("cells")
-        if len(wanted_cells) < centres.count:
-            cells = cells.where(f"cell IN ({', '.join(map(str, wanted_cells)) or 'NULL'})")
-        points = cells.selectExpr("chunk_id AS point_id", "embedding", "string(cell) AS group")
-        best_first = Window.partitionBy("probe_id").orderBy(F.desc("cosine"), "point_id")
-        return (
-            nearest(probes, points, top_k, self.dimensions)
-            .hits.withColumn("hit_rank", F.row_number().over(best_first))
-            .where(F.col("hit_rank") <= top_k)
-            .selectExpr("probe_id AS question_id", "hit_rank", "point_id AS chunk_id", "cosine AS similarity_score")
-        )
-
-    def _train(self, vectors: DataFrame, cells: int) -> Centres:
-        training = checkpoint(vectors.select("embedding").hint("rebalance"))
+            centres = self._train(chunks, cells)
+        self.store.commit(replace(CENTRES, centres.to_table()), replace(CELLS, self._filed(chunks, centres)))
+
+    def add(self, chunks: DataFrame) -> None:
+        """File new or changed chunks under the existing centres. Build anew once the corpus has grown severalfold."""
+        filed = self._filed(chunks, self._centres())
+        self.store.commit(delete(CELLS, chunks.select("chunk_id")), append(CELLS, filed))
+
+    def remove(self, documents: DataFrame) -> None:
+        """Take out all chunks of the documents with these doc_id values."""
+        self.store.commit(delete(CELLS, documents.select("doc_id").distinct()))
+
+    def cell_sizes(self) -> DataFrame:
+        """(cell, chunks), to see how evenly the index is filled."""
+        return self.store.read(CELLS).groupBy("cell").agg(F.count("*").alias("chunks"))
+
+    def search(self, questions: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+        """(question_id, hit_rank, chunk_id, similarity_score) for distinct questions, over chunks of any language."""
+        any_language = F.lit(None).cast("string").alias("language")
+        searches = questions.select("question_id", "embedding", F.lit(top_k).alias("k"), any_language)
+        hits = self.nearest(searches, top_k)
+        return hits.selectExpr("question_id", "rank AS hit_rank", "chunk_id", "cosine AS similarity_score")
+
+    def nearest(self, searches: DataFrame, max_k: int) -> DataFrame:
+        """The approximate answer to each search."""
+        centres = self._centres()
+        at_most = self.cells_searched or math.ceil(4 * math.sqrt(centres.count))
+        promising = centres.promising(F.col("embedding"), CELLS_ALWAYS_SEARCHED, at_most, PROMISING_RATIO)
+        routed = checkpoint(searches.withColumn("cells", promising))
+        # No more than `MAX_CENTRES` numbers. As a literal filter they reach the scan, which skips the other files.
+        wanted = [cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()]
+        chunks = self.store.read(CELLS)
+        if len(wanted) < centres.count:
+            chunks = chunks.where(F.col("cell").isin(wanted))
+        return _nearest_in_cells(routed, chunks, F.col("cell"), max_k, self.dimensions)
+
+    def _centres(self) -> Centres:
+        return Centres.from_table(self.store.read(CENTRES), self.dimensions)
+
+    def _train(self, chunks: DataFrame, cells: int) -> Centres:
+        usable = chunks.select("embedding").where(is_usable(F.col("embedding"), self.dimensions))
+        training = checkpoint(usable.hint("rebalance"))
         return k_means(training, cells, self.dimensions, TRAINING_STEPS, TRAINING_TOLERANCE).means
+
+    def _filed(self, chunks: DataFrame, centres: Centres) -> DataFrame:
+        entries = spread(chunks.select("chunk_id", "doc_id", "language", "embedding"), _VECTOR_BYTES_PER_TASK)
+        filed = entries.withColumn("cell", centres.closest(F.col("embedding"))).where("cell IS NOT NULL")
+        # Files then hold few cells each, which lets a search skip most of them; a huge cell is split among files.
+        return filed.hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _nearest_in_cells(searches: DataFrame, chunks: DataFrame, cell: Column, max_k: int, dimensions: int) -> DataFrame:
+    """A chunk is in two groups, its cell ('7') and its language in that cell ('7=fr'); a search names either kind."""
+
+    def group(number: Column) -> Column:
+        return F.concat_ws("=", number.cast("string"), "language")
+
+    probes = searches.withColumn("groups", F.transform("cells", group)).drop("cells", "language")
+    memberships = F.array_distinct(F.array(cell.cast("string"), group(cell)))
+    points = chunks.select(F.col("chunk_id").alias("point_id"), "embedding", memberships.alias("groups"))
+    return nearest(probes, points, max_k, dimensions).withColumnRenamed("point_id", "chunk_id")

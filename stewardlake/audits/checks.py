@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StringType, StructField
 
 from stewardlake.cohort.extraction import CODED_COLUMNS
 from stewardlake.functions.cleaning import NULL_MARKERS
 from stewardlake.operators.conform import misfit
+from stewardlake.reports.prevalence import counts_per_period
 from stewardlake.schemas import INDICATORS
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import Tables
-from stewardlake.warehouse.changes import current_treatments
 from stewardlake.warehouse.schema import FACT, STAR
 
 # (child table, its column, parent table, its key) for each link from a treatment up to its country.
@@ -76,6 +76,9 @@ def type_violations(tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
 def link_audit(tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
     """Per link: the child rows whose key is null, has no parent, or has several and so would be multiplied."""
 
+    def child_rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("children"))), F.lit(0))
+
     def audit(child: str, column: str, parent: str, key: str) -> DataFrame:
         # Both sides are counted per key in one aggregation, which no hot key can skew as it could a join.
         sides = tables[child].selectExpr(f"{column} AS key", "true AS is_child")
@@ -84,18 +87,14 @@ def link_audit(tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
             .groupBy("key")
             .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
         )
-
-        def child_rows(condition: str) -> str:
-            return f"coalesce(sum(children) FILTER (WHERE {condition}), 0)"
-
-        orphaned = "key IS NOT NULL AND parents = 0"
-        return per_key.selectExpr(
-            f"'{child}.{column}' AS link",
-            f"{child_rows('true')} AS child_rows",
-            f"{child_rows('key IS NULL')} AS null_rows",
-            f"{child_rows(orphaned)} AS orphan_rows",
-            f"count_if({orphaned}) AS orphan_keys",
-            f"{child_rows('key IS NOT NULL AND parents > 1')} AS multiplied_rows",
+        is_orphan = F.col("key").isNotNull() & (F.col("parents") == 0)
+        return per_key.agg(
+            F.lit(f"{child}.{column}").alias("link"),
+            child_rows(F.lit(True)).alias("child_rows"),
+            child_rows(F.col("key").isNull()).alias("null_rows"),
+            child_rows(is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
+            child_rows(F.col("key").isNotNull() & (F.col("parents") > 1)).alias("multiplied_rows"),
         )
 
     return reduce(DataFrame.union, (audit(*link) for link in LINKS))
@@ -124,28 +123,17 @@ def sub_region_conflicts(landing: Landing) -> DataFrame:
 
     The flat documents show the former and the star the latter, so regional figures from the two differ by these.
     """
-    conflicts = (
-        landing.institutions.selectExpr("institution_id", "country_code", "sub_region_code AS own_sub_region")
-        .join(
-            landing.countries.selectExpr("iso AS country_code", "sub_region_code AS country_sub_region"), "country_code"
-        )
-        .where("own_sub_region IS DISTINCT FROM country_sub_region")
-    )
-    surveys = landing.surveys.selectExpr("id AS survey_id", "id_institution AS institution_id")
-    units = (
-        landing.units.selectExpr("id AS unit_registration_id", "survey_id")
-        .distinct()
-        .join(surveys.join(conflicts, "institution_id", "left_semi"), "survey_id")
-    )
-    patients = landing.patients.join(units, "unit_registration_id").selectExpr("id AS outpatient_id", "institution_id")
+    own = landing.institutions.selectExpr("institution_id", "country_code", "sub_region_code AS own_sub_region")
+    countries = landing.countries.selectExpr("iso AS country_code", "sub_region_code AS country_sub_region")
     touched = (
-        patients.dropDuplicates(["outpatient_id"])
-        .join(current_treatments(landing.treatments).groupBy("outpatient_id").count(), "outpatient_id", "left")
+        counts_per_period(landing)
         .groupBy("institution_id")
-        .agg(F.count("*").alias("patients"), F.sum("count").alias("treatments"))
+        .agg(F.sum("patients").alias("patients"), F.sum("treatments").alias("treatments"))
     )
     return (
-        conflicts.join(touched, "institution_id", "left")
+        own.join(countries, "country_code")
+        .where("own_sub_region IS DISTINCT FROM country_sub_region")
+        .join(touched, "institution_id", "left")
         .select("institution_id", "country_code", "own_sub_region", "country_sub_region", "patients", "treatments")
         .fillna(0, ["patients", "treatments"])
     )

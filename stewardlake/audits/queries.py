@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stewardlake.audits import checks
+from stewardlake.audits import checks, deliveries
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import Tables
 
@@ -34,3 +34,13 @@ def profile_landing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every column of the three large datasets."""
     tables = Tables(spark, folder)
     return checks.column_profile({name: tables[name] for name in ("treatments", "outpatients", "unit_registrations")})
+
+
+def export_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each institution's treatments take from the survey to their first export."""
+    return deliveries.export_delays(Landing.from_tables(Tables(spark, folder)))
+
+
+def disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each institution's patients could be singled out in the documents that partners receive."""
+    return deliveries.disclosure_risk(Landing.from_tables(Tables(spark, folder)))

@@ -1,7 +1,7 @@
 """What the audits compute, stated in DuckDB SQL. The tests hold the queries to it."""
 
 from stewardlake.schemas import INDICATORS, TABLES, TEXT
-from stewardlake.warehouse.sql import CURRENT_TREATMENTS
+from stewardlake.warehouse.sql import CURRENT_TREATMENTS, SURVEY_MOMENT
 
 # Per table and column, the longest text or the decimal type that the warehouse takes.
 _LIMITS = {
@@ -111,3 +111,32 @@ PROFILE_LANDING_COLUMNS = " UNION ALL ".join(
     for table in ("treatments", "outpatients", "unit_registrations")
     for field in TABLES[table]
 )
+
+EXPORT_DELAYS = f"""
+SELECT institution_id, count(*) AS treatments, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.75) AS upper_quartile_days, max(days)::INTEGER AS longest_days
+FROM (
+    SELECT s.id_institution AS institution_id, t.exported_at::DATE - ({SURVEY_MOMENT})::DATE AS days
+    FROM (SELECT * FROM treatments QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at) = 1) t
+    JOIN (SELECT DISTINCT * FROM outpatients) p ON p.id = t.outpatient_id
+    JOIN (SELECT DISTINCT * FROM unit_registrations) u ON u.id = p.unit_registration_id
+    JOIN surveys s ON s.id = u.survey_id
+)
+WHERE days IS NOT NULL GROUP BY institution_id
+"""
+
+DISCLOSURE_RISK = f"""
+SELECT institution_id, count(*) AS patients, count(*) FILTER (alike = 1) AS unique_patients,
+       count(*) FILTER (alike < 5) AS exposed_patients, exposed_patients / count(*) AS exposed_share
+FROM (
+    SELECT institution_id,
+           count(*) OVER (
+               PARTITION BY institution_id, {SURVEY_MOMENT}, medical_specialty_type, age_group, gender
+           ) AS alike
+    FROM (SELECT DISTINCT * FROM outpatients WHERE id IN (SELECT outpatient_id FROM treatments)) p
+    JOIN (SELECT DISTINCT * FROM unit_registrations) u ON u.id = p.unit_registration_id
+    JOIN surveys s ON s.id = u.survey_id
+    JOIN institutions i ON i.institution_id = s.id_institution
+)
+GROUP BY institution_id
+"""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from typing import Any
 
@@ -14,40 +16,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.assistant.answers import answer_questions
 from stewardlake.assistant.replies import Chat
+from stewardlake.assistant.vector_index import VectorIndex
+from stewardlake.cohort.extraction import COHORT_INQUIRIES, OperationalTables, export_landing_zone
+from stewardlake.corpus.catalog import list_documents
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.corpus.knowledge_base import KnowledgeBase
-from stewardlake.corpus.maintenance import ingest_documents
+from stewardlake.corpus.maintenance import delete_documents, ingest_documents, update_documents
 from stewardlake.corpus.pdf import best_page_reader
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
-from stewardlake.schemas import CODE_LISTS, QUESTIONS, SITE_PAGES
-from stewardlake.session import build_session
+from stewardlake.schemas import TABLES
+from stewardlake.session import build_session, temporary_scratch
 from stewardlake.site.crawl import crawl_and_ingest
 from stewardlake.sources.document_files import read_document_files
 from stewardlake.sources.formats import PARQUET
-from stewardlake.sources.store import Store
+from stewardlake.sources.store import Store, row_counts
+from stewardlake.sources.tables import Tables
+from stewardlake.streaming.ready_made import STREAMS
+from stewardlake.streaming.runtime import read_arrivals
 from stewardlake.warehouse.adhoc import run_sql
 from stewardlake.warehouse.loading import Warehouse
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
+
+# The packages that have a `queries` module.
+QUERY_PACKAGES = ("cohort", "warehouse", "reports", "audits", "models", "corpus", "site", "assistant")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then show the first rows of its result or save all of them."""
+    """Run one job, then show the first rows of its result or save all of them. Its intermediate tables are removed."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stewardlake").setLevel(logging.INFO)
-    result = options.job(SparkSession.getActiveSession() or build_session(), options)
-    if options.save:
-        PARQUET.write(result, options.save)
-    else:
-        result.show(options.show, truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_scratch(spark):
+        result = options.job(spark, options)
+        if options.save:
+            PARQUET.write(result, options.save)
+        else:
+            result.show(options.show, truncate=60)
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every function of (spark, folder) in the packages' `queries` modules, as PACKAGE.NAME."""
+    queries = {}
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"stewardlake.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+                queries[f"{package}.{name}"] = function
+    return queries
+
+
+def _export_landing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cut the pseudonymised cohort out of the operational tables and write the seven landing datasets."""
+    names = [field.name for field in fields(OperationalTables)]
+    source = OperationalTables(*(PARQUET.read(spark, [f"{options.source}/{name}.parquet"]) for name in names))
+    return export_landing_zone(source, options.landing, options.inquiries)
 
 
 def _daily_offload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the landing files into the warehouse, documents, replica and reports."""
-    code_lists = PARQUET.read(spark, [options.code_lists], CODE_LISTS)
+    code_lists = _read(spark, options.code_lists, "code_lists")
     outputs = OutputFolders.under(options.output)
-    return run_daily_offload(spark, options.landing, code_lists, outputs, options.date, options.replica_rows)
+    return run_daily_offload(
+        spark, options.landing, code_lists, outputs, options.date, options.replica_rows, strict=options.strict
+    )
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -56,28 +91,75 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Take a folder of text, Markdown and PDF files into a knowledge base."""
-    uploads = read_document_files(spark, options.files, options.language, options.doc_type)
+    """Take a folder of text, Markdown and PDF files, or a table of upload requests, into a knowledge base."""
+    if options.files:
+        uploads = read_document_files(spark, options.files, options.language, options.doc_type)
+    else:
+        uploads = _read(spark, options.requests, "document_requests")
     return ingest_documents(_knowledge_base(spark, options), uploads)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replace documents by the new versions in a table of requests."""
+    return update_documents(_knowledge_base(spark, options), _read(spark, options.requests, "document_requests"))
+
+
+def _delete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove the documents that a table of requests asks to delete, with all their vectors."""
+    return delete_documents(_knowledge_base(spark, options), _read(spark, options.requests, "document_requests"))
+
+
+def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a knowledge base's documents, the most recently updated first."""
+    return list_documents(_knowledge_base(spark, options).catalog()).orderBy("list_position")
+
+
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take the reachable pages among stored fetches into a knowledge base."""
-    fetches = PARQUET.read(spark, [options.fetches], SITE_PAGES)
-    return crawl_and_ingest(fetches, _knowledge_base(spark, options)).documents
+    return crawl_and_ingest(_read(spark, options.fetches, "site_pages"), _knowledge_base(spark, options)).documents
+
+
+def _build_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Index a knowledge base's vectors, so that questions need not be compared with every chunk."""
+    index = VectorIndex(spark, options.index, options.dimensions)
+    index.build(_knowledge_base(spark, options).vectors())
+    return index.cell_sizes()
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a table of questions from a knowledge base."""
     base = _knowledge_base(spark, options)
-    questions = PARQUET.read(spark, [options.questions], QUESTIONS)
-    store = Store(spark, options.output)
-    return answer_questions(questions, base.vectors(), store, Chat(options.chat_model), base.embedder)
+    return answer_questions(
+        _read(spark, options.questions, "questions"),
+        base.vectors(),
+        Store(spark, options.output),
+        Chat(options.chat_model),
+        base.embedder,
+        index=VectorIndex(spark, options.index, options.dimensions) if options.index else None,
+    )
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a stream's tables current from arriving Parquet files."""
+
+    def arrivals_of(table: str) -> DataFrame:
+        return read_arrivals(spark, f"{options.arrivals}/{table}", table, options.files_per_batch)
+
+    stream = STREAMS[options.stream](arrivals_of, Tables(spark, options.tables), options.output)
+    if options.every:
+        stream.keep_current(options.every).awaitTermination()
+    else:
+        stream.catch_up()
+    return row_counts(stream.store, stream.store.tables())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query, such as reports.drug_class_frequency, over a folder of Parquet tables."""
-    return options.query(spark, options.tables)
+    """Run a ready-made query over a folder of Parquet tables."""
+    return ready_made_queries()[options.query](spark, options.tables)
+
+
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return PARQUET.read(spark, [path], TABLES[table])
 
 
 def _knowledge_base(spark: SparkSession, options: argparse.Namespace) -> KnowledgeBase:
@@ -93,52 +175,86 @@ def _imported(name: str) -> Any:
         raise argparse.ArgumentTypeError(f"cannot import {name}: {error}") from error
 
 
-def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    package, _, function = name.partition(".")
-    return _imported(f"stewardlake.{package}.queries:{function}")
-
-
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stewardlake")
+    parser = argparse.ArgumentParser(prog="stewardlake", description="Run one Spark job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job: Job, uses_knowledge_base: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    def add(name: str, job: Job) -> argparse.ArgumentParser:
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, formatter_class=layout)
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="otherwise, how many rows to print")
-        if uses_knowledge_base:
-            command.add_argument("--base", required=True, metavar="FOLDER", help="the knowledge base")
-            command.add_argument("--embedding-model", type=_imported, default=Embedder.model, metavar="MODULE:FUNCTION")
-            command.add_argument("--dimensions", type=int, default=Embedder.dimensions)
         return command
 
+    _add_warehouse_jobs(add)
+    _add_knowledge_base_jobs(add)
+    _add_ready_made_jobs(add)
+    return parser
+
+
+def _add_warehouse_jobs(add: Callable[[str, Job], argparse.ArgumentParser]) -> None:
+    export = add("export-landing", _export_landing)
+    sources = ", ".join(f"{field.name}.parquet" for field in fields(OperationalTables))
+    export.add_argument("--source", required=True, metavar="FOLDER", help=f"holds {sources}")
+    export.add_argument("--landing", required=True, metavar="FOLDER", help="gets the seven landing datasets")
+    export.add_argument("--inquiries", type=int, nargs="+", default=COHORT_INQUIRIES, help="the cohort's periods")
+
     daily = add("daily-offload", _daily_offload)
     daily.add_argument("--landing", required=True, metavar="FOLDER", help="holds the seven landing datasets")
     daily.add_argument("--code-lists", required=True, metavar="PARQUET", help="the diagnosis and indication codes")
     daily.add_argument("--output", required=True, metavar="FOLDER", help="gets one subfolder per target")
     daily.add_argument("--date", required=True, type=date.fromisoformat, metavar="YYYYMMDD")
     daily.add_argument("--replica-rows", type=int, metavar="ROWS", help="cap each replica table, for a preview")
+    daily.add_argument("--strict", action="store_true", help="fail on a row that does not fit, not quarantine it")
 
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, metavar="FOLDER")
     sql.add_argument("--parameters", type=json.loads, metavar="JSON", help="values for the statement's :name markers")
 
-    ingest = add("ingest", _ingest, uses_knowledge_base=True)
-    ingest.add_argument("--files", required=True, metavar="FOLDER")
-    ingest.add_argument("--language")
-    ingest.add_argument("--doc-type")
 
-    crawl = add("crawl", _crawl, uses_knowledge_base=True)
-    crawl.add_argument("--fetches", required=True, metavar="PARQUET")
+def _add_knowledge_base_jobs(add_plain: Callable[[str, Job], argparse.ArgumentParser]) -> None:
+    def add(name: str, job: Job) -> argparse.ArgumentParser:
+        command = add_plain(name, job)
+        command.add_argument("--base", required=True, metavar="FOLDER", help="the knowledge base")
+        command.add_argument("--embedding-model", type=_imported, default=Embedder.model, metavar="MODULE:FUNCTION")
+        command.add_argument("--dimensions", type=int, default=Embedder.dimensions, help="the length of its vectors")
+        return command
+
+    ingest = add("ingest", _ingest)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", metavar="FOLDER")
+    source.add_argument("--requests", metavar="PARQUET")
+    ingest.add_argument("--language", help="of all the files in the folder")
+    ingest.add_argument("--doc-type", help="of all the files in the folder")
 
-    answer = add("answer", _answer, uses_knowledge_base=True)
+    add("update", _update).add_argument("--requests", required=True, metavar="PARQUET")
+    add("delete", _delete).add_argument("--requests", required=True, metavar="PARQUET")
+    add("documents", _documents)
+    add("crawl", _crawl).add_argument("--fetches", required=True, metavar="PARQUET")
+    add("build-index", _build_index).add_argument("--index", required=True, metavar="FOLDER")
+
+    answer = add("answer", _answer)
     answer.add_argument("--questions", required=True, metavar="PARQUET")
     answer.add_argument("--output", required=True, metavar="FOLDER", help="keeps the answers and the model's replies")
     answer.add_argument("--chat-model", type=_imported, default=Chat.model, metavar="MODULE:FUNCTION")
+    answer.add_argument("--index", metavar="FOLDER", help="search this index and not every chunk")
 
-    query = add("query", _query)
-    query.add_argument("query", type=_ready_made_query, metavar="PACKAGE.NAME")
-    query.add_argument("--tables", required=True, metavar="FOLDER")
-    return parser
+
+def _add_ready_made_jobs(add: Callable[[str, Job], argparse.ArgumentParser]) -> None:
+    def with_menu(name: str, job: Job, menu: dict[str, Callable]) -> argparse.ArgumentParser:
+        command = add(name, job)
+        command.add_argument(name, choices=menu, metavar=name.upper(), help="one of those listed below")
+        command.epilog = "\n".join(f"{choice}\n    {inspect.getdoc(menu[choice]).splitlines()[0]}" for choice in menu)
+        return command
+
+    stream = with_menu("stream", _stream, STREAMS)
+    stream.add_argument("--arrivals", required=True, metavar="FOLDER", help="has a subfolder per arriving table")
+    stream.add_argument("--tables", default=".", metavar="FOLDER", help="holds the static tables as NAME.parquet")
+    stream.add_argument("--output", required=True, metavar="FOLDER", help="keeps the tables and the stream's progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when current")
+    stream.add_argument("--files-per-batch", type=int, metavar="FILES")
+
+    query = with_menu("query", _query, ready_made_queries())
+    query.add_argument("--tables", required=True, metavar="FOLDER", help="holds the tables as NAME.parquet")

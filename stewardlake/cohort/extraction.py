@@ -7,12 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import pseudonymize
+from stewardlake.operators.salting import salted_join
 from stewardlake.sources.landing import DATASETS, Landing, write_landing
+from stewardlake.sources.skew import Skew
 from stewardlake.sources.store import row_counts
 from stewardlake.sources.tables import code_list, subregions
 
@@ -40,6 +43,11 @@ class OperationalTables:
     countries: DataFrame
     code_lists: DataFrame
 
+    @cached_property
+    def skew(self) -> Skew:
+        """The hot keys among the references between these tables."""
+        return Skew(self.treatments, self.patients, self.units, self.surveys)
+
 
 def cohort_surveys(surveys: DataFrame, inquiries: Iterable[int] = COHORT_INQUIRIES) -> DataFrame:
     """The one definition of the cohort: the surveys of the given periods that include outpatients."""
@@ -67,33 +75,30 @@ def cohort_institutions(
 
 def cohort_units(units: DataFrame, cohort: DataFrame) -> DataFrame:
     """The distinct unit registrations of the cohort's surveys."""
-    return units.join(cohort.selectExpr("id AS survey_id"), "survey_id", "left_semi").select(units.columns).distinct()
+    members = salted_join(units, cohort.selectExpr("id AS survey_id"), "survey_id", "left_semi", row_id="id")
+    return members.select(units.columns).distinct()
 
 
-def cohort_patients(patients: DataFrame, symptoms: DataFrame, units: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The cohort's patients who have symptoms, with those codes sorted and joined by commas."""
-    symptom_lists = symptoms.groupBy(F.col("outpatient_id").alias("id")).agg(
-        F.array_join(F.sort_array(F.collect_list("code")), ",").alias("symptom_codes")
-    )
-    return (
-        _patients_of(patients.drop("symptom_codes"), units, cohort)
-        .dropDuplicates(["id"])
-        .join(symptom_lists, "id")
-        .select(DATASETS["patients"].schema.names)
-    )
+def cohort_patients(source: OperationalTables, cohort: DataFrame) -> DataFrame:
+    """The cohort's patients who have symptoms, with those codes sorted and joined by commas, repeats kept."""
+    # Equal codes are counted first, so what is gathered per patient is bounded by the number of different codes.
+    tallies = source.symptoms.dropna(subset="code").groupBy(F.col("outpatient_id").alias("id"), "code").count()
+    members = _cohort_members(source, cohort).drop("symptom_codes").dropDuplicates(["id"])
+    runs = F.sort_array(F.collect_list(F.array_repeat("code", F.col("count").cast("int"))))
+    symptom_lists = tallies.groupBy("id").agg(F.array_join(F.flatten(runs), ",").alias("symptom_codes"))
+    return members.join(symptom_lists, "id").select(DATASETS["patients"].schema.names)
 
 
-def cohort_treatments(
-    treatments: DataFrame, patients: DataFrame, units: DataFrame, cohort: DataFrame, code_lists: DataFrame
-) -> DataFrame:
+def cohort_treatments(source: OperationalTables, cohort: DataFrame) -> DataFrame:
     """The treatments of the cohort's patients, ids turned into codes; an unknown id drops the row."""
+    treatments = source.treatments
     for list_name, (id_column, code_column) in CODED_COLUMNS.items():
-        codes = code_list(code_lists, list_name).selectExpr(f"id AS {id_column}", f"code AS {code_column}")
+        codes = code_list(source.code_lists, list_name).selectExpr(f"id AS {id_column}", f"code AS {code_column}")
         treatments = treatments.join(codes, id_column)
-    members = _patients_of(patients.select("id", "unit_registration_id"), units, cohort).distinct()
-    return treatments.join(members.selectExpr("id AS outpatient_id"), "outpatient_id", "left_semi").select(
-        DATASETS["treatments"].schema.names
-    )
+    members = _cohort_members(source, cohort).selectExpr("id AS outpatient_id").distinct()
+    busy = source.skew.patients_of_treatments
+    in_cohort = salted_join(treatments, members, "outpatient_id", "left_semi", hot=busy, row_id="id")
+    return in_cohort.select(DATASETS["treatments"].schema.names)
 
 
 def countries_with_sub_region(countries: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -106,8 +111,8 @@ def extract_cohort(source: OperationalTables, inquiries: Iterable[int] = COHORT_
     """All seven landing datasets, cut by the same cohort."""
     cohort = cohort_surveys(source.surveys, inquiries)
     return Landing(
-        treatments=cohort_treatments(source.treatments, source.patients, source.units, cohort, source.code_lists),
-        patients=cohort_patients(source.patients, source.symptoms, source.units, cohort),
+        treatments=cohort_treatments(source, cohort),
+        patients=cohort_patients(source, cohort),
         units=cohort_units(source.units, cohort),
         surveys=cohort,
         institutions=cohort_institutions(source.institutions, cohort, source.countries, source.code_lists),
@@ -124,6 +129,8 @@ def export_landing_zone(
     return row_counts(store, [dataset.name for dataset in DATASETS.values()])
 
 
-def _patients_of(patients: DataFrame, units: DataFrame, cohort: DataFrame) -> DataFrame:
-    unit_ids = cohort_units(units.select("id", "survey_id"), cohort).selectExpr("id AS unit_registration_id")
-    return patients.join(unit_ids, "unit_registration_id", "left_semi")
+def _cohort_members(source: OperationalTables, cohort: DataFrame) -> DataFrame:
+    """The patient rows, repeats included, whose unit belongs to a cohort survey."""
+    unit_ids = cohort_units(source.units.select("id", "survey_id"), cohort).selectExpr("id AS unit_registration_id")
+    busy = source.skew.units_of_patients
+    return salted_join(source.patients, unit_ids, "unit_registration_id", "left_semi", hot=busy, row_id="id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.operators.ordering import number_rows
+from stewardlake.operators.salting import HotKeys, salted_join
 
 
 def list_documents(catalog: DataFrame) -> DataFrame:
@@ -13,11 +14,15 @@ def list_documents(catalog: DataFrame) -> DataFrame:
     return number_rows(catalog, [F.desc("updated_at"), "id"], "list_position", total="total")
 
 
-def get_documents(lookups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows that have a doc_id, with `found` and that document's catalog columns, which are null if it is unknown."""
+def get_documents(requests: DataFrame, catalog: DataFrame, popular: HotKeys | None = None) -> DataFrame:
+    """Requests with `found`, and the catalog columns of their doc_id, which are null if it is unknown.
+
+    `popular` lists the documents with many requests, if they are known already.
+    """
     details = [name for name in catalog.columns if name != "id"]
-    joined = lookups.join(catalog, F.col("doc_id") == F.col("id"), "left")
-    return joined.select(*lookups.columns, F.col("id").isNotNull().alias("found"), *details)
+    known = catalog.select(F.col("id").alias("doc_id"), F.lit(True).alias("found"), *details)
+    joined = salted_join(requests, known, "doc_id", "left", hot=popular, row_id="request_id")
+    return joined.select(*requests.columns, F.col("found").isNotNull().alias("found"), *details)
 
 
 def chunk_counts(vectors: DataFrame, name: str) -> DataFrame:

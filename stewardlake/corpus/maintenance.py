@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.corpus.catalog import chunk_counts
+from stewardlake.corpus.catalog import chunk_counts, get_documents
 from stewardlake.corpus.knowledge_base import CATALOG, INBOX, REQUEST_LOG, SCHEMAS, VECTORS, KnowledgeBase
 from stewardlake.corpus.validation import REQUEST_ORDER, validate_requests
 from stewardlake.functions.text import non_empty
 from stewardlake.operators.joins import not_yet_in
-from stewardlake.operators.keys import first_per_key, last_known, last_per_key
-from stewardlake.session import materialize
+from stewardlake.operators.keys import first_per_key, last_known
+from stewardlake.operators.salting import hot_keys
+from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Change, append, delete, replace
 
 REQUEST_KEY = ["request_id", "doc_id"]
@@ -33,32 +34,39 @@ def ingest_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
 def register_uploads(base: KnowledgeBase, requests: DataFrame) -> None:
     """Enter new documents in the catalog as 'pending' and keep their files in the inbox."""
     requests = requests.where("request_type = 'upload'")
-    uploads = _new_requests(base, requests)
-    first = first_per_key(uploads.where("reject_reason IS NULL AND NOT found"), ["doc_id"], REQUEST_ORDER)
-    chosen = first.selectExpr(*REQUEST_KEY, "true AS is_first")
-    pending = pending_documents(first)
-    base.store.commit(
-        _log(uploads.join(chosen, REQUEST_KEY, "left"), "if(is_first, NULL, 'exists')"),
-        append(CATALOG, pending.drop("request_id", "is_pdf")),
-        append(INBOX, with_files(pending, requests)),
-    )
+    with temporary_scratch(base.spark):
+        uploads = _new_requests(base, requests)
+        first = first_per_key(uploads.where("reject_reason IS NULL AND NOT found"), ["doc_id"], REQUEST_ORDER)
+        chosen = first.selectExpr(*REQUEST_KEY, "true AS is_first")
+        pending = pending_documents(first)
+        base.store.commit(
+            _log(uploads.join(chosen, REQUEST_KEY, "left"), refused=F.col("is_first").isNull(), reason="exists"),
+            append(CATALOG, pending.drop("request_id", "is_pdf")),
+            append(INBOX, with_files(pending, requests)),
+        )
 
 
 def finish_pending(base: KnowledgeBase) -> DataFrame:
     """Process the inbox, including what a stopped run left there; returns those documents' catalog rows."""
     documents = base.store.read(INBOX).join(base.catalog().where("status = 'pending'"), "id", "left_semi")
-    base.store.commit(*base.index(documents), replace(INBOX, None))
+    with temporary_scratch(base.spark):
+        base.store.commit(*base.index(documents), replace(INBOX, None))
     return base.store.read_last_written(CATALOG).drop("error")
 
 
-def update_documents(base: KnowledgeBase, requests: DataFrame) -> None:
-    """Apply the valid updates of known documents in request order. Only a document's last file is ever processed."""
+def update_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
+    """Apply the valid updates of known documents in request order; returns those documents' catalog rows.
+
+    Only a document's last file is ever processed.
+    """
     requests = requests.where("request_type = 'update'")
-    updates = _new_requests(base, requests)
-    applied = updates.where("reject_reason IS NULL AND found")
-    revised = revised_documents(applied, base.catalog(), version=F.expr("stored.version + request_count"))
-    documents = materialize(with_files(revised, requests))
-    base.store.commit(*base.index(documents), _log(updates, "if(found, NULL, 'not_found')"))
+    with temporary_scratch(base.spark):
+        updates = _new_requests(base, requests)
+        net = net_requests(updates.where("reject_reason IS NULL AND found"))
+        revised = revised_documents(net, base.catalog(), version=F.col("stored.version") + F.col("request_count"))
+        documents = materialize(with_files(revised, requests))
+        base.store.commit(*base.index(documents), _log(updates, refused=~F.col("found"), reason="not_found"))
+    return base.store.read_last_written(CATALOG).drop("error")
 
 
 def delete_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
@@ -69,16 +77,16 @@ def delete_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
     deletes = _new_requests(base, requests.where("request_type = 'delete'"))
     targets = deletes.select("doc_id", "found").distinct()
     chunks_before = chunk_counts(base.store.read(VECTORS), "chunks_before")
-    base.store.commit(*removals(targets.where("found")), _log(deletes, "if(found, NULL, 'not_found')"))
+    base.store.commit(*removals(targets.where("found")), _log(deletes, refused=~F.col("found"), reason="not_found"))
     return (
-        _mark_found(targets, base.catalog(), "in_catalog")
+        targets.join(base.catalog(), F.col("doc_id") == F.col("id"), "left")
         .join(chunks_before, "doc_id", "left")
         .join(chunk_counts(base.store.read(VECTORS), "chunks_after"), "doc_id", "left")
         .selectExpr(
             "doc_id",
             "found",
             "if(found, coalesce(chunks_before, 0), 0) AS deleted_chunks",
-            "in_catalog",
+            "id IS NOT NULL AS in_catalog",
             "coalesce(chunks_after, 0) AS remaining_chunks",
         )
     )
@@ -95,23 +103,30 @@ def pending_documents(uploads: DataFrame) -> DataFrame:
     return _pending_rows(uploads.selectExpr("*", "1 AS version", "requested_at AS created_at"))
 
 
-def revised_documents(applied: DataFrame, catalog: DataFrame, version: Column) -> DataFrame:
-    """The pending catalog rows that requests which all take effect leave behind, starting from `catalog`.
+def net_requests(applied: DataFrame) -> DataFrame:
+    """Fold requests that all take effect into one per document.
 
-    `version` may use the columns of a document's last request, its request_count, and its `stored` catalog row.
+    That is its last request, with the last value sent for each optional field, the time of its last upload (if it
+    has one) as created_at, and the request_count.
     """
-    latest = last_per_key(
-        applied,
-        ["doc_id"],
-        REQUEST_ORDER,
-        **{name: last_known(non_empty(F.col(name)), REQUEST_ORDER) for name in OPTIONAL_FIELDS},
-        created_at=F.expr("max(requested_at) FILTER (WHERE request_type = 'upload')"),
-        request_count=F.count("*"),
+    others = [name for name in applied.columns if name not in ("doc_id", *OPTIONAL_FIELDS)]
+    folded = applied.groupBy("doc_id").agg(
+        F.max_by(F.struct(*others), F.struct(*REQUEST_ORDER)).alias("last"),
+        *(last_known(non_empty(F.col(name)), REQUEST_ORDER).alias(name) for name in OPTIONAL_FIELDS),
+        F.max(F.when(F.col("request_type") == "upload", F.col("requested_at"))).alias("created_at"),
+        F.count("*").alias("request_count"),
     )
+    return folded.select("*", "last.*").drop("last")
+
+
+def revised_documents(net: DataFrame, catalog: DataFrame, version: Column) -> DataFrame:
+    """The pending catalog rows that `net_requests` leave behind; what they do not set is taken from `catalog`.
+
+    `version` may use the columns of `net`, and the document's `stored` catalog row.
+    """
     stored = catalog.selectExpr("id AS doc_id", "struct(*) AS stored")
     inherited = {name: F.coalesce(name, f"stored.{name}") for name in (*OPTIONAL_FIELDS, "created_at")}
-    present = latest.where("request_type != 'delete'").join(stored, "doc_id", "left")
-    return _pending_rows(present.withColumns({**inherited, "version": version.cast("int")}))
+    return _pending_rows(net.join(stored, "doc_id", "left").withColumns({**inherited, "version": version.cast("int")}))
 
 
 def with_files(documents: DataFrame, requests: DataFrame) -> DataFrame:
@@ -139,14 +154,10 @@ def _new_requests(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
     """The distinct unlogged requests, validated, without their files, and marked if the document exists."""
     checked = validate_requests(requests).drop("file_bytes", "size_bytes").distinct()
     unlogged = not_yet_in(checked, base.store.read(REQUEST_LOG), REQUEST_KEY)
-    return materialize(_mark_found(unlogged, base.catalog(), "found"))
-
-
-def _mark_found(rows: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
-    known = catalog.selectExpr("id AS doc_id", f"true AS {name}")
-    return rows.join(known, "doc_id", "left").fillna({name: False})
+    return materialize(get_documents(unlogged, base.catalog().select("id"), hot_keys(requests, "doc_id")))
 
 
-def _log(requests: DataFrame, further_reason: str) -> Change:
-    judged = requests.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {further_reason})"))
+def _log(requests: DataFrame, refused: Column, reason: str) -> Change:
+    """Log the requests, giving `reason` to the valid ones that were `refused` all the same."""
+    judged = requests.withColumn("reject_reason", F.coalesce("reject_reason", F.when(refused, reason)))
     return append(REQUEST_LOG, judged.select(SCHEMAS[REQUEST_LOG].names))

@@ -14,6 +14,7 @@ from stewardlake.corpus.replay import replay_requests
 from stewardlake.corpus.validation import FILE_REQUESTS, PDF_SUFFIX, REQUEST_ORDER, TEXT_SUFFIXES, validate_requests
 from stewardlake.functions.text import file_suffix
 from stewardlake.operators.keys import last_per_key
+from stewardlake.operators.salting import hot_keys
 from stewardlake.operators.sizing import spread_by
 from stewardlake.session import scratch_folder
 from stewardlake.sources.document_files import read_document_files
@@ -111,8 +112,9 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def get_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog row, if any, for each lookup request."""
-    lookups = _requests(spark, folder, "get").select("request_id", "doc_id").distinct()
-    return catalog.get_documents(lookups, Tables(spark, folder)["document_catalog"])
+    lookups = _requests(spark, folder, "get").select("request_id", "doc_id")
+    stored = Tables(spark, folder)["document_catalog"]
+    return catalog.get_documents(lookups.distinct(), stored, hot_keys(lookups, "doc_id"))
 
 
 def apply_document_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DRUG_CLASS_LENGTH, symptom_list, time_literal
-from stewardlake.models.linear import tokens
-from stewardlake.reports.prevalence import unit_settings
+from stewardlake.models.linear import TEST, TRAIN, tokens
+from stewardlake.operators.salting import salted_join
 from stewardlake.sources.landing import Landing
 from stewardlake.warehouse.changes import current_treatments
+from stewardlake.warehouse.settings import patients_with_setting
 
 LAST_TRAINING_INQUIRY = 35
 TRAINING_ENDS = datetime(2026, 1, 1)
@@ -41,26 +42,20 @@ def prescribing_examples(landing: Landing, last_training_inquiry: int = LAST_TRA
         subtype="institution_subtype_code",
         country="country_code",
     )
-    symptoms = F.coalesce(symptom_list(F.upper("symptom_codes")), F.array())
-    return (
-        landing.patients.dropDuplicates(["id"])
-        .join(treated, "id", "left")
-        .join(unit_settings(landing), "unit_registration_id", "left")
-        .select(
-            F.col("id").alias("patient_id"),
-            "institution_id",
-            F.when(F.col("id_inquiry") <= last_training_inquiry, "train").otherwise("test").alias("data_split"),
-            F.col("treated").isNotNull().alias("label"),
-            F.concat(setting, symptoms).alias("tokens"),
-        )
+    symptoms = F.coalesce(F.sort_array(symptom_list(F.upper("symptom_codes"))), F.array())
+    patients = landing.patients.dropDuplicates(["id"]).join(treated, "id", "left")
+    return patients_with_setting(patients, landing).select(
+        F.col("id").alias("patient_id"),
+        "institution_id",
+        F.when(F.col("id_inquiry") <= last_training_inquiry, TRAIN).otherwise(TEST).alias("data_split"),
+        F.col("treated").isNotNull().alias("label"),
+        F.concat(setting, symptoms).alias("tokens"),
     )
 
 
-def deviation_examples(
-    treatments: DataFrame, patients: DataFrame, training_ends: datetime = TRAINING_ENDS
-) -> DataFrame:
+def deviation_examples(landing: Landing, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """One example per current treatment, labelled with whether its drug departs from the guideline, if assessed."""
-    age_groups = patients.selectExpr("id AS outpatient_id", "age_group").distinct()
+    age_groups = landing.patients.selectExpr("id AS outpatient_id", "age_group").distinct()
     label = F.expr("CASE upper(drug_according_to_guideline) WHEN 'NO' THEN true WHEN 'YES' THEN false END")
     features = tokens(
         **_PRESCRIPTION,
@@ -68,7 +63,8 @@ def deviation_examples(
         guideline_exists="upper(reference_guideline_exists)",
         age_group="upper(trim(age_group))",
     )
-    rows = current_treatments(treatments).join(age_groups, "outpatient_id", "left")
+    treatments, busy = current_treatments(landing.treatments), landing.skew.patients_of_treatments
+    rows = salted_join(treatments, age_groups, "outpatient_id", "left", hot=busy, row_id="id")
     return _treatment_examples(rows, label, features, training_ends)
 
 
@@ -81,7 +77,7 @@ def duration_examples(treatments: DataFrame, training_ends: datetime = TRAINING_
 
 def _treatment_examples(rows: DataFrame, label: Column, features: Column, training_ends: datetime) -> DataFrame:
     is_past = F.col("exported_at") < time_literal(training_ends)
-    split = F.when(label.isNull(), "unlabelled").when(is_past, "train").otherwise("test")
+    split = F.when(label.isNull(), "unlabelled").when(is_past, TRAIN).otherwise(TEST)
     return rows.select(
         F.col("id").alias("treatment_id"), split.alias("data_split"), label.alias("label"), features.alias("tokens")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.schemas import DOUBLE, LONG, TEXT, struct
-from stewardlake.session import materialize
+from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Store, replace
 
 log = logging.getLogger(__name__)
 
+TRAIN = "train"
+TEST = "test"
+
 # One row about the model in force: where it is stored, and its quality on the test rows.
 FIT = "fit"
 FIT_SCHEMA = struct(model_path=TEXT, train_rows=LONG, test_rows=LONG, metric=TEXT, value=DOUBLE)
@@ -56,38 +59,48 @@ class TokenModel(ABC):
     uninformed: ClassVar[float | None] = None
 
     def fit_and_score(self, examples: DataFrame) -> DataFrame:
-        """Learn from the 'train' rows, store the model with its quality on the 'test' rows, and score every row."""
+        """`fit`, and then add the stored model's `estimate` to every row."""
         examples = materialize(examples)
-        sizes = dict(examples.groupBy("data_split").count().collect())
+        return self._score_with(self.fit(examples), examples)
+
+    def fit(self, examples: DataFrame) -> Model | None:
+        """Learn from the 'train' rows of stored examples, and store the model with its quality on the 'test' rows.
+
+        Returns the model as read back, or None if there was nothing to learn from.
+        """
+        spark = self.store.spark
+        train_rows, test_rows = examples.select(*(F.count_if(F.col("data_split") == s) for s in (TRAIN, TEST))).first()
         model_path = None
-        if "train" in sizes:
+        if train_rows:
             model_path = self.store.new_path("model")
-            train = self._hashed(examples.where("data_split = 'train'"), self.features)
-            penalty = self.shrinkage / sizes["train"]
-            model = self._fit(train, regParam=penalty, standardization=False, maxIter=self.iterations, tol=1e-4)
-            model.write().save(model_path)
-        scored = self._score_with(model_path, examples)
-        value = self._quality(scored.where("data_split = 'test'")) if model_path and "test" in sizes else None
-
-        fit = [model_path, sizes.get("train", 0), sizes.get("test", 0), self.metric, value]
+            settings = {"regParam": self.shrinkage / train_rows, "maxIter": self.iterations, "tol": 1e-4}
+            with temporary_scratch(spark):
+                cases = self._hashed(materialize(_weighted_cases(examples, TRAIN)), self.features)
+                self._fit(cases, weightCol="weight", standardization=False, **settings).write().save(model_path)
+        model = self._load(model_path)
+        value = self._quality(self._score_with(model, _weighted_cases(examples, TEST))) if model and test_rows else None
+
+        fit = [model_path, train_rows, test_rows, self.metric, value]
         self.store.create({FIT: FIT_SCHEMA})
-        row = self.store.spark.range(1, numPartitions=1).select(*map(F.lit, fit)).toDF(*FIT_SCHEMA.names)
-        self.store.commit(replace(FIT, row))
+        row = spark.range(1, numPartitions=1).select(*map(F.lit, fit))
+        self.store.commit(replace(FIT, row.toDF(*FIT_SCHEMA.names)))
         log.info("Model %s learnt from %d rows; on %d test rows its %s is %s", *fit)
-        return scored
+        return model
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the stored model's `estimate` to rows that have `tokens`."""
-        return self._score_with(self.quality().first().model_path, examples)
+        return self._score_with(self._load(self.quality().first().model_path), examples)
 
     def quality(self) -> DataFrame:
         """The row of `FIT_SCHEMA` for the stored model."""
         return self.store.read(FIT)
 
-    def _score_with(self, model_path: str | None, examples: DataFrame) -> DataFrame:
-        if model_path is None:
+    def _load(self, model_path: str | None) -> Model | None:
+        return self.model_class.load(model_path) if model_path else None
+
+    def _score_with(self, model: Model | None, examples: DataFrame) -> DataFrame:
+        if model is None:
             return examples.withColumn("estimate", F.lit(self.uninformed).cast("double"))
-        model = self.model_class.load(model_path)
         predicted = model.transform(self._hashed(examples, model.numFeatures))
         return predicted.select(*examples.columns, self._estimate().alias("estimate"))
 
@@ -96,8 +109,8 @@ class TokenModel(ABC):
         return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True).transform(examples)
 
     @abstractmethod
-    def _fit(self, train: DataFrame, **settings: float) -> Model:
-        """Learn from rows with `features` and `label`."""
+    def _fit(self, train: DataFrame, **settings: Any) -> Model:
+        """Learn from rows with `features`, `label` and `weight`."""
 
     @abstractmethod
     def _estimate(self) -> Column:
@@ -105,7 +118,7 @@ class TokenModel(ABC):
 
     @abstractmethod
     def _quality(self, test: DataFrame) -> float:
-        """The metric's value on rows with `estimate` and `label`."""
+        """The metric's value on rows with `estimate`, `label` and `weight`."""
 
 
 class ProbabilityModel(TokenModel):
@@ -115,16 +128,15 @@ class ProbabilityModel(TokenModel):
     model_class = LogisticRegressionModel
     uninformed = 0.5
 
-    def _fit(self, train: DataFrame, **settings: float) -> Model:
+    def _fit(self, train: DataFrame, **settings: Any) -> Model:
         learner = LogisticRegression(family="binomial", **settings)
-        return learner.fit(train.withColumn("label", F.col("label").cast("double")))
+        return learner.fit(train).setRawPredictionCol("").setPredictionCol("")
 
     def _estimate(self) -> Column:
         return vector_to_array("probability")[1]
 
     def _quality(self, test: DataFrame) -> float:
-        labelled = test.selectExpr("estimate", "double(label) AS label")
-        return BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(labelled)
+        return BinaryClassificationEvaluator(rawPredictionCol="estimate", weightCol="weight").evaluate(test)
 
 
 class PositiveAmountModel(TokenModel):
@@ -133,7 +145,7 @@ class PositiveAmountModel(TokenModel):
     metric = "mean_absolute_error"
     model_class = LinearRegressionModel
 
-    def _fit(self, train: DataFrame, **settings: float) -> Model:
+    def _fit(self, train: DataFrame, **settings: Any) -> Model:
         learner = LinearRegression(solver="l-bfgs", **settings)
         return learner.fit(train.withColumn("label", F.log("label")))
 
@@ -141,4 +153,13 @@ class PositiveAmountModel(TokenModel):
         return F.exp("prediction")
 
     def _quality(self, test: DataFrame) -> float:
-        return RegressionEvaluator(predictionCol="estimate", metricName="mae").evaluate(test)
+        return RegressionEvaluator(predictionCol="estimate", weightCol="weight", metricName="mae").evaluate(test)
+
+
+def _weighted_cases(examples: DataFrame, split: str) -> DataFrame:
+    """One row per distinct example of a split, with its number of rows as `weight`.
+
+    The loss is the same as over the rows, but each training pass costs only as much as there are combinations.
+    """
+    cases = examples.where(F.col("data_split") == split).groupBy("tokens", F.col("label").cast("double").alias("label"))
+    return cases.agg(F.count("*").cast("double").alias("weight"))

@@ -30,8 +30,7 @@ def institution_case_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_guideline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Each treatment's chance of departing from the drug guideline, also where nobody assessed that."""
-    tables = Tables(spark, folder)
-    examples = deviation_examples(tables["treatments"], tables["outpatients"])
+    examples = deviation_examples(Landing.from_tables(Tables(spark, folder)))
     scored = ProbabilityModel(_model_store(spark)).fit_and_score(examples)
     return scored.selectExpr("treatment_id", "data_split", "label AS deviates", "estimate AS probability")
 

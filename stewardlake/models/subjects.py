@@ -64,7 +64,5 @@ def _usable(questions: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _assigned(questions: DataFrame, clustering: Clustering) -> DataFrame:
-    embedding = F.col("embedding")
-    similarity = clustering.means.similarity(embedding, F.col("cluster_id"))
-    members = questions.withColumn("cluster_id", clustering.assigners.closest(embedding)[0])
-    return members.select("question_id", "cluster_id", similarity.alias("similarity"))
+    members = questions.withColumn("member", clustering.membership(F.col("embedding")))
+    return members.selectExpr("question_id", "member.centre_id AS cluster_id", "member.similarity")

@@ -29,6 +29,7 @@ _MAX_CAREFUL_SEEDS = 128
 _ROWS_PER_PRODUCT = 512
 
 _CENTRES = struct(centre_id=INT, centre=VECTOR)
+_MEMBERSHIP = struct(centre_id=INT, similarity=DOUBLE)
 _PARTIAL_SUMS = struct(centre_id=INT, total=ArrayType(DOUBLE), members=LONG, moved=LONG)
 
 
@@ -53,36 +54,31 @@ class Centres:
         table = pa.table([ids, to_list_array(units, np.arange(self.count), self.count)], _CENTRES.names)
         return self.spark.createDataFrame(table, _CENTRES)
 
-    def closest(self, embedding: Column, count: int = 1) -> Column:
-        """The ids of the `count` most similar centres, best first; null for an unusable embedding."""
-        shared, dimensions, count = self.shared, self.dimensions, min(count, self.count)
-        if count == 0:
-            return F.lit(None).cast("array<int>")
+    def closest(self, embedding: Column) -> Column:
+        """The id of the most similar centre; null for an unusable embedding."""
+        return F.get(self.promising(embedding, at_least=1, at_most=1), 0)
 
-        @F.arrow_udf(ArrayType(INT))
-        def closest_centres(embeddings: pa.Array) -> pa.Array:
-            ids, centres = shared.value
-            rows, vectors = usable_vectors(embeddings, dimensions)
-            return to_list_array(ids[_closest(unit_rows(vectors), centres, count)], rows, len(embeddings))
+    def promising(self, embedding: Column, at_least: int, at_most: int, ratio: float = 1.0) -> Column:
+        """The ids of the most similar centres, best first; none for an unusable embedding.
 
-        return closest_centres(embedding)
+        After the first `at_least`, a centre is listed only if its cosine reaches `ratio` times that of the best.
+        """
+        shared, dimensions, at_most = self.shared, self.dimensions, min(at_most, self.count)
+        if at_most == 0:
+            return F.array().cast(ArrayType(INT))
 
-    def similarity(self, embedding: Column, centre_id: Column) -> Column:
-        """The cosine between a usable embedding and the named centre; 0 if that centre has no direction."""
-        shared, dimensions = self.shared, self.dimensions
-
-        @F.arrow_udf(DOUBLE)
-        def cosine_to_centre(embeddings: pa.Array, centre_ids: pa.Array) -> pa.Array:
+        @F.arrow_udf(ArrayType(INT))
+        def promising_centres(embeddings: pa.Array) -> pa.Array:
             ids, centres = shared.value
             rows, vectors = usable_vectors(embeddings, dimensions)
-            named = np.asarray(centre_ids)[rows]
-            known = np.isin(named, ids)
-            cosines = np.zeros(len(embeddings))
-            products = unit_rows(vectors[known]) * centres[np.searchsorted(ids, named[known])]
-            cosines[rows[known]] = products.sum(axis=1, dtype=np.float64).clip(-1, 1)
-            return pa.array(cosines)
+            places, cosines = _closest(unit_rows(vectors), centres, at_most)
+            listed = (np.arange(at_most) < at_least) | (cosines >= ratio * cosines[:, :1])
+            sizes = np.zeros(len(embeddings) + 1, dtype=np.int32)
+            sizes[rows + 1] = listed.sum(axis=1)
+            return pa.ListArray.from_arrays(sizes.cumsum(dtype=np.int32), ids[places[listed]])
 
-        return cosine_to_centre(embedding, centre_id)
+        # Otherwise Catalyst copies the call into every filter on its result.
+        return promising_centres.asNondeterministic()(embedding)
 
 
 class Clustering(NamedTuple):
@@ -91,6 +87,23 @@ class Clustering(NamedTuple):
     assigners: Centres
     means: Centres
 
+    def membership(self, embedding: Column) -> Column:
+        """For a usable embedding, the struct of its group's centre_id and its `similarity` to that group's mean."""
+        assigners, means, dimensions = self.assigners.shared, self.means.shared, self.means.dimensions
+
+        @F.arrow_udf(_MEMBERSHIP)
+        def assign_to_groups(embeddings: pa.Array) -> pa.Array:
+            (ids, centres), (mean_ids, mean_directions) = assigners.value, means.value
+            # A group whose members cancel each other out has no direction, and a similarity of 0.
+            directions = np.zeros_like(centres)
+            directions[np.searchsorted(ids, mean_ids)] = mean_directions
+            units = unit_rows(usable_vectors(embeddings, dimensions)[1])
+            own = _owners(units, centres)
+            cosines = (units * directions[own]).sum(axis=1, dtype=np.float64).clip(-1, 1)
+            return pa.StructArray.from_arrays([ids[own], cosines], _MEMBERSHIP.names)
+
+        return assign_to_groups(embedding)
+
 
 def k_means(vectors: DataFrame, count: int, dimensions: int, max_steps: int, tolerance: float) -> Clustering:
     """Divide the usable `embedding` column of stored rows into at most `count` groups.
@@ -122,11 +135,11 @@ def _step(vectors: DataFrame, current: Centres, previous: Centres) -> tuple[Cent
         members, moved = np.zeros((2, len(ids)), dtype=np.int64)
         for batch in batches:
             units = unit_rows(usable_vectors(batch["embedding"], dimensions)[1])
-            own = _closest(units, centres)[:, 0]
+            own = _owners(units, centres)
             for centre in np.unique(own):
                 totals[centre] += units[own == centre].sum(axis=0, dtype=np.float64)
             np.add.at(members, own, 1)
-            np.add.at(moved, own, ids[own] != earlier_ids[_closest(units, earlier_centres)[:, 0]])
+            np.add.at(moved, own, ids[own] != earlier_ids[_owners(units, earlier_centres)])
         used = np.flatnonzero(members)
         sums = to_list_array(totals[used], np.arange(len(used)), len(used))
         yield pa.record_batch([ids[used], sums, members[used], moved[used]], _PARTIAL_SUMS.names)
@@ -172,14 +185,20 @@ def _spread_out(units: np.ndarray, count: int, random: np.random.Generator, tria
     return chosen
 
 
-def _closest(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each row, the positions of the `count` most similar centres."""
-    best = np.empty((len(units), count), dtype=np.int64)
+def _closest(units: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the positions of the `count` most similar centres, and the cosines to them."""
+    places, cosines = np.empty((len(units), count), dtype=np.int64), np.empty((len(units), count))
     for start in range(0, len(units), _ROWS_PER_PRODUCT):
-        scores = units[start : start + _ROWS_PER_PRODUCT] @ centres.T
-        order = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1)[:, :count]
-        best[start : start + _ROWS_PER_PRODUCT] = order
-    return best
+        part = slice(start, start + _ROWS_PER_PRODUCT)
+        scores = units[part] @ centres.T
+        places[part] = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores)[:, :count]
+        cosines[part] = np.take_along_axis(scores, places[part], axis=1)
+    return places, cosines
+
+
+def _owners(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    places, _ = _closest(units, centres, 1)
+    return places[:, 0]
 
 
 def _centres_in(spark: SparkSession, table: pa.Table, dimensions: int) -> Centres:

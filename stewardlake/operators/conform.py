@@ -49,5 +49,7 @@ def _misfit_sql(name: str, data_type: DataType) -> str:
         limit = data_type.length
         return f"if(octet_length(`{name}`) > {limit} AND length(`{name}`) > {limit}, 'too_long', NULL)"
     if isinstance(data_type, DecimalType):
-        return f"if(`{name}` IS NOT NULL AND try_cast(`{name}` AS {data_type.simpleString()}) IS NULL, 'overflow', NULL)"
+        # The smallest number that rounds up to a digit too many, such as 999.995 for decimal(5,2).
+        limit = f"{'9' * (data_type.precision - data_type.scale)}.{'9' * data_type.scale}5"
+        return f"if(`{name}` >= {limit} OR `{name}` <= -{limit}, 'overflow', NULL)"
     return "CAST(NULL AS string)"

@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 from stewardlake.operators.joins import join_matching_nulls
 from stewardlake.operators.ordering import Sequences
+from stewardlake.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 class Distribution:
-    """The non-null values of one measure within each group of `keys`, widened to double.
+    """The non-null values of the column `measure` within each group of `keys`, widened to double.
 
-    `copies` is SQL for how many times each row counts.
+    `weight` names a column that says how many times each row counts; without it, every row counts once.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], measure: str, copies: str = "1") -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], measure: str, weight: str | None = None) -> None:
         self.keys = list(keys)
-        values = rows.where(f"{measure} IS NOT NULL").groupBy(*keys, F.col(measure).cast("double").alias("value"))
-        counts = values.agg(F.expr(f"sum({copies}) AS copies"))
+        counts = (
+            rows.where(F.col(measure).isNotNull())
+            .groupBy(*keys, F.col(measure).cast("double").alias("value"))
+            .agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
+        )
         self._ascending = Sequences.of(counts, keys, ["value"])
 
     @property
@@ -51,10 +55,31 @@ class Distribution:
             )
         )
 
+    def fences(self, factor: float) -> DataFrame:
+        """The summary with Tukey's low_fence and high_fence, `factor` interquartile ranges beyond the quartiles."""
+        reach = factor * (F.col("q3") - F.col("q1"))
+        return self.summary().withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
+
+
+def outliers(rows: DataFrame, keys: Sequence[str], measure: str, factor: float) -> DataFrame:
+    """The rows strictly outside their group's fences, with the `side` ('low' or 'high') and the `fence` they pass."""
+    fences = Distribution(rows, keys, measure).fences(factor).select(*keys, "low_fence", "high_fence")
+    is_low, is_high = F.col(measure) < F.col("low_fence"), F.col(measure) > F.col("high_fence")
+    # Once written, the fences have a known size, so Spark can broadcast them and need not shuffle the rows.
+    fenced = join_matching_nulls(rows, materialize(fences), keys)
+    return fenced.where(is_low | is_high).select(
+        *rows.columns,
+        F.when(is_low, "low").otherwise("high").alias("side"),
+        F.when(is_low, F.col("low_fence")).otherwise(F.col("high_fence")).alias("fence"),
+    )
+
 
 def _quantile(fraction: float) -> Column:
     """Interpolate linearly at position fraction * (n - 1) of the sorted values, counted from 0."""
-    position = f"({fraction}D * (value_count - 1))"
-    below = f"max(value) FILTER (WHERE smaller <= floor({position}))"
-    above = f"max(value) FILTER (WHERE smaller <= ceil({position}))"
-    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(F.col("smaller") <= place, F.col("value")))
+
+    position = fraction * (F.col("value_count") - 1)
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * (position - F.floor(position))

@@ -1,8 +1,4 @@
-"""Joins for the cases that Spark's own planning does not cover.
-
-Ordinary lookups in this package are plain joins: Spark broadcasts the side that passes its size check, and adaptive
-execution splits hot keys when neither does.
-"""
+"""Joins of a small batch to a large stored table, and joins on grouping keys."""
 
 from __future__ import annotations
 
@@ -13,38 +9,28 @@ from pyspark.sql import functions as F
 
 from stewardlake.operators.sizing import fits_one_task
 
-KEY_SAMPLE_FRACTION = 0.001
-CROWDED_KEY_ROWS = 20_000
-MAX_CROWDED_KEYS = 1000
-
 
-def left_join_keeping_repeats(rows: DataFrame, lookup: DataFrame, key: str, crowded: Sequence = ()) -> DataFrame:
-    """A left join to a lookup that may repeat some keys, listed in `crowded`, a huge number of times.
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in `batch`.
 
-    Adaptive execution cannot split the right side of a left join. But a crowded key is known to have matches, so
-    its rows can take an inner join, which Spark splits on either side. The result is that of a plain left join.
+    Spark broadcasts the keys of a batch that passes its size check, so the table is then scanned but not shuffled.
     """
-    if not crowded:
-        return rows.join(lookup, key, "left")
-    is_crowded = F.col(key).isin(*crowded)
-    usual = rows.where(F.col(key).isNull() | ~is_crowded).join(lookup.where(~is_crowded), key, "left")
-    return usual.unionByName(rows.where(is_crowded).join(lookup.where(is_crowded), key))
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def crowded_keys(table: DataFrame, key: str) -> list:
-    """The most repeated values of `key`, judged from a sample. They steer a join's plan, never its result."""
-    if fits_one_task(table):
-        return []
-    sampled = table.select(key).dropna().sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = sampled.where(F.col("count") >= CROWDED_KEY_ROWS * KEY_SAMPLE_FRACTION)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
+def narrowed_for(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table as the right side of a left or anti join from a stored batch: `touched_by` it, if it is small.
+
+    Such joins can broadcast only their right side, so even a small batch would shuffle the whole table. For a large
+    batch that shuffle cannot be avoided, and the table is returned as it is.
+    """
+    return touched_by(stored, batch, keys) if fits_one_task(batch) else stored
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys a much larger table lacks.
+    """The rows, one per key, whose keys a much larger table lacks.
 
-    An anti join can broadcast only its right side, so it would shuffle all of `stored`. Cutting `stored` down to
-    the keys in question first lets a small batch be checked with one scan of the key columns.
+    Cutting `stored` down to the keys in question first lets a small batch be checked with one scan of the key columns.
     """
     keys = list(keys)
     return rows.join(stored.select(keys).join(rows.select(keys), keys, "left_semi"), keys, "left_anti")

@@ -1,25 +1,25 @@
 """Reduce a table to one row per key.
 
-These are aggregates and not ranking windows: each task reduces its own rows first, so a key with millions of
-versions or copies sends one row per task into the shuffle.
+For a filter on `row_number() = 1`, Spark has each task drop all but its own best row per key before the shuffle. A key
+with millions of versions or copies therefore sends one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Each key's last row by `order`. `aggregates` add or replace columns with figures over all its rows."""
-    return _one_per_key("max_by", rows, keys, order, aggregates)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by `order`."""
+    return _leading_rows(rows, keys, map(F.desc, order))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Each key's first row by `order`. `aggregates` add or replace columns with figures over all its rows."""
-    return _one_per_key("min_by", rows, keys, order, aggregates)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by `order`."""
+    return _leading_rows(rows, keys, map(F.asc, order))
 
 
 def last_known(value: Column, order: Sequence[str]) -> Column:
@@ -27,10 +27,6 @@ def last_known(value: Column, order: Sequence[str]) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
 
 
-def _one_per_key(
-    pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Column]
-) -> DataFrame:
-    rank = ", ".join(f"`{name}`" for name in order)
-    # One aggregate per column, not one over a struct, lets Catalyst prune the columns that nobody reads.
-    picked = {name: F.expr(f"{pick}(`{name}`, ({rank}))") for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*(column.alias(name) for name, column in {**picked, **aggregates}.items()))
+def _leading_rows(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

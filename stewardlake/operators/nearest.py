@@ -10,156 +10,176 @@ passes on only each probe's best k, which Spark then merges. The blocks meet in
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stewardlake.functions.vectors import DIMENSIONS, lengths, unit_rows, usable_vectors
-from stewardlake.operators.joins import join_matching_nulls
-from stewardlake.operators.sizing import spread
-from stewardlake.schemas import DOUBLE, INT, LONG, TEXT, struct
+from stewardlake.operators.sizing import spread, task_count
+from stewardlake.schemas import DOUBLE, TEXT, extended, without
 from stewardlake.session import materialize
 
 # A block of 768-dimension vectors takes 48 MiB.
 BLOCK_ROWS = 16_384
 
-_POINT_BYTES_PER_TASK = 1 << 20
+_VECTOR_BYTES_PER_TASK = 1 << 20
 _SCORES_PER_PRODUCT = 1 << 22
 _PAIRS_PER_RESCORE = 1 << 8
+_STRIPES = 64
 
-_CANDIDATES = struct(probe_id=LONG, scope=TEXT, k=INT, point_id=TEXT, cosine=DOUBLE)
-_ARROW_CANDIDATES = to_arrow_schema(_CANDIDATES)
-
-
-class Neighbours(NamedTuple):
-    """`hits` has (probe_id, scope, k, point_id, cosine, rank). `are_few` says they stem from one block of probes."""
-
-    hits: DataFrame
-    are_few: bool
+# A pair of blocks takes seconds, so there are more tasks than usual, to keep two pairs from sharing one.
+_TASKS_PER_PARTITION = 8
 
 
 def nearest(
     probes: DataFrame, points: DataFrame, max_k: int, dimensions: int = DIMENSIONS, block_rows: int = BLOCK_ROWS
-) -> Neighbours:
-    """For each probe and each of its scopes, the k points of highest cosine, ties going to the smaller point_id.
+) -> DataFrame:
+    """For each probe, the k points of highest cosine in the groups it names, ties going to the smaller point_id.
+
+    Unusable embeddings match nothing, on either side.
+
+    Args:
+        probes: Has `embedding`, `k` from 1 to `max_k`, and the names of the `groups` to search, no two of which may
+            share a point. Its other columns together identify a probe.
+        points: Has `point_id`, `embedding`, and the names of the `groups` that the point belongs to.
 
-    `probes` has (probe_id, embedding, k, scopes), with k from 1 to `max_k`. `points` has (point_id, embedding, group).
-    A scope names the group to search, or is null to search all points. Unusable embeddings match nothing.
+    Returns:
+        The identifying columns and k of the probe, with point_id, cosine, and `rank` from 1.
     """
-    probes = probes.select("probe_id", "embedding", "k", "scopes")
-    points = points.select("point_id", "embedding", "group")
-    are_few = probes.count() <= block_rows
-    if are_few:
-        candidates = _score_in_place(probes, points, dimensions)
+    points = points.select("point_id", "embedding", "groups")
+    identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
+    schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
+    if probes.count() <= block_rows:
+        candidates = _score_in_place(probes, points, schema, dimensions)
     else:
-        candidates = _score_block_pairs(probes, points, dimensions, block_rows)
-    best_first = Window.partitionBy("probe_id", "scope").orderBy(F.desc("cosine"), "point_id")
+        candidates = _score_block_pairs(probes, points, identity, schema, dimensions, block_rows)
+    best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.
-    hits = candidates.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {max_k:d} AND rank <= k")
-    return Neighbours(hits, are_few)
+    is_hit = (F.col("rank") <= max_k) & (F.col("rank") <= F.col("k"))
+    return candidates.withColumn("rank", F.row_number().over(best_first)).where(is_hit)
 
 
-def _score_in_place(probes: DataFrame, points: DataFrame, dimensions: int) -> DataFrame:
-    shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+def _score_in_place(probes: DataFrame, points: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
+    one_block = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _ProbeBlock(shared.value, dimensions)
+        block = _ProbeBlock(one_block.value, dimensions)
         for batch in batches:
-            yield from block.candidates(batch)
+            yield from block.candidates(batch).to_batches()
 
-    return spread(points, _POINT_BYTES_PER_TASK).mapInArrow(score, _CANDIDATES)
+    return spread(points, _VECTOR_BYTES_PER_TASK).mapInArrow(score, schema)
 
 
-def _score_block_pairs(probes: DataFrame, points: DataFrame, dimensions: int, block_rows: int) -> DataFrame:
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    probes = probes.withColumn("group", F.explode("scopes")).withColumn("scopes", F.array("group"))
-    points = points.select("point_id", "embedding", F.expr("explode(array_distinct(array(group, NULL))) AS group"))
-
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(name))
+def _score_block_pairs(
+    probes: DataFrame, points: DataFrame, identity: list[str], schema: StructType, dimensions: int, block_rows: int
+) -> DataFrame:
+    pair = ["group", "probe_block", "point_block"]
+    tasks = task_count(probes.sparkSession) * _TASKS_PER_PARTITION
 
-    def own_block(side: str) -> Column:
-        return F.expr(f"pmod(xxhash64({side}_id), {side}_blocks) AS {side}_block")
+    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+        return _one_group_each(rows).groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
 
-    def every_block(side: str) -> Column:
-        return F.expr(f"explode(sequence(0, {side}_blocks - 1)) AS {side}_block")
+    grid = materialize(block_counts(probes, "probe").join(block_counts(points, "point"), "group"))
 
-    grid = materialize(
-        join_matching_nulls(block_counts(probes, "probe_blocks"), block_counts(points, "point_blocks"), ["group"])
-    )
-    # The probes are the small side but are copied the most, so all cores share in copying them.
-    probe_side = join_matching_nulls(probes, grid, ["group"]).repartition(cores, "probe_id")
-    probe_side = probe_side.select(*probes.columns, own_block("probe"), every_block("point"))
-    point_side = join_matching_nulls(points, grid, ["group"])
-    point_side = point_side.select(*points.columns, own_block("point"), every_block("probe"))
+    def in_pairs(rows: DataFrame, key: list[str], side: str, other_side: str) -> GroupedData:
+        """Each row goes to one block of its own side, and is copied once for every block of the other side."""
+        return (
+            _one_group_each(spread(rows, _VECTOR_BYTES_PER_TASK))
+            .join(grid, "group")
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64(*key), F.col(f"{side}_blocks")))
+            .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
+            .select(*rows.columns, *pair)
+            .repartition(tasks, *pair)
+            .groupBy(pair)
+        )
 
     def score(probe_block: pa.Table, point_block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_ProbeBlock(probe_block, dimensions).candidates(point_block), _ARROW_CANDIDATES)
+        return _ProbeBlock(probe_block.drop_columns(pair), dimensions).candidates(point_block)
+
+    probe_blocks = in_pairs(probes, identity, "probe", "point")
+    return probe_blocks.cogroup(in_pairs(points, ["point_id"], "point", "probe")).applyInArrow(score, schema)
 
-    pair = ["group", "probe_block", "point_block"]
-    return probe_side.groupBy(pair).cogroup(point_side.groupBy(pair)).applyInArrow(score, _CANDIDATES)
+
+def _one_group_each(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.explode("groups")).withColumn("groups", F.array("group"))
 
 
 class _ProbeBlock:
-    """The usable probes of one block, ready to be scored against blocks of points."""
+    """The usable probes of one block, to be scored against one batch of points after another.
+
+    Points are shortlisted with a fast single-precision product, and only the shortlist is ranked in double precision.
+    """
 
     def __init__(self, probes: pa.Table, dimensions: int) -> None:
         rows, self.vectors = usable_vectors(probes["embedding"], dimensions)
         self.units, self.lengths = unit_rows(self.vectors), lengths(self.vectors)
-        self.ids = np.asarray(probes["probe_id"])[rows]
-        self.k = np.asarray(probes["k"])[rows]
+        self.labels = probes.drop_columns(["embedding", "groups"]).take(rows)
+        self.searching = _rows_by_group(probes["groups"].take(rows))
+        self.k = np.asarray(self.labels["k"], dtype=np.int64)
+        self.max_k = self.k.max(initial=1)
         self.dimensions = dimensions
+        # Each probe's highest rough scores so far, ascending. A point far below the k-th of them cannot be a hit.
+        self.leading = np.full((len(rows), self.max_k), -np.inf, dtype=np.float32)
         # Twice the worst rounding error of a single-precision dot product of unit vectors.
         self.margin = (dimensions + 4) * np.finfo(np.float32).eps
-        self.by_scope: dict[str | None, list[int]] = {}
-        for probe, scopes in enumerate(probes["scopes"].take(rows).to_pylist()):
-            for scope in scopes:
-                self.by_scope.setdefault(scope, []).append(probe)
 
-    def candidates(self, points: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Each probe's best k among these points, per scope."""
+    def candidates(self, points: pa.Table | pa.RecordBatch) -> pa.Table:
+        """Those of the points that may be among a probe's best k: at most k per probe and group."""
         points = points.sort_by("point_id")
         rows, vectors = usable_vectors(points["embedding"], self.dimensions)
-        point_ids = np.asarray(points["point_id"].take(rows))
-        by_group: dict[str | None, list[int]] = {}
-        for point, group in enumerate(points["group"].take(rows).to_pylist()):
-            for scope in {group, None}:
-                by_group.setdefault(scope, []).append(point)
-
-        for scope in by_group.keys() & self.by_scope.keys():
-            members, searching = np.array(by_group[scope]), np.array(self.by_scope[scope])
-            # Copies of one vector tie and ties go to the smaller id, so no copy after the k-th can be a hit.
-            members = members[_copy_numbers(vectors[members]) < self.k.max()]
-            for probe, point, cosine in self._best(searching, vectors[members]):
-                columns = [self.ids[probe], [scope] * len(probe), self.k[probe], point_ids[members[point]], cosine]
-                yield pa.record_batch(columns, schema=_ARROW_CANDIDATES)
+        found = [(rows[:0], rows[:0], np.empty(0))]
+        for group, members in _rows_by_group(points["groups"].take(rows)).items():
+            if group in self.searching:
+                # Copies of one vector tie and ties go to the smaller id, so no copy after the k-th can be a hit.
+                members = members[_copy_numbers(vectors[members]) < self.max_k]
+                for probe, member, cosine in self._best(self.searching[group], vectors[members]):
+                    found.append((probe, rows[members[member]], cosine))
+        probe, point, cosine = map(np.concatenate, zip(*found))
+        labelled = self.labels.take(probe).append_column("point_id", points["point_id"].take(point))
+        return labelled.append_column("cosine", pa.array(cosine))
 
     def _best(self, searching: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Shortlist with a fast single-precision product, then rank the shortlist in double precision."""
+        """(probe, row of `vectors`, cosine) for each searching probe's best k on its shortlist."""
         units, point_lengths = unit_rows(vectors), lengths(vectors)
         for part in _slices(len(searching), max(1, _SCORES_PER_PRODUCT // len(vectors))):
-            probes = searching[part]
-            rough = self.units[probes] @ units.T
-            k = np.minimum(self.k[probes], len(vectors))
-            leading = np.sort(np.partition(rough, -k.max(), axis=1)[:, -k.max() :], axis=1)
-            row, point = np.nonzero(rough >= (leading[np.arange(len(probes)), -k] - self.margin)[:, None])
-            probe = probes[row]
+            probe, point = self._shortlist(searching[part], units)
+            dots = np.empty(len(probe))
             # Summed pair by pair: a matrix product can give equal vectors different last digits and so break ties.
-            dots = [
-                np.multiply(self.vectors[probe[pairs]], vectors[point[pairs]], dtype=np.float64).sum(axis=1)
-                for pairs in _slices(len(probe), _PAIRS_PER_RESCORE)
-            ]
-            cosine = np.concatenate(dots) / (self.lengths[probe] * point_lengths[point])
-            order = np.lexsort((point, -cosine, row))
-            best = order[_places_within(row[order]) < k[row[order]]]
+            for pairs in _slices(len(probe), _PAIRS_PER_RESCORE):
+                dots[pairs] = np.multiply(self.vectors[probe[pairs]], vectors[point[pairs]], dtype=np.float64).sum(1)
+            cosine = dots / (self.lengths[probe] * point_lengths[point])
+            order = np.lexsort((point, -cosine, probe))
+            best = order[_places_within(probe[order]) < self.k[probe[order]]]
             yield probe[best], point[best], cosine[best]
 
+    def _shortlist(self, probes: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (probe, row of `units`) whose rough score comes within the margin of that probe's k-th best."""
+        rough = self.units[probes] @ units.T
+        self.leading[probes] = np.sort(np.hstack([self.leading[probes], _stripe_maxima(rough)]))[:, -self.max_k :]
+        floor = self.leading[probes, -self.k[probes]] - self.margin
+        row, point = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(units))
+        return probes[row], point
+
+
+def _stripe_maxima(scores: np.ndarray) -> np.ndarray:
+    """Per row, the highest score in each of a few disjoint sets of columns: most of its top scores, without a sort."""
+    whole = scores.shape[1] // _STRIPES * _STRIPES
+    stripes = scores[:, :whole].reshape(len(scores), -1, _STRIPES)
+    return np.hstack([stripes.max(axis=1, initial=-np.inf), scores[:, whole:]])
+
+
+def _rows_by_group(groups: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
+    rows = defaultdict(list)
+    for row, names in enumerate(groups.to_pylist()):
+        for name in names or ():
+            rows[name].append(row)
+    return {name: np.array(members) for name, members in rows.items()}
+
 
 def _slices(size: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, size, step))
@@ -172,9 +192,9 @@ def _places_within(ascending: np.ndarray) -> np.ndarray:
 
 def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
     """For each row, how many equal rows come before it."""
-    seen: dict[bytes, int] = {}
+    seen: Counter[bytes] = Counter()
     numbers = np.empty(len(vectors), dtype=np.int64)
-    for row, vector in enumerate(vectors):
-        content = vector.tobytes()
-        numbers[row] = seen[content] = seen.get(content, -1) + 1
+    for row, content in enumerate(map(np.ndarray.tobytes, vectors)):
+        numbers[row] = seen[content]
+        seen[content] += 1
     return numbers

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stewardlake.operators.joins import join_matching_nulls
 from stewardlake.operators.keys import last_known
 from stewardlake.operators.sizing import fits_one_task
-from stewardlake.session import checkpoint
+from stewardlake.session import materialize
 
 _BLOCK = "_block"
 
@@ -34,7 +34,8 @@ def number_rows(
         row_count = F.count("*").over(Window.partitionBy())
     else:
         place = F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_PARTITION_MASK)
-        rows = checkpoint(rows.orderBy(*order).withColumns({_BLOCK: F.spark_partition_id(), name: place}))
+        rows = materialize(rows.orderBy(*order).withColumns({_BLOCK: F.spark_partition_id(), name: place}))
+        # One number per partition is all that is collected.
         sizes = dict(rows.groupBy(_BLOCK).count().collect())
         offsets = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)), initial=0))
         position = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_BLOCK}]") + F.col(name)
@@ -56,9 +57,9 @@ class Sequences:
         """Arrange `rows`, which must be unique in `keys` and `order` together; `order` ascends."""
         if fits_one_task(rows):
             return cls(rows.withColumn(_BLOCK, F.lit(0)), tuple(keys), tuple(order), is_split=False)
-        # The range borders come from a sample; the checkpoint makes every later step see the same blocks.
-        blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(blocks, tuple(keys), tuple(order), is_split=blocks.rdd.getNumPartitions() > 1)
+        # The range borders come from a sample; writing the blocks makes every later step see the same ones.
+        blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(blocks, tuple(keys), tuple(order), is_split=len(blocks.inputFiles()) > 1)
 
     @property
     def rows(self) -> DataFrame:

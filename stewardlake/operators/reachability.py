@@ -57,7 +57,7 @@ def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _large_graphs(edges: DataFrame) -> DataFrame:
     """The graphs with more edges than one task may take."""
     sizes = edges.groupBy("graph").agg(F.sum(F.octet_length("source") + F.octet_length("node")).alias("bytes"))
-    return sizes.where(F.col("bytes") > one_task_budget(edges)).select("graph")
+    return sizes.where(F.col("bytes") > one_task_budget(edges.sparkSession)).select("graph")
 
 
 def _next_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:

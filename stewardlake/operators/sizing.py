@@ -2,40 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate. It runs no job, and errs on the large side for joins and aggregates."""
+    """The size that `explain("cost")` shows. It runs no job, and errs on the large side for joins and aggregates."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def one_task_budget(rows: DataFrame) -> int:
+def one_task_budget(spark: SparkSession) -> int:
     """How many bytes may go to a single task: `spark.sql.autoBroadcastJoinThreshold`, where -1 allows none."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether `rows` pass the size check that Spark applies before it broadcasts a table."""
-    return estimated_bytes(rows) <= one_task_budget(rows)
+    return estimated_bytes(rows) <= one_task_budget(rows.sparkSession)
 
 
-def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle of a large table has, and at least enough to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, bytes_per_task: int, split_bytes: int | None = None) -> DataFrame:
     """Give an input that is small, but costly per row, one task per `bytes_per_task`, up to the number of cores.
 
-    An input with enough file splits to fill the cluster is returned as it is, so nothing large is shuffled.
+    `split_bytes` is the size at which Spark starts another task by itself, by default that of a file split. An input
+    that fills the cluster that way is returned as it is, so nothing large is shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
-    if tasks <= 1 or size >= cores * spark._jconf.filesMaxPartitionBytes():
+    if tasks <= 1 or size >= cores * (split_bytes or spark._jconf.filesMaxPartitionBytes()):
         return rows
     return rows.repartition(tasks)
 
 
 def spread_by(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out evenly to all cores, for work so costly that Spark should not merge partitions for being small."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, unique_key)
+    return rows.repartition(task_count(rows.sparkSession), unique_key)

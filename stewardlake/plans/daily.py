@@ -46,11 +46,19 @@ def run_daily_offload(
     run_date: date,
     replica_rows: int | None = None,
     retries: int = 1,
+    strict: bool = False,
 ) -> DataFrame:
     """Run one day and return (stage, dataset, row_count) for everything written, as read back.
 
     Each stage records the date in the same commit as its rows. Starting a date again, after a stop at any point,
-    therefore runs just the unfinished stages and appends nothing twice. `replica_rows` caps the replica's tables.
+    therefore runs just the unfinished stages and appends nothing twice.
+
+    Args:
+        landing_folder: Holds the seven landing datasets. If one is missing, the run fails before it writes anything.
+        code_lists: The diagnosis and indication codes.
+        replica_rows: Caps each of the replica's tables, to make it a preview.
+        retries: How often a failed stage is tried again.
+        strict: Fail on a row that does not fit the warehouse, and do not put it in the quarantine.
     """
     landing = read_landing(spark, landing_folder)
     step = Step(f"daily run {run_date:%Y%m%d}")
@@ -60,7 +68,7 @@ def run_daily_offload(
     reports = DailyReports(spark, outputs.reports, run_date)
 
     def load_warehouse() -> None:
-        warehouse.refresh(landing, code_lists, step=step)
+        warehouse.refresh(landing, code_lists, strict, step)
 
     def append_documents() -> None:
         offload_documents(landing, collection, step=step)
@@ -72,7 +80,7 @@ def run_daily_offload(
         reports.publish(warehouse, step)
         reports.deliver(outputs.handover)
 
-    for stages in ((load_warehouse, append_documents), (append_replica, hand_over_reports)):
+    for stages in ([landing.skew.sample_all], [load_warehouse, append_documents], [append_replica, hand_over_reports]):
         run_together(spark, lambda stage: _with_retries(stage, retries), stages)
 
     written = {

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField, StructType
 
@@ -33,6 +34,22 @@ def replica_schema(table: str) -> StructType:
     return StructType([converted(field) for field in storage_schema(STAR[table])])
 
 
+def replica_tables(warehouse: Warehouse, max_rows: int | None = None) -> dict[str, DataFrame]:
+    """The warehouse's tables with the replica's types, for a `Replica` or for any connector's writer.
+
+    `max_rows` makes a preview for outside partners: only each table's first rows by its first column. Tables are
+    capped one by one, so a preview's facts need not find their dimension rows.
+    """
+
+    def converted(table: str, rows: DataFrame) -> DataFrame:
+        if max_rows is not None:
+            rows = rows.orderBy(F.asc_nulls_last(rows.columns[0])).limit(max_rows)
+        digits = {name: coerce_integer(F.col(name)) for name in DIGIT_COLUMNS.get(table, ())}
+        return rows.withColumns(digits).to(replica_schema(table))
+
+    return {table: converted(table, rows) for table, rows in warehouse.read_all().items()}
+
+
 class Replica:
     """The seven replica tables under one folder."""
 
@@ -46,20 +63,10 @@ class Replica:
     def copy_from(
         self, warehouse: Warehouse, max_rows: int | None = None, replace_all: bool = False, step: Step | None = None
     ) -> None:
-        """Append all seven tables in one commit, or replace them.
-
-        `max_rows` makes a preview for outside partners: only each table's first rows by its first column. Tables are
-        capped one by one, so a preview's facts need not find their dimension rows.
-        """
+        """Append the seven `replica_tables` in one commit, or replace the replica's tables by them."""
         self.create_tables()
-        changes = []
-        for name, rows in warehouse.read_all().items():
-            if max_rows is not None:
-                rows = rows.orderBy(F.asc_nulls_last(rows.columns[0])).limit(max_rows)
-            for column in DIGIT_COLUMNS.get(name, ()):
-                rows = rows.withColumn(column, coerce_integer(F.col(column)))
-            changes.append(replace(name, rows) if replace_all else append(name, rows))
-        self.store.commit(*changes, step=step)
+        change = replace if replace_all else append
+        self.store.commit(*starmap(change, replica_tables(warehouse, max_rows).items()), step=step)
 
     def read_all(self) -> dict[str, DataFrame]:
         """The seven tables by name."""
@@ -72,18 +79,11 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     The total is the sum of a number, the count of a true flag, or the code points of a text.
     """
 
-    def totals(field: StructField) -> str:
-        amount = {StringType: "length({})", BooleanType: "int({})"}.get(type(field.dataType), "CAST({} AS decimal(28,2))")
-        return (
-            f"struct('{field.name}' AS column_name, count(*) AS row_count, count_if({field.name} IS NULL) AS null_count,"
-            f" CAST(coalesce(sum({amount.format(field.name)}), 0) AS decimal(38,2)) AS value_total)"
-        )
-
-    def of_table(name: str) -> DataFrame:
-        columns = tables[name].selectExpr(f"array({', '.join(map(totals, tables[name].schema))}) AS columns")
-        return columns.selectExpr(f"'{name}' AS table_name", "inline(columns)")
+    def of_table(table: str, rows: DataFrame) -> DataFrame:
+        one_row = rows.agg(F.array(*map(_column_totals, rows.schema)).alias("columns"))
+        return one_row.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
-    return reduce(DataFrame.union, map(of_table, tables))
+    return reduce(DataFrame.union, starmap(of_table, tables.items()))
 
 
 def preview_keys(preview: Replica) -> DataFrame:
@@ -94,6 +94,21 @@ def preview_keys(preview: Replica) -> DataFrame:
         number = "bigint(NULL)" if isinstance(key.dataType, StringType) else key.name
         return rows.selectExpr(f"'{name}' AS table_name", f"{number} AS number", f"string({key.name}) AS row_key")
 
-    listed = reduce(DataFrame.union, (keys(name, rows) for name, rows in preview.read_all().items()))
+    listed = reduce(DataFrame.union, starmap(keys, preview.read_all().items()))
     in_order = Window.partitionBy("table_name").orderBy(F.asc_nulls_last("number"), F.asc_nulls_last("row_key"))
     return listed.select("table_name", F.row_number().over(in_order).alias("row_position"), "row_key")
+
+
+def _column_totals(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        amount = f"length({field.name})"
+    elif isinstance(field.dataType, BooleanType):
+        amount = f"int({field.name})"
+    else:
+        amount = f"CAST({field.name} AS decimal(28,2))"
+    return F.expr(f"""
+        struct('{field.name}' AS column_name,
+               count(*) AS row_count,
+               count_if({field.name} IS NULL) AS null_count,
+               CAST(coalesce(sum({amount}), 0) AS decimal(38,2)) AS value_total)
+    """)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
-from stewardlake.operators.distributions import Distribution
+from stewardlake.operators.distributions import Distribution, outliers
 from stewardlake.operators.ordering import number_rows
-from stewardlake.session import materialize
 
 MEASURES = ("patient_weight", "patient_birth_weight", "single_unit_dose", "daily_doses", "therapy_intended_duration")
 
@@ -32,7 +31,7 @@ STATISTICS = {
 
 def frequency_table(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """How often each non-null value occurs, with its list_position: most frequent first, ties by value."""
-    counts = rows.select(value.alias(name)).where(f"{name} IS NOT NULL").groupBy(name).count()
+    counts = rows.select(value.alias(name)).dropna().groupBy(name).count()
     ranked = number_rows(counts, [F.desc("count"), name], "list_position")
     return ranked.selectExpr(name, "count AS frequency", "int(list_position) AS list_position")
 
@@ -56,7 +55,7 @@ def duration_box_stats(treatments: DataFrame) -> DataFrame:
     """A box plot of the intended duration per drug class: quartiles, whiskers and the number of outliers."""
     durations = Distribution(_classified(treatments), ["drug_class"], "therapy_intended_duration")
     return (
-        durations.counts.join(_boxes(durations), "drug_class")
+        durations.counts.join(durations.fences(FENCE_FACTOR), "drug_class")
         .groupBy("drug_class", "value_count", "q1", "median", "q3")
         .agg(
             F.expr("least(q1, min(value) FILTER (WHERE value >= low_fence)) AS whisker_low"),
@@ -68,59 +67,56 @@ def duration_box_stats(treatments: DataFrame) -> DataFrame:
 
 def duration_outliers(treatments: DataFrame) -> DataFrame:
     """The treatments outside their class's fences, with the drug_class, the `side` and the `fence` they pass."""
-    rows = _classified(treatments)
-    boxes = _boxes(Distribution(rows, ["drug_class"], "therapy_intended_duration"))
-    # Once written, the fences have a known size, so Spark can broadcast them and need not shuffle the treatments.
-    fences = materialize(boxes.select("drug_class", "low_fence", "high_fence"))
-    return (
-        rows.join(fences, "drug_class")
-        .where("therapy_intended_duration NOT BETWEEN low_fence AND high_fence")
-        .withColumn("side", F.expr("if(therapy_intended_duration < low_fence, 'low', 'high')"))
-        .withColumn("fence", F.expr("if(side = 'low', low_fence, high_fence)"))
-        .drop("low_fence", "high_fence")
-    )
+    return outliers(_classified(treatments), ["drug_class"], "therapy_intended_duration", FENCE_FACTOR)
 
 
-def weight_histogram(treatments: DataFrame, bins: int = 10, max_kg: float = 150.0, copies: str = "1") -> DataFrame:
+def weight_histogram(
+    treatments: DataFrame, bins: int = 10, max_kg: float = 150.0, counted_by: str | None = None
+) -> DataFrame:
     """Treatments per equal bin of patient_weight from 0 to `max_kg`, empty bins included.
 
-    A bin includes its lower edge; the last includes its upper edge too. `copies` is SQL for how many treatments
-    a row stands for.
+    A bin includes its lower edge; the last includes its upper edge too. If a row stands for several treatments,
+    `counted_by` names the column with their number.
     """
     weight = F.col("patient_weight").cast("double")
     own_bin = F.least(F.width_bucket(weight, F.lit(0.0), F.lit(max_kg), bins), F.lit(bins))
-    counted = treatments.where(weight.between(0, max_kg)).select(own_bin.alias("bin"), F.expr(f"{copies} AS copies"))
+    copies = F.col(counted_by) if counted_by else F.lit(1)
+    counted = treatments.where(weight.between(0, max_kg)).select(own_bin.alias("bin"), copies.alias("copies"))
     every_bin = treatments.sparkSession.range(1, bins + 1, numPartitions=1).withColumn("copies", F.lit(0))
-    width = max_kg / bins
+    number, width = F.col("bin"), max_kg / bins
     return (
         counted.union(every_bin)
-        .groupBy(F.col("bin").cast("int").alias("bin"))
+        .groupBy(number.cast("int").alias("bin"))
         .agg(F.sum("copies").alias("frequency"))
-        .selectExpr("bin", f"(bin - 1) * {width}D AS lower_kg", f"bin * {width}D AS upper_kg", "frequency")
+        .select("bin", ((number - 1) * width).alias("lower_kg"), (number * width).alias("upper_kg"), "frequency")
     )
 
 
-def describe_measures(treatments: DataFrame, measures: Sequence[str] = MEASURES, copies: str = "1") -> DataFrame:
+def describe_measures(
+    treatments: DataFrame, measures: Sequence[str] = MEASURES, counted_by: str | None = None
+) -> DataFrame:
     """Eight rows of `STATISTICS`, one column per measure, rounded half to even to 2 decimals.
 
-    Each measure ignores its own nulls. `copies` is SQL for how many treatments a row stands for.
+    Each measure ignores its own nulls. If a row stands for several treatments, `counted_by` names the column with
+    their number.
     """
-    values = treatments.withColumn("copies", F.expr(copies)).unpivot("copies", list(measures), "measure", "amount")
-    summaries = Distribution(values, ["measure"], "amount", "copies").summary()
+    values = treatments.unpivot(counted_by or [], list(measures), "measure", "amount")
+    summaries = Distribution(values, ["measure"], "amount", counted_by).summary()
+    figures = F.array(*(F.bround(F.col(name).cast("double"), 2) for name in STATISTICS.values()))
 
-    def cell(measure: str, figure: str) -> str:
-        value = f"bround(double(max({figure}) FILTER (WHERE measure = '{measure}')), 2)"
-        return f"{f'coalesce({value}, 0)' if figure == 'value_count' else value} AS {measure}"
+    def column(measure: str) -> Column:
+        # A measure without values has only its count of 0; zipping pads it with nulls.
+        return F.coalesce(F.max(F.when(F.col("measure") == measure, figures)), F.lit([0.0])).alias(measure)
 
-    lines = (
-        f"struct('{label}' AS statistic, {', '.join(cell(measure, figure) for measure in measures)})"
-        for label, figure in STATISTICS.items()
-    )
-    return summaries.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
+    side_by_side = summaries.agg(F.lit(list(STATISTICS)).alias("statistic"), *map(column, measures))
+    return side_by_side.select(F.inline(F.arrays_zip("statistic", *measures)))
 
 
 def treated_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataFrame:
-    """For raw tables: each treated patient's two weights, and their number of `treatments` to use as `copies`."""
+    """For raw tables: each treated patient's two weights, and the number of `treatments` that they count for.
+
+    Counting before the join leaves one row per patient, so no patient can skew it.
+    """
     counts = treatments.groupBy(F.col("outpatient_id").alias("id")).agg(F.count("*").alias("treatments"))
     return counts.join(patients.dropDuplicates(["id"]), "id").selectExpr(
         "weight AS patient_weight", "birth_weight AS patient_birth_weight", "treatments"
@@ -129,8 +125,3 @@ def treated_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataF
 
 def _classified(treatments: DataFrame) -> DataFrame:
     return treatments.where("atc5_code IS NOT NULL").withColumn("drug_class", drug_class(F.col("atc5_code")))
-
-
-def _boxes(durations: Distribution) -> DataFrame:
-    reach = f"{FENCE_FACTOR}D * (q3 - q1)"
-    return durations.summary().selectExpr("*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardlake.operators.distributions import Distribution
-from stewardlake.operators.joins import join_matching_nulls
 from stewardlake.schemas import INDICATORS
 from stewardlake.session import materialize
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
 from stewardlake.warehouse.changes import current_treatments
-
-# Dose units that can be compared, and the milligrams in each.
-MILLIGRAMS = {"mg": 1, "g": 1000}
+from stewardlake.warehouse.settings import treatments_with_setting
 
 
 def guideline_compliance(landing: Landing) -> DataFrame:
     """Per institution and quality indicator, the share of YES among YES and NO, beside that of all institutions."""
-    tallies = ", ".join(
-        f"struct('{name}' AS indicator,"
-        f" count_if(upper({name}) = 'YES') AS yes_count, count_if(upper({name}) = 'NO') AS no_count)"
-        for name in INDICATORS
-    )
+
+    def tally(indicator: str) -> Column:
+        answer = F.upper(indicator)
+        return F.struct(
+            F.lit(indicator).alias("indicator"),
+            F.count_if(answer == "YES").alias("yes_count"),
+            F.count_if(answer == "NO").alias("no_count"),
+        )
+
     # Tallied side by side and turned into rows afterwards, so the treatments are not multiplied by six.
     counts = materialize(
-        _treatments_with_institution(landing)
+        treatments_with_setting(current_treatments(landing.treatments), landing)
         .groupBy("institution_id")
-        .agg(F.expr("count(*) AS treatments"), F.expr(f"array({tallies}) AS tallies"))
+        .agg(F.count("*").alias("treatments"), F.array(*map(tally, INDICATORS)).alias("tallies"))
         .selectExpr("institution_id", "inline(tallies)", "treatments")
     )
     one_row_per_indicator = counts.groupBy("indicator").agg(
@@ -47,7 +47,7 @@ def guideline_compliance(landing: Landing) -> DataFrame:
 
 def institution_drug_mix(landing: Landing) -> DataFrame:
     """Each institution's antimicrobials by rank, with their share and cumulative share of its treatments."""
-    return _ranked_drugs(_treatments_with_institution(landing), "institution_id")
+    return _ranked_drugs(treatments_with_setting(current_treatments(landing.treatments), landing), "institution_id")
 
 
 def top_drugs_per_diagnosis(treatments: DataFrame, code_lists: DataFrame, top: int = 5) -> DataFrame:
@@ -96,36 +96,6 @@ def co_prescription_pairs(treatments: DataFrame) -> DataFrame:
     )
 
 
-def weight_dose_correlation(treatments: DataFrame, patients: DataFrame) -> DataFrame:
-    """Per antimicrobial and age group: how the daily dose follows the weight, and the median dose per kilogram."""
-    factor = " ".join(f"WHEN '{unit}' THEN {milligrams}" for unit, milligrams in MILLIGRAMS.items())
-    weighed = patients.where("weight > 0").selectExpr("id AS outpatient_id", "age_group", "double(weight) AS weight")
-    group = ["atc5_code", "age_group"]
-    doses = materialize(
-        current_treatments(treatments)
-        .withColumn("daily_mg", F.expr(f"double(single_unit_dose) * daily_doses * CASE lower(dose_unit) {factor} END"))
-        .where("atc5_code IS NOT NULL AND daily_mg IS NOT NULL AND single_unit_dose > 0 AND daily_doses > 0")
-        .join(weighed.distinct(), "outpatient_id")
-        .select(*group, "weight", "daily_mg")
-    )
-    both_vary = "min(weight) < max(weight) AND min(daily_mg) < max(daily_mg)"
-    # Not `corr`, which fails the job when a group has no variance.
-    pearson = "try_divide(covar_pop(weight, daily_mg), stddev_pop(weight) * stddev_pop(daily_mg))"
-    correlations = doses.groupBy(group).agg(F.expr(f"if({both_vary}, round({pearson}, 6), NULL) AS correlation"))
-    medians = Distribution(doses.selectExpr(*group, "daily_mg / weight AS mg_per_kg"), group, "mg_per_kg").summary()
-    return join_matching_nulls(medians, correlations, group).selectExpr(
-        *group, "value_count AS treatments", "correlation", "median AS median_mg_per_kg"
-    )
-
-
-def _treatments_with_institution(landing: Landing) -> DataFrame:
-    """The current treatments whose patient, unit and survey exist, with the survey's institution_id."""
-    surveys = landing.surveys.selectExpr("id AS survey_id", "id_institution AS institution_id")
-    units = landing.units.selectExpr("id AS unit_registration_id", "survey_id").distinct().join(surveys, "survey_id")
-    patients = landing.patients.selectExpr("id AS outpatient_id", "unit_registration_id").distinct()
-    return current_treatments(landing.treatments).join(patients, "outpatient_id").join(units, "unit_registration_id")
-
-
 def _ranked_drugs(treatments: DataFrame, group: str) -> DataFrame:
     """Drug counts per group, ranked. The windows see one row per drug code, however many treatments a group has."""
     counts = treatments.where("atc5_code IS NOT NULL").groupBy(group, "atc5_code").agg(F.count("*").alias("treatments"))

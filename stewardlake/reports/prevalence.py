@@ -6,26 +6,18 @@ from treatment to institution, so a huge unit or hospital is one row by the time
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import symptom_list
 from stewardlake.operators.ordering import Sequences
 from stewardlake.sources.landing import Landing
 from stewardlake.warehouse.changes import current_treatments
-from stewardlake.warehouse.star import units_with_institution
+from stewardlake.warehouse.settings import patients_with_setting
 
 _COUNTS = ("patients", "treated", "treatments")
 
 
-def unit_settings(landing: Landing) -> DataFrame:
-    """One row per distinct unit, with its specialty and the columns of its survey and institution."""
-    units = landing.units.select("id", "survey_id", "medical_specialty_type").distinct()
-    return units_with_institution(replace(landing, units=units))
-
-
 def patient_research_table(landing: Landing) -> DataFrame:
     """One row per patient, with their setting and a summary of their treatments, ready for statistical work."""
     drugs = F.sort_array(F.collect_set("atc5_code"))
@@ -38,30 +30,44 @@ def patient_research_table(landing: Landing) -> DataFrame:
             F.max("therapy_intended_duration").alias("longest_duration"),
         )
     )
-    return (
-        landing.patients.dropDuplicates(["id"])
-        .join(summaries, "id", "left")
-        .join(unit_settings(landing), "unit_registration_id", "left")
-        .selectExpr(
-            "id AS patient_id",
-            "age_group",
-            "gender",
-            "weight",
-            "medical_specialty_type",
-            "id_inquiry",
-            "institution_id",
-            "country_code",
-            "coalesce(treatment_count, 0) AS treatment_count",
-            "drug_codes",
-            "longest_duration",
+    patients = landing.patients.dropDuplicates(["id"]).join(summaries, "id", "left")
+    return patients_with_setting(patients, landing).selectExpr(
+        "id AS patient_id",
+        "age_group",
+        "gender",
+        "weight",
+        "medical_specialty_type",
+        "id_inquiry",
+        "institution_id",
+        "country_code",
+        "coalesce(treatment_count, 0) AS treatment_count",
+        "drug_codes",
+        "longest_duration",
+    )
+
+
+def counts_per_period(landing: Landing) -> DataFrame:
+    """Per known institution_id, with its country_code, and id_inquiry: patients, treated patients and treatments."""
+    units = landing.units.selectExpr("id AS unit_registration_id", "survey_id").dropDuplicates(["unit_registration_id"])
+    surveys = landing.surveys.selectExpr("id AS survey_id", "id_inquiry", "id_institution AS institution_id")
+    per_unit = (
+        _patients_with_treatment_count(landing)
+        .groupBy("unit_registration_id")
+        .agg(
+            F.count("*").alias("patients"),
+            F.count("treatments").alias("treated"),
+            F.coalesce(F.sum("treatments"), F.lit(0)).alias("treatments"),
         )
     )
+    per_survey = per_unit.join(units, "unit_registration_id").groupBy("survey_id").agg(*_totals())
+    per_period = per_survey.join(surveys, "survey_id").groupBy("institution_id", "id_inquiry").agg(*_totals())
+    return per_period.join(landing.institutions.select("institution_id", "country_code"), "institution_id")
 
 
 def prescribing_prevalence(landing: Landing) -> DataFrame:
     """Per survey period, the share of patients treated in each country, each sub-region and the world."""
     countries = landing.countries.selectExpr("iso AS country_iso", "sub_region_code")
-    units = _counts_per_unit(landing).selectExpr("id_inquiry", "country_code AS country_iso", *_COUNTS)
+    counts = counts_per_period(landing).withColumnRenamed("country_code", "country_iso")
     place = ["id_inquiry", "sub_region_code", "country_iso"]
     level = (
         F.when(F.grouping("sub_region_code") == 1, "world")
@@ -69,25 +75,24 @@ def prescribing_prevalence(landing: Landing) -> DataFrame:
         .otherwise("country")
     )
     return (
-        units.join(countries, "country_iso")
+        counts.join(countries, "country_iso")
         .groupingSets([place, place[:2], place[:1]], *place)
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(level.alias("level"), *_totals())
         .selectExpr("id_inquiry", "level", *place[1:], *_COUNTS, "treated / patients AS prevalence")
     )
 
 
 def prevalence_trend(landing: Landing) -> DataFrame:
     """Each institution's prevalence per period, beside its previous one and its rank within its country."""
-    periods = (
-        _counts_per_unit(landing)
-        .where("institution_id IS NOT NULL")
-        .groupBy("institution_id", "id_inquiry", "country_code")
-        .agg(F.expr("sum(patients) AS patients"), F.expr("sum(treated) / sum(patients) AS prevalence"))
+    periods = counts_per_period(landing).selectExpr(
+        "institution_id", "id_inquiry", "country_code", "patients", "treated / patients AS prevalence"
     )
     # An institution has one row per period, three a year, so this window stays small.
     history = Window.partitionBy("institution_id").orderBy("id_inquiry")
-    compared = periods.withColumns(
-        {"previous_inquiry": F.lag("id_inquiry").over(history), "previous_prevalence": F.lag("prevalence").over(history)}
+    compared = periods.select(
+        "*",
+        F.lag("id_inquiry").over(history).alias("previous_inquiry"),
+        F.lag("prevalence").over(history).alias("previous_prevalence"),
     )
     # A country can hold any share of the institutions, so its ranking is done in blocks.
     ranked = (
@@ -122,14 +127,5 @@ def _patients_with_treatment_count(landing: Landing) -> DataFrame:
     return landing.patients.dropDuplicates(["id"]).join(counts.withColumnRenamed("count", "treatments"), "id", "left")
 
 
-def _counts_per_unit(landing: Landing) -> DataFrame:
-    counts = (
-        _patients_with_treatment_count(landing)
-        .groupBy("unit_registration_id")
-        .agg(
-            F.expr("count(*) AS patients"),
-            F.expr("count(treatments) AS treated"),
-            F.expr("coalesce(sum(treatments), 0) AS treatments"),
-        )
-    )
-    return counts.join(unit_settings(landing), "unit_registration_id")
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]

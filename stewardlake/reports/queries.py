@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stewardlake.reports import daily, prescribing, prevalence, sketches
+from stewardlake.reports import daily, dosing, prescribing, prevalence, sketches
 from stewardlake.session import materialize, scratch_folder
 from stewardlake.sources.formats import COMMA_DELIMITED
 from stewardlake.sources.landing import Landing
@@ -43,7 +43,7 @@ def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments per 15 kg of patient weight, from 0 to 150 kg."""
     tables = Tables(spark, folder)
     weights = daily.treated_patient_weights(tables["treatments"], tables["outpatients"])
-    return daily.weight_histogram(weights, copies="treatments")
+    return daily.weight_histogram(weights, counted_by="treatments")
 
 
 def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     weights = daily.treated_patient_weights(tables["treatments"], tables["outpatients"])
     doses = tables["treatments"].selectExpr(*sketches.DOSE_MEASURES, "1 AS treatments")
-    return daily.describe_measures(weights.unionByName(doses, allowMissingColumns=True), copies="treatments")
+    return daily.describe_measures(weights.unionByName(doses, allowMissingColumns=True), counted_by="treatments")
 
 
 def approx_measure_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +111,12 @@ def co_prescription_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def weight_dose_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How the daily dose relates to the patient's weight, per antimicrobial and age group."""
-    tables = Tables(spark, folder)
-    return prescribing.weight_dose_correlation(tables["treatments"], tables["outpatients"])
+    return dosing.weight_dose_correlation(_landing(spark, folder))
+
+
+def dose_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The treatments whose dose per kilogram is far from what is usual for their drug and age group."""
+    return dosing.dose_outliers(_landing(spark, folder))
 
 
 def _landing(spark: SparkSession, folder: str) -> Landing:

@@ -188,16 +188,30 @@ FROM given a JOIN given b ON a.outpatient_id = b.outpatient_id AND a.atc5_code <
 GROUP BY a.atc5_code, b.atc5_code, a.recipients, b.recipients
 """
 
+_WEIGHED_DOSES = f"""
+SELECT t.id AS treatment_id, atc5_code, age_group, weight,
+       single_unit_dose::DOUBLE * daily_doses::DOUBLE * if(lower(dose_unit) = 'g', 1000, 1) AS daily_mg,
+       daily_mg / weight::DOUBLE AS mg_per_kg
+FROM ({CURRENT_TREATMENTS}) t JOIN (SELECT DISTINCT * FROM outpatients) p ON p.id = t.outpatient_id
+WHERE atc5_code IS NOT NULL AND lower(dose_unit) IN ('mg', 'g')
+  AND single_unit_dose > 0 AND daily_doses > 0 AND weight > 0
+"""
+
 WEIGHT_DOSE_CORRELATION = f"""
 SELECT atc5_code, age_group, count(*) AS treatments,
-       CASE WHEN count(DISTINCT kg) > 1 AND count(DISTINCT mg) > 1 THEN round(corr(kg, mg), 6) END AS correlation,
-       median(mg / kg) AS median_mg_per_kg
+       CASE WHEN count(DISTINCT weight) > 1 AND count(DISTINCT daily_mg) > 1
+            THEN round(corr(weight::DOUBLE, daily_mg), 6) END AS correlation,
+       median(mg_per_kg) AS median_mg_per_kg
+FROM ({_WEIGHED_DOSES}) GROUP BY atc5_code, age_group
+"""
+
+DOSE_OUTLIERS = f"""
+SELECT * EXCLUDE (q1, q3, low, high), if(mg_per_kg < low, 'low', 'high') AS side,
+       if(mg_per_kg < low, low, high) AS fence
 FROM (
-    SELECT atc5_code, age_group, weight::DOUBLE AS kg,
-           single_unit_dose::DOUBLE * daily_doses::DOUBLE * if(lower(dose_unit) = 'g', 1000, 1) AS mg
-    FROM ({CURRENT_TREATMENTS}) t JOIN (SELECT DISTINCT * FROM outpatients) p ON p.id = t.outpatient_id
-    WHERE atc5_code IS NOT NULL AND lower(dose_unit) IN ('mg', 'g')
-      AND single_unit_dose > 0 AND daily_doses > 0 AND weight > 0
+    SELECT *, quantile_cont(mg_per_kg, 0.25) OVER peers AS q1, quantile_cont(mg_per_kg, 0.75) OVER peers AS q3,
+           q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+    FROM ({_WEIGHED_DOSES}) WINDOW peers AS (PARTITION BY atc5_code, age_group)
 )
-GROUP BY atc5_code, age_group
+WHERE mg_per_kg < low OR mg_per_kg > high
 """

@@ -4,32 +4,47 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardlake.sources.filesystem import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these: every job also runs in a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next step one more shuffle.
+    # Keys too mild for `salted_join` to pick up are split by Spark, even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every key they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch of a stream needs more than the 100 compiled classes that Spark keeps, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each stream runs in a session of its own; this lets them share compiled classes and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loads write good and rejected rows to two folders at once, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(app_name: str = "stewardlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` adds to them or overrides them."""
@@ -54,7 +69,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a block in one new folder, which is removed when the block ends.
+
+    For work that ends in a commit. DataFrames built on those tables cannot be used after the block.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,12 +93,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and read it in `session` or else their own.
 
     Unlike a checkpoint, the result can be read column by column, and Spark knows its true size when it plans joins.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -80,5 +110,5 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     Every job runs to its end; the first failure is raised after that.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

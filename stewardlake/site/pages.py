@@ -20,7 +20,10 @@ PAGE_KEY = ("base_url", "url")
 
 _IS_PDF = "body IS NOT NULL AND contains(content_type, 'application/pdf')"
 _IS_HTML = "contains(content_type, 'text/html') AND NOT contains(content_type, 'application/pdf')"
+
+# Fetches come from the shuffle that picks the distinct or latest ones, after which Spark starts a task per megabyte.
 _PARSED_BYTES_PER_TASK = 1 << 17
+_SHUFFLED_BYTES_PER_TASK = 1 << 20
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     page = parse_page(F.expr(f"if({_IS_HTML}, body, NULL)"), F.col("url"), F.col("base_url"))
     kept = [name for name in fetches.columns if name != "body"]
     return (
-        spread(fetches, _PARSED_BYTES_PER_TASK)
+        spread(fetches, _PARSED_BYTES_PER_TASK, _SHUFFLED_BYTES_PER_TASK)
         .withColumn("page", page)
         .selectExpr(*kept, "page.*", f"({_IS_PDF}) IS TRUE AS is_pdf", f"if({_IS_PDF}, body, NULL) AS body")
     )

@@ -1,8 +1,10 @@
-"""The few file operations that jobs need, on any file system Spark can reach. None of them removes anything."""
+"""The few file operations that jobs need, on any file system Spark can reach. None changes an existing file."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,5 +65,15 @@ class Folder:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(origin.getFileSystem(self._settings), origin, self._files, self._entry(name), False, False, self._settings)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new random name, and remove that subfolder when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield self.child(name)
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from stewardlake import schemas
 from stewardlake.functions.cleaning import NULL_MARKERS
-from stewardlake.operators.joins import crowded_keys
 from stewardlake.session import run_together
 from stewardlake.sources.delimited import read_delimited
 from stewardlake.sources.formats import PIPE_DELIMITED
+from stewardlake.sources.skew import Skew
 from stewardlake.sources.store import Store, replace
 from stewardlake.sources.tables import Tables, subregions
 
@@ -67,14 +67,9 @@ class Landing:
         )
 
     @cached_property
-    def crowded_patient_ids(self) -> list[str]:
-        """Patients delivered so many times that joins must treat them apart; looked for once, when first needed."""
-        return crowded_keys(self.patients, "id")
-
-    @cached_property
-    def crowded_unit_ids(self) -> list[str]:
-        """The same for units."""
-        return crowded_keys(self.units, "id")
+    def skew(self) -> Skew:
+        """The hot keys among those references."""
+        return Skew(self.treatments, self.patients, self.units, self.surveys)
 
 
 def write_landing(landing: Landing, folder: str) -> Store:

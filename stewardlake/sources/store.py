@@ -10,9 +10,8 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +25,7 @@ from pyspark.sql.types import StructType
 from stewardlake.session import run_together
 from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.formats import PARQUET, FileFormat
+from stewardlake.sources.manifest import Manifest, Part, Table
 
 # Upserts and deletes are applied when a table is read. After this many, the table is written out afresh.
 MAX_KEYED_PARTS = 24
@@ -75,56 +75,52 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
-        self._state = {"version": 0, "tables": {}, "steps": {}}
+        self._last_seen = Manifest()
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._current()["version"]
+        return self._manifest().version
 
     def tables(self) -> list[str]:
         """The names of the tables, oldest first."""
-        return list(self._current()["tables"])
-
-    def schema(self, table: str) -> StructType:
-        """The table's columns and types."""
-        return StructType.fromJson(self._table(table)["schema"])
+        return list(self._manifest().tables)
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows, for handing a replaced or appended table to other tools."""
-        return [self._resolve(part) for part in self._table(table)["parts"] if part["action"] != "delete"]
+        return [self._full_path(part) for part in self._table(table).parts if part.adds_rows]
 
     def unused_paths(self) -> list[str]:
         """The data folders that no table needs any more. They can be expired once no job is reading or writing."""
-        used = {"/".join(part["path"].split("/")[:2]) for t in self._current()["tables"].values() for part in t["parts"]}
-        written = (f"{table}/{name}" for table in self.tables() for name in self.folder.names(table))
+        tables = self._manifest().tables
+        used = {"/".join(part.path.split("/")[:2]) for table in tables.values() for part in table.parts}
+        written = (f"{table}/{name}" for table in tables for name in self.folder.names(table))
         return [self.folder.child(path) for path in written if path not in used]
 
     def has_done(self, step: Step | None) -> bool:
         """Whether a commit has recorded this step, or a later one of the same name."""
-        return step is not None and self._current()["steps"].get(step.name, -1) >= step.number
+        return step is not None and self._manifest().steps.get(step.name, -1) >= step.number
 
     def read(self, table: str) -> DataFrame:
         """The table as of the latest commit."""
-        entry = self._table(table)
-        schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
-        if all(part["action"] == "delete" for part in parts):
-            return self.spark.range(0).selectExpr(*_aligned_columns([], schema)).limit(0)
-        if not any(part["key"] for part in parts[1:]):
-            return self._scan([part for part in parts if part["action"] != "delete"], schema)
-        return self._without_superseded_rows(parts, schema)
+        stored = self._table(table)
+        added = [part for part in stored.parts if part.adds_rows]
+        if not added:
+            return _aligned(self.spark.range(0).drop("id"), stored.schema).limit(0)
+        if not any(part.key for part in stored.parts[1:]):
+            return self._scan(added, stored.schema)
+        return self._without_superseded_rows(stored)
 
     def read_last_written(self, table: str) -> DataFrame:
         """Only the rows that the table's latest replace, append or upsert brought."""
-        return self.file_format.read(self.spark, self.paths(table)[-1:], self.schema(table))
+        return self.file_format.read(self.spark, self.paths(table)[-1:], self._table(table).schema)
 
     def create(self, schemas: Mapping[str, StructType], recreate: bool = False) -> None:
         """Create the empty typed tables that are absent; `recreate` drops the existing ones of these names first."""
-        state = self._current()
-        wanted = {name: schema for name, schema in schemas.items() if recreate or name not in state["tables"]}
+        before = self._manifest()
+        wanted = [name for name in schemas if recreate or name not in before.tables]
         if wanted:
-            created = {name: {"schema": schema.jsonValue(), "parts": []} for name, schema in wanted.items()}
-            self._publish(state, state["tables"] | created)
+            self._publish(before, {name: Table(schemas[name].toNullable()) for name in wanted})
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows and return their path. Readers do not see them until a commit names that path."""
@@ -143,105 +139,105 @@ class Store:
         """
         if self.has_done(step):
             return
-        state = self._current()
-        tables = dict(state["tables"])
+        before = self._manifest()
+        tables: dict[str, Table] = {}
         for change in changes:
             if change.table not in tables:
-                if not isinstance(change.rows, DataFrame) or change.action == "delete":
-                    raise KeyError(f"No table {change.table!r} in {self.folder.path}")
-                tables[change.table] = {"schema": change.rows.schema.toNullable().jsonValue(), "parts": []}
-
-        def write(change: Change) -> str | None:
-            if not isinstance(change.rows, DataFrame):
-                return change.rows and Folder(self.spark, change.rows).path
-            schema = _part_schema(StructType.fromJson(tables[change.table]["schema"]), change.action, change.key)
-            return self.stage(change.table, change.rows.selectExpr(*_aligned_columns(change.rows.columns, schema)))
-
-        for change, path in zip(changes, run_together(self.spark, write, changes)):
-            parts = [] if change.action == "replace" else tables[change.table]["parts"]
-            if path:
-                path = path.removeprefix(self.folder.child(""))
-                parts = [*parts, {"path": path, "action": change.action, "key": list(change.key)}]
-            tables[change.table] = {**tables[change.table], "parts": parts}
-        self._publish(state, tables, step)
-
-        crowded = [name for name, t in tables.items() if sum(bool(p["key"]) for p in t["parts"]) > MAX_KEYED_PARTS]
-        if crowded:
-            self.compact(*crowded)
-
-    def compact(self, *tables: str) -> None:
-        """Write the tables out afresh, so that reading them is a plain scan again."""
-        self.commit(*(replace(table, self.read(table)) for table in tables))
-
-    def _without_superseded_rows(self, parts: list[dict], schema: StructType) -> DataFrame:
+                tables[change.table] = before.tables.get(change.table) or self._new_table(change)
+
+        written = run_together(self.spark, lambda change: self._write(change, tables[change.table].schema), changes)
+        for change, new_parts in zip(changes, written):
+            table = tables[change.table]
+            kept_parts = () if change.action == "replace" else table.parts
+            tables[change.table] = Table(table.schema, kept_parts + new_parts)
+        self._publish(before, tables, step)
+
+        for name, table in tables.items():
+            if sum(bool(part.key) for part in table.parts) > MAX_KEYED_PARTS:
+                self.compact(name)
+
+    def compact(self, table: str) -> None:
+        """Write the table out afresh, so that reading it is a plain scan again."""
+        self.commit(replace(table, self.read(table)))
+
+    def _new_table(self, change: Change) -> Table:
+        if not isinstance(change.rows, DataFrame) or change.action == "delete":
+            raise KeyError(f"No table {change.table!r} in {self.folder.path}")
+        return Table(change.rows.schema.toNullable())
+
+    def _write(self, change: Change, schema: StructType) -> tuple[Part, ...]:
+        """The part that holds the change's rows; none if it only empties its table."""
+        if change.rows is None:
+            return ()
+        if isinstance(change.rows, DataFrame):
+            path = self.stage(change.table, _aligned(change.rows, _columns_written(change, schema)))
+        else:
+            path = Folder(self.spark, change.rows).path
+        # Paths inside the store are kept relative, so that the store can be moved; others stay full URIs.
+        return (Part(path.removeprefix(self.folder.child("")), change.action, change.key),)
+
+    def _without_superseded_rows(self, table: Table) -> DataFrame:
         """All rows ever added, less those whose key a later upsert or delete names: one anti join per kind of key."""
-        added, removed = [], {}
+        added: list[DataFrame] = []
+        removed: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
         # Neighbouring appends share a position and a scan.
-        for position, (_, run) in enumerate(groupby(parts, lambda part: part["key"] and part["path"])):
-            run = list(run)
-            action, key = run[0]["action"], tuple(run[0]["key"])
-            rows = self._scan(run, _part_schema(schema, action, key)).withColumn("_position", F.lit(position))
-            if key and added:
-                removed.setdefault(key, []).append(rows.select(*key, "_position"))
-            if action != "delete":
+        runs = (list(run) for _, run in groupby(table.parts, lambda part: part.path if part.key else None))
+        for position, run in enumerate(runs):
+            part = run[0]
+            rows = self._scan(run, _columns_written(part, table.schema)).withColumn("_position", F.lit(position))
+            if part.key and added:
+                removed[part.key].append(rows.select(*part.key, "_position"))
+            if part.adds_rows:
                 added.append(rows)
+
         rows = reduce(DataFrame.union, added).alias("kept")
         for key, removals in removed.items():
-            same_key = " AND ".join(f"kept.`{name}` = later.`{name}`" for name in key)
-            superseded = F.expr(f"{same_key} AND kept._position < later._position")
-            rows = rows.join(reduce(DataFrame.union, removals).alias("later"), superseded, "left_anti")
+            same_key = [F.col(f"kept.{name}") == F.col(f"later.{name}") for name in key]
+            is_older = F.col("kept._position") < F.col("later._position")
+            rows = rows.join(reduce(DataFrame.union, removals).alias("later"), [*same_key, is_older], "left_anti")
         return rows.drop("_position")
 
-    def _scan(self, parts: list[dict], schema: StructType) -> DataFrame:
-        return self.file_format.read(self.spark, [self._resolve(part) for part in parts], schema)
+    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        return self.file_format.read(self.spark, [self._full_path(part) for part in parts], schema)
 
-    def _resolve(self, part: dict) -> str:
-        """Paths inside the store are kept relative, so that the store can be moved; others are full URIs."""
-        return part["path"] if ":/" in part["path"] else self.folder.child(part["path"])
+    def _full_path(self, part: Part) -> str:
+        return part.path if ":/" in part.path else self.folder.child(part.path)
 
-    def _table(self, table: str) -> dict:
-        tables = self._current()["tables"]
-        if table not in tables:
-            raise KeyError(f"No table {table!r} in {self.folder.path}")
-        return tables[table]
+    def _table(self, name: str) -> Table:
+        tables = self._manifest().tables
+        if name not in tables:
+            raise KeyError(f"No table {name!r} in {self.folder.path}")
+        return tables[name]
 
-    def _current(self) -> dict:
-        """The latest commit. Commits are numbered without gaps, so a search finds it without listing them all."""
-        known, reach = self._state["version"], 1
-        while self.folder.has(_commit_name(known + reach)):
-            reach *= 2
-        newer = bisect_left(range(known + 1, known + reach), True, key=lambda n: not self.folder.has(_commit_name(n)))
-        if newer:
-            self._state = json.loads(self.folder.read_text(_commit_name(known + newer)))
-        return self._state
+    def _manifest(self) -> Manifest:
+        self._last_seen = self._last_seen.latest(self.folder)
+        return self._last_seen
 
-    def _publish(self, previous: dict, tables: dict, step: Step | None = None) -> None:
-        steps = previous["steps"] | ({step.name: step.number} if step else {})
-        state = {"version": previous["version"] + 1, "tables": tables, "steps": steps}
-        self.folder.publish_text(_commit_name(state["version"]), json.dumps(state))
-        self._state = state
+    def _publish(self, before: Manifest, changed: Mapping[str, Table], step: Step | None = None) -> None:
+        steps = {**before.steps, step.name: step.number} if step else before.steps
+        manifest = Manifest(before.version + 1, {**before.tables, **changed}, steps)
+        manifest.publish(self.folder)
+        self._last_seen = manifest
 
 
 def row_counts(store: Store, tables: Sequence[str]) -> DataFrame:
     """(dataset, row_count) for each table, counted by reading it back; 0 for an empty one."""
-    counts = (store.read(t).agg(F.lit(t).alias("dataset"), F.count("*").alias("row_count")) for t in tables)
-    return reduce(DataFrame.union, counts)
-
-
-def _commit_name(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+    names = store.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("dataset"))
+    # One aggregation over all the tables is one Spark job, where a count per table would be one each.
+    rows = (store.read(table).select(F.lit(table), F.lit(True)) for table in tables)
+    marked = reduce(DataFrame.union, rows, names.withColumn("is_row", F.lit(False)))
+    return marked.groupBy("dataset").agg(F.count_if("is_row").alias("row_count"))
 
 
-def _part_schema(schema: StructType, action: str, key: Sequence[str]) -> StructType:
-    return StructType([schema[name] for name in key]) if action == "delete" else schema
+def _columns_written(change: Change | Part, schema: StructType) -> StructType:
+    return StructType([schema[name] for name in change.key]) if change.action == "delete" else schema
 
 
-def _aligned_columns(present: Sequence[str], schema: StructType) -> list[str]:
-    unknown = sorted(set(present) - set(schema.names))
+def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` with the columns and types of `schema`. `DataFrame.to` would rebuild every array element by element."""
+    present = {name: f"`{name}`" for name in rows.columns}
+    unknown = sorted(present.keys() - set(schema.names))
     if unknown:
         raise ValueError(f"The table has no columns {unknown}")
-    return [
-        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-        f" AS `{field.name}`"
-        for field in schema
-    ]
+    casts = (f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.selectExpr(*casts)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.corpus.knowledge_base import REQUEST_LOG, SCHEMAS, KnowledgeBase
-from stewardlake.corpus.maintenance import REQUEST_KEY, removals, revised_documents, with_files
+from stewardlake.corpus.maintenance import REQUEST_KEY, net_requests, removals, revised_documents, with_files
 from stewardlake.corpus.replay import replay_requests
 from stewardlake.corpus.validation import validate_requests
-from stewardlake.operators.joins import not_yet_in
+from stewardlake.operators.joins import not_yet_in, touched_by
 from stewardlake.session import materialize
 from stewardlake.sources.store import Change, Step, append, replace
 from stewardlake.streaming.runtime import StoreStream
@@ -28,24 +28,25 @@ def document_stream(requests: DataFrame, base: KnowledgeBase) -> StoreStream:
     """
     store = base.store
     checked = validate_requests(requests).drop("suffix", "size_bytes")
-    store.create({REQUEST_HISTORY: checked.schema.toNullable()})
+    store.create({REQUEST_HISTORY: checked.schema})
     store.commit(replace(STARTING_CATALOG, base.catalog()), step=Step(STARTING_CATALOG))
 
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = materialize(not_yet_in(batch.dropDuplicates(REQUEST_KEY), store.read(REQUEST_LOG), REQUEST_KEY))
         writes = arrived.where("reject_reason IS NULL AND request_type != 'get'")
-        touched = writes.select("doc_id").distinct()
-        history = store.read(REQUEST_HISTORY).join(touched, "doc_id", "left_semi").unionByName(writes)
-        start = store.read(STARTING_CATALOG).join(touched.toDF("id"), "id", "left_semi")
+        history = touched_by(store.read(REQUEST_HISTORY), writes, ["doc_id"]).unionByName(writes)
+        start = touched_by(store.read(STARTING_CATALOG), writes.selectExpr("doc_id AS id"), ["id"])
 
         replayed = replay_requests(history.drop("file_bytes"), start)
-        applied = materialize(replayed.where("outcome IN ('created', 'updated', 'deleted')"))
-        present = materialize(with_files(revised_documents(applied, start, F.col("version_after")), history))
+        net = materialize(net_requests(replayed.where("outcome IN ('created', 'updated', 'deleted')")))
+        present = net.where("request_type != 'delete'")
+        last_files = store.read(REQUEST_HISTORY).unionByName(writes).join(present, REQUEST_KEY, "left_semi")
+        documents = with_files(revised_documents(present, start, F.col("version_after")), last_files)
         return [
             append(REQUEST_LOG, arrived.select(SCHEMAS[REQUEST_LOG].names)),
             append(REQUEST_HISTORY, writes),
-            *removals(applied.where("outcome = 'deleted'").select("doc_id").distinct()),
-            *base.index(present),
+            *removals(net.where("request_type = 'delete'")),
+            *base.index(materialize(documents)),
         ]
 
     return StoreStream("document_requests", checked, store, changes_for)

@@ -29,7 +29,7 @@ def escalation_stream(
 
     Invalid questions go to `REJECTED_QUESTIONS` with their reason.
     """
-    store.create({ESCALATIONS: _ESCALATION, REJECTED_QUESTIONS: rejected_questions(questions).schema.toNullable()})
+    store.create({ESCALATIONS: _ESCALATION, REJECTED_QUESTIONS: rejected_questions(questions).schema})
 
     def changes_for(batch: DataFrame) -> list[Change]:
         accepted = accepted_questions(batch)

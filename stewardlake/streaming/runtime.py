@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stewardlake.operators.joins import touched_by
 from stewardlake.schemas import TABLES
-from stewardlake.session import scratch_folder
-from stewardlake.sources.formats import PARQUET
+from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Change, Step, Store, upsert
 
 
@@ -53,13 +53,13 @@ class StoreStream:
         )
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:
-        # Written once, even if committed before: that advances Spark's state, and gives the joins a batch of known
-        # size in the store's own session, where adaptive execution is on.
-        folder = scratch_folder(self.store.spark, "batch")
-        PARQUET.write(batch, folder)
         step = Step(f"stream {self.name}", number)
-        if not self.store.has_done(step):
-            self.store.commit(*self.changes_for(PARQUET.read(self.store.spark, [folder], batch.schema)), step=step)
+        with temporary_scratch(self.store.spark):
+            # Written once, even if committed before: that advances Spark's state, and gives the joins a batch of
+            # known size in the store's own session, where adaptive execution is on.
+            rows = materialize(batch, self.store.spark)
+            if not self.store.has_done(step):
+                self.store.commit(*self.changes_for(rows), step=step)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -81,15 +81,14 @@ def only_in_this_batch(batch_time: Column) -> Column:
 
 def added_counts(store: Store, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table's rows for the non-null keys in `increments`, with its other columns added to them."""
-    stored = store.read(table).select(increments.columns)
-    touched = stored.join(increments.select(*keys).distinct(), list(keys), "left_semi")
+    touched = touched_by(store.read(table).select(increments.columns), increments, keys)
     counters = [name for name in increments.columns if name not in keys]
     return touched.unionByName(increments).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 
 
 def counting_stream(store: Store, table: str, increments: DataFrame, keys: Sequence[str]) -> StoreStream:
     """Keep `table` at the sums per key of a stream of bigint increments."""
-    store.create({table: increments.schema.toNullable()})
+    store.create({table: increments.schema})
     return StoreStream(
         table, increments, store, lambda batch: [upsert(table, added_counts(store, table, batch, keys), *keys)]
     )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
 from stewardlake.operators.conform import accepted, conform, storage_schema
-from stewardlake.operators.joins import not_yet_in
+from stewardlake.operators.joins import narrowed_for, not_yet_in
 from stewardlake.operators.keys import last_per_key
+from stewardlake.operators.salting import salted_join
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, extended, struct
 from stewardlake.session import materialize
 from stewardlake.sources.landing import Landing
@@ -33,26 +32,20 @@ def fact_stream(treatments: DataFrame, landing: Landing, code_lists: DataFrame,
     `QUARANTINE`, once each.
     """
     store.create({FACT: storage_schema(_CURRENT_FACT), QUARANTINE: _REJECTED_EXPORTS})
-    lookup = materialize(
-        patient_lookup(replace(landing, patients=landing.patients.distinct(), units=landing.units.distinct()))
-    )
+    lookup = materialize(patient_lookup(landing))
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        # The lookup is cut down to the batch's patients first, so a small batch scans it but does not shuffle it.
-        needed = lookup.join(batch.select("outpatient_id").distinct(), "outpatient_id", "left_semi")
-        keyed = batch.distinct().join(needed, "outpatient_id", "left")
+        keyed = salted_join(batch, narrowed_for(lookup, batch, ["outpatient_id"]), "outpatient_id", "left", row_id="id")
         rows = materialize(conform(fact_rows(keyed, code_lists), _CURRENT_FACT))
 
-        latest = last_per_key(accepted(rows), ["treatment_id"], ["exported_at"])
-        stored = store.read(FACT).join(latest.select("treatment_id"), "treatment_id", "left_semi")
-        newer = (
-            latest.join(stored.selectExpr("treatment_id", "exported_at AS stored_export"), "treatment_id", "left")
-            .where("stored_export IS NULL OR exported_at > stored_export")
-            .drop("stored_export")
-        )
-        rejected = rows.where("reject_reason IS NOT NULL").select(_REJECTED_EXPORTS.names)
-        unseen = not_yet_in(rejected, store.read(QUARANTINE), ["treatment_id", "exported_at"])
-        return [upsert(FACT, newer, "treatment_id"), append(QUARANTINE, unseen)]
+        stored = narrowed_for(store.read(FACT), rows, ["treatment_id"]).alias("stored")
+        is_known = F.expr("arrived.treatment_id = stored.treatment_id AND arrived.exported_at <= stored.exported_at")
+        latest = last_per_key(accepted(rows), ["treatment_id"], ["exported_at"]).alias("arrived")
+        rejected = rows.where("reject_reason IS NOT NULL").select(_REJECTED_EXPORTS.names).distinct()
+        return [
+            upsert(FACT, latest.join(stored, is_known, "left_anti"), "treatment_id"),
+            append(QUARANTINE, not_yet_in(rejected, store.read(QUARANTINE), ["treatment_id", "exported_at"])),
+        ]
 
     return StoreStream(FACT, treatments, store, changes_for)
 

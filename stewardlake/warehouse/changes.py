@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import time_literal
+from stewardlake.operators.joins import touched_by
 from stewardlake.operators.keys import last_per_key
 from stewardlake.schemas import TIME, TREATMENTS, extended
 from stewardlake.sources.store import Step, Store, append, upsert
@@ -30,15 +31,8 @@ def merge_deliveries(store: Store, deliveries: Mapping[str, DataFrame]) -> DataF
     """
     store.create({CURRENT_TREATMENTS: extended(TREATMENTS, first_exported_at=TIME)})
     for name, delivery in deliveries.items():
-        stored = store.read(CURRENT_TREATMENTS).join(delivery.select("id").distinct(), "id", "left_semi")
-        arrived = delivery.selectExpr("*", "exported_at AS first_exported_at", "false AS is_stored")
-        merged = last_per_key(
-            arrived.unionByName(stored.withColumn("is_stored", F.lit(True))),
-            ["id"],
-            ["exported_at", "is_stored"],
-            first_exported_at=F.min("first_exported_at"),
-        )
-        store.commit(upsert(CURRENT_TREATMENTS, merged.drop("is_stored"), "id"), step=Step(f"delivery {name}"))
+        merged = _merged(touched_by(store.read(CURRENT_TREATMENTS), delivery, ["id"]), delivery)
+        store.commit(upsert(CURRENT_TREATMENTS, merged, "id"), step=Step(f"delivery {name}"))
     return store.read(CURRENT_TREATMENTS)
 
 
@@ -67,3 +61,18 @@ def write_change_feed(treatments: DataFrame, cut_off: datetime, feed: Store, ste
     """Append `changes_since` to the replica's feed and return the feed read back."""
     feed.commit(append(TREATMENT_CHANGES, changes_since(treatments, cut_off)), step=step)
     return feed.read(TREATMENT_CHANGES)
+
+
+def _merged(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Per id, the row of its latest export, the stored one winning a tie, and the time of its first export."""
+    arrived = delivery.withColumns({"first_exported_at": F.col("exported_at"), "is_stored": F.lit(False)})
+    row = F.struct(*(name for name in delivery.columns if name != "id"))
+    return (
+        arrived.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy("id")
+        .agg(
+            F.max_by(row, F.struct("exported_at", "is_stored")).alias("latest"),
+            F.min("first_exported_at").alias("first_exported_at"),
+        )
+        .select("id", "latest.*", "first_exported_at")
+    )

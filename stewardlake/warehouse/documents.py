@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import parse_survey_date
 from stewardlake.sources.formats import JSON_LINES
-from stewardlake.sources.landing import DATASETS, Landing
+from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Step, Store, append, replace
-from stewardlake.warehouse.star import units_with_institution, with_patient, with_unit
+from stewardlake.warehouse.star import treatments_in_context, units_with_institution
 
 TREATMENT_DOCUMENTS = "treatment_documents"
 
@@ -27,14 +27,19 @@ def treatment_documents(landing: Landing) -> DataFrame:
         .selectExpr(
             "unit_registration_id",
             "survey_date",
-            *(f"{c} AS unit_{c}" for c in ("medical_specialty_type", "nbr_of_doctors", "nbr_of_pharmacists")),
+            "medical_specialty_type AS unit_medical_specialty_type",
+            "nbr_of_doctors AS unit_nbr_of_doctors",
+            "nbr_of_pharmacists AS unit_nbr_of_pharmacists",
             "institution_name",
             "institution_subtype_code",
-            *(f"{c} AS institution_{c}" for c in ("country_code", "country_name", "sub_region_code", "sub_region_name")),
+            "country_code AS institution_country_code",
+            "country_name AS institution_country_name",
+            "sub_region_code AS institution_sub_region_code",
+            "sub_region_name AS institution_sub_region_name",
         )
     )
-    treatments = landing.treatments.select(DATASETS["treatments"].schema.names).withColumnRenamed("id", "treatment_id")
-    return with_unit(with_patient(treatments, landing), settings, landing).drop("outpatient_id", "unit_registration_id")
+    documents = treatments_in_context(landing, settings).withColumnRenamed("id", "treatment_id")
+    return documents.drop("outpatient_id", "unit_registration_id", "exported_at")
 
 
 def open_collection(spark: SparkSession, path: str) -> Store:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from stewardlake.session import run_together
 from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.jdbc import Database
 from stewardlake.sources.landing import Landing
-from stewardlake.sources.store import Change, Step, Store, append, delete, replace
-from stewardlake.warehouse.schema import FACT, QUARANTINE, QUARANTINE_SCHEMA, STAR
+from stewardlake.sources.store import Change, Step, Store, append, delete, replace, row_counts
+from stewardlake.warehouse.schema import DIMENSIONS, FACT, QUARANTINE, QUARANTINE_SCHEMA, STAR
 from stewardlake.warehouse.star import star_rows
 
 
@@ -45,13 +44,13 @@ class Warehouse:
 
         Rows that do not fit replace those tables' share of the quarantine. With `strict` they fail the load instead.
         """
+        unknown = sorted(tables.keys() - STAR.keys())
+        if unknown:
+            raise KeyError(f"The star has no tables {unknown}")
         self.create_tables()
-        if tables.keys() == STAR.keys():
-            changes = [replace(QUARANTINE, None)]
-        else:
-            names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-            changes = [delete(QUARANTINE, names)] if self.store.paths(QUARANTINE) else []
-        for names in ([name for name in tables if name != FACT], tables.keys() & {FACT}):
+        changes = self._clear_quarantine(list(tables))
+        for wave in (DIMENSIONS, [FACT]):
+            names = [name for name in wave if name in tables]
             for staged in run_together(self.spark, lambda name: self._stage(name, tables[name], strict), names):
                 changes += staged
         self.store.commit(*changes, step=step)
@@ -73,19 +72,20 @@ class Warehouse:
 
     def load_report(self) -> DataFrame:
         """(table_name, loaded_rows, rejected_rows) for the seven tables, as read back."""
-        loaded = (self.read(name).selectExpr(f"'{name}'", "count(*)", "0L") for name in STAR)
-        rejected = self.read(QUARANTINE).selectExpr("table_name", "0L AS loaded", "1L AS rejected")
-        return (
-            reduce(DataFrame.union, loaded, rejected)
-            .groupBy("table_name")
-            .agg(F.sum("loaded").alias("loaded_rows"), F.sum("rejected").alias("rejected_rows"))
-        )
+        loaded = row_counts(self.store, list(STAR)).toDF("table_name", "loaded_rows")
+        rejected = self.read(QUARANTINE).groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
+        return loaded.join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
 
     def copy_to(self, database: Database) -> None:
         """Replace the rows of the seven tables in a relational database, dimensions first."""
         for name, rows in self.read_all().items():
             database.replace_rows(name, rows)
 
+    def _clear_quarantine(self, tables: list[str]) -> list[Change]:
+        if len(tables) == len(STAR) or not self.store.paths(QUARANTINE):
+            return [replace(QUARANTINE, None)]
+        return [delete(QUARANTINE, self.spark.createDataFrame([(name,) for name in tables], "table_name string"))]
+
     def _stage(self, name: str, rows: DataFrame, strict: bool) -> list[Change]:
         """Write a table's good and bad rows in one pass, each kind to a subfolder of its own."""
         fits = F.col("reject_reason").isNull()

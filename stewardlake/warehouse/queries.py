@@ -15,7 +15,7 @@ from stewardlake.sources.formats import JSON_LINES, TEXT_LINES
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Store
 from stewardlake.sources.tables import Tables
-from stewardlake.warehouse import star
+from stewardlake.warehouse import cube, star
 from stewardlake.warehouse.adhoc import GEOGRAPHIC_SLICE, run_sql
 from stewardlake.warehouse.changes import write_change_feed
 from stewardlake.warehouse.documents import treatment_documents
@@ -61,6 +61,12 @@ def fact_treatments(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(FACT, star.fact_treatments(_landing(spark, folder), Tables(spark, folder)["code_lists"]))
 
 
+def scan_warehouse_table(spark: SparkSession, folder: str, table: str = FACT) -> DataFrame:
+    """Load one table of the star and read it with the types that statistics want: floats and integers."""
+    rows = star.star_rows(_landing(spark, folder), Tables(spark, folder)["code_lists"])
+    return _warehouse_with(table, rows[table]).read_for_analysis(table)
+
+
 def warehouse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole star and count the quarantined rows per table and reason, to show what to repair at the source."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -77,9 +83,12 @@ def run_warehouse_sql(
     spark: SparkSession, folder: str, statement: str = GEOGRAPHIC_SLICE, parameters: dict | None = None
 ) -> DataFrame:
     """Run SQL over the star, derived on the fly. By default: the geographic slice, courses over 7 days being long."""
-    rows = star.star_rows(_landing(spark, folder), Tables(spark, folder)["code_lists"])
-    tables = {name: accepted(conform(rows[name], schema)) for name, schema in STAR.items()}
-    return run_sql(spark, tables, statement, {"long_days": 7} if parameters is None else parameters)
+    return run_sql(spark, _star(spark, folder), statement, {"long_days": 7} if parameters is None else parameters)
+
+
+def treatment_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Treatments and therapy days at every level of place, time and drug, for rolling up and drilling down."""
+    return cube.treatment_cube(_star(spark, folder))
 
 
 def replica_change_feed(spark: SparkSession, folder: str, cut_off: datetime = datetime(2026, 1, 1)) -> DataFrame:
@@ -101,7 +110,17 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.from_tables(Tables(spark, folder))
 
 
-def _loaded(table: str, rows: DataFrame) -> DataFrame:
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The rows that a load would store, without storing them."""
+    rows = star.star_rows(_landing(spark, folder), Tables(spark, folder)["code_lists"])
+    return {name: accepted(conform(rows[name], schema)) for name, schema in STAR.items()}
+
+
+def _warehouse_with(table: str, rows: DataFrame) -> Warehouse:
     warehouse = Warehouse(rows.sparkSession, scratch_folder(rows.sparkSession, "warehouse"))
     warehouse.load({table: rows})
-    return warehouse.read(table)
+    return warehouse
+
+
+def _loaded(table: str, rows: DataFrame) -> DataFrame:
+    return _warehouse_with(table, rows).read(table)

@@ -4,14 +4,15 @@ CURRENT_TREATMENTS = """
 SELECT * FROM treatments QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1
 """
 
-_SURVEY_MOMENT = r"""
+# The parsed survey date of the unit `u`.
+SURVEY_MOMENT = r"""
 CASE WHEN regexp_full_match(u.survey_date, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
       AND u.survey_date NOT LIKE '0000%' THEN TRY_CAST(u.survey_date AS TIMESTAMP) END
 """
 
 PARSE_SURVEY_DATES = f"""
-SELECT DISTINCT id, u.survey_date AS raw_date, {_SURVEY_MOMENT} AS survey_date,
-       CASE WHEN {_SURVEY_MOMENT} IS NOT NULL THEN 'ok'
+SELECT DISTINCT id, u.survey_date AS raw_date, {SURVEY_MOMENT} AS survey_date,
+       CASE WHEN {SURVEY_MOMENT} IS NOT NULL THEN 'ok'
             WHEN coalesce(u.survey_date, '') IN ('', 'NULL') THEN 'missing' ELSE 'invalid' END AS date_status
 FROM unit_registrations u
 """
@@ -163,7 +164,7 @@ FLAT_TREATMENT_DOCUMENTS = f"""
 SELECT t.id AS treatment_id, t.* EXCLUDE (id, outpatient_id, exported_at),
        p.age_group AS patient_age_group, p.gender AS patient_gender, p.weight AS patient_weight,
        p.birth_weight AS patient_birth_weight, p.symptom_codes AS patient_symptom_codes,
-       {_SURVEY_MOMENT} AS survey_date, u.medical_specialty_type AS unit_medical_specialty_type,
+       {SURVEY_MOMENT} AS survey_date, u.medical_specialty_type AS unit_medical_specialty_type,
        u.nbr_of_doctors AS unit_nbr_of_doctors, u.nbr_of_pharmacists AS unit_nbr_of_pharmacists,
        i.institution_name, i.institution_subtype_code, i.country_code AS institution_country_code,
        c.name AS institution_country_name, i.sub_region_code AS institution_sub_region_code,
@@ -214,3 +215,29 @@ FROM (
     FROM (SELECT DISTINCT * FROM unit_registrations)
 ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (row_index)))
 """
+
+SCAN_WAREHOUSE_TABLE = f"""
+SELECT * REPLACE (
+    patient_weight::VARCHAR::FLOAT AS patient_weight, patient_birth_weight::VARCHAR::FLOAT AS patient_birth_weight,
+    single_unit_dose::VARCHAR::FLOAT AS single_unit_dose, daily_doses::INTEGER AS daily_doses,
+    therapy_intended_duration::VARCHAR::FLOAT AS therapy_intended_duration
+)
+FROM ({FACT_TREATMENTS})
+"""
+
+TREATMENT_CUBE = f"""
+SELECT sub_region_code, country_iso, year, period_seq_number, drug_class, atc5_code,
+       ['country_iso', 'sub_region_code', '', 'all'][grouping(sub_region_code, country_iso) + 1] AS place_level,
+       ['period_seq_number', 'year', '', 'all'][grouping(year, period_seq_number) + 1] AS time_level,
+       ['atc5_code', 'drug_class', '', 'all'][grouping(drug_class, atc5_code) + 1] AS drug_level,
+       count(*) AS treatments, count(days) AS timed_treatments, sum(days)::DECIMAL(20,2) AS therapy_days
+FROM (
+    SELECT g.sub_region_code, g.country_iso, s.year::INTEGER AS year, s.period_seq_number::INTEGER AS period_seq_number,
+           left(f.atc5_code, 3) AS drug_class, f.atc5_code, f.therapy_intended_duration AS days
+    FROM ({FACT_TREATMENTS}) f
+    LEFT JOIN ({DIM_GEOGRAPHIC}) g ON g.geographic_id = f.geographic_id::BIGINT
+    LEFT JOIN ({DIM_SURVEY}) s ON s.survey_id = f.survey_id::BIGINT
+)
+GROUP BY ROLLUP (sub_region_code, country_iso), ROLLUP (year, period_seq_number), ROLLUP (drug_class, atc5_code)
+HAVING count(*) > 0
+"""

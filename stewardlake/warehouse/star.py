@@ -2,7 +2,7 @@
 
 Every link is a left join: a missing parent leaves nulls and a repeated parent repeats the row. Catalyst does not
 reorder outer joins, so the small end of the chain is joined first and the two large tables are joined as seldom as
-possible.
+possible. Links between tables that grow are salted; Spark broadcasts the countries and the code lists.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
-from stewardlake.operators.joins import left_join_keeping_repeats
 from stewardlake.operators.ordering import number_rows
+from stewardlake.operators.salting import HotKeys, salted_join
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
 from stewardlake.warehouse.schema import FACT
@@ -51,48 +51,72 @@ def dim_codes(code_lists: DataFrame, list_name: str) -> DataFrame:
     return code_list(code_lists, list_name).withColumnRenamed("id", f"{list_name}_id")
 
 
-def units_with_institution(landing: Landing) -> DataFrame:
-    """Every unit row, keyed by unit_registration_id, with the columns of its survey and its institution."""
-    surveys = landing.surveys.selectExpr("id AS survey_id", "id_inquiry", "id_institution").join(
-        landing.institutions, F.col("id_institution") == F.col("institution_id"), "left"
+def units_with_institution(landing: Landing, units: DataFrame | None = None) -> DataFrame:
+    """Every unit row, or those given, keyed by unit_registration_id, with the columns of its survey and institution."""
+    units = landing.units if units is None else units
+    surveys = salted_join(
+        landing.surveys.selectExpr("id AS survey_id", "id_inquiry", "id_institution"),
+        landing.institutions.withColumn("id_institution", F.col("institution_id")),
+        "id_institution",
+        "left",
+        hot=landing.skew.institutions_of_surveys,
+        row_id="survey_id",
     )
-    return landing.units.withColumnRenamed("id", "unit_registration_id").join(surveys, "survey_id", "left")
+    linked = salted_join(units, surveys, "survey_id", "left", hot=landing.skew.surveys_of_units, row_id="id")
+    return linked.withColumnRenamed("id", "unit_registration_id")
 
 
 def patient_keys(landing: Landing) -> DataFrame:
     """(patient_id, survey_id, geographic_id) for every patient. The survey id is the unit's, known survey or not."""
-    return _with_unit_keys(landing.patients, landing).selectExpr(
-        "id AS patient_id", "survey_id", "int(geographic_id) AS geographic_id"
+    keyed = _with_unit(landing.patients, _unit_keys(landing), landing, landing.skew.units_of_patients)
+    return keyed.selectExpr("id AS patient_id", "survey_id", "int(geographic_id) AS geographic_id")
+
+
+def treatments_in_context(landing: Landing, unit_columns: DataFrame) -> DataFrame:
+    """Every treatment with its patient's columns, prefixed 'patient_', and the `unit_columns` of that patient's unit.
+
+    `unit_columns` has one row, keyed by unit_registration_id, for each row of the units.
+    """
+    with_patient = salted_join(
+        landing.treatments,
+        _prefixed(landing.patients),
+        "outpatient_id",
+        "left",
+        hot=landing.skew.patients_of_treatments,
+        repeated=landing.skew.repeated_patients,
+        row_id="id",
     )
-
-
-def with_patient(treatments: DataFrame, landing: Landing) -> DataFrame:
-    """Treatments with their patient's unit_registration_id, and the patient's other columns prefixed 'patient_'."""
-    return left_join_keeping_repeats(treatments, _patients(landing), "outpatient_id", landing.crowded_patient_ids)
-
-
-def with_unit(rows: DataFrame, unit_columns: DataFrame, landing: Landing) -> DataFrame:
-    """Join rows that have a unit_registration_id to `unit_columns`, which has one row per row of the units."""
-    return left_join_keeping_repeats(rows, unit_columns, "unit_registration_id", landing.crowded_unit_ids)
+    return _with_unit(with_patient, unit_columns, landing, landing.skew.units_of_treatments)
 
 
 def fact_treatments(landing: Landing, code_lists: DataFrame) -> DataFrame:
     """Every treatment with its patient's weights, its dimension keys, and the codes that their lists know."""
-    return fact_rows(_with_unit_keys(with_patient(landing.treatments, landing), landing), code_lists)
+    return fact_rows(treatments_in_context(landing, _unit_keys(landing)), code_lists)
 
 
 def patient_lookup(landing: Landing) -> DataFrame:
-    """All that a fact row takes from outside its treatment, by outpatient_id, for loads that need it many times."""
-    return _with_unit_keys(_patients(landing), landing).select(
-        "outpatient_id", "patient_weight", "patient_birth_weight", "unit_registration_id", "survey_id", "geographic_id"
+    """All that a fact row takes from outside its treatment, once per outpatient_id, for loads that arrive in parts."""
+    keyed = salted_join(
+        landing.patients.select("id", "unit_registration_id", "weight", "birth_weight").distinct(),
+        _unit_keys(landing, landing.units.select("id", "survey_id").distinct()),
+        "unit_registration_id",
+        "left",
+        hot=landing.skew.units_of_patients,
+        row_id="id",
     )
+    return _prefixed(keyed)
+
+
+def with_listed_code(treatments: DataFrame, code_lists: DataFrame, list_name: str) -> DataFrame:
+    """Add LIST_id, which holds the treatment's LIST_code if that list has exactly this code, and is null otherwise."""
+    listed = code_list(code_lists, list_name).selectExpr(f"code AS {list_name}_code", f"code AS {list_name}_id")
+    return treatments.join(listed.distinct(), f"{list_name}_code", "left")
 
 
 def fact_rows(treatments: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Fact rows from treatments that already have the columns of `patient_lookup`."""
-    for name in ("diagnosis", "indication"):
-        known = code_list(code_lists, name).selectExpr(f"code AS {name}_code", f"code AS {name}_id")
-        treatments = treatments.join(known, f"{name}_code", "left")
+    for list_name in ("diagnosis", "indication"):
+        treatments = with_listed_code(treatments, code_lists, list_name)
     return treatments.withColumns(
         {
             "treatment_id": F.col("id"),
@@ -117,9 +141,9 @@ def star_rows(landing: Landing, code_lists: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _patients(landing: Landing) -> DataFrame:
+def _prefixed(patients: DataFrame) -> DataFrame:
     described = ("age_group", "gender", "weight", "birth_weight", "symptom_codes")
-    return landing.patients.withColumnsRenamed({"id": "outpatient_id", **{c: f"patient_{c}" for c in described}})
+    return patients.withColumnsRenamed({"id": "outpatient_id", **{name: f"patient_{name}" for name in described}})
 
 
 def _numbered_countries(landing: Landing) -> DataFrame:
@@ -129,7 +153,12 @@ def _numbered_countries(landing: Landing) -> DataFrame:
     return number_rows(countries, order, "geographic_id", start=0)
 
 
-def _with_unit_keys(rows: DataFrame, landing: Landing) -> DataFrame:
+def _unit_keys(landing: Landing, units: DataFrame | None = None) -> DataFrame:
     countries = _numbered_countries(landing).selectExpr("country_iso AS country_code", "geographic_id")
-    units = units_with_institution(landing).join(countries, "country_code", "left")
-    return with_unit(rows, units.select("unit_registration_id", "survey_id", "geographic_id"), landing)
+    placed = units_with_institution(landing, units).join(countries, "country_code", "left")
+    return placed.select("unit_registration_id", "survey_id", "geographic_id")
+
+
+def _with_unit(rows: DataFrame, unit_columns: DataFrame, landing: Landing, hot: HotKeys) -> DataFrame:
+    repeated = landing.skew.repeated_units
+    return salted_join(rows, unit_columns, "unit_registration_id", "left", hot=hot, repeated=repeated, row_id="id")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from stewardlake.operators import salting
 from stewardlake.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -18,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -25,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Results must not depend on the session's time zone, so the tests run in one with daylight saving time.
         .config("spark.sql.session.timeZone", "Europe/Brussels")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -60,6 +63,14 @@ def as_if_large(configure: Callable) -> None:
     )
 
 
+@pytest.fixture
+def as_if_skewed(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """On top of that, make every key that occurs twice a hot one, so that all joins that can be salted are."""
+    monkeypatch.setattr(salting, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(salting, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SHARE", 1)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test once with the plans for small inputs and once with those for large ones."""

@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its largest partition holds."""
+    sizes = [size for _, size in tuples(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

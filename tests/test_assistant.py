@@ -10,7 +10,7 @@ from stewardlake.assistant.answers import FAILED_QUESTIONS, NO_ANSWER, REJECTED_
 from stewardlake.assistant.confidence import DECLINED_REASON, NO_HITS_REASON, with_confidence
 from stewardlake.assistant.replies import Chat
 from stewardlake.assistant.retrieval import search_with_fallback
-from stewardlake.assistant.sql import EXTRACT_SQL
+from stewardlake.assistant.sql import ANSWER_QUESTIONS, EXTRACT_SQL
 from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.embedding import Embedder, hashed_words
 from stewardlake.sources.tables import Tables
@@ -122,10 +122,40 @@ def test_a_stored_index_serves_later_questions_from_few_cells(spark, sample_fold
     chunks = Tables(spark, sample_folder)["chunk_vectors"]
     VectorIndex(spark, str(tmp_path)).build(chunks)
     question = frame(spark, "questions", [{"question_id": 1, "embedding": chunks.first().embedding}])
-    hits = VectorIndex(spark, str(tmp_path)).search(question, top_k=1, cells_searched=1)
+    hits = VectorIndex(spark, str(tmp_path), cells_searched=1).search(question, top_k=1)
     assert tuples(hits, "hit_rank", "similarity_score") == [(1, pytest.approx(1))]
 
 
+def test_an_index_follows_added_changed_and_removed_chunks(spark, tmp_path):
+    def chunks(**directions):
+        rows = [{"chunk_id": name, "doc_id": name[0], "embedding": vector} for name, vector in directions.items()]
+        return frame(spark, "chunk_vectors", rows)
+
+    index = VectorIndex(spark, str(tmp_path), dimensions=2)
+    index.build(chunks(a0=[1, 0], a1=[1, 1], b0=[0, 1], b1=[1, 2]))
+    index.add(chunks(b0=[4, 1], b1=[0, 0], c0=[2, 1]))
+    index.remove(frame(spark, "doc_id string", [("a",)]))
+    question = frame(spark, "questions", [{"question_id": 1, "embedding": [1, 0]}])
+    assert tuples(index.search(question), "hit_rank", "chunk_id") == [(1, "b0"), (2, "c0")]
+
+
+def test_an_index_of_nothing_finds_nothing(spark, sample_folder, tmp_path):
+    index = VectorIndex(spark, str(tmp_path))
+    index.build(frame(spark, "chunk_vectors", [{"chunk_id": "unusable", "embedding": [0.0] * 768}]))
+    assert index.search(Tables(spark, sample_folder)["questions"]).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["awkward_folder", "sample_folder"])
+def test_confident_answers_are_the_same_from_the_index(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    exact = {row["question_id"]: row for row in sql_records(folder, ANSWER_QUESTIONS)}
+    indexed = {row["question_id"]: row for row in records(queries.answer_from_index(spark, folder))}
+    assert indexed.keys() == exact.keys()
+    confident = [key for key, row in exact.items() if not row["escalate"]]
+    same = [key for key in confident if all(indexed[key][c] == exact[key][c] for c in ("answer", "confidence"))]
+    assert len(same) >= 0.95 * len(confident) > 0
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     loaded = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))

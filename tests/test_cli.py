@@ -1,8 +1,11 @@
 """The command line, from files in to tables out."""
 
+import uuid
+from datetime import datetime
+
 import pytest
 
-from stewardlake.cli import main
+from stewardlake.cli import main, ready_made_queries
 from stewardlake.sources.landing import Landing, write_landing
 from stewardlake.sources.tables import Tables
 from tests.support import read_records, tuples, write_table
@@ -11,8 +14,9 @@ from tests.support import read_records, tuples, write_table
 @pytest.fixture
 def run(spark, tmp_path):
     def run_and_read(job, *arguments, **options):
-        result = str(tmp_path / f"result-of-{job}")
-        main([job, *arguments, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items()), "--save", result])
+        result = str(tmp_path / f"result-{uuid.uuid4().hex}")
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        main([job, *arguments, *flags, "--save", result])
         return spark.read.parquet(result)
 
     return run_and_read
@@ -42,10 +46,40 @@ def test_crawl_ingest_then_answer(run, awkward_folder, tmp_path):
     question = {"question_id": 1, "question": "Count every patient present in the morning?", "top_k": 1}
     write_table(tmp_path / "questions.parquet", "questions", [question])
 
-    assert not run("crawl", fetches=f"{awkward_folder}/site_pages.parquet", base=tmp_path / "base").isEmpty()
-    assert tuples(run("ingest", files=tmp_path / "files", base=tmp_path / "base"), "status") == [("ingested",)]
-    answer = run("answer", questions=tmp_path / "questions.parquet", base=tmp_path / "base", output=tmp_path / "out").first()
-    assert (answer.confidence, answer.sources[0].filename) == ("high", "ward guide.md")
+    base = tmp_path / "base"
+    assert not run("crawl", fetches=f"{awkward_folder}/site_pages.parquet", base=base).isEmpty()
+    assert tuples(run("ingest", files=tmp_path / "files", base=base), "status") == [("ingested",)]
+    assert run("build-index", base=base, index=tmp_path / "index").count() > 1
+    for search in ({}, {"index": tmp_path / "index"}):
+        answers = run("answer", questions=tmp_path / "questions.parquet", base=base, output=tmp_path / "out", **search)
+        assert tuples(answers.selectExpr("confidence", "sources[0].filename")) == [("high", "ward guide.md")]
+
+
+def test_requests_are_applied_and_the_documents_listed(run, tmp_path):
+    calls = [("upload", "kept"), ("upload", "deleted"), ("update", "kept"), ("delete", "deleted")]
+    file = {"filename": "a.txt", "title": "Title", "file_bytes": b"text", "requested_at": datetime(2026, 4, 1)}
+    requests = [file | {"request_id": n, "request_type": kind, "doc_id": doc} for n, (kind, doc) in enumerate(calls)]
+    write_table(tmp_path / "requests.parquet", "document_requests", requests)
+    for job in ("ingest", "update", "delete"):
+        run(job, requests=tmp_path / "requests.parquet", base=tmp_path / "base")
+    assert tuples(run("documents", base=tmp_path / "base"), "id", "version", "total") == [("kept", 2, 1)]
+
+
+def test_a_stream_picks_up_where_its_last_run_ended(run, tmp_path):
+    def arrive_and_count(name, day):
+        treatment = {"id": name, "atc5_code": "J01CA04", "exported_at": datetime(2026, 4, day)}
+        write_table(tmp_path / "in" / "treatments" / f"{name}.parquet", "treatments", [treatment])
+        return tuples(run("stream", "drug-class-counts", arrivals=tmp_path / "in", output=tmp_path / "out"))
+
+    assert arrive_and_count("first", 1) == [("weekly_drug_classes", 1)]
+    assert arrive_and_count("second", 20) == [("weekly_drug_classes", 2)]
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in listed for name, query in ready_made_queries().items())
 
 
 def test_a_ready_made_query_is_printed(spark, awkward_folder, capsys):

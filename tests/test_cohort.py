@@ -1,9 +1,11 @@
 """Extraction from the operational tables."""
 
+from dataclasses import fields
 from pathlib import Path
 
 import pytest
 
+from stewardlake.cli import main
 from stewardlake.cohort import geography
 from stewardlake.cohort.extraction import OperationalTables, export_landing_zone
 from stewardlake.schemas import LONG, TREATMENTS, extended, without
@@ -62,6 +64,13 @@ def test_a_second_export_replaces_the_first(spark, source, tmp_path):
     assert read_landing(spark, str(tmp_path)).treatments.isEmpty()
 
 
+def test_export_from_the_command_line(spark, source, tmp_path):
+    for table in fields(source):
+        getattr(source, table.name).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    main(["export-landing", "--source", str(tmp_path), "--landing", str(tmp_path / "landing"), "--inquiries", "30"])
+    assert tuples(read_landing(spark, str(tmp_path / "landing")).surveys) == [(1, 30, 7)]
+
+
 def test_institutions_are_located_through_three_region_levels(spark):
     located = geography.locate_institutions(
         frame(

@@ -11,14 +11,14 @@ from pyspark.sql.types import DecimalType, VarcharType
 from stewardlake.operators.centres import Centres, k_means
 from stewardlake.operators.conform import conform
 from stewardlake.operators.distributions import Distribution
-from stewardlake.operators.joins import crowded_keys, left_join_keeping_repeats, not_yet_in
+from stewardlake.operators.joins import narrowed_for, not_yet_in, touched_by
 from stewardlake.operators.keys import first_per_key, last_per_key
 from stewardlake.operators.nearest import nearest
 from stewardlake.operators.ordering import Sequences, number_rows
 from stewardlake.operators.reachability import shortest_depths
 from stewardlake.schemas import struct
 from stewardlake.session import materialize
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, executed_plan, frame, records, tuples
 
 
 def test_rows_are_numbered_without_gaps(spark, either_plan):
@@ -46,7 +46,7 @@ def test_running_figures_carry_across_blocks(spark, either_plan):
 
 def test_a_long_sequence_is_shared_by_all_blocks(spark, as_if_large):
     sequences = Sequences.of(spark.range(4000).withColumn("key", F.lit("hot")), ["key"], ["id"])
-    sizes = [row["count"] for row in sequences.blocks.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [row["count"] for row in sequences.blocks.groupBy("_block").count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1500
 
 
@@ -64,25 +64,24 @@ def test_distribution_equals_numpy(spark, either_plan):
 
 def test_one_row_per_key_is_taken_whole(spark):
     rows = frame(spark, "key string, at int, a string, b string", [("k", 1, "old", None), ("k", 2, None, "new")] * 2)
-    assert tuples(last_per_key(rows, ["key"], ["at"], copies=F.count("*"))) == [("k", 2, None, "new", 4)]
+    assert tuples(last_per_key(rows, ["key"], ["at"])) == [("k", 2, None, "new")]
     assert tuples(first_per_key(rows, ["key"], ["at"])) == [("k", 1, "old", None)]
 
 
-def test_crowded_keys_are_found_and_change_no_result(spark, as_if_large):
-    lookup = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS payload")
-    rows = frame(spark, "key long", [(-1,), (-1,), (1,), (3,), (None,)])
-    assert crowded_keys(lookup, "key") == [-1]
-    joined = left_join_keeping_repeats(rows, lookup, "key", [-1])
-    assert tuples(joined.groupBy("key").agg(F.count("*"), F.count("payload"))) == [
-        (None, 1, 0),
-        (-1, 100_000, 100_000),
-        (1, 1, 1),
-        (3, 1, 0),
-    ]
+def test_a_batch_against_a_stored_table(spark, either_plan):
+    stored, batch = spark.range(10), spark.range(8, 12)
+    assert tuples(not_yet_in(batch, stored, ["id"])) == [(10,), (11,)]
+    assert tuples(touched_by(stored, batch.union(batch), ["id"])) == [(8,), (9,)]
+    assert tuples(batch.join(narrowed_for(stored, batch, ["id"]), "id", "left_anti")) == [(10,), (11,)]
 
 
-def test_not_yet_in(spark):
-    assert tuples(not_yet_in(spark.range(8, 12), spark.range(10), ["id"])) == [(10,), (11,)]
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_a_number_overflows_exactly_when_its_cast_would(spark, kind):
+    edge = np.float32(999.995) if kind == "float" else 999.995
+    near = [float(np.nextafter(edge, 0)), float(edge), float(np.nextafter(edge, 2000))]
+    values = [*near, *(-value for value in near), 0.0, 1e30, float("nan"), float("-inf")]
+    conformed = conform(frame(spark, f"kg {kind}", [(value,) for value in values]), struct(kg=DecimalType(5, 2)))
+    assert set(tuples(conformed.selectExpr("kg IS NULL", "reject_reason"))) == {(False, None), (True, "kg: overflow")}
 
 
 def test_conform_rounds_half_away_from_zero_and_names_every_fault(spark):
@@ -99,45 +98,46 @@ def test_conform_rounds_half_away_from_zero_and_names_every_fault(spark):
 
 
 @pytest.mark.parametrize("block_rows", [1000, 7], ids=["broadcast", "block pairs"])
-def test_nearest_equals_brute_force(spark, block_rows):
+def test_nearest_equals_brute_force(spark, configure, block_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     rng = np.random.default_rng(3)
-    vectors = rng.normal(size=(90, 16)).astype(np.float32)
+    vectors = rng.normal(size=(180, 16)).astype(np.float32)
     vectors[::3] = vectors[0]
     # Closer to each other than single precision can tell, so that only the exact rescoring ranks them right.
-    vectors[1::9] = vectors[1] + rng.normal(size=(10, 16)) * 1e-4
-    points = [(f"p{n}", vector.tolist(), ["hot", "hot", "rare", None][n % 4]) for n, vector in enumerate(vectors)]
-    probes = [(n, vectors[n].tolist(), 1 + n % 10, [[None], ["hot", "rare"], ["unknown"]][n % 5 % 3]) for n in range(20)]
+    vectors[1::9] = vectors[1] + rng.normal(size=(20, 16)) * 1e-4
+    memberships = [["all", "hot"], ["all", "hot"], ["all", "rare"], ["all"]]
+    searches = [["all"], ["hot", "rare"], ["unknown"], ["rare"], ["all"], [], None]
+    points = [(f"p{n}", vector.tolist(), memberships[n % 4]) for n, vector in enumerate(vectors)]
+    probes = [(n, vectors[n].tolist(), 1 + n % 10, searches[n % 7]) for n in range(30)]
     unusable = [None, [0.0] * 16, [1.0] * 3, [float("nan")] * 16]
 
     found = nearest(
         frame(
             spark,
-            "probe_id long, embedding array<float>, k int, scopes array<string>",
-            probes + [(100 + n, vector, 3, [None]) for n, vector in enumerate(unusable)],
+            "probe_id long, embedding array<float>, k int, groups array<string>",
+            probes + [(100 + n, vector, 3, ["all"]) for n, vector in enumerate(unusable)],
         ),
         frame(
             spark,
-            "point_id string, embedding array<float>, group string",
-            points + [(f"a{n}", vector, "hot") for n, vector in enumerate(unusable)],
-        ),
+            "point_id string, embedding array<float>, groups array<string>",
+            points + [(f"a{n}", vector, ["all", "hot"]) for n, vector in enumerate(unusable)],
+        ).coalesce(1),
         max_k=10,
         dimensions=16,
         block_rows=block_rows,
     )
 
-    def cosine(a, b):
-        return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    def ranking(vector, wanted):
+        searched = ((point, other) for point, other, groups in points if set(groups) & set(wanted or []))
+        return sorted((-np.dot(vector, other) / np.linalg.norm(other), point) for point, other in searched)
 
     expected = [
-        {"probe_id": probe, "scope": scope, "rank": rank, "point_id": point}
-        for probe, vector, k, scopes in probes
-        for scope in scopes
-        for rank, (_, point) in enumerate(
-            sorted((-cosine(vector, other), point) for point, other, group in points if scope in (None, group))[:k], 1
-        )
+        {"probe_id": probe, "rank": rank, "point_id": point}
+        for probe, vector, k, wanted in probes
+        for rank, (_, point) in enumerate(ranking(vector, wanted)[:k], start=1)
     ]
-    assert found.are_few == (block_rows == 1000)
-    assert_same_rows(found.hits.drop("k", "cosine"), expected)
+    assert ("CoGroups" in executed_plan(found)) == (block_rows == 7)
+    assert_same_rows(found.drop("k", "cosine"), expected)
 
 
 @pytest.mark.parametrize("budget", [10_000_000, 100, -1], ids=["in tasks", "mixed", "by joins"])
@@ -158,7 +158,7 @@ def test_k_means_finds_planted_groups_whatever_the_vector_lengths(spark):
     rows = [(n % 5, ((planted[n % 5] + rng.normal(size=32) / 4) * 10.0 ** (n % 7)).tolist()) for n in range(300)]
     vectors = materialize(frame(spark, "planted int, embedding array<float>", rows))
     stored = Centres.from_table(k_means(vectors, 5, 32, max_steps=10, tolerance=0).means.to_table(), 32)
-    pairs = tuples(vectors.select("planted", stored.closest(F.col("embedding"))[0]).distinct())
+    pairs = tuples(vectors.select("planted", stored.closest(F.col("embedding"))).distinct())
     assert len(pairs) == len({centre for _, centre in pairs}) == 5
 
 

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from stewardlake.assistant import queries as assistant
+from stewardlake.assistant.vector_index import nearest_of_all
 from stewardlake.audits import queries as audits
 from stewardlake.cohort import queries as cohort
 from stewardlake.corpus import queries as corpus
 from stewardlake.reports import queries as reports
 from stewardlake.site import queries as site
+from stewardlake.sources.tables import Tables
 from stewardlake.warehouse import queries as warehouse
 from tests.support import executed_plan, read_records, write_table
 
@@ -53,9 +55,29 @@ def test_each_text_goes_to_python_once(plan_of, query):
 
 
 def test_search_reads_the_vectors_once_and_shuffles_only_candidates(plan_of):
+    def search(spark, folder):
+        tables = Tables(spark, folder)
+        searches = tables["questions"].selectExpr("question_id", "embedding", "language", "5 AS k").distinct()
+        return nearest_of_all(searches, tables["chunk_vectors"], max_k=5)
+
+    plan = plan_of(search)
+    assert columns_read(plan) == [{"chunk_id", "language", "embedding"}]
+    assert re.search(r"WindowGroupLimit .*Partial", plan) and "Join" not in plan
+
+
+def test_the_text_of_few_hits_is_fetched_without_vectors_or_a_shuffle(plan_of):
     plan = plan_of(assistant.retrieve_with_fallback)
-    assert [columns for columns in columns_read(plan) if "embedding" in columns] == [{"chunk_id", "language", "embedding"}]
-    assert re.search(r"WindowGroupLimit .*Partial", plan) and "SortMergeJoin" not in plan
+    assert not any("embedding" in columns for columns in columns_read(plan)) and "SortMergeJoin" not in plan
+
+
+def test_versions_of_a_treatment_are_thinned_out_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit \[id#\d+\].*Partial", plan_of(reports.top_drugs_per_diagnosis))
+
+
+def test_salting_keeps_the_scans_narrow(plan_of, as_if_skewed):
+    plan = plan_of(warehouse.resolve_patient_keys)
+    assert re.search(r"hashpartitioning\(unit_registration_id#\d+, _row_share#\d+, _lookup_share", plan)
+    assert {"id", "unit_registration_id"} in columns_read(plan)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +112,7 @@ def skewed_folder(sample_folder, tmp_path_factory):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_joins_on_hot_keys_are_split(spark, skewed_folder, as_if_large, configure, query, hot_keys):
+def test_spark_can_split_the_keys_that_are_not_salted(spark, skewed_folder, as_if_large, configure, query, hot_keys):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,

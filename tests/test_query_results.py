@@ -59,6 +59,19 @@ PLANNED_BY_SIZE = [
     site.reachable_pages,
 ]
 
+SALTED = [
+    cohort.extract_units,
+    warehouse.fact_treatments,
+    warehouse.flat_treatment_documents,
+    warehouse.resolve_patient_keys,
+    reports.patient_research_table,
+    reports.guideline_compliance,
+    reports.dose_outliers,
+    corpus.get_documents,
+    corpus.update_documents,
+    assistant.answer_questions,
+]
+
 NEVER_EMPTY = [
     reports.weight_histogram,
     reports.describe_measures,
@@ -88,6 +101,11 @@ def test_result_under_the_plan_for_large_inputs(spark, as_if_large, awkward_fold
     check(spark, query, awkward_folder)
 
 
+@pytest.mark.parametrize("query", SALTED, ids=name_of)
+def test_result_with_every_repeated_key_salted(spark, as_if_skewed, awkward_folder, query):
+    check(spark, query, awkward_folder)
+
+
 @pytest.mark.parametrize(
     "query",
     [*NEVER_EMPTY, warehouse.dim_patient, corpus.ingest_documents, site.reachable_pages, assistant.answer_questions],

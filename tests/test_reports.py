@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from stewardlake.reports import daily, prescribing, queries, sketches
-from tests.support import assert_same_rows, frame, records, sql_records, tuples
+from tests.support import assert_same_rows, frame, records, sql_records, tuples, write_tables
 
 
 def durations(spark, *days):
@@ -92,3 +92,12 @@ def test_sketches_of_many_patients_are_close_and_ignore_repeats(spark):
     ((estimate,),) = set(tuples(sketches.treated_patient_totals(stored), "patients"))
     assert estimate == pytest.approx(200_000, rel=0.05)
     assert set(tuples(sketches.treated_patient_totals(stored.union(resent)), "patients")) == {(estimate,)}
+
+
+def test_a_weight_in_grams_and_a_dose_in_the_wrong_unit_stand_out(spark, tmp_path):
+    cases = [(60 + n, "mg") for n in range(8)] + [(70_000, "mg"), (70, "g"), (70, "IU")]
+    patients = [{"id": str(n), "weight": weight} for n, (weight, _) in enumerate(cases)]
+    dose = {"atc5_code": "J01CA04", "single_unit_dose": 500, "daily_doses": 3, "exported_at": datetime(2026, 1, 1)}
+    treatments = [dose | {"id": str(n), "outpatient_id": str(n), "dose_unit": case[1]} for n, case in enumerate(cases)]
+    found = queries.dose_outliers(spark, write_tables(tmp_path, outpatients=patients, treatments=treatments))
+    assert tuples(found, "treatment_id", "side") == [("8", "low"), ("9", "high")]

@@ -1,10 +1,12 @@
 """The shared folder and concurrent jobs."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
-from stewardlake.session import CHECKPOINT_SETTING, materialize, run_together, shared_folder
+from stewardlake.session import CHECKPOINT_SETTING, materialize, run_together, shared_folder, temporary_scratch
 
 
 def session_without_folder(master):
@@ -32,6 +34,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_are_removed_and_no_others(spark):
+    def file_of_new_table(_=None):
+        return Path(urlparse(materialize(spark.range(1, numPartitions=1)).inputFiles()[0]).path)
+
+    before = file_of_new_table()
+    with pytest.raises(ZeroDivisionError), temporary_scratch(spark):
+        inside = [file_of_new_table(), *run_together(spark, file_of_new_table, ["in another thread"])]
+        assert all(path.exists() for path in inside)
+        raise ZeroDivisionError
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and file_of_new_table().exists()
+
+
 def test_other_jobs_finish_when_one_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -13,7 +13,8 @@ from stewardlake.assistant.sql import CHECKED_QUESTIONS, SCORE_CONFIDENCE
 from stewardlake.corpus.catalog import with_stored_chunks
 from stewardlake.corpus.queries import open_knowledge_base
 from stewardlake.corpus.sql import APPLY_DOCUMENT_REQUESTS
-from stewardlake.session import RECOMMENDED_SETTINGS
+from stewardlake.session import RECOMMENDED_SETTINGS, shared_folder
+from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import Tables
 from stewardlake.streaming import documents, pages, questions, treatments
@@ -79,6 +80,13 @@ def test_weekly_counts_ignore_resent_rows(tables, arrivals, store):
     assert tuples(store.read(treatments.WEEKLY_DRUG_CLASSES)) == weekly_counts(tables.folder)
 
 
+def test_batches_leave_nothing_in_the_shared_folder(spark, arrivals, store):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names(".")
+    pages.page_change_stream(arrivals("site_pages", batches=2), store).catch_up()
+    assert shared.names(".") == before
+
+
 def test_a_running_stream_with_its_state_in_rocksdb(tables, arrivals, store, configure):
     configure({name: value for name, value in RECOMMENDED_SETTINGS.items() if "stateStore.providerClass" in name})
     query = treatments.drug_class_stream(arrivals("treatments"), store).keep_current("0 seconds")
