@@ -44,7 +44,8 @@ def _with_payload(ranked: str) -> str:
 SIMILARITY_TOP_K = _with_payload(f"""
 SELECT question_id, chunk_id, cosine,
        row_number() OVER (PARTITION BY question_id ORDER BY cosine DESC, chunk_id) AS hit_rank
-FROM ({COSINES}) JOIN (SELECT DISTINCT question_id, language, coalesce(top_k, 5) AS k FROM questions) USING (question_id)
+FROM ({COSINES})
+JOIN (SELECT DISTINCT question_id, language, coalesce(top_k, 5) AS k FROM questions) USING (question_id)
 WHERE k BETWEEN 1 AND 10 AND (coalesce(language, '') = '' OR language = chunk_language)
 QUALIFY hit_rank <= k
 """)
@@ -58,7 +59,8 @@ own AS (
 english AS (
     SELECT *, 2 AS search, row_number() OVER (PARTITION BY question_id ORDER BY cosine DESC, chunk_id) AS place
     FROM pairs
-    WHERE language != 'en' AND chunk_language = 'en' AND question_id NOT IN (SELECT question_id FROM own WHERE place = 3)
+    WHERE language != 'en' AND chunk_language = 'en'
+      AND question_id NOT IN (SELECT question_id FROM own WHERE place = 3)
     QUALIFY place <= top_k
 )
 SELECT question_id, chunk_id, cosine,
@@ -101,8 +103,10 @@ ANSWER_QUESTIONS = f"""
 WITH hits AS MATERIALIZED ({RETRIEVE_WITH_FALLBACK}),
 answered AS (
     SELECT question_id, q.language,
-           coalesce(first(text ORDER BY hit_rank),
-                    'I don''t have enough information in my knowledge base to answer this question reliably.') AS answer,
+           coalesce(
+               first(text ORDER BY hit_rank),
+               'I don''t have enough information in my knowledge base to answer this question reliably.'
+           ) AS answer,
            coalesce(list(struct_pack(doc_id, filename, chunk_index, similarity_score) ORDER BY hit_rank)
                     FILTER (hit_rank IS NOT NULL), []) AS sources,
            answer ILIKE '%I don''t have enough information%' AS declined
@@ -128,7 +132,8 @@ FROM questions WHERE logged_reply IS NOT NULL
 
 EXTRACT_SQL = r"""
 SELECT DISTINCT question_id,
-       nullif(regexp_extract(regexp_replace(logged_reply, '```(?:sql)?', '', 'gi'), '(?is)select.*?;'), '') AS statement,
+       nullif(regexp_extract(regexp_replace(logged_reply, '```(?:sql)?', '', 'gi'), '(?is)select.*?;'), '')
+           AS statement,
        regexp_replace(replace(replace(logged_reply, '```sql', ''), '```', ''),
                       '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS unfenced
 FROM questions WHERE logged_reply IS NOT NULL

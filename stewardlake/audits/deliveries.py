@@ -47,7 +47,7 @@ def disclosure_risk(landing: Landing, min_group_size: int = MIN_GROUP_SIZE) -> D
     nobody else in the documents, and exposed_patients are in a group of fewer than `min_group_size` (k-anonymity).
     """
     documented = landing.treatments.selectExpr("outpatient_id AS id").distinct()
-    patients = landing.patients.dropDuplicates(["id"]).join(documented, "id", "left_semi")
+    patients = landing.patients.dropDuplicates(["id"]).join(documented, "id")
     groups = (
         patients_with_setting(patients, landing)
         .where("institution_id IS NOT NULL")

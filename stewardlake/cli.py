@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if options.save:
             PARQUET.write(result, options.save)
         else:
-            result.show(options.show, truncate=60)
+            result.show(options.show, truncate=options.width)
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -153,6 +153,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return row_counts(stream.store, stream.store.tables())
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a store's much-changed tables, and list the folders that it no longer needs."""
+    store = Store(spark, options.store)
+    store.compact()
+    return spark.createDataFrame([(path,) for path in store.unused_paths()], "unused_folder string")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     return ready_made_queries()[options.query](spark, options.tables)
@@ -185,11 +192,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="otherwise, how many rows to print")
+        command.add_argument("--width", type=int, default=60, metavar="CHARS", help="per printed value; 0 for all")
         return command
 
     _add_warehouse_jobs(add)
     _add_knowledge_base_jobs(add)
     _add_ready_made_jobs(add)
+    compact = add("compact", _compact)
+    compact.add_argument("--store", required=True, metavar="FOLDER", help="any folder that a job has written")
     return parser
 
 

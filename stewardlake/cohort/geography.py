@@ -10,19 +10,21 @@ def locate_institutions(
     level3: DataFrame,
     level2: DataFrame,
     level1: DataFrame,
+    countries: DataFrame,
     continents: DataFrame,
     subtypes: DataFrame,
 ) -> DataFrame:
     """Give institutions (id, name, nuts_level3_code, institution_subtype) their country, sub-region and subtype.
 
-    Each region level has a `code` and that of its parent; `continents` has (iso2, sub_region_code) and `subtypes`
-    has (id, code). An institution with a broken link anywhere is left out.
+    Each region level has a `code` and that of its parent, the top one naming a country's `iso`. `continents` has
+    (iso2, sub_region_code) and `subtypes` has (id, code). An institution with a broken link anywhere is left out.
     """
-    # The small tables are joined among themselves first, so the institutions are joined twice and not five times.
+    # The small tables are joined among themselves first, so the institutions are joined twice and not six times.
     regions = (
         level3.selectExpr("code AS nuts_level3_code", "nuts_level2_code")
         .join(level2.selectExpr("code AS nuts_level2_code", "nuts_level1_code"), "nuts_level2_code")
         .join(level1.selectExpr("code AS nuts_level1_code", "country_code"), "nuts_level1_code")
+        .join(countries.selectExpr("iso AS country_code"), "country_code")
         .join(continents.selectExpr("iso2 AS country_code", "sub_region_code"), "country_code")
     )
     subtype_codes = subtypes.selectExpr("id AS institution_subtype", "code AS institution_subtype_code")

@@ -31,7 +31,7 @@ _ISO_DAY_WITH_OPTIONAL_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2
 
 def normalize_flag(flag: Column) -> Column:
     """True for '1', 'Y', or 'yes' in any case; false for everything else, null included."""
-    return F.coalesce(flag.isin("1", "Y") | (F.upper(flag) == "YES"), F.lit(False))
+    return F.coalesce(flag.isin("1", "Y") | flag.rlike(r"(?i)\Ayes\z"), F.lit(False))
 
 
 def inquiry_period(

@@ -34,7 +34,9 @@ def number_rows(
         row_count = F.count("*").over(Window.partitionBy())
     else:
         place = F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_PARTITION_MASK)
-        rows = materialize(rows.orderBy(*order).withColumns({_BLOCK: F.spark_partition_id(), name: place}))
+        # Ties are broken by the partition a row comes from, so that a flood of equal rows can span several blocks.
+        ordered = rows.withColumn(_BLOCK, F.spark_partition_id()).orderBy(*order, _BLOCK)
+        rows = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: place}))
         # One number per partition is all that is collected.
         sizes = dict(rows.groupBy(_BLOCK).count().collect())
         offsets = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)), initial=0))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_BYTES_PER_TASK = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows. It runs no job, and errs on the large side for joins and aggregates."""
@@ -42,4 +44,6 @@ def spread(rows: DataFrame, bytes_per_task: int, split_bytes: int | None = None)
 
 def spread_by(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out evenly to all cores, for work so costly that Spark should not merge partitions for being small."""
-    return rows.repartition(task_count(rows.sparkSession), unique_key)
+    spark = rows.sparkSession
+    worth_starting = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_BYTES_PER_TASK)
+    return rows.repartition(min(task_count(spark), worth_starting), unique_key)

@@ -30,7 +30,9 @@ class Crawl(NamedTuple):
 def reachable_urls(pages: DataFrame) -> DataFrame:
     """(base_url, url, depth) for every URL that a site's start URL leads to; `pages` are stored parsed fetches."""
     seeds = pages.selectExpr("base_url AS graph", "base_url AS node")
-    edges = page_links(pages).selectExpr("base_url AS graph", "url AS source", "target AS node")
+    # Nearly every page links back to its start URL, which leads nowhere new and would be a hot key.
+    onward = page_links(pages).where("target != base_url")
+    edges = onward.selectExpr("base_url AS graph", "url AS source", "target AS node")
     return shortest_depths(seeds, edges).toDF(*PAGE_KEY, "depth")
 
 

@@ -33,6 +33,11 @@ class Table:
     schema: StructType
     parts: tuple[Part, ...] = ()
 
+    @property
+    def keyed_parts(self) -> int:
+        """How many upserts and deletes a read has to apply."""
+        return sum(bool(part.key) for part in self.parts)
+
 
 @dataclass(frozen=True)
 class Manifest:

@@ -21,9 +21,9 @@ class Skew:
         self._surveys = surveys
 
     def sample_all(self) -> None:
-        """Take all samples now, side by side, so that jobs which then run at the same time do not each take them."""
-        names = [name for name, member in vars(Skew).items() if isinstance(member, cached_property)]
-        run_together(self._patients.sparkSession, lambda name: getattr(self, name), names)
+        """Take the samples that are still missing now, side by side and not one after the other."""
+        names = {name for name, member in vars(Skew).items() if isinstance(member, cached_property)}
+        run_together(self._patients.sparkSession, lambda name: getattr(self, name), names - vars(self).keys())
 
     @cached_property
     def patients_of_treatments(self) -> HotKeys:

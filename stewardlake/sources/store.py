@@ -151,14 +151,15 @@ class Store:
             kept_parts = () if change.action == "replace" else table.parts
             tables[change.table] = Table(table.schema, kept_parts + new_parts)
         self._publish(before, tables, step)
+        self._rewrite([name for name, table in tables.items() if table.keyed_parts > MAX_KEYED_PARTS])
 
-        for name, table in tables.items():
-            if sum(bool(part.key) for part in table.parts) > MAX_KEYED_PARTS:
-                self.compact(name)
+    def compact(self) -> None:
+        """Write the tables that have had upserts or deletes out afresh, so that reading them is a plain scan again."""
+        self._rewrite([name for name, table in self._manifest().tables.items() if table.keyed_parts])
 
-    def compact(self, table: str) -> None:
-        """Write the table out afresh, so that reading it is a plain scan again."""
-        self.commit(replace(table, self.read(table)))
+    def _rewrite(self, tables: Sequence[str]) -> None:
+        if tables:
+            self.commit(*(replace(table, self.read(table)) for table in tables))
 
     def _new_table(self, change: Change) -> Table:
         if not isinstance(change.rows, DataFrame) or change.action == "delete":

@@ -77,6 +77,7 @@ def treatments_in_context(landing: Landing, unit_columns: DataFrame) -> DataFram
 
     `unit_columns` has one row, keyed by unit_registration_id, for each row of the units.
     """
+    landing.skew.sample_all()
     with_patient = salted_join(
         landing.treatments,
         _prefixed(landing.patients),

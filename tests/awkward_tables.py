@@ -21,6 +21,7 @@ _DRUGS = ["J01CA04", "J01CR02", "J01DD04", "P01AB01", "A07AA02"]
 _DIAGNOSES = ["Pneu", "PNEU", "Proph CNS", "COVID-19", "d" * 45]
 _INDICATIONS = ["CAI", "HAI1", "UNK"]
 _SUBREGIONS = ["005", "5", "155"]
+_ODD_DURATIONS = [None, 0.0, -30.0, 90.5, 9999.0]
 _START = datetime(2026, 4, 1)
 
 
@@ -116,7 +117,7 @@ def _prescribing_tables(rng: random.Random) -> dict[str, list[Record]]:
             "dose_unit": _pick(rng, ["mg", "g", "MG", "IU"]),
             "daily_doses": _pick(rng, [3.0, 0.33, 0.5, 2.5], [None, -2.5, 99999.5]),
             "therapy_intended_duration_known": _pick(rng, ["1", "Y", "y", "yEs", "true", "0", "1.0"]),
-            "therapy_intended_duration": _pick(rng, [7.0, float(rng.randrange(4, 12))], [None, 0.0, -30.0, 90.5, 9999.0]),
+            "therapy_intended_duration": _pick(rng, [7.0, float(rng.randrange(4, 12))], _ODD_DURATIONS),
             "diagnosis_code": _pick(rng, _DIAGNOSES, [*ODD_TEXT, "pneu", " covid-19 "]),
             "indication_code": _pick(rng, _INDICATIONS),
             **{name: _pick(rng, ["YES", "NO", "no", "UNKNOWN", "YES "], oddness=0.1) for name in INDICATORS},
@@ -188,7 +189,8 @@ def _knowledge_tables(rng: random.Random) -> dict[str, list[Record]]:
         for doc_id in doc_ids[1:10]
         for index in range(6)
     ]
-    files = [None, b"", b" \xc2\xa0\n\xe3\x80\x80", b"a\xffb\xe2\x82", b"\xef\xbb\xbfmark\r\n", b"x" * 1100, b"\x1ckept\x1f"]
+    files = [None, b"", b" \xc2\xa0\n\xe3\x80\x80", b"a\xffb\xe2\x82", b"\xef\xbb\xbfmark\r\n"]
+    files += [b"x" * 1100, b"\x1ckept\x1f"]
     names = [None, "", ".txt", "notes.", "notes", "a.docx", "a.txt ", "..md", "dir.md/file", "two\nlines.TXT"]
     requests = [
         {
@@ -233,13 +235,14 @@ def _knowledge_tables(rng: random.Random) -> dict[str, list[Record]]:
 
 
 def _site_pages(rng: random.Random) -> list[Record]:
-    paths = ["", "/", "/fr", "/fr/a/", "/french/b", "/de/c?page=2", "/ja/d#top", "/a b", "/e.pdf", "/e.pdf?v=1", "/f.txt"]
-    paths += [f"/es/page{n}" for n in range(8)]
+    paths = ["", "/", "/fr", "/fr/a/", "/french/b", "/de/c?page=2", "/ja/d#top", "/a b"]
+    paths += ["/e.pdf", "/e.pdf?v=1", "/f.txt", *(f"/es/page{n}" for n in range(8))]
 
     def body(base_url: str) -> bytes:
         hrefs = [rng.choice([base_url + path, path or base_url]) for path in rng.sample(paths, 3)]
         hrefs += rng.sample(["../gone", "#top", "?a=1&amp;b=2", "mailto:x@y.example", f"{base_url}.evil/", base_url], 2)
-        anchors = [rng.choice(['<a href="{}">go</a>', "<li><A class=x HREF='{}'>go</A>"]).format(href) for href in hrefs]
+        styles = ['<a href="{}">go</a>', "<li><A class=x HREF='{}'>go</A>"]
+        anchors = [rng.choice(styles).format(href) for href in hrefs]
         title = rng.choice(["<title> Q &amp; A </title>", "<title></title>", ""])
         return (
             f"<!DOCTYPE html><head>{title}<style>p>a{{}}</style><script>x=\"<a href='/hidden'></p>\"</script></head>"

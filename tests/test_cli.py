@@ -7,6 +7,7 @@ import pytest
 
 from stewardlake.cli import main, ready_made_queries
 from stewardlake.sources.landing import Landing, write_landing
+from stewardlake.sources.store import Store
 from stewardlake.sources.tables import Tables
 from tests.support import read_records, tuples, write_table
 
@@ -55,13 +56,18 @@ def test_crawl_ingest_then_answer(run, awkward_folder, tmp_path):
         assert tuples(answers.selectExpr("confidence", "sources[0].filename")) == [("high", "ward guide.md")]
 
 
-def test_requests_are_applied_and_the_documents_listed(run, tmp_path):
+def test_apply_requests_then_compact_and_list(spark, run, tmp_path):
     calls = [("upload", "kept"), ("upload", "deleted"), ("update", "kept"), ("delete", "deleted")]
     file = {"filename": "a.txt", "title": "Title", "file_bytes": b"text", "requested_at": datetime(2026, 4, 1)}
     requests = [file | {"request_id": n, "request_type": kind, "doc_id": doc} for n, (kind, doc) in enumerate(calls)]
     write_table(tmp_path / "requests.parquet", "document_requests", requests)
     for job in ("ingest", "update", "delete"):
         run(job, requests=tmp_path / "requests.parquet", base=tmp_path / "base")
+    store = Store(spark, str(tmp_path / "base"))
+    before = store.paths("vectors")
+    unused = {folder for (folder,) in tuples(run("compact", store=tmp_path / "base"))}
+    (after,) = store.paths("vectors")
+    assert set(before) <= unused and after not in unused
     assert tuples(run("documents", base=tmp_path / "base"), "id", "version", "total") == [("kept", 2, 1)]
 
 

@@ -22,7 +22,7 @@ def source(spark):
         indication_id=LONG,
     )
     coded = {"antimicrobial_id": 1, "diagnosis_id": 2, "indication_id": 3}
-    codes = [("antimicrobial", "J01"), ("diagnosis", "Pneu"), ("indication", "CAI"), ("subtype", "P"), ("subregion", "018")]
+    codes = {"antimicrobial": "J01", "diagnosis": "Pneu", "indication": "CAI", "subtype": "P", "subregion": "018"}
     patients = [("ill", "in"), ("ill", "in"), ("symptomless", "in"), ("outside", "out"), ("lost", None)]
     return OperationalTables(
         surveys=frame(spark, "surveys", [(1, 30, 7, 1), (2, 37, 7, 1), (3, 29, 8, 1), (4, 30, 8, None)]),
@@ -40,7 +40,7 @@ def source(spark):
             ],
         ),
         countries=frame(spark, "countries", [("NA", "Namibia", "018"), ("XX", "Nowhere", "18")]),
-        code_lists=frame(spark, "code_lists", [(n, name, code, "label") for n, (name, code) in enumerate(codes, 1)]),
+        code_lists=frame(spark, "code_lists", [(n, name, codes[name], "label") for n, name in enumerate(codes, 1)]),
     )
 
 
@@ -72,16 +72,20 @@ def test_export_from_the_command_line(spark, source, tmp_path):
 
 
 def test_institutions_are_located_through_three_region_levels(spark):
+    def regions(parent, *codes):
+        return frame(spark, f"code string, {parent} string", [(code, code[:-1]) for code in codes])
+
     located = geography.locate_institutions(
         frame(
             spark,
             "id long, name string, nuts_level3_code string, institution_subtype int",
-            [(1, "A", "BE211", 5), (2, "B", "BE999", 5), (3, "C", "BE211", 6), (4, "D", None, 5)],
+            [(1, "A", "BE211", 5), (2, "B", "BE999", 5), (3, "C", "BE211", 6), (4, "D", None, 5), (5, "E", "XX111", 5)],
         ),
-        level3=frame(spark, "code string, nuts_level2_code string", [("BE211", "BE21"), ("BE999", "BE99")]),
-        level2=frame(spark, "code string, nuts_level1_code string", [("BE21", "BE2")]),
-        level1=frame(spark, "code string, country_code string", [("BE2", "BE")]),
-        continents=frame(spark, "iso2 string, sub_region_code string", [("BE", "155")]),
+        level3=regions("nuts_level2_code", "BE211", "BE999", "XX111"),
+        level2=regions("nuts_level1_code", "BE21", "XX11"),
+        level1=regions("country_code", "BE2", "XX1"),
+        countries=frame(spark, "iso string", [("BE",)]),
+        continents=frame(spark, "iso2 string, sub_region_code string", [("BE", "155"), ("XX", "155")]),
         subtypes=frame(spark, "id int, code string", [(5, "PRIMARY")]),
     )
     assert tuples(located) == [(1, "A", "BE", "155", "PRIMARY")]
@@ -93,6 +97,7 @@ def test_countries_and_sub_regions_come_from_the_continent_table(spark):
         "m49_code int, sub_region_code string, sub_region_name string",
         [(56, "155", "Western Europe"), (56, "155", "Western Europe"), (10, None, "Polar")],
     )
-    countries = frame(spark, "iso string, name string, continent int", [("BE", "Belgium", 56), ("AQ", "Antarctica", 10)])
+    listed = [("BE", "Belgium", 56), ("AQ", "Antarctica", 10)]
+    countries = frame(spark, "iso string, name string, continent int", listed)
     assert tuples(geography.locate_countries(countries, continents)) == [("BE", "Belgium", "155")]
     assert tuples(geography.distinct_sub_regions(continents)) == [("155", "Western Europe")]

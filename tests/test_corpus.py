@@ -62,9 +62,8 @@ def test_a_document_that_fails_does_not_stop_the_others(base, requests):
         ("text", "ingested", 3),
         ("unembeddable", "failed", 0),
     ]
-    assert tuples(base.vectors().where("doc_id != 'text'"), "filename", "text", "language", "doc_type", "embedding") == [
-        ("a.PDF", "one\n\ntwo", "fr", "other", [8, 1])
-    ]
+    others = base.vectors().where("doc_id != 'text'").select("filename", "text", "language", "doc_type", "embedding")
+    assert tuples(others) == [("a.PDF", "one\n\ntwo", "fr", "other", [8, 1])]
     assert tuples(base.rejected_requests(), "request_id", "reject_reason") == [(2, "exists"), (7, "bad_suffix")]
     assert tuples(base.failures(), "error") == [("ValueError: Not a complete PDF file",), ("ValueError: refused",)]
 
@@ -116,7 +115,8 @@ def test_a_delete_takes_every_chunk_of_an_enormous_document(spark, base, request
 
 def test_vectors_are_upserted_all_or_nothing(spark, base):
     def chunks(*texts):
-        return frame(spark, "chunk_vectors", [{"chunk_id": f"doc1::chunk::{n}", "text": t} for n, t in enumerate(texts)])
+        rows = [{"chunk_id": f"doc1::chunk::{n}", "text": text} for n, text in enumerate(texts)]
+        return frame(spark, "chunk_vectors", rows)
 
     base.upsert_vectors(chunks("old"))
     with pytest.raises(RuntimeError, match="refused"):
@@ -140,7 +140,8 @@ def test_pdf_text(spark, tmp_path):
 
 def test_a_vector_depends_on_its_text_alone(spark, awkward_folder):
     texts = {("chunk", row["chunk_id"]): row["text"] for row in read_records(awkward_folder, "chunk_vectors")}
-    texts |= {("question", str(row["question_id"])): row["question"] for row in read_records(awkward_folder, "questions")}
+    for row in read_records(awkward_folder, "questions"):
+        texts["question", str(row["question_id"])] = row["question"]
     embedded = records(queries.embed_text(spark, awkward_folder))
     assert len(embedded) == len(texts)
     for row in embedded:

@@ -95,7 +95,8 @@ def test_uuid5_equals_the_standard_library(maps):
 
 
 def test_page_language(maps):
-    paths = {"/fr/a": "fr", "/ja": "ja", "//es/a b?x=/ru/": "es", "/de/a": "en", "/french": "en", "/": "en", "?/fr": "en"}
+    paths = {"/fr/a": "fr", "/ja": "ja", "//es/a b?x=/ru/": "es"}
+    paths |= dict.fromkeys(["/de/a", "/french", "/", "?/fr"], "en")
     maps(urls.page_language, {f"https://site.example{path}": language for path, language in paths.items()})
 
 
@@ -136,7 +137,11 @@ def test_page_text_leaves_out_what_a_reader_does_not_see():
     }
 
 
-@given(st.lists(st.sampled_from([b"<", b"<!", b"<![", b"]>", b"</nav>", b"<nav", b">", b"&#", b"9" * 5000, b"a", b"\xff"])))
+# Scraps of broken markup, made up for the test.
+SCRAPS = [b"<", b"<!", b"<![", b"]>", b"</nav>", b"<nav", b">", b"&#", b"9" * 5000, b"a", b"\xff"]
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(database=None, deadline=None)
 def test_no_markup_fails_the_job(pieces):
     read_page(b"".join(pieces), "https://s.example", "https://s.example")

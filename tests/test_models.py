@@ -105,7 +105,8 @@ def test_observed_against_expected(spark):
 
 
 def test_expected_prescribing_adds_up_to_the_observed(spark, sample_folder):
-    treated, expected = np.sum(tuples(queries.institution_case_mix(spark, sample_folder), "treated", "expected"), axis=0)
+    institutions = queries.institution_case_mix(spark, sample_folder)
+    treated, expected = np.sum(tuples(institutions, "treated", "expected"), axis=0)
     assert expected == pytest.approx(treated, rel=0.05)
 
 

@@ -31,16 +31,25 @@ def columns_read(plan):
 
 
 def test_the_cohort_filter_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*In\(id_inquiry.*EqualTo\(outpatients_included,1\)", plan_of(cohort.extract_units))
+    plan = plan_of(cohort.extract_units)
+    assert re.search(r"PushedFilters: .*In\(id_inquiry.*EqualTo\(outpatients_included,1\)", plan)
 
 
 def test_picking_current_treatments_reads_only_the_columns_in_use(plan_of):
-    assert {"id", "exported_at", "atc5_code", "diagnosis_code"} in columns_read(plan_of(reports.top_drugs_per_diagnosis))
+    plan = plan_of(reports.top_drugs_per_diagnosis)
+    assert {"id", "exported_at", "atc5_code", "diagnosis_code"} in columns_read(plan)
 
 
 @pytest.mark.parametrize(
     "query",
-    [warehouse.run_warehouse_sql, reports.prescribing_prevalence, audits.audit_sub_regions, corpus.apply_document_requests],
+    [
+        warehouse.run_warehouse_sql,
+        warehouse.treatment_cube,
+        reports.prescribing_prevalence,
+        reports.co_prescription_pairs,
+        audits.audit_sub_regions,
+        corpus.apply_document_requests,
+    ],
     ids=name_of,
 )
 def test_relational_work_needs_neither_python_nor_a_cross_join(plan_of, query):

@@ -61,7 +61,8 @@ def test_control_totals(spark):
 
 def test_a_fractional_key_fails_the_whole_copy(spark, empty_warehouse, tmp_path):
     replica = Replica(spark, str(tmp_path / "replica"))
-    empty_warehouse.store.commit(append(FACT, frame(spark, "survey_id string, geographic_id string", [("3.0", "None")])))
+    coercible = frame(spark, "survey_id string, geographic_id string", [("3.0", "None")])
+    empty_warehouse.store.commit(append(FACT, coercible))
     replica.copy_from(empty_warehouse)
     empty_warehouse.store.commit(append(FACT, frame(spark, "survey_id string", [("3.5",)])))
     with pytest.raises(Exception, match="Not a 64-bit whole number"):

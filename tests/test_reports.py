@@ -18,7 +18,8 @@ def durations(spark, *days):
 def test_box_plot(spark):
     treatments = durations(spark, 1, 2, 3, 4, 100, None)
     assert tuples(daily.duration_box_stats(treatments)) == [("J01", 5, 2, 3, 4, 1, 4, 1)]
-    assert tuples(daily.duration_outliers(treatments), "therapy_intended_duration", "side", "fence") == [(100, "high", 7)]
+    outliers = daily.duration_outliers(treatments)
+    assert tuples(outliers, "therapy_intended_duration", "side", "fence") == [(100, "high", 7)]
 
 
 def test_a_whisker_never_reaches_into_the_box(spark):
@@ -60,9 +61,11 @@ def test_a_patient_with_most_of_the_treatments_is_one_regimen(spark):
 def test_approximate_quartiles_are_within_a_percentile(spark, request, folder):
     folder = request.getfixturevalue(folder)
     treatments = pd.read_parquet(f"{folder}/treatments.parquet")
-    values = treatments.assign(drug_class=treatments.atc5_code.str[:3]).melt("drug_class", sketches.DOSE_MEASURES).dropna()
+    treatments["drug_class"] = treatments.atc5_code.str[:3]
+    values = treatments.melt("drug_class", sketches.DOSE_MEASURES).dropna()
     groups = {key: np.sort(group.value) for key, group in values.groupby(["drug_class", "variable"])}
-    found = {(row["drug_class"], row["measure"]): row for row in records(queries.approx_measure_quartiles(spark, folder))}
+    quartiles = records(queries.approx_measure_quartiles(spark, folder))
+    found = {(row["drug_class"], row["measure"]): row for row in quartiles}
     assert found.keys() == groups.keys()
     for key, ordered in groups.items():
         row, last = found[key], len(ordered) - 1

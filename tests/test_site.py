@@ -29,7 +29,8 @@ def test_crawl_equals_brute_force(spark, request, folder):
 
 
 def test_a_page_needs_two_hundred_characters(spark, tmp_path):
-    folder = write_tables(tmp_path, site_pages=[fetch(1, "/a", "<p>" + "💊" * 199), fetch(2, "/b", "<p>" + "💊" * 200)])
+    fetches = [fetch(1, "/a", "<p>" + "💊" * 199), fetch(2, "/b", "<p>" + "💊" * 200)]
+    folder = write_tables(tmp_path, site_pages=fetches)
     assert tuples(page_text(spark, folder), "fetch_id", "char_count") == [(2, 200)]
 
 

@@ -22,7 +22,15 @@ from stewardlake.streaming.runtime import read_arrivals
 from stewardlake.warehouse.schema import FACT, QUARANTINE
 from stewardlake.warehouse.sql import OFFERED_ROWS
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, read_records, sql_records, stopping_before_commit, tuples, write_table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    read_records,
+    sql_records,
+    stopping_before_commit,
+    tuples,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -58,10 +66,13 @@ def run_with_stops(stream):
     return stream.catch_up()
 
 
-def test_the_fact_holds_each_treatments_latest_export_that_fits(tables, arrivals, store):
-    run_with_stops(treatments.fact_stream(arrivals("treatments"), Landing.from_tables(tables), tables["code_lists"], store))
+def test_the_fact_holds_each_treatments_latest_export_that_fits(tables, arrivals, store, either_plan):
+    landing = Landing.from_tables(tables)
+    run_with_stops(treatments.fact_stream(arrivals("treatments"), landing, tables["code_lists"], store))
     offered = sql_records(tables.folder, f"SELECT DISTINCT * FROM ({OFFERED_ROWS[FACT]}) ORDER BY exported_at")
-    rejected = [(row["treatment_id"], row["exported_at"], row["reject_reason"]) for row in offered if row["reject_reason"]]
+    rejected = [
+        (row["treatment_id"], row["exported_at"], row["reject_reason"]) for row in offered if row["reject_reason"]
+    ]
     latest = {row["treatment_id"]: row for row in offered if not row.pop("reject_reason")}
     assert_same_rows(store.read(FACT), list(latest.values()))
     assert tuples(store.read(QUARANTINE), "treatment_id", "exported_at", "reject_reason") == sorted(rejected)
@@ -70,7 +81,9 @@ def test_the_fact_holds_each_treatments_latest_export_that_fits(tables, arrivals
 def weekly_counts(folder):
     exports = {(row["id"], row["exported_at"]): row["atc5_code"] for row in read_records(folder, "treatments")}
     weeks = Counter(
-        (moment.date() - timedelta(moment.weekday()), code[:3]) for (_, moment), code in exports.items() if code is not None
+        (moment.date() - timedelta(moment.weekday()), code[:3])
+        for (_, moment), code in exports.items()
+        if code is not None
     )
     return sorted((*key, count) for key, count in weeks.items())
 
@@ -103,7 +116,8 @@ def test_unit_prevalence_whichever_stream_comes_first(tables, arrivals, store):
     units = {}
     for row in read_records(tables.folder, "outpatients"):
         units.setdefault(row["unit_registration_id"], set()).add(row["id"])
-    expected = [(u, len(ids), len(ids & treated), len(ids & treated) / len(ids)) for u, ids in units.items() if u is not None]
+    del units[None]
+    expected = [(unit, len(ids), len(ids & treated), len(ids & treated) / len(ids)) for unit, ids in units.items()]
     assert tuples(store.read(treatments.UNIT_PREVALENCE)) == sorted(expected)
 
 
@@ -147,5 +161,6 @@ def test_page_changes_follow_fetch_order_and_not_arrival_order(tables, arrivals,
     expected = []
     for page, fetches in histories.items():
         first_of_each_content = [next(run) for _, run in groupby(sorted(fetches), key=lambda fetch: fetch[2])]
-        expected.append((*page, len(fetches), len(first_of_each_content) - 1, max(fetches)[1], first_of_each_content[-1][0]))
+        changes, content_since = len(first_of_each_content) - 1, first_of_each_content[-1][0]
+        expected.append((*page, len(fetches), changes, max(fetches)[1], content_since))
     assert tuples(store.read(pages.PAGE_CHANGES)) == sorted(expected)

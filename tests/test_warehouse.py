@@ -2,9 +2,11 @@
 
 import json
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from stewardlake.sources.jdbc import Database
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import Tables
 from stewardlake.warehouse import sql
@@ -27,7 +29,8 @@ def warehouse(spark, tmp_path):
 
 
 def patients(spark, *genders):
-    return frame(spark, "outpatients", [{"id": "p", "gender": g} for g in genders]).withColumnRenamed("id", "patient_id")
+    rows = frame(spark, "outpatients", [{"id": "p", "gender": gender} for gender in genders])
+    return rows.withColumnRenamed("id", "patient_id")
 
 
 def test_a_second_refresh_replaces_the_first(warehouse, tables):
@@ -65,6 +68,20 @@ def test_a_strict_or_stopped_load_leaves_the_old_rows(spark, warehouse):
     assert warehouse.read("dim_patient").isEmpty()
 
 
+def test_only_the_stars_tables_can_be_loaded(spark, warehouse):
+    with pytest.raises(KeyError, match="dim_doctor"):
+        warehouse.load({"dim_doctor": patients(spark, "MALE")})
+
+
+def test_a_database_is_sent_the_dimensions_before_the_fact(spark, warehouse):
+    warehouse.load({"dim_patient": patients(spark, "MALE")})
+    database = mock.create_autospec(Database, instance=True)
+    warehouse.copy_to(database)
+    sent = dict(call.args for call in database.replace_rows.call_args_list)
+    assert sent.keys() == STAR.keys() and list(sent)[-1] == FACT
+    assert tuples(sent["dim_patient"], "gender") == [("MALE",)]
+
+
 def test_documents_are_appended_by_default_and_keep_null_fields(spark, tables, tmp_path):
     landing, collection = Landing.from_tables(tables), open_collection(spark, str(tmp_path))
     expected = sql_records(tables.folder, sql.FLAT_TREATMENT_DOCUMENTS)
