@@ -63,6 +63,11 @@ class Sequences:
         blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
         return cls(blocks, tuple(keys), tuple(order), is_split=len(blocks.inputFiles()) > 1)
 
+    @classmethod
+    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]) -> Sequences:
+        """The same for rows that come in blocks already: they follow each other by `block`, and then by `order`."""
+        return cls(materialize(rows).withColumn(_BLOCK, F.col(block)), tuple(keys), tuple(order), is_split=True)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""

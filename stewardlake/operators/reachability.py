@@ -1,8 +1,8 @@
 """Breadth-first search over many graphs at once, with no depth limit.
 
 A large graph advances one level per join of its frontier to its edges. That costs a job per level, so a graph whose
-edges pass the one-task size check is walked to its end inside one task instead. Large graphs shed the edges into
-visited nodes as they go, so their long thin tails, such as chains of 'next page' links, end that way too.
+edges are measured to be few is walked to its end inside one task instead. Large graphs shed the edges into visited
+nodes as they go, so their long thin tails, such as chains of 'next page' links, end that way too.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stewardlake.operators.sizing import one_task_budget
 from stewardlake.schemas import INT, TEXT, struct
 from stewardlake.session import materialize, scratch_folder
 from stewardlake.sources.formats import PARQUET
 
+# The most that the node names on a graph's edges may add up to for one task to walk it.
+MAX_WALKED_BYTES = 16 << 20
+
 LEVELS_BETWEEN_PRUNING = 4
 
 _REACHED = struct(graph=TEXT, node=TEXT, depth=INT)
@@ -57,7 +59,7 @@ def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _large_graphs(edges: DataFrame) -> DataFrame:
     """The graphs with more edges than one task may take."""
     sizes = edges.groupBy("graph").agg(F.sum(F.octet_length("source") + F.octet_length("node")).alias("bytes"))
-    return sizes.where(F.col("bytes") > one_task_budget(edges.sparkSession)).select("graph")
+    return sizes.where(F.col("bytes") > MAX_WALKED_BYTES).select("graph")
 
 
 def _next_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def one_task_budget(spark: SparkSession) -> int:
-    """How many bytes may go to a single task: `spark.sql.autoBroadcastJoinThreshold`, where -1 allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` pass the check for a broadcast: `spark.sql.autoBroadcastJoinThreshold`, where -1 allows none."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether `rows` pass the size check that Spark applies before it broadcasts a table."""
-    return estimated_bytes(rows) <= one_task_budget(rows.sparkSession)
+def split_size(spark: SparkSession) -> int:
+    """How many bytes of a file one task reads at most, if the file can be split."""
+    return spark._jconf.filesMaxPartitionBytes()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -37,7 +37,7 @@ def spread(rows: DataFrame, bytes_per_task: int, split_bytes: int | None = None)
     cores = spark.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
-    if tasks <= 1 or size >= cores * (split_bytes or spark._jconf.filesMaxPartitionBytes()):
+    if tasks <= 1 or size >= cores * (split_bytes or split_size(spark)):
         return rows
     return rows.repartition(tasks)
 

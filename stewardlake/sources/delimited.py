@@ -9,6 +9,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 
 from stewardlake.functions.cleaning import NULL_MARKERS
 from stewardlake.sources.formats import PIPE_DELIMITED, FileFormat
+from stewardlake.sources.large_files import read_as_text
 
 
 def read_delimited(
@@ -24,7 +25,7 @@ def read_delimited(
     Spark binds a declared schema by position, so the files are read as text and converted by name. A missing column
     fails at once. A malformed number, or a null in a `required` column, fails the job that reads that column.
     """
-    text = file_format.read(spark, paths)
+    text = read_as_text(spark, paths, file_format)
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise ValueError(f"Columns {missing} are missing from {', '.join(paths)}")

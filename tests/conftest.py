@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from stewardlake.operators import salting
+from stewardlake.operators import reachability, salting
 from stewardlake.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -52,8 +52,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 
 @pytest.fixture
-def as_if_large(configure: Callable) -> None:
+def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the plans meant for large ones: nothing passes a size check, nothing is coalesced."""
+    monkeypatch.setattr(reachability, "MAX_WALKED_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -80,7 +81,7 @@ def either_plan(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    """Realistic tables, large enough to judge a model by."""
+    """Realistic tables, large enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -141,8 +141,9 @@ def test_nearest_equals_brute_force(spark, configure, block_rows):
 
 
 @pytest.mark.parametrize("budget", [10_000_000, 100, -1], ids=["in tasks", "mixed", "by joins"])
-def test_shortest_depths(spark, configure, budget):
+def test_shortest_depths(spark, configure, monkeypatch, budget):
     configure({"spark.sql.autoBroadcastJoinThreshold": budget})
+    monkeypatch.setattr("stewardlake.operators.reachability.MAX_WALKED_BYTES", budget)
     chain = [("long", f"n{n}", f"n{n + 1}") for n in range(7)] + [("long", f"n{n}", "n0") for n in range(8)]
     fan = [("long", "n0", f"leaf{n}") for n in range(20)] + [("long", "leaf3", "n3"), ("long", "island", "n1")]
     edges = frame(spark, "graph string, source string, node string", chain + fan * 2 + [("short", "n0", "n7")])

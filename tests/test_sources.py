@@ -7,19 +7,29 @@ import pytest
 
 from stewardlake.corpus.queries import validate_document_files
 from stewardlake.schemas import FLOAT, INT, TEXT, struct
+from stewardlake.sources import large_files
 from stewardlake.sources.columnar_json import columnar_documents
 from stewardlake.sources.delimited import read_delimited
 from stewardlake.sources.formats import COMMA_DELIMITED, PIPE_DELIMITED
 from stewardlake.sources.jdbc import Database
 from stewardlake.sources.landing import DATASETS, Landing, read_dataset, read_landing, write_landing
 from stewardlake.sources.tables import Tables
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, frame, largest_task_share, records, tuples
 
 SCHEMA = struct(code=TEXT, staff=INT, weight=FLOAT)
 
 
+@pytest.fixture(params=["one task per file", "split files"])
+def splits_files(request, configure, monkeypatch):
+    """Run a test with files of ordinary size, and as if they were too large for one task."""
+    if request.param == "split files":
+        monkeypatch.setattr(large_files, "MAX_SPLITS_IN_ONE_TASK", 0)
+        configure({"spark.sql.files.maxPartitionBytes": 1500})
+    return request.param == "split files"
+
+
 @pytest.fixture
-def scan(spark, tmp_path):
+def scan(spark, tmp_path, splits_files):
     def read(*contents, **options):
         for number, content in enumerate(contents):
             (tmp_path / f"{number}.csv").write_bytes(content.encode())
@@ -52,13 +62,32 @@ def test_bad_files_fail(scan, content, message):
         scan(content, required=["staff"])
 
 
-def test_files_that_disagree_on_their_header_fail(scan):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+def test_files_that_disagree_on_their_header_fail(scan, splits_files):
+    with pytest.raises(Exception, match="has the header" if splits_files else "FAILED_READ_FILE"):
         scan("code|staff|weight\na|1|2\n", "code|weight|staff\na|2|1\n")
 
 
+def test_one_value_may_span_several_splits(scan):
+    note = 'a "quoted"|line\n\n' * 400
+    quoted = note.replace('"', '""')
+    assert scan(f'code|staff|weight\n"{quoted}"|1|\n\nlast|2|') == [(note, 1, None), ("last", 2, None)]
+
+
+def test_a_huge_file_is_read_by_many_tasks_and_stray_quotes_lose_no_row(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1500})
+    path = tmp_path / "huge.csv"
+    path.write_text("code|staff|weight\n" + "".join(f'"two\nlines"|{n}|\none|{n}|\n' for n in range(1500)))
+    rows = read_delimited(spark, [str(path)], SCHEMA)
+    assert tuples(rows.groupBy("code").count()) == [("one", 1500), ("two\nlines", 1500)]
+    assert largest_task_share(rows) < 0.4
+
+    path.write_text("code|staff|weight\n" + '5" tall|1|\n' * 2000)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_delimited(spark, [str(path)], SCHEMA)
+
+
 @pytest.mark.parametrize("file_format", [PIPE_DELIMITED, COMMA_DELIMITED], ids=["pipe", "comma"])
-def test_any_text_survives_a_delimited_file(spark, tmp_path, file_format):
+def test_any_text_survives_a_delimited_file(spark, tmp_path, file_format, splits_files):
     rng = random.Random(0)
     values = ["".join(rng.choices('a"\\|,\r\n\t #é💊', k=rng.randint(1, 6))) for _ in range(2000)]
     rows = frame(spark, "first string, last string", zip(values, reversed(values)))
