@@ -3,7 +3,7 @@
 Pairs of vectors never become rows. Each task multiplies a bounded block of probes with a bounded block of points and
 passes on only each probe's best k, which Spark then merges. The blocks meet in one of two ways:
 
-* Probes that fit one block are broadcast, and the points are scored where they lie, without a shuffle.
+* Probes that fit one block are broadcast, if the session allows broadcasts, and the points are scored where they lie.
 * Otherwise both sides are hashed into blocks and every pair of blocks is a task's work. A group gets as many blocks
   as its size calls for, so a dominant language or index cell is spread like any other.
 """
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardlake.functions.vectors import DIMENSIONS, lengths, unit_rows, usable_vectors
-from stewardlake.operators.sizing import spread, task_count
+from stewardlake.operators.sizing import one_task_budget, spread, task_count
 from stewardlake.schemas import DOUBLE, TEXT, extended, without
 from stewardlake.session import materialize
 
 # A block of 768-dimension vectors takes 48 MiB.
 BLOCK_ROWS = 16_384
 
+_MIN_BLOCK_ROWS = 512
 _VECTOR_BYTES_PER_TASK = 1 << 20
 _SCORES_PER_PRODUCT = 1 << 22
 _PAIRS_PER_RESCORE = 1 << 8
@@ -54,9 +55,12 @@ def nearest(
     points = points.select("point_id", "embedding", "groups")
     identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
     schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
-    if probes.count() <= block_rows:
+    probe_count = probes.count()
+    if probe_count <= block_rows and one_task_budget(probes.sparkSession) >= 0:
         candidates = _score_in_place(probes, points, schema, dimensions)
     else:
+        # With few probes, blocks of full size would make too few pairs to keep all cores busy.
+        block_rows = min(block_rows, max(probe_count // 2, _MIN_BLOCK_ROWS))
         candidates = _score_block_pairs(probes, points, identity, schema, dimensions, block_rows)
     best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.

@@ -2,7 +2,7 @@
 
 A window sends all rows of a key, or of the table, to one task. Here the ordered rows are range-partitioned into
 blocks of even size instead. Each block is worked on alone, and one small summary per block carries the state across
-the borders. Input that passes the one-task size check skips the blocks.
+the borders.
 """
 
 from __future__ import annotations
@@ -29,20 +29,17 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, total: str | None = None
 ) -> DataFrame:
     """Add the bigint column `name`, counting from `start` without gaps, and the row count as `total` if asked."""
-    if fits_one_task(rows):
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
-        row_count = F.count("*").over(Window.partitionBy())
-    else:
-        place = F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_PARTITION_MASK)
-        # Ties are broken by the partition a row comes from, so that a flood of equal rows can span several blocks.
-        ordered = rows.withColumn(_BLOCK, F.spark_partition_id()).orderBy(*order, _BLOCK)
-        rows = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: place}))
-        # One number per partition is all that is collected.
-        sizes = dict(rows.groupBy(_BLOCK).count().collect())
-        offsets = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)), initial=0))
-        position = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_BLOCK}]") + F.col(name)
-        row_count = F.lit(offsets[-1]).cast("bigint")
-    return rows.withColumns({name: position + start, **({total: row_count} if total else {})}).drop(_BLOCK)
+    # Ties are broken by the partition a row comes from, so that a flood of equal rows can span several blocks.
+    ordered = rows.withColumn(_BLOCK, F.spark_partition_id()).orderBy(*order, _BLOCK)
+    place_in_block = F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_PARTITION_MASK)
+    blocks = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: place_in_block}))
+
+    # One number per partition is all that is collected.
+    sizes = dict(blocks.groupBy(_BLOCK).count().collect())
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    first_in_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_BLOCK)]
+    numbered = blocks.withColumn(name, first_in_block + F.col(name)).drop(_BLOCK)
+    return numbered.withColumn(total, F.lit(sum(sizes.values())).cast("bigint")) if total else numbered
 
 
 @dataclass(frozen=True)
@@ -56,7 +53,10 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Arrange `rows`, which must be unique in `keys` and `order` together; `order` ascends."""
+        """Arrange `rows`, which must be unique in `keys` and `order` together; `order` ascends.
+
+        Input that passes the one-task size check as a whole is not cut: each key is then one block.
+        """
         if fits_one_task(rows):
             return cls(rows.withColumn(_BLOCK, F.lit(0)), tuple(keys), tuple(order), is_split=False)
         # The range borders come from a sample; writing the blocks makes every later step see the same ones.

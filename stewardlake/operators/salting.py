@@ -7,7 +7,6 @@ All other keys have one share and are not copied. The sample steers the plan, ne
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from itertools import chain
 from typing import Any
@@ -15,29 +14,30 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.operators.sizing import fits_one_task, task_count
+from stewardlake.operators.sizing import estimated_bytes, fits_one_task, task_count
 
 # Each hot value of a key, which may be null, and the number of shares that its rows are divided into.
 HotKeys = Mapping[Any, int]
 
-SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 20_000
+# A sample is a few thousand rows, or a thousandth of a larger table. A key is hot if it has this many rows in it.
+SAMPLE_BYTES = 100_000
+MIN_SAMPLE_FRACTION = 0.001
+HOT_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 100
 
 # Shares are hashed to tasks, so each task needs several for the load to even out.
 SHARES_PER_TASK = 16
-MIN_ROWS_PER_SHARE = 1000
 
 
 def hot_keys(table: DataFrame, key: str) -> HotKeys:
-    """The most frequent values of `key`, from one scan of that column; none if the table is small."""
+    """The most frequent values of `key`, with a share per sampled row; none, and no scan, if the table is small."""
     if fits_one_task(table):
         return {}
-    sampled = table.select(key).sample(SAMPLE_FRACTION, seed=0)
-    sizes = sampled.groupBy(key).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
-    hottest = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows"), key).take(MAX_HOT_KEYS)
+    fraction = max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(table), SAMPLE_BYTES))
+    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hottest = counts.where(F.col("count") >= HOT_SAMPLED_ROWS).orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
     most_shares = SHARES_PER_TASK * task_count(table.sparkSession)
-    return {value: min(math.ceil(rows / MIN_ROWS_PER_SHARE), most_shares) for value, rows in hottest}
+    return {value: min(count, most_shares) for value, count in hottest}
 
 
 def salted_join(

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
-from stewardlake.operators.ordering import number_rows
 from stewardlake.operators.salting import HotKeys, salted_join
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
@@ -150,8 +149,9 @@ def _prefixed(patients: DataFrame) -> DataFrame:
 def _numbered_countries(landing: Landing) -> DataFrame:
     """Numbered by ISO code and not by file order, so that every run gives a country the same key."""
     countries = landing.countries.withColumnsRenamed({"iso": "country_iso", "name": "country_name"})
-    order = [F.asc_nulls_last("country_iso"), "country_name", "sub_region_code"]
-    return number_rows(countries, order, "geographic_id", start=0)
+    # One window will do: the world has a few hundred countries, however much is prescribed in them.
+    by_code = Window.orderBy(F.asc_nulls_last("country_iso"), "country_name", "sub_region_code")
+    return countries.withColumn("geographic_id", F.row_number().over(by_code) - 1)
 
 
 def _unit_keys(landing: Landing, units: DataFrame | None = None) -> DataFrame:

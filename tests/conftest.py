@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from stewardlake.operators import reachability, salting
+from stewardlake.operators import salting
 from stewardlake.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -52,9 +52,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 
 @pytest.fixture
-def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
+def as_if_large(configure: Callable) -> None:
     """Make small inputs take the plans meant for large ones: nothing passes a size check, nothing is coalesced."""
-    monkeypatch.setattr(reachability, "MAX_WALKED_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -67,9 +66,8 @@ def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
 @pytest.fixture
 def as_if_skewed(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> None:
     """On top of that, make every key that occurs twice a hot one, so that all joins that can be salted are."""
-    monkeypatch.setattr(salting, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(salting, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(salting, "MIN_ROWS_PER_SHARE", 1)
+    monkeypatch.setattr(salting, "MIN_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(salting, "HOT_SAMPLED_ROWS", 2)
 
 
 @pytest.fixture(params=["small", "large"])

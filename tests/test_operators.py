@@ -18,7 +18,7 @@ from stewardlake.operators.ordering import Sequences, number_rows
 from stewardlake.operators.reachability import shortest_depths
 from stewardlake.schemas import struct
 from stewardlake.session import materialize
-from tests.support import assert_same_rows, executed_plan, frame, records, tuples
+from tests.support import assert_same_rows, executed_plan, frame, largest_task_share, records, tuples
 
 
 def test_rows_are_numbered_without_gaps(spark, either_plan):
@@ -29,6 +29,12 @@ def test_rows_are_numbered_without_gaps(spark, either_plan):
     assert number_rows(frame(spark, "n int", []), ["n"], "place").count() == 0
 
 
+def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark, as_if_large):
+    numbered = number_rows(spark.range(4000, numPartitions=16).selectExpr("id DIV 4000 AS same"), ["same"], "place")
+    assert tuples(numbered, "place") == [(place,) for place in range(1, 4001)]
+    assert largest_task_share(numbered) < 0.4
+
+
 def test_running_figures_carry_across_blocks(spark, either_plan):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 8 + [None, "z"]), n, rng.choice([None] * 60 + ["x", "y"])) for n in range(400)]
@@ -141,9 +147,8 @@ def test_nearest_equals_brute_force(spark, configure, block_rows):
 
 
 @pytest.mark.parametrize("budget", [10_000_000, 100, -1], ids=["in tasks", "mixed", "by joins"])
-def test_shortest_depths(spark, configure, monkeypatch, budget):
+def test_shortest_depths(spark, configure, budget):
     configure({"spark.sql.autoBroadcastJoinThreshold": budget})
-    monkeypatch.setattr("stewardlake.operators.reachability.MAX_WALKED_BYTES", budget)
     chain = [("long", f"n{n}", f"n{n + 1}") for n in range(7)] + [("long", f"n{n}", "n0") for n in range(8)]
     fan = [("long", "n0", f"leaf{n}") for n in range(20)] + [("long", "leaf3", "n3"), ("long", "island", "n1")]
     edges = frame(spark, "graph string, source string, node string", chain + fan * 2 + [("short", "n0", "n7")])
