@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, StringType, StructField
 from stewardlake.cohort.extraction import CODED_COLUMNS
 from stewardlake.functions.cleaning import NULL_MARKERS
 from stewardlake.operators.conform import misfit
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.reports.prevalence import counts_per_period
 from stewardlake.schemas import INDICATORS
 from stewardlake.sources.landing import Landing
@@ -109,11 +110,11 @@ def unknown_codes(treatments: DataFrame, code_lists: DataFrame) -> DataFrame:
     loosely = F.lower(F.trim("code")).alias("loose_code")
     suggestions = listed.groupBy("column_name", loosely).agg(F.min("code").alias("suggestion"))
     return (
-        used.join(listed, ["column_name", "code"], "left_anti")
+        used.join(broadcast_if_small(listed), ["column_name", "code"], "left_anti")
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("treatment_count"))
         .select("*", loosely)
-        .join(suggestions, ["column_name", "loose_code"], "left")
+        .join(broadcast_if_small(suggestions), ["column_name", "loose_code"], "left")
         .drop("loose_code")
     )
 
@@ -131,7 +132,7 @@ def sub_region_conflicts(landing: Landing) -> DataFrame:
         .agg(F.sum("patients").alias("patients"), F.sum("treatments").alias("treatments"))
     )
     return (
-        own.join(countries, "country_code")
+        own.join(broadcast_if_small(countries), "country_code")
         .where("own_sub_region IS DISTINCT FROM country_sub_region")
         .join(touched, "institution_id", "left")
         .select("institution_id", "country_code", "own_sub_region", "country_sub_region", "patients", "treatments")

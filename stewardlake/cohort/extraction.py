@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import pseudonymize
 from stewardlake.operators.salting import salted_join
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.sources.landing import DATASETS, Landing, write_landing
 from stewardlake.sources.skew import Skew
 from stewardlake.sources.store import row_counts
@@ -63,10 +64,11 @@ def cohort_institutions(
     The sub-region is the country's, whatever the institution itself has on record.
     """
     subtypes = code_list(code_lists, "subtype").selectExpr("code AS institution_subtype_code")
+    regions = countries.selectExpr("iso AS country_code", "sub_region_code")
     return (
         institutions.drop("sub_region_code")
-        .join(countries.selectExpr("iso AS country_code", "sub_region_code"), "country_code")
-        .join(subtypes, "institution_subtype_code", "left_semi")
+        .join(broadcast_if_small(regions), "country_code")
+        .join(broadcast_if_small(subtypes), "institution_subtype_code", "left_semi")
         .join(cohort.selectExpr("id_institution AS institution_id").distinct(), "institution_id", "left_semi")
         .withColumn("institution_name", pseudonymize(F.col("institution_name")))
         .select(DATASETS["institutions"].schema.names)
@@ -94,7 +96,7 @@ def cohort_treatments(source: OperationalTables, cohort: DataFrame) -> DataFrame
     treatments = source.treatments
     for list_name, (id_column, code_column) in CODED_COLUMNS.items():
         codes = code_list(source.code_lists, list_name).selectExpr(f"id AS {id_column}", f"code AS {code_column}")
-        treatments = treatments.join(codes, id_column)
+        treatments = treatments.join(broadcast_if_small(codes), id_column)
     members = _cohort_members(source, cohort).selectExpr("id AS outpatient_id").distinct()
     busy = source.skew.patients_of_treatments
     in_cohort = salted_join(treatments, members, "outpatient_id", "left_semi", hot=busy, row_id="id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.operators.joins import join_matching_nulls
 from stewardlake.operators.ordering import Sequences
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -65,8 +66,8 @@ def outliers(rows: DataFrame, keys: Sequence[str], measure: str, factor: float)
     """The rows strictly outside their group's fences, with the `side` ('low' or 'high') and the `fence` they pass."""
     fences = Distribution(rows, keys, measure).fences(factor).select(*keys, "low_fence", "high_fence")
     is_low, is_high = F.col(measure) < F.col("low_fence"), F.col(measure) > F.col("high_fence")
-    # Once written, the fences have a known size, so Spark can broadcast them and need not shuffle the rows.
-    fenced = join_matching_nulls(rows, materialize(fences), keys)
+    # Once written, the fences have a known size, so they can be broadcast and the rows need no shuffle.
+    fenced = join_matching_nulls(rows, broadcast_if_small(materialize(fences)), keys)
     return fenced.where(is_low | is_high).select(
         *rows.columns,
         F.when(is_low, "low").otherwise("high").alias("side"),

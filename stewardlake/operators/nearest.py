@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardlake.functions.vectors import DIMENSIONS, lengths, unit_rows, usable_vectors
-from stewardlake.operators.sizing import one_task_budget, spread, task_count
+from stewardlake.operators.sizing import broadcast_if_small, one_task_budget, spread, task_count
 from stewardlake.schemas import DOUBLE, TEXT, extended, without
 from stewardlake.session import materialize
 
@@ -94,7 +94,7 @@ def _score_block_pairs(
         """Each row goes to one block of its own side, and is copied once for every block of the other side."""
         return (
             _one_group_each(spread(rows, _VECTOR_BYTES_PER_TASK))
-            .join(grid, "group")
+            .join(broadcast_if_small(grid), "group")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64(*key), F.col(f"{side}_blocks")))
             .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
             .select(*rows.columns, *pair)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stewardlake.operators.sizing import one_task_budget
+from stewardlake.operators.sizing import broadcast_if_small, one_task_budget
 from stewardlake.schemas import INT, TEXT, struct
 from stewardlake.session import materialize, scratch_folder
 from stewardlake.sources.formats import PARQUET
@@ -30,28 +30,44 @@ def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     Both are read more than once, so they should be stored data and not the result of costly work.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "reached")
-    paths: list[str] = []
+    reached = _ReachedNodes(edges.sparkSession)
+    start = frontier = seeds.select("graph", "node").distinct().withColumn("depth", F.lit(0))
+    while not (large := materialize(_large_graphs(edges))).isEmpty():
+        reached.add(_walk_each_graph(_outside(frontier, large), _outside(edges, large)))
+        frontier, edges = _advance(materialize(_within(frontier, large)), _within(edges, large), reached)
+    return reached.together_with(start.union(_walk_each_graph(frontier, edges)))
 
-    def keep(nodes: DataFrame) -> DataFrame:
-        paths.append(f"{folder}/{len(paths)}")
-        PARQUET.write(nodes, paths[-1])
-        return PARQUET.read(spark, paths[-1:], _REACHED)
 
-    start = frontier = seeds.select("graph", "node").distinct().withColumn("depth", F.lit(0))
-    while not (large := _large_graphs(edges)).isEmpty():
-        large = materialize(large)
-        keep(_walk_each_graph(frontier.join(large, "graph", "left_anti"), edges.join(large, "graph", "left_anti")))
-        visited = frontier = materialize(frontier.join(large, "graph", "left_semi"))
-        for _ in range(LEVELS_BETWEEN_PRUNING):
-            frontier = keep(_next_level(frontier, edges).join(visited, ["graph", "node"], "left_anti"))
-            visited = visited.union(frontier)
-        # With the edges into visited nodes gone, later levels need not be checked against these.
-        unfinished = edges.join(large.join(frontier.select("graph").distinct(), "graph", "left_semi"), "graph")
-        edges = materialize(unfinished.join(visited, ["graph", "node"], "left_anti"))
-    reached = start.union(_walk_each_graph(frontier, edges))
-    return reached.union(PARQUET.read(spark, paths, _REACHED)) if paths else reached
+class _ReachedNodes:
+    """Writes each step's nodes to the shared folder, which cuts the lineage, and reads them all back as one scan."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def add(self, nodes: DataFrame) -> DataFrame:
+        """Store the nodes and return them as stored."""
+        self.paths.append(scratch_folder(self.spark, "reached"))
+        PARQUET.write(nodes, self.paths[-1])
+        return PARQUET.read(self.spark, self.paths[-1:], _REACHED)
+
+    def together_with(self, nodes: DataFrame) -> DataFrame:
+        """These nodes and all that were added."""
+        return nodes.union(PARQUET.read(self.spark, self.paths, _REACHED)) if self.paths else nodes
+
+
+def _advance(frontier: DataFrame, edges: DataFrame, reached: _ReachedNodes) -> tuple[DataFrame, DataFrame]:
+    """Go a few levels deeper by joins. Returns the new frontier, and the edges that can still lead to a new node."""
+    visited = frontier
+    for _ in range(LEVELS_BETWEEN_PRUNING):
+        leaving = edges.join(frontier.withColumnRenamed("node", "source"), ["graph", "source"])
+        # Made distinct first, so that a node that everything points to is one row by the time it is joined.
+        next_level = leaving.selectExpr("graph", "node", "depth + 1 AS depth").distinct()
+        frontier = reached.add(next_level.join(visited, ["graph", "node"], "left_anti"))
+        visited = visited.union(frontier)
+    unfinished = materialize(frontier.select("graph").distinct())
+    # With the edges into visited nodes gone, later levels need not be checked against these.
+    return frontier, materialize(_within(edges, unfinished).join(visited, ["graph", "node"], "left_anti"))
 
 
 def _large_graphs(edges: DataFrame) -> DataFrame:
@@ -60,9 +76,12 @@ def _large_graphs(edges: DataFrame) -> DataFrame:
     return sizes.where(F.col("bytes") > one_task_budget(edges.sparkSession)).select("graph")
 
 
-def _next_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    leaving = edges.join(frontier.withColumnRenamed("node", "source"), ["graph", "source"])
-    return leaving.selectExpr("graph", "node", "depth + 1 AS depth").distinct()
+def _within(rows: DataFrame, graphs: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(graphs), "graph", "left_semi")
+
+
+def _outside(rows: DataFrame, graphs: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(graphs), "graph", "left_anti")
 
 
 def _walk_each_graph(frontier: DataFrame, edges: DataFrame) -> DataFrame:

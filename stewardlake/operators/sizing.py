@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_LOOKUP_BYTES = 4 << 20
 
 _MIN_BYTES_PER_TASK = 1 << 20
 
@@ -22,6 +25,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= one_task_budget(rows.sparkSession)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of few keys, such as a code list, for broadcast, unless it turns out to exceed `MAX_LOOKUP_BYTES`.
+
+    A shuffle on so few keys is bound to be skewed, so this holds even where automatic broadcasts are turned off.
+    """
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
+
+
 def split_size(spark: SparkSession) -> int:
     """How many bytes of a file one task reads at most, if the file can be split."""
     return spark._jconf.filesMaxPartitionBytes()

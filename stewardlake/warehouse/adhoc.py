@@ -25,9 +25,10 @@ def run_sql(
         raise BadStatement(str(error).strip().splitlines()[0]) from error
 
 
-# Treatments, long courses and patients per sub-region, year and indication.
+# Treatments, long courses and patients per sub-region, year and indication. Countries and indications are fixed lists.
 GEOGRAPHIC_SLICE = """
-SELECT g.sub_region_name,
+SELECT /*+ BROADCAST(g, i) */
+       g.sub_region_name,
        CAST(s.year AS int) AS year,
        i.label AS indication,
        count(*) AS treatments,

@@ -40,7 +40,8 @@ def treatment_cube(star: Mapping[str, DataFrame]) -> DataFrame:
             F.count("therapy_intended_duration").alias("timed_treatments"),
             F.sum("therapy_intended_duration").alias("therapy_days"),
         )
-        .join(star["dim_geographic"], "geographic_id", "left")
+        # Its key has five digits, which bounds this dimension.
+        .join(F.broadcast(star["dim_geographic"]), "geographic_id", "left")
         .join(star["dim_survey"], "survey_id", "left")
         .withColumns({name: F.col(name).cast("int") for name in HIERARCHIES["time"]})
         .withColumn("drug_class", drug_class(F.col("atc5_code")))

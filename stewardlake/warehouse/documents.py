@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import parse_survey_date
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.sources.formats import JSON_LINES
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Step, Store, append, replace
@@ -19,10 +20,11 @@ def treatment_documents(landing: Landing) -> DataFrame:
 
     The sub-region is the institution's own, whereas the star files an institution under its country's.
     """
+    countries = landing.countries.selectExpr("iso AS country_code", "name AS country_name")
     settings = (
         units_with_institution(landing)
-        .join(landing.countries.selectExpr("iso AS country_code", "name AS country_name"), "country_code", "left")
-        .join(landing.subregions, "sub_region_code", "left")
+        .join(broadcast_if_small(countries), "country_code", "left")
+        .join(broadcast_if_small(landing.subregions), "sub_region_code", "left")
         .withColumn("survey_date", parse_survey_date(F.col("survey_date")))
         .selectExpr(
             "unit_registration_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
 from stewardlake.operators.salting import HotKeys, salted_join
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
 from stewardlake.warehouse.schema import FACT
@@ -109,8 +110,9 @@ def patient_lookup(landing: Landing) -> DataFrame:
 
 def with_listed_code(treatments: DataFrame, code_lists: DataFrame, list_name: str) -> DataFrame:
     """Add LIST_id, which holds the treatment's LIST_code if that list has exactly this code, and is null otherwise."""
-    listed = code_list(code_lists, list_name).selectExpr(f"code AS {list_name}_code", f"code AS {list_name}_id")
-    return treatments.join(listed.distinct(), f"{list_name}_code", "left")
+    codes = code_list(code_lists, list_name).select("code").distinct()
+    listed = codes.selectExpr(f"code AS {list_name}_code", f"code AS {list_name}_id")
+    return treatments.join(broadcast_if_small(listed), f"{list_name}_code", "left")
 
 
 def fact_rows(treatments: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def _numbered_countries(landing: Landing) -> DataFrame:
 
 def _unit_keys(landing: Landing, units: DataFrame | None = None) -> DataFrame:
     countries = _numbered_countries(landing).selectExpr("country_iso AS country_code", "geographic_id")
-    placed = units_with_institution(landing, units).join(countries, "country_code", "left")
+    placed = units_with_institution(landing, units).join(broadcast_if_small(countries), "country_code", "left")
     return placed.select("unit_registration_id", "survey_id", "geographic_id")
 
 

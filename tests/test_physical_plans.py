@@ -9,6 +9,7 @@ from stewardlake.assistant.vector_index import nearest_of_all
 from stewardlake.audits import queries as audits
 from stewardlake.cohort import queries as cohort
 from stewardlake.corpus import queries as corpus
+from stewardlake.operators import salting
 from stewardlake.reports import queries as reports
 from stewardlake.site import queries as site
 from stewardlake.sources.tables import Tables
@@ -83,6 +84,13 @@ def test_versions_of_a_treatment_are_thinned_out_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[id#\d+\].*Partial", plan_of(reports.top_drugs_per_diagnosis))
 
 
+def test_the_fact_is_never_shuffled_by_a_code_or_a_country(plan_of, as_if_large):
+    plan = plan_of(warehouse.run_warehouse_sql)
+    shuffled_by = set(re.findall(r"hashpartitioning\((?:cast\()*(\w+)#", plan))
+    assert "outpatient_id" in shuffled_by
+    assert not shuffled_by & {"diagnosis_code", "indication_code", "indication_id", "country_code", "geographic_id"}
+
+
 def test_salting_keeps_the_scans_narrow(plan_of, as_if_skewed):
     plan = plan_of(warehouse.resolve_patient_keys)
     assert re.search(r"hashpartitioning\(unit_registration_id#\d+, _row_share#\d+, _lookup_share", plan)
@@ -104,6 +112,9 @@ def skewed_folder(sample_folder, tmp_path_factory):
     others = ["unit_registrations", "surveys", "institutions", "countries", "code_lists", "document_catalog"]
     for table in [*links, *others]:
         rows = read_records(sample_folder, table)
+        if table == "document_requests":
+            # The sample has too few lookups for any document to count as hot.
+            rows = [{**row, "request_id": number} for number, row in enumerate(rows * 10)]
         if table in links:
             rows = [{**row, links[table]: rows[0][links[table]]} if n % 2 else row for n, row in enumerate(rows)]
         for part in range(5):
@@ -111,7 +122,7 @@ def skewed_folder(sample_folder, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
+with_hot_keys = pytest.mark.parametrize(
     ("query", "hot_keys"),
     [
         (warehouse.flat_treatment_documents, ["outpatient_id", "unit_registration_id"]),
@@ -121,7 +132,19 @@ def skewed_folder(sample_folder, tmp_path_factory):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_spark_can_split_the_keys_that_are_not_salted(spark, skewed_folder, as_if_large, configure, query, hot_keys):
+
+
+@with_hot_keys
+def test_joins_on_hot_keys_are_salted(spark, skewed_folder, as_if_large, query, hot_keys):
+    plan = executed_plan(query(spark, skewed_folder))
+    assert set(hot_keys) <= set(re.findall(r"Join \[(\w+)#\d+, _row_share", plan))
+
+
+@with_hot_keys
+def test_spark_can_split_the_keys_that_are_not_salted(
+    spark, skewed_folder, as_if_large, configure, monkeypatch, query, hot_keys
+):
+    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 0)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,

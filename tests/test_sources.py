@@ -81,7 +81,7 @@ def test_a_huge_file_is_read_by_many_tasks_and_stray_quotes_lose_no_row(spark, t
     assert tuples(rows.groupBy("code").count()) == [("one", 1500), ("two\nlines", 1500)]
     assert largest_task_share(rows) < 0.4
 
-    path.write_text("code|staff|weight\n" + '5" tall|1|\n' * 2000)
+    path.write_text("code|staff|weight\n" + '5" tall|1|\n' * 4000)
     with pytest.raises(Exception, match="MALFORMED"):
         read_delimited(spark, [str(path)], SCHEMA)
 
