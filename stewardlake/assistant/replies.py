@@ -45,11 +45,15 @@ def quote_first_passage(prompts: list[Prompt]) -> list[str]:
 
 @dataclass(frozen=True)
 class Chat:
-    """A model and how to use it: prompts per call, and about how many replies to gather before storing them."""
+    """A model and how to use it: prompts per call, and about how many replies to gather before storing them.
+
+    Stored replies are reused only under the same `name`, so give another model, or another version, another name.
+    """
 
     model: ChatModel = quote_first_passage
     batch_size: int = 32
     prompts_per_commit: int = 1_000_000
+    name: str = ""
 
     def ask(self, prompts: DataFrame, instructions: str, store: Store) -> DataFrame:
         """Add `reply` and `error` to stored rows that have `prompt` and `passages`; a null prompt gets neither.
@@ -58,7 +62,8 @@ class Chat:
         prompt that the model failed on is tried again by the next run.
         """
         store.create({REPLIES: struct(prompt_key=TEXT, reply=TEXT, error=TEXT)})
-        keyed = prompts.withColumn("prompt_key", F.sha2(F.concat(F.lit(f"{instructions}\n"), "prompt"), 256))
+        whole_request = F.concat(F.lit(f"{self.name}\n{instructions}\n"), "prompt")
+        keyed = prompts.withColumn("prompt_key", F.sha2(whole_request, 256))
         distinct = keyed.where("prompt IS NOT NULL").select("prompt_key", "prompt", "passages")
         answered = store.read(REPLIES).where("error IS NULL")
         unanswered = not_yet_in(distinct.dropDuplicates(["prompt_key"]), answered, ["prompt_key"])

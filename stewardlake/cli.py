@@ -133,7 +133,7 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         _read(spark, options.questions, "questions"),
         base.vectors(),
         Store(spark, options.output),
-        Chat(options.chat_model),
+        options.chat_model,
         base.embedder,
         index=VectorIndex(spark, options.index, options.dimensions) if options.index else None,
     )
@@ -182,6 +182,10 @@ def _imported(name: str) -> Any:
         raise argparse.ArgumentTypeError(f"cannot import {name}: {error}") from error
 
 
+def _named_chat(name: str) -> Chat:
+    return Chat(_imported(name), name=name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stewardlake", description="Run one Spark job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -248,7 +252,7 @@ def _add_knowledge_base_jobs(add_plain: Callable[[str, Job], argparse.ArgumentPa
     answer = add("answer", _answer)
     answer.add_argument("--questions", required=True, metavar="PARQUET")
     answer.add_argument("--output", required=True, metavar="FOLDER", help="keeps the answers and the model's replies")
-    answer.add_argument("--chat-model", type=_imported, default=Chat.model, metavar="MODULE:FUNCTION")
+    answer.add_argument("--chat-model", type=_named_chat, default=Chat(), metavar="MODULE:FUNCTION")
     answer.add_argument("--index", metavar="FOLDER", help="search this index and not every chunk")
 
 

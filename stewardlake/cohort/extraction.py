@@ -84,11 +84,16 @@ def cohort_units(units: DataFrame, cohort: DataFrame) -> DataFrame:
 def cohort_patients(source: OperationalTables, cohort: DataFrame) -> DataFrame:
     """The cohort's patients who have symptoms, with those codes sorted and joined by commas, repeats kept."""
     # Equal codes are counted first, so what is gathered per patient is bounded by the number of different codes.
-    tallies = source.symptoms.dropna(subset="code").groupBy(F.col("outpatient_id").alias("id"), "code").count()
-    members = _cohort_members(source, cohort).drop("symptom_codes").dropDuplicates(["id"])
-    runs = F.sort_array(F.collect_list(F.array_repeat("code", F.col("count").cast("int"))))
-    symptom_lists = tallies.groupBy("id").agg(F.array_join(F.flatten(runs), ",").alias("symptom_codes"))
-    return members.join(symptom_lists, "id").select(DATASETS["patients"].schema.names)
+    tallies = (
+        source.symptoms.dropna(subset="code")
+        .groupBy("outpatient_id", "code")
+        .agg(F.count("*").cast("int").alias("times"))
+        .groupBy(F.col("outpatient_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(F.struct("code", "times"))).alias("tallies"))
+    )
+    codes = F.flatten(F.transform("tallies", lambda tally: F.array_repeat(tally.code, tally.times)))
+    members = _cohort_members(source, cohort).dropDuplicates(["id"]).join(tallies, "id")
+    return members.withColumn("symptom_codes", F.array_join(codes, ",")).select(DATASETS["patients"].schema.names)
 
 
 def cohort_treatments(source: OperationalTables, cohort: DataFrame) -> DataFrame:

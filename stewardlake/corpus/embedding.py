@@ -37,11 +37,16 @@ def hashed_words(texts: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Embedder:
-    """A model, the length of its vectors, and how many texts it is given per call."""
+    """A model, the length of its vectors, and how many texts it is given per call.
+
+    `outages` are the errors by which the model says that it cannot be reached. They fail the task, which Spark tries
+    again, and then the job, which can be started again. Any other error is put down to the text.
+    """
 
     model: EmbeddingModel = hashed_words
     dimensions: int = DIMENSIONS
     batch_size: int = 256
+    outages: tuple[type[Exception], ...] = (ConnectionError,)
 
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add `embedding` and `error`. Null or empty text gets neither; a text the model fails on gets its error."""
@@ -56,7 +61,7 @@ class Embedder:
 
     def _embed_batch(self, texts: list[str | None]) -> pa.Array:
         distinct = list(dict.fromkeys(text for text in texts if text))
-        outcomes = dict(zip(distinct, call_in_batches(self._checked_model, distinct, self.batch_size)))
+        outcomes = dict(zip(distinct, call_in_batches(self._checked_model, distinct, self.batch_size, self.outages)))
         errors = [outcomes[text].error if text else None for text in texts]
         done = [row for row, text in enumerate(texts) if text and not errors[row]]
         matrix = np.array([outcomes[texts[row]].result for row in done], np.float32).reshape(-1, self.dimensions)

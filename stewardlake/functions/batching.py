@@ -13,18 +13,25 @@ class Outcome(NamedTuple):
     error: str | None
 
 
-def call_in_batches(model: Callable[[list], Sequence], items: list, batch_size: int) -> Iterator[Outcome]:
-    """One outcome per item, in order. A batch that fails is tried item by item, so one bad item fails alone."""
+def call_in_batches(
+    model: Callable[[list], Sequence], items: list, batch_size: int, fatal: tuple[type[Exception], ...] = ()
+) -> Iterator[Outcome]:
+    """One outcome per item, in order. A batch that fails is tried item by item, so one bad item fails alone.
+
+    The `fatal` errors are no item's fault, and are raised.
+    """
     for start in range(0, len(items), batch_size):
         batch = items[start : start + batch_size]
         try:
             results = list(model(batch))
             if len(results) != len(batch):
                 raise ValueError(f"Got {len(results)} results for {len(batch)} inputs")
+        except fatal:
+            raise
         except Exception as error:
             if len(batch) == 1:
                 yield Outcome(None, f"{type(error).__name__}: {error}")
             else:
-                yield from call_in_batches(model, batch, 1)
+                yield from call_in_batches(model, batch, 1, fatal)
         else:
             yield from (Outcome(result, None) for result in results)

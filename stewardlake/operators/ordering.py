@@ -113,3 +113,19 @@ class Sequences:
         combined |= {name: F.coalesce(name, f"_carried_{name}") for name in lasts}
         joined = join_matching_nulls(within_block, F.broadcast(carried), block_key, "left")
         return replace(self, blocks=joined.withColumns(combined).drop(*carry))
+
+
+def rank_rows(rows: DataFrame, keys: Sequence[str], value: Column, row_id: str, name: str) -> DataFrame:
+    """Add the bigint column `name`: SQL's `rank()` of a non-null `value`, ascending, within each group of `keys`.
+
+    `row_id` names a column that is unique within a group. It lets a long run of ties span several blocks.
+    """
+    value_differs = ~F.col("_value").eqNullSafe(F.col("_previous"))
+    ranked = (
+        Sequences.of(rows.withColumn("_value", value), keys, ["_value", row_id])
+        .with_preceding(sums={"_ahead": F.lit(1)}, lasts={"_previous": F.col("_value")})
+        # The first row of a run of equal values works out the rank, and the others take it over.
+        .with_columns(_own_rank=F.when(value_differs, F.col("_ahead") + 1))
+        .with_preceding(lasts={"_shared_rank": F.col("_own_rank")})
+    )
+    return ranked.rows.select(*rows.columns, F.coalesce("_own_rank", "_shared_rank").alias(name))

@@ -7,6 +7,7 @@ All other keys have one share and are not copied. The sample steers the plan, ne
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from itertools import chain
 from typing import Any
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from stewardlake.operators.sizing import estimated_bytes, fits_one_task, task_count
 
+log = logging.getLogger(__name__)
+
 # Each hot value of a key, which may be null, and the number of shares that its rows are divided into.
 HotKeys = Mapping[Any, int]
 
@@ -36,6 +39,7 @@ def hot_keys(table: DataFrame, key: str) -> HotKeys:
     fraction = max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(table), SAMPLE_BYTES))
     counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") >= HOT_SAMPLED_ROWS).orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+    log.info("Found %d hot values of %s", len(hottest), key)
     most_shares = SHARES_PER_TASK * task_count(table.sparkSession)
     return {value: min(count, most_shares) for value, count in hottest}
 

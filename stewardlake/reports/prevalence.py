@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import symptom_list
-from stewardlake.operators.ordering import Sequences
+from stewardlake.operators.ordering import rank_rows
 from stewardlake.sources.landing import Landing
 from stewardlake.warehouse.changes import current_treatments
 from stewardlake.warehouse.settings import patients_with_setting
@@ -95,19 +95,8 @@ def prevalence_trend(landing: Landing) -> DataFrame:
         F.lag("prevalence").over(history).alias("previous_prevalence"),
     )
     # A country can hold any share of the institutions, so its ranking is done in blocks.
-    ranked = (
-        Sequences.of(
-            compared.withColumn("shortfall", -F.col("prevalence")),
-            keys=["id_inquiry", "country_code"],
-            order=["shortfall", "institution_id"],
-        )
-        .with_preceding(sums={"ahead": F.lit(1)}, lasts={"prevalence_ahead": F.col("prevalence")})
-        .with_columns(own_rank=F.expr("if(prevalence <=> prevalence_ahead, NULL, ahead + 1)"))
-        .with_preceding(lasts={"shared_rank": F.col("own_rank")})
-    )
-    return ranked.rows.selectExpr(
-        *compared.columns, "if(country_code IS NULL, NULL, int(coalesce(own_rank, shared_rank))) AS country_rank"
-    )
+    ranked = rank_rows(compared, ["id_inquiry", "country_code"], -F.col("prevalence"), "institution_id", "country_rank")
+    return ranked.withColumn("country_rank", F.expr("if(country_code IS NULL, NULL, int(country_rank))"))
 
 
 def symptom_prescribing_rates(landing: Landing) -> DataFrame:

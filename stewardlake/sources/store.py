@@ -10,6 +10,7 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -27,6 +28,8 @@ from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.formats import PARQUET, FileFormat
 from stewardlake.sources.manifest import Manifest, Part, Table
 
+log = logging.getLogger(__name__)
+
 # Upserts and deletes are applied when a table is read. After this many, the table is written out afresh.
 MAX_KEYED_PARTS = 24
 
@@ -219,6 +222,7 @@ class Store:
         manifest = Manifest(before.version + 1, {**before.tables, **changed}, steps)
         manifest.publish(self.folder)
         self._last_seen = manifest
+        log.info("Commit %d to %s changed %s", manifest.version, self.folder.path, ", ".join(changed))
 
 
 def row_counts(store: Store, tables: Sequence[str]) -> DataFrame:

@@ -65,18 +65,25 @@ class StoreStream:
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however far apart its copies arrive.
 
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of them skews no task.
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of them skews no task. But it
+    emits a row in every batch that brings a copy, so each copy is stamped with its batch to tell the first from those.
     """
-    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(rows.columns)
-    return seen.agg(only_in_this_batch(F.col("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    copies = rows.withColumn("stamp", batch_stamp()).groupBy(rows.columns)
+    return copies.agg(only_in_this_batch(F.col("stamp")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def only_in_this_batch(batch_time: Column) -> Column:
-    """A streaming aggregate over `current_timestamp()` values, which Spark fixes per batch and keeps on a restart.
+def batch_stamp() -> Column:
+    """A value that identifies the running batch.
 
-    True if all non-null values stem from the running batch, false if any is older, and null if there are none.
+    In a stream, `current_timestamp()` is not the clock: Spark logs one value per batch before running it, and uses that
+    again for retried tasks and after a restart. Stamps are only compared for equality, so their order does not matter.
     """
-    return (F.min(batch_time) == F.current_timestamp()) & (F.max(batch_time) == F.current_timestamp())
+    return F.current_timestamp()
+
+
+def only_in_this_batch(stamp: Column) -> Column:
+    """A streaming aggregate over `batch_stamp` values: whether all stem from the running batch; null without any."""
+    return (F.min(stamp) == batch_stamp()) & (F.max(stamp) == batch_stamp())
 
 
 def added_counts(store: Store, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

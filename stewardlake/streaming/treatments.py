@@ -14,7 +14,14 @@ from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, extended, struct
 from stewardlake.session import materialize
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Change, Store, append, upsert
-from stewardlake.streaming.runtime import StoreStream, added_counts, counting_stream, first_arrivals, only_in_this_batch
+from stewardlake.streaming.runtime import (
+    StoreStream,
+    added_counts,
+    batch_stamp,
+    counting_stream,
+    first_arrivals,
+    only_in_this_batch,
+)
 from stewardlake.warehouse.schema import FACT, FACT_SCHEMA, QUARANTINE
 from stewardlake.warehouse.star import fact_rows, patient_lookup
 
@@ -68,8 +75,8 @@ def unit_prevalence_stream(patients: DataFrame, treatments: DataFrame, store: St
     """
     key = "unit_registration_id"
     store.create({UNIT_PREVALENCE: struct(unit_registration_id=TEXT, patients=LONG, treated=LONG, prevalence=DOUBLE)})
-    registrations = patients.where(f"{key} IS NOT NULL").selectExpr("id", key, "current_timestamp() AS registered")
-    prescriptions = treatments.selectExpr("outpatient_id AS id", "current_timestamp() AS prescribed").dropna()
+    registrations = patients.select("id", key).dropna().withColumn("registered", batch_stamp())
+    prescriptions = treatments.selectExpr("outpatient_id AS id").dropna().withColumn("prescribed", batch_stamp())
     increments = (
         registrations.unionByName(prescriptions, allowMissingColumns=True)
         .groupBy("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from stewardlake.sources.store import Change, Step, Store, append, delete, repla
 from stewardlake.warehouse.schema import DIMENSIONS, FACT, QUARANTINE, QUARANTINE_SCHEMA, STAR
 from stewardlake.warehouse.star import star_rows
 
+log = logging.getLogger(__name__)
+
 
 class RowsDoNotFit(ValueError):
     """A strict load met a row that the column types refuse."""
@@ -96,5 +99,6 @@ class Warehouse:
             if strict:
                 example = self.spark.read.parquet(written.child("fits=false")).first()
                 raise RowsDoNotFit(f"{name} refuses a row: {example.reject_reason}")
+            log.info("Some rows do not fit %s and go to the quarantine", name)
             changes.append(append(QUARANTINE, written.child("fits=false")))
         return changes

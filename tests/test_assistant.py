@@ -104,6 +104,12 @@ def test_a_restart_asks_nothing_twice(store, prompts, tmp_path):
     assert sorted(map(int, asked.read_text().split())) == list(range(20))
 
 
+def test_another_model_does_not_get_the_first_ones_replies(store, prompts):
+    for name in ("old", "new"):
+        chat = Chat(lambda batch, reply=name: [reply] * len(batch), name=name)
+        assert set(tuples(chat.ask(prompts, "", store), "reply")) == {(name,)}
+
+
 def test_a_prompt_that_failed_is_asked_again(store, prompts):
     failed = Chat(lambda batch: 1 / 0).ask(prompts, "", store)
     assert set(tuples(failed, "reply", "error")) == {(None, "ZeroDivisionError: division by zero")}

@@ -83,6 +83,18 @@ def test_a_restart_finishes_pending_documents_that_still_need_it(base, requests)
     assert tuples(audit, "doc_id", "stored_chunks", "finding") == [("updated", 1, "ok"), ("waiting", 3, "ok")]
 
 
+def test_an_outage_of_the_model_fails_the_job_and_no_document(spark, base, requests):
+    def unreachable_model(texts):
+        raise ConnectionRefusedError("the model is down")
+
+    during_outage = KnowledgeBase(spark, base.store.folder.path, embedder=Embedder(unreachable_model))
+    uploads = requests(call(1, "upload", "a"))
+    with pytest.raises(Exception, match="the model is down"):
+        ingest_documents(during_outage, uploads)
+    assert tuples(base.catalog(), "status") == [("pending",)]
+    assert tuples(ingest_documents(base, uploads), "status", "chunk_count") == [("ingested", 3)]
+
+
 def test_an_update_is_validated_first_and_applied_once(base, requests):
     ingest_documents(base, requests(call(1, "upload", "a", language="fr"), call(2, "upload", "b")))
     updates = requests(

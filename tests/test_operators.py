@@ -14,7 +14,7 @@ from stewardlake.operators.distributions import Distribution
 from stewardlake.operators.joins import narrowed_for, not_yet_in, touched_by
 from stewardlake.operators.keys import first_per_key, last_per_key
 from stewardlake.operators.nearest import nearest
-from stewardlake.operators.ordering import Sequences, number_rows
+from stewardlake.operators.ordering import Sequences, number_rows, rank_rows
 from stewardlake.operators.reachability import shortest_depths
 from stewardlake.schemas import struct
 from stewardlake.session import materialize
@@ -50,6 +50,14 @@ def test_running_figures_carry_across_blocks(spark, either_plan):
     assert_same_rows(result, expected)
 
 
+def test_ties_share_a_rank_across_blocks(spark, either_plan):
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot"] * 8 + [None]), n, rng.choice([1, 2, 2, 2, 2, 3])) for n in range(300)]
+    ranked = rank_rows(frame(spark, "key string, n int, score int", rows), ["key"], F.col("score"), "n", "rank")
+    expected = [(n, 1 + sum(k == key and other < score for k, _, other in rows)) for key, n, score in rows]
+    assert tuples(ranked, "n", "rank") == expected
+
+
 def test_a_long_sequence_is_shared_by_all_blocks(spark, as_if_large):
     sequences = Sequences.of(spark.range(4000).withColumn("key", F.lit("hot")), ["key"], ["id"])
     sizes = [row["count"] for row in sequences.blocks.groupBy("_block").count().collect()]
