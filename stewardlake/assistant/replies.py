@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stewardlake.functions.batching import call_in_batches
-from stewardlake.operators.joins import not_yet_in, touched_by
+from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import spread_by
 from stewardlake.schemas import TEXT, struct
@@ -71,7 +71,7 @@ class Chat:
             store.commit(append(REPLIES, self._call_model(share, instructions)))
 
         replies = (
-            touched_by(store.read(REPLIES), keyed, ["prompt_key"])
+            store.read(REPLIES, keyed.select("prompt_key"))
             .groupBy("prompt_key")
             .agg(F.max("reply").alias("reply"), F.expr("if(count(reply) = 0, max(error), NULL) AS error"))
         )

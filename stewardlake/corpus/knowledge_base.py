@@ -141,4 +141,5 @@ class KnowledgeBase:
 def _with_outcome(after: DataFrame, before: DataFrame, written: DataFrame, key: str) -> DataFrame:
     replaced = before.join(written, key, "left_semi").selectExpr(key, "'replaced' AS outcome")
     outcomes = written.select(key).join(replaced, key, "left").fillna({"outcome": "inserted"})
-    return after.join(outcomes, key, "left").fillna({"outcome": "kept"})
+    # Written first, so that Spark can tell a small upsert and does not shuffle the whole table for it.
+    return after.join(materialize(outcomes), key, "left").fillna({"outcome": "kept"})

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stewardlake.operators.joins import touched_by
 from stewardlake.session import run_together
 from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.formats import PARQUET, FileFormat
@@ -104,15 +105,23 @@ class Store:
         """Whether a commit has recorded this step, or a later one of the same name."""
         return step is not None and self._manifest().steps.get(step.name, -1) >= step.number
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of the latest commit."""
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the latest commit; with `keys`, only its rows that equal one of those in their columns.
+
+        The keys are applied before the upserts and deletes, so the other rows take part in no shuffle for them.
+        """
         stored = self._table(table)
         added = [part for part in stored.parts if part.adds_rows]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else touched_by(rows, keys, keys.columns).select(rows.columns)
+
         if not added:
             return _aligned(self.spark.range(0).drop("id"), stored.schema).limit(0)
         if not any(part.key for part in stored.parts[1:]):
-            return self._scan(added, stored.schema)
-        return self._without_superseded_rows(stored)
+            return wanted(self._scan(added, stored.schema))
+        rows, removed = self._history(stored)
+        return _without_superseded_rows(wanted(rows), removed)
 
     def read_last_written(self, table: str) -> DataFrame:
         """Only the rows that the table's latest replace, append or upsert brought."""
@@ -180,8 +189,8 @@ class Store:
         # Paths inside the store are kept relative, so that the store can be moved; others stay full URIs.
         return (Part(path.removeprefix(self.folder.child("")), change.action, change.key),)
 
-    def _without_superseded_rows(self, table: Table) -> DataFrame:
-        """All rows ever added, less those whose key a later upsert or delete names: one anti join per kind of key."""
+    def _history(self, table: Table) -> tuple[DataFrame, list[DataFrame]]:
+        """All rows ever added, and per kind of key the keys that upserts and deletes named, each with its _position."""
         added: list[DataFrame] = []
         removed: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
         # Neighbouring appends share a position and a scan.
@@ -193,13 +202,7 @@ class Store:
                 removed[part.key].append(rows.select(*part.key, "_position"))
             if part.adds_rows:
                 added.append(rows)
-
-        rows = reduce(DataFrame.union, added).alias("kept")
-        for key, removals in removed.items():
-            same_key = [F.col(f"kept.{name}") == F.col(f"later.{name}") for name in key]
-            is_older = F.col("kept._position") < F.col("later._position")
-            rows = rows.join(reduce(DataFrame.union, removals).alias("later"), [*same_key, is_older], "left_anti")
-        return rows.drop("_position")
+        return reduce(DataFrame.union, added), [reduce(DataFrame.union, keys) for keys in removed.values()]
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         return self.file_format.read(self.spark, [self._full_path(part) for part in parts], schema)
@@ -234,6 +237,16 @@ def row_counts(store: Store, tables: Sequence[str]) -> DataFrame:
     return marked.groupBy("dataset").agg(F.count_if("is_row").alias("row_count"))
 
 
+def _without_superseded_rows(rows: DataFrame, removed: Sequence[DataFrame]) -> DataFrame:
+    """The rows less those whose key a later upsert or delete names: one anti join per kind of key."""
+    rows = rows.alias("kept")
+    is_older = F.col("kept._position") < F.col("later._position")
+    for keys in removed:
+        same_key = [F.col(f"kept.{name}") == F.col(f"later.{name}") for name in keys.columns if name != "_position"]
+        rows = rows.join(keys.alias("later"), [*same_key, is_older], "left_anti")
+    return rows.drop("_position")
+
+
 def _columns_written(change: Change | Part, schema: StructType) -> StructType:
     return StructType([schema[name] for name in change.key]) if change.action == "delete" else schema
 

@@ -9,7 +9,7 @@ from stewardlake.corpus.knowledge_base import REQUEST_LOG, SCHEMAS, KnowledgeBas
 from stewardlake.corpus.maintenance import REQUEST_KEY, net_requests, removals, revised_documents, with_files
 from stewardlake.corpus.replay import replay_requests
 from stewardlake.corpus.validation import validate_requests
-from stewardlake.operators.joins import not_yet_in, touched_by
+from stewardlake.operators.joins import not_yet_in
 from stewardlake.session import materialize
 from stewardlake.sources.store import Change, Step, append, replace
 from stewardlake.streaming.runtime import StoreStream
@@ -34,8 +34,8 @@ def document_stream(requests: DataFrame, base: KnowledgeBase) -> StoreStream:
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = materialize(not_yet_in(batch.dropDuplicates(REQUEST_KEY), store.read(REQUEST_LOG), REQUEST_KEY))
         writes = arrived.where("reject_reason IS NULL AND request_type != 'get'")
-        history = touched_by(store.read(REQUEST_HISTORY), writes, ["doc_id"]).unionByName(writes)
-        start = touched_by(store.read(STARTING_CATALOG), writes.selectExpr("doc_id AS id"), ["id"])
+        history = store.read(REQUEST_HISTORY, writes.select("doc_id")).unionByName(writes)
+        start = store.read(STARTING_CATALOG, writes.selectExpr("doc_id AS id"))
 
         replayed = replay_requests(history.drop("file_bytes"), start)
         net = materialize(net_requests(replayed.where("outcome IN ('created', 'updated', 'deleted')")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.operators.joins import touched_by
 from stewardlake.operators.ordering import Sequences
 from stewardlake.schemas import LONG, TEXT, TIME, struct
 from stewardlake.site.pages import FETCH_ORDER, PAGE_KEY
@@ -28,7 +27,7 @@ def page_change_stream(fetches: DataFrame, store: Store) -> StoreStream:
     store.create({PAGE_CHANGES: _PAGE_CHANGE, FETCH_DIGESTS: digests.schema})
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        earlier = touched_by(store.read(FETCH_DIGESTS), batch, PAGE_KEY)
+        earlier = store.read(FETCH_DIGESTS, batch.select(*PAGE_KEY))
         summaries = summarise_changes(earlier.unionByName(batch).distinct())
         return [append(FETCH_DIGESTS, batch.distinct()), upsert(PAGE_CHANGES, summaries, *PAGE_KEY)]
 

@@ -9,7 +9,6 @@ from stewardlake.assistant.answers import REJECTED_QUESTIONS
 from stewardlake.assistant.confidence import CONFIDENCE_THRESHOLD, declines, score_confidence
 from stewardlake.assistant.questions import accepted_questions, rejected_questions, validate_questions
 from stewardlake.assistant.retrieval import search_with_fallback
-from stewardlake.operators.joins import not_yet_in
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, struct
 from stewardlake.sources.store import Change, Store, append
 from stewardlake.streaming.runtime import StoreStream, counting_stream, first_arrivals
@@ -38,7 +37,10 @@ def escalation_stream(
             ESCALATIONS: graded.where("escalate").select(_ESCALATION.names),
             REJECTED_QUESTIONS: rejected_questions(batch),
         }
-        return [append(table, not_yet_in(rows, store.read(table), ["question_id"])) for table, rows in found.items()]
+        return [
+            append(table, rows.join(store.read(table, batch.select("question_id")), "question_id", "left_anti"))
+            for table, rows in found.items()
+        ]
 
     return StoreStream(ESCALATIONS, questions.drop("logged_reply"), store, changes_for)
 

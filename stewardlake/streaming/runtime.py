@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stewardlake.operators.joins import touched_by
 from stewardlake.schemas import TABLES
 from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Change, Step, Store, upsert
@@ -88,7 +87,7 @@ def only_in_this_batch(stamp: Column) -> Column:
 
 def added_counts(store: Store, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table's rows for the non-null keys in `increments`, with its other columns added to them."""
-    touched = touched_by(store.read(table).select(increments.columns), increments, keys)
+    touched = store.read(table, increments.select(*keys)).select(increments.columns)
     counters = [name for name in increments.columns if name not in keys]
     return touched.unionByName(increments).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
 from stewardlake.operators.conform import accepted, conform, storage_schema
-from stewardlake.operators.joins import narrowed_for, not_yet_in
+from stewardlake.operators.joins import not_yet_in, touched_by
 from stewardlake.operators.keys import last_per_key
 from stewardlake.operators.salting import salted_join
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, extended, struct
@@ -42,10 +42,11 @@ def fact_stream(treatments: DataFrame, landing: Landing, code_lists: DataFrame,
     lookup = materialize(patient_lookup(landing))
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        keyed = salted_join(batch, narrowed_for(lookup, batch, ["outpatient_id"]), "outpatient_id", "left", row_id="id")
+        # A left join cannot broadcast its left side, so the lookup is cut down to the batch's patients first.
+        keyed = salted_join(batch, touched_by(lookup, batch, ["outpatient_id"]), "outpatient_id", "left", row_id="id")
         rows = materialize(conform(fact_rows(keyed, code_lists), _CURRENT_FACT))
 
-        stored = narrowed_for(store.read(FACT), rows, ["treatment_id"]).alias("stored")
+        stored = store.read(FACT, rows.select("treatment_id")).alias("stored")
         is_known = F.expr("arrived.treatment_id = stored.treatment_id AND arrived.exported_at <= stored.exported_at")
         latest = last_per_key(accepted(rows), ["treatment_id"], ["exported_at"]).alias("arrived")
         rejected = rows.where("reject_reason IS NOT NULL").select(_REJECTED_EXPORTS.names).distinct()

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import time_literal
-from stewardlake.operators.joins import touched_by
 from stewardlake.operators.keys import last_per_key
 from stewardlake.schemas import TIME, TREATMENTS, extended
+from stewardlake.session import materialize, temporary_scratch
 from stewardlake.sources.store import Step, Store, append, upsert
 
 CURRENT_TREATMENTS = "current_treatments"
@@ -26,13 +26,15 @@ def current_treatments(treatments: DataFrame) -> DataFrame:
 def merge_deliveries(store: Store, deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Merge named deliveries, in any order, into the table of current treatments, and return that table.
 
-    Each delivery is one commit that writes only the ids it mentions. A name that was merged before is skipped, so a
+    Each delivery is one commit that writes only the rows it changes. A name that was merged before is skipped, so a
     stopped run continues where it was.
     """
     store.create({CURRENT_TREATMENTS: extended(TREATMENTS, first_exported_at=TIME)})
     for name, delivery in deliveries.items():
-        merged = _merged(touched_by(store.read(CURRENT_TREATMENTS), delivery, ["id"]), delivery)
-        store.commit(upsert(CURRENT_TREATMENTS, merged, "id"), step=Step(f"delivery {name}"))
+        step = Step(f"delivery {name}")
+        if not store.has_done(step):
+            with temporary_scratch(store.spark):
+                store.commit(upsert(CURRENT_TREATMENTS, _changed_rows(store, delivery), "id"), step=step)
     return store.read(CURRENT_TREATMENTS)
 
 
@@ -63,16 +65,19 @@ def write_change_feed(treatments: DataFrame, cut_off: datetime, feed: Store, ste
     return feed.read(TREATMENT_CHANGES)
 
 
-def _merged(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Per id, the row of its latest export, the stored one winning a tie, and the time of its first export."""
-    arrived = delivery.withColumns({"first_exported_at": F.col("exported_at"), "is_stored": F.lit(False)})
-    row = F.struct(*(name for name in delivery.columns if name != "id"))
-    return (
-        arrived.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .groupBy("id")
-        .agg(
-            F.max_by(row, F.struct("exported_at", "is_stored")).alias("latest"),
-            F.min("first_exported_at").alias("first_exported_at"),
-        )
-        .select("id", "latest.*", "first_exported_at")
+def _changed_rows(store: Store, delivery: DataFrame) -> DataFrame:
+    """The rows that a delivery inserts or changes. Of the stored table, only ids and times are shuffled."""
+    stored_times = store.read(CURRENT_TREATMENTS, delivery.select("id")).selectExpr(
+        "id", "first_exported_at AS stored_first", "exported_at AS stored_last"
     )
+    times = materialize(
+        delivery.groupBy("id")
+        .agg(F.min("exported_at").alias("first"), F.max("exported_at").alias("last"))
+        .join(stored_times, "id", "left")
+    )
+    first_export = F.least("first", "stored_first").alias("first_exported_at")
+    newer = times.where("stored_last IS NULL OR last > stored_last").select("id", first_export)
+    # An export that arrives late leaves the stored row in force, but may turn out to have been the first.
+    backdated = materialize(times.where("last <= stored_last AND first < stored_first").select("id", first_export))
+    in_force = store.read(CURRENT_TREATMENTS, backdated.select("id")).drop("first_exported_at")
+    return current_treatments(delivery).join(newer, "id").unionByName(in_force.join(backdated, "id"))

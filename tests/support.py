@@ -80,7 +80,7 @@ def assert_same_rows(actual: DataFrame | list[Record], expected: DataFrame | lis
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def largest_task_share(rows: DataFrame) -> float:

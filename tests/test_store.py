@@ -26,6 +26,14 @@ def test_changes_apply_in_order(spark, store, rows):
     assert reopened.version == 3
 
 
+def test_reading_by_key_gives_the_current_rows_of_those_keys(store, rows):
+    wanted = rows((0, "a"), (0, "a"), (0, None)).select("tag")
+    store.commit(append("t", rows((1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, None))))
+    assert tuples(store.read("t", wanted)) == [(1, "a"), (2, "a"), (3, "a")]
+    store.commit(upsert("t", rows((1, "b"), (4, "a")), "id"), delete("t", rows((2, None)).select("id")))
+    assert tuples(store.read("t", wanted)) == [(3, "a"), (4, "a")]
+
+
 def test_a_frame_keeps_the_rows_it_was_read_with(store, rows):
     store.commit(replace("t", rows((1, "old"))))
     before, (old_path,) = store.read("t"), store.paths("t")

@@ -110,6 +110,7 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(store, deliveries
     again = {"resent": deliveries["first"]}
     merged = merge_deliveries(store, dict(reversed(deliveries.items())) | again)
     assert tuples(merged, "id", "dose_unit", "exported_at", "first_exported_at") == MERGED
+    assert store.read_last_written(CURRENT_TREATMENTS).isEmpty()
 
 
 def test_a_stopped_merge_continues_with_the_unmerged_deliveries(store, deliveries):
