@@ -19,7 +19,7 @@ from stewardlake.functions.vectors import DIMENSIONS, is_usable
 from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
 from stewardlake.operators.nearest import nearest
 from stewardlake.operators.sizing import spread
-from stewardlake.session import checkpoint
+from stewardlake.session import checkpoint, materialize
 from stewardlake.sources.store import Store, append, delete, replace
 
 CENTRES = "centres"
@@ -82,11 +82,25 @@ class VectorIndex:
         """(question_id, hit_rank, chunk_id, similarity_score) for distinct questions, over chunks of any language."""
         any_language = F.lit(None).cast("string").alias("language")
         searches = questions.select("question_id", "embedding", F.lit(top_k).alias("k"), any_language)
-        hits = self.nearest(searches, top_k)
+        hits = self._nearest_in_promising_cells(searches, top_k)
         return hits.selectExpr("question_id", "rank AS hit_rank", "chunk_id", "cosine AS similarity_score")
 
     def nearest(self, searches: DataFrame, max_k: int) -> DataFrame:
-        """The approximate answer to each search."""
+        """The approximate answer to each search, with as many hits as the exact one.
+
+        A search that comes up short in the promising cells is made again, exactly. That happens in rare languages,
+        which have few chunks to compare with.
+        """
+        identity = [name for name in searches.columns if name not in ("embedding", "language")]
+        found = materialize(self._nearest_in_promising_cells(searches, max_k))
+        satisfied = found.where("rank = k").select(identity)
+        usable = is_usable(F.col("embedding"), self.dimensions)
+        short = materialize(searches.join(satisfied, identity, "left_anti")).where(usable)
+        languages = short.select("language") if short.where("language IS NULL").isEmpty() else None
+        repeated = nearest_of_all(short, self.store.read(CELLS, languages), max_k, self.dimensions)
+        return found.join(satisfied, identity, "left_semi").unionByName(repeated)
+
+    def _nearest_in_promising_cells(self, searches: DataFrame, max_k: int) -> DataFrame:
         centres = self._centres()
         at_most = self.cells_searched or math.ceil(4 * math.sqrt(centres.count))
         promising = centres.promising(F.col("embedding"), CELLS_ALWAYS_SEARCHED, at_most, PROMISING_RATIO)

@@ -9,7 +9,7 @@ from stewardlake.assistant import generated_sql, queries
 from stewardlake.assistant.answers import FAILED_QUESTIONS, NO_ANSWER, REJECTED_QUESTIONS, answer_questions
 from stewardlake.assistant.confidence import DECLINED_REASON, NO_HITS_REASON, with_confidence
 from stewardlake.assistant.replies import Chat
-from stewardlake.assistant.retrieval import search_with_fallback
+from stewardlake.assistant.retrieval import search, search_with_fallback
 from stewardlake.assistant.sql import ANSWER_QUESTIONS, EXTRACT_SQL
 from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.embedding import Embedder, hashed_words
@@ -145,6 +145,15 @@ def test_an_index_follows_added_changed_and_removed_chunks(spark, tmp_path):
     assert tuples(index.search(question), "hit_rank", "chunk_id") == [(1, "b0"), (2, "c0")]
 
 
+def test_a_rare_language_is_found_outside_the_promising_cells(spark, tmp_path):
+    english = [{"chunk_id": f"en{n}", "language": "en", "embedding": [9, n / 10]} for n in range(4)]
+    chunks = frame(spark, "chunk_vectors", [*english, {"chunk_id": "pt", "language": "pt", "embedding": [0, 1]}])
+    index = VectorIndex(spark, str(tmp_path), dimensions=2, cells_searched=1)
+    index.build(chunks, cells=2)
+    question = frame(spark, "questions", [{"question_id": 1, "language": "pt", "embedding": [1, 0]}])
+    assert tuples(search(question, chunks, index=index).ranked) == [(1, 1, "pt", 0.0)]
+
+
 def test_an_index_of_nothing_finds_nothing(spark, sample_folder, tmp_path):
     index = VectorIndex(spark, str(tmp_path))
     index.build(frame(spark, "chunk_vectors", [{"chunk_id": "unusable", "embedding": [0.0] * 768}]))
@@ -157,6 +166,7 @@ def test_confident_answers_are_the_same_from_the_index(spark, request, folder):
     exact = {row["question_id"]: row for row in sql_records(folder, ANSWER_QUESTIONS)}
     indexed = {row["question_id"]: row for row in records(queries.answer_from_index(spark, folder))}
     assert indexed.keys() == exact.keys()
+    assert all(len(indexed[key]["sources"]) == len(exact[key]["sources"]) for key in exact)
     confident = [key for key, row in exact.items() if not row["escalate"]]
     same = [key for key in confident if all(indexed[key][c] == exact[key][c] for c in ("answer", "confidence"))]
     assert len(same) >= 0.95 * len(confident) > 0
