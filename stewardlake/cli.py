@@ -80,9 +80,8 @@ def _daily_offload(spark: SparkSession, options: argparse.Namespace) -> DataFram
     """Load the landing files into the warehouse, documents, replica and reports."""
     code_lists = _read(spark, options.code_lists, "code_lists")
     outputs = OutputFolders.under(options.output)
-    return run_daily_offload(
-        spark, options.landing, code_lists, outputs, options.date, options.replica_rows, strict=options.strict
-    )
+    choices = {"replica_rows": options.replica_rows, "strict": options.strict, "gzip": options.gzip}
+    return run_daily_offload(spark, options.landing, code_lists, outputs, options.date, **choices)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -221,6 +220,7 @@ def _add_warehouse_jobs(add: Callable[[str, Job], argparse.ArgumentParser]) -> N
     daily.add_argument("--date", required=True, type=date.fromisoformat, metavar="YYYYMMDD")
     daily.add_argument("--replica-rows", type=int, metavar="ROWS", help="cap each replica table, for a preview")
     daily.add_argument("--strict", action="store_true", help="fail on a row that does not fit, not quarantine it")
+    daily.add_argument("--gzip", action="store_true", help="compress the documents and the replica")
 
     sql = add("sql", _sql)
     sql.add_argument("statement")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stewardlake.plans.publishing import REPORTS, DailyReports
 from stewardlake.plans.replica import Replica
 from stewardlake.session import run_together
+from stewardlake.sources.formats import GZIPPED_JSON_LINES, JSON_LINES
 from stewardlake.sources.landing import read_landing
 from stewardlake.sources.store import Step, row_counts
 from stewardlake.warehouse.documents import TREATMENT_DOCUMENTS, offload_documents, open_collection
@@ -47,6 +48,7 @@ def run_daily_offload(
     replica_rows: int | None = None,
     retries: int = 1,
     strict: bool = False,
+    gzip: bool = False,
 ) -> DataFrame:
     """Run one day and return (stage, dataset, row_count) for everything written, as read back.
 
@@ -59,12 +61,14 @@ def run_daily_offload(
         replica_rows: Caps each of the replica's tables, to make it a preview.
         retries: How often a failed stage is tried again.
         strict: Fail on a row that does not fit the warehouse, and do not put it in the quarantine.
+        gzip: Compress the documents and the replica, which as plain JSON are many times the size of the warehouse.
     """
     landing = read_landing(spark, landing_folder)
     step = Step(f"daily run {run_date:%Y%m%d}")
+    json_format = GZIPPED_JSON_LINES if gzip else JSON_LINES
     warehouse = Warehouse(spark, outputs.warehouse)
-    collection = open_collection(spark, outputs.documents)
-    replica = Replica(spark, outputs.replica)
+    collection = open_collection(spark, outputs.documents, json_format)
+    replica = Replica(spark, outputs.replica, json_format)
     reports = DailyReports(spark, outputs.reports, run_date)
 
     def load_warehouse() -> None:

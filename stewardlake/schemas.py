@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred, so a changed input fails instead of drifting."""
+"""Declared schemas of the input tables. Nothing is inferred, so opening a table runs no job."""
 
 from __future__ import annotations
 

@@ -55,3 +55,4 @@ JSON_LINES = FileFormat(
     "json",
     {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"},
 )
+GZIPPED_JSON_LINES = FileFormat("json", {**JSON_LINES.options, "compression": "gzip"})

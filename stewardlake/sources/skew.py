@@ -22,8 +22,10 @@ class Skew:
 
     def sample_all(self) -> None:
         """Take the samples that are still missing now, side by side and not one after the other."""
-        names = {name for name, member in vars(Skew).items() if isinstance(member, cached_property)}
-        run_together(self._patients.sparkSession, lambda name: getattr(self, name), names - vars(self).keys())
+        missing = {name for name, member in vars(Skew).items() if isinstance(member, cached_property)} - set(vars(self))
+        derived = {"units_of_treatments"}
+        for names in (missing - derived, missing & derived):
+            run_together(self._patients.sparkSession, lambda name: getattr(self, name), names)
 
     @cached_property
     def patients_of_treatments(self) -> HotKeys:
@@ -35,7 +37,7 @@ class Skew:
         """Units with many patients."""
         return hot_keys(self._patients, "unit_registration_id")
 
-    @property
+    @cached_property
     def units_of_treatments(self) -> HotKeys:
         """Units that many treatments lead to: those with many patients, and those of the patients with many."""
         busy = self.patients_of_treatments

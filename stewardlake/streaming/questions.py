@@ -9,6 +9,7 @@ from stewardlake.assistant.answers import REJECTED_QUESTIONS
 from stewardlake.assistant.confidence import CONFIDENCE_THRESHOLD, declines, score_confidence
 from stewardlake.assistant.questions import accepted_questions, rejected_questions, validate_questions
 from stewardlake.assistant.retrieval import search_with_fallback
+from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, struct
 from stewardlake.sources.store import Change, Store, append
 from stewardlake.streaming.runtime import StoreStream, counting_stream, first_arrivals
@@ -22,17 +23,22 @@ _ESCALATION = struct(
 
 
 def escalation_stream(
-    questions: DataFrame, chunks: DataFrame, store: Store, threshold: float = CONFIDENCE_THRESHOLD
+    questions: DataFrame,
+    chunks: DataFrame,
+    store: Store,
+    threshold: float = CONFIDENCE_THRESHOLD,
+    index: VectorIndex | None = None,
 ) -> StoreStream:
     """Search `chunks` for each question and queue those with low confidence in `ESCALATIONS`, once each.
 
-    Invalid questions go to `REJECTED_QUESTIONS` with their reason.
+    Invalid questions go to `REJECTED_QUESTIONS` with their reason. Every batch scans all chunks, unless an `index` of
+    them is given.
     """
     store.create({ESCALATIONS: _ESCALATION, REJECTED_QUESTIONS: rejected_questions(questions).schema})
 
     def changes_for(batch: DataFrame) -> list[Change]:
         accepted = accepted_questions(batch)
-        graded = score_confidence(accepted, search_with_fallback(accepted, chunks), threshold)
+        graded = score_confidence(accepted, search_with_fallback(accepted, chunks, index=index), threshold)
         found = {
             ESCALATIONS: graded.where("escalate").select(_ESCALATION.names),
             REJECTED_QUESTIONS: rejected_questions(batch),

@@ -28,6 +28,7 @@ def test_daily_offload_then_sql(spark, run, awkward_folder, tmp_path):
     write_landing(Landing.from_tables(tables), str(tmp_path / "in"))
     written = run(
         "daily-offload",
+        "--gzip",
         landing=tmp_path / "in",
         code_lists=tables.path("code_lists"),
         output=tmp_path / "out",
@@ -35,6 +36,7 @@ def test_daily_offload_then_sql(spark, run, awkward_folder, tmp_path):
         replica_rows=2,
     )
     assert set(tuples(written.where("stage = 'replica'"), "row_count")) == {(2,)}
+    assert list((tmp_path / "out" / "documents").rglob("part-*.json.gz"))
     statement = "SELECT count(*) AS n FROM dim_survey WHERE year >= :year"
     surveys = run("sql", statement, warehouse=tmp_path / "out" / "warehouse", parameters='{"year": 2024}')
     assert tuples(surveys) == [(len(read_records(awkward_folder, "surveys")),)]

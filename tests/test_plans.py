@@ -14,7 +14,7 @@ from stewardlake.sources.formats import TEXT_LINES
 from stewardlake.sources.landing import Landing, write_landing
 from stewardlake.sources.store import Store, append
 from stewardlake.sources.tables import Tables
-from stewardlake.warehouse.loading import Warehouse
+from stewardlake.warehouse.loading import RowsDoNotFit, Warehouse
 from stewardlake.warehouse.schema import FACT
 from tests.support import Stopped, assert_same_rows, frame, records, stopping_before_commit, tuples
 
@@ -166,6 +166,11 @@ class TestDailyRun:
             assert_same_rows(run(tmp_path), unbroken)
         assert len(attempts) == 2
 
+    def test_a_strict_run_stops_before_the_replica(self, run, tmp_path):
+        with pytest.raises(RowsDoNotFit):
+            run(tmp_path, strict=True, retries=0)
+        assert not (tmp_path / "replica").exists()
+
     def test_a_missing_file_fails_before_any_write(self, spark, tables, tmp_path):
         outputs = OutputFolders.under(str(tmp_path))
         with pytest.raises(FileNotFoundError):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stewardlake.assistant.answers import REJECTED_QUESTIONS
 from stewardlake.assistant.sql import CHECKED_QUESTIONS, SCORE_CONFIDENCE
+from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.catalog import with_stored_chunks
 from stewardlake.corpus.queries import open_knowledge_base
 from stewardlake.corpus.sql import APPLY_DOCUMENT_REQUESTS
@@ -140,6 +141,14 @@ def test_each_doubtful_question_is_queued_once(tables, arrivals, store):
     assert_same_rows(rejected, sql_records(tables.folder, invalid))
 
 
+def test_an_index_lets_no_doubtful_question_slip_through(spark, tables, arrivals, store, tmp_path):
+    index, chunks = VectorIndex(spark, str(tmp_path / "index")), tables["chunk_vectors"]
+    index.build(chunks)
+    questions.escalation_stream(arrivals("questions", batches=1), chunks, store, index=index).catch_up()
+    doubtful = {(row["question_id"],) for row in sql_records(tables.folder, SCORE_CONFIDENCE) if row["escalate"]}
+    assert doubtful <= set(tuples(store.read(questions.ESCALATIONS), "question_id"))
+
+
 def test_daily_question_counts(tables, arrivals, store):
     run_with_stops(questions.question_monitor_stream(arrivals("questions"), store))
     days = {}
