@@ -103,11 +103,11 @@ def pending_documents(uploads: DataFrame) -> DataFrame:
     return _pending_rows(uploads.selectExpr("*", "1 AS version", "requested_at AS created_at"))
 
 
-def net_requests(applied: DataFrame) -> DataFrame:
+def net_requests(applied: DataFrame, *aggregates: Column) -> DataFrame:
     """Fold requests that all take effect into one per document.
 
     That is its last request, with the last value sent for each optional field, the time of its last upload (if it
-    has one) as created_at, and the request_count.
+    has one) as created_at, the request_count, and any further `aggregates` over its requests.
     """
     others = [name for name in applied.columns if name not in ("doc_id", *OPTIONAL_FIELDS)]
     folded = applied.groupBy("doc_id").agg(
@@ -115,6 +115,7 @@ def net_requests(applied: DataFrame) -> DataFrame:
         *(last_known(non_empty(F.col(name)), REQUEST_ORDER).alias(name) for name in OPTIONAL_FIELDS),
         F.max(F.when(F.col("request_type") == "upload", F.col("requested_at"))).alias("created_at"),
         F.count("*").alias("request_count"),
+        *aggregates,
     )
     return folded.select("*", "last.*").drop("last")
 

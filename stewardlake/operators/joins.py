@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stewardlake.operators.sizing import fits_one_task
+
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in `batch`.
 
     Spark broadcasts the keys of a batch that passes its size check, so the table is then scanned but not shuffled.
+    Those of a larger batch are made distinct first, so that none of them is hot.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    return stored.join(wanted if fits_one_task(wanted) else wanted.distinct(), list(keys), "left_semi")
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

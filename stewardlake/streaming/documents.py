@@ -9,7 +9,6 @@ from stewardlake.corpus.knowledge_base import REQUEST_LOG, SCHEMAS, KnowledgeBas
 from stewardlake.corpus.maintenance import REQUEST_KEY, net_requests, removals, revised_documents, with_files
 from stewardlake.corpus.replay import replay_requests
 from stewardlake.corpus.validation import validate_requests
-from stewardlake.operators.joins import not_yet_in
 from stewardlake.session import materialize
 from stewardlake.sources.store import Change, Step, append, replace
 from stewardlake.streaming.runtime import StoreStream
@@ -32,13 +31,16 @@ def document_stream(requests: DataFrame, base: KnowledgeBase) -> StoreStream:
     store.commit(replace(STARTING_CATALOG, base.catalog()), step=Step(STARTING_CATALOG))
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        arrived = materialize(not_yet_in(batch.dropDuplicates(REQUEST_KEY), store.read(REQUEST_LOG), REQUEST_KEY))
+        resent = store.read(REQUEST_LOG, batch.select(REQUEST_KEY))
+        arrived = materialize(batch.dropDuplicates(REQUEST_KEY).join(resent, REQUEST_KEY, "left_anti"))
         writes = arrived.where("reject_reason IS NULL AND request_type != 'get'")
-        history = store.read(REQUEST_HISTORY, writes.select("doc_id")).unionByName(writes)
+        earlier = store.read(REQUEST_HISTORY, writes.select("doc_id")).withColumn("is_new", F.lit(False))
+        history = earlier.unionByName(writes.withColumn("is_new", F.lit(True))).drop("file_bytes")
         start = store.read(STARTING_CATALOG, writes.selectExpr("doc_id AS id"))
 
-        replayed = replay_requests(history.drop("file_bytes"), start)
-        net = materialize(net_requests(replayed.where("outcome IN ('created', 'updated', 'deleted')")))
+        applied = replay_requests(history, start).where("outcome IN ('created', 'updated', 'deleted')")
+        # A document on which none of the new requests has any effect stays as it is, and is not embedded again.
+        net = materialize(net_requests(applied, F.bool_or("is_new").alias("is_changed")).where("is_changed"))
         present = net.where("request_type != 'delete'")
         last_files = store.read(REQUEST_HISTORY).unionByName(writes).join(present, REQUEST_KEY, "left_semi")
         documents = with_files(revised_documents(present, start, F.col("version_after")), last_files)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
@@ -12,6 +12,7 @@ from stewardlake.assistant.answers import REJECTED_QUESTIONS
 from stewardlake.assistant.sql import CHECKED_QUESTIONS, SCORE_CONFIDENCE
 from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.catalog import with_stored_chunks
+from stewardlake.corpus.knowledge_base import VECTORS, KnowledgeBase
 from stewardlake.corpus.queries import open_knowledge_base
 from stewardlake.corpus.sql import APPLY_DOCUMENT_REQUESTS
 from stewardlake.session import RECOMMENDED_SETTINGS, shared_folder
@@ -131,6 +132,18 @@ def test_late_requests_take_effect_in_time_order(tables, arrivals):
     assert_same_rows(base.rejected_requests().select("request_id"), sql_records(tables.folder, rejected))
 
 
+def test_a_request_without_effect_embeds_nothing(spark, tmp_path):
+    base = KnowledgeBase(spark, str(tmp_path / "base"))
+    upload = {"request_type": "upload", "doc_id": "a", "filename": "a.txt", "title": "Title", "file_bytes": b"text"}
+    embedded = []
+    for day in (1, 2):
+        request = upload | {"request_id": day, "requested_at": datetime(2026, 4, day)}
+        write_table(tmp_path / "in" / f"{day}.parquet", "document_requests", [request])
+        documents.document_stream(read_arrivals(spark, str(tmp_path / "in"), "document_requests"), base).catch_up()
+        embedded.append(base.store.read_last_written(VECTORS).count())
+    assert embedded == [1, 0] and tuples(base.vectors(), "text") == [("text",)]
+
+
 def test_each_doubtful_question_is_queued_once(tables, arrivals, store):
     run_with_stops(questions.escalation_stream(arrivals("questions"), tables["chunk_vectors"], store))
     queue = store.read(questions.ESCALATIONS).select("question_id", "best_score", "escalation_reason")
