@@ -35,7 +35,7 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in single precision."""
-    return (matrix / lengths(matrix)[:, None]).astype(np.float32)
+    return np.divide(matrix, lengths(matrix)[:, None], out=np.empty(matrix.shape, dtype=np.float32))
 
 
 def to_list_array(matrix: np.ndarray, rows: np.ndarray, size: int) -> pa.Array:

@@ -3,7 +3,7 @@
 Pairs of vectors never become rows. Each task multiplies a bounded block of probes with a bounded block of points and
 passes on only each probe's best k, which Spark then merges. The blocks meet in one of two ways:
 
-* Probes that fit one block are broadcast, if the session allows broadcasts, and the points are scored where they lie.
+* Probes that are counted to be few are broadcast, if the session allows that, and the points are scored where they lie.
 * Otherwise both sides are hashed into blocks and every pair of blocks is a task's work. A group gets as many blocks
   as its size calls for, so a dominant language or index cell is spread like any other.
 """
@@ -26,7 +26,9 @@ from stewardlake.session import materialize
 
 # A block of 768-dimension vectors takes 48 MiB.
 BLOCK_ROWS = 16_384
+MAX_BROADCAST_BLOCKS = 2
 
+_MIN_PROBE_BLOCKS = 4
 _MIN_BLOCK_ROWS = 512
 _VECTOR_BYTES_PER_TASK = 1 << 20
 _SCORES_PER_PRODUCT = 1 << 22
@@ -56,11 +58,11 @@ def nearest(
     identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
     schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
     probe_count = probes.count()
-    if probe_count <= block_rows and one_task_budget(probes.sparkSession) >= 0:
+    if probe_count <= MAX_BROADCAST_BLOCKS * block_rows and one_task_budget(probes.sparkSession) >= 0:
         candidates = _score_in_place(probes, points, schema, dimensions)
     else:
         # With few probes, blocks of full size would make too few pairs to keep all cores busy.
-        block_rows = min(block_rows, max(probe_count // 2, _MIN_BLOCK_ROWS))
+        block_rows = min(block_rows, max(probe_count // _MIN_PROBE_BLOCKS, _MIN_BLOCK_ROWS))
         candidates = _score_block_pairs(probes, points, identity, schema, dimensions, block_rows)
     best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.
@@ -69,10 +71,10 @@ def nearest(
 
 
 def _score_in_place(probes: DataFrame, points: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
-    one_block = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+    few_probes = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _ProbeBlock(one_block.value, dimensions)
+        block = _ProbeBlock(few_probes.value, dimensions)
         for batch in batches:
             yield from block.candidates(batch).to_batches()
 
