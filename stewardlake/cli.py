@@ -28,7 +28,7 @@ from stewardlake.schemas import TABLES
 from stewardlake.session import build_session, temporary_scratch
 from stewardlake.site.crawl import crawl_and_ingest
 from stewardlake.sources.document_files import read_document_files
-from stewardlake.sources.formats import PARQUET
+from stewardlake.sources.formats import COMMA_DELIMITED, JSON_LINES, PARQUET
 from stewardlake.sources.store import Store, row_counts
 from stewardlake.sources.tables import Tables
 from stewardlake.streaming.ready_made import STREAMS
@@ -39,6 +39,8 @@ from stewardlake.warehouse.loading import Warehouse
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 Query = Callable[[SparkSession, str], DataFrame]
 
+SAVE_FORMATS = {"parquet": PARQUET, "csv": COMMA_DELIMITED, "json": JSON_LINES}
+
 # The packages that have a `queries` module.
 QUERY_PACKAGES = ("cohort", "warehouse", "reports", "audits", "models", "corpus", "site", "assistant")
 
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with temporary_scratch(spark):
         result = options.job(spark, options)
         if options.save:
-            PARQUET.write(result, options.save)
+            SAVE_FORMATS[options.format].write(result, options.save)
         else:
             result.show(options.show, truncate=options.width)
 
@@ -193,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
         layout = argparse.RawDescriptionHelpFormatter
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, formatter_class=layout)
         command.set_defaults(job=job)
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+        command.add_argument("--format", choices=SAVE_FORMATS, default="parquet", help="of the saved result")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="otherwise, how many rows to print")
         command.add_argument("--width", type=int, default=60, metavar="CHARS", help="per printed value; 0 for all")
         return command

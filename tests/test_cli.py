@@ -95,3 +95,10 @@ def test_a_ready_made_query_is_printed(spark, awkward_folder, capsys):
     assert "J01" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "reports.no_such_report", "--tables", awkward_folder])
+
+
+def test_a_result_can_be_saved_as_csv(spark, awkward_folder, tmp_path):
+    target = tmp_path / "surveys"
+    main(["query", "cohort.extract_surveys", "--tables", awkward_folder, "--save", str(target), "--format", "csv"])
+    (path,) = target.glob("*.csv")
+    assert path.read_text().startswith("id,id_inquiry,id_institution\n")
