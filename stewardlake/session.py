@@ -51,6 +51,22 @@ def build_session(app_name: str = "stewardlake", settings: Mapping[str, str] | N
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block, and put back what they were when it ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
