@@ -68,9 +68,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of rows that are equal in all columns."""
-    border = np.ones(len(columns[0]) + 1, bool)
-    border[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(border)
+    border = np.zeros(len(columns[0]) + 1, bool)
+    border[0] = border[-1] = True
+    for column in columns:
+        border[1:-1] |= column[1:] != column[:-1]
+    return border.nonzero()[0]
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -82,6 +84,13 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def tally(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, how often it occurs and whether this is its first occurrence."""
+    # A dictionary numbers the values in the order in which they first appear.
+    codes = values.dictionary_encode().indices.to_numpy()
+    return np.bincount(codes)[codes], np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]

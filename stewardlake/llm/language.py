@@ -7,20 +7,19 @@ goes to the language with the best sum over all its words.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardlake.llm.arrays import Ragged, gram_hashes, offsets_of, owners, ranges
-from stewardlake.llm.chunks import ChunkTranslator, cut
-from stewardlake.llm.runtime import BLOCK_BYTES, Columns, in_blocks, map_batches, share, text_of, with_fields
+from stewardlake.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_offsets
+from stewardlake.llm.runtime import Columns, in_blocks, map_batches, share, text_of, with_fields
+from stewardlake.llm.words import WORD_BLOCK_BYTES, folded_words
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -28,54 +27,77 @@ MAX_LANGUAGES = 1000
 # The relative frequency that a feature is taken to have in a language where it was not seen.
 UNSEEN_FREQUENCY = 1e-8
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_LETTER = regex.compile(r"\p{L}")
 _WHOLE_WORD = 0
 _SAMPLE_STEPS = 1 << 40
 
 
+class DistinctWords:
+    """The different words of some texts. `occurrences` lists the words of all texts in order, cut at `offsets`."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = folded_words(texts, r"[\p{L}\p{M}]")
+        self.occurrences, self._hashes = pd.factorize(words.hashes().values)
+        self.offsets = words.offsets
+        example = np.zeros(len(self._hashes), np.int64)
+        example[self.occurrences] = np.arange(len(self.occurrences))
+        self._characters, self._starts = words.characters, words.starts[example]
+        self._lengths = words.ends[example] - self._starts
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def features(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the chosen words, or of their n-grams, and the place in `chosen` that each comes from."""
+        if size == _WHOLE_WORD:
+            return self._hashes[chosen].view(np.int64), np.arange(len(chosen))
+        # A zero on either side marks how a word begins and ends. Alone it says nothing about a language.
+        margin, lengths = int(size > 1), self._lengths[chosen]
+        starts = offsets_of(lengths + 2 * margin)
+        padded = np.zeros(starts[-1], np.uint32)
+        padded[ranges(starts[:-1] + margin, lengths)] = self._characters[ranges(self._starts[chosen], lengths)]
+        grams = np.maximum(lengths + 2 * margin - size + 1, 0)
+        return gram_hashes(padded, size)[ranges(starts[:-1], grams)].view(np.int64), owners(grams)
+
+
 class LanguageModel:
     """For each hashed word or n-gram, its log frequency above the unseen one in every language that has it."""
 
     def __init__(self, languages: list[str], features: np.ndarray, language: np.ndarray, gain: np.ndarray) -> None:
         order = np.lexsort((language, features))
         self.languages = languages
-        self._features, self._language, self._gain = features[order], language[order], gain[order]
-        self._chunk_scores = ChunkTranslator(self._score_chunks, np.float32)
+        self._offsets = run_offsets(features[order])
+        self._features = pd.Index(features[order[self._offsets[:-1]]])
+        self._language, self._gain = language[order], gain[order]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language of each text, and its probability among the model's languages."""
         best, probability = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if width := len(self.languages):
-            scores = self._chunk_scores(texts)
-            worded = np.flatnonzero(scores.lengths)
-            totals = np.add.reduceat(scores.values.reshape(-1, width), scores.offsets[worded] // width, dtype=float)
+        lettered = np.flatnonzero([bool(_LETTER.search(text)) for text in texts.to_pylist()])
+        if self.languages and len(lettered):
+            words = DistinctWords(texts.take(lettered))
+            totals = np.add.reduceat(self.score_words(words).take(words.occurrences, axis=0), words.offsets[:-1])
             top = totals.max(axis=1)
-            best[worded] = np.array(self.languages, object)[totals.argmax(axis=1)]
-            probability[worded] = (top > 0) / np.exp(totals - top[:, None]).sum(axis=1)
+            best[lettered] = np.array(self.languages, object)[totals.argmax(axis=1)]
+            probability[lettered] = (top > 0) / np.exp(totals - top[:, None]).sum(axis=1)
         return best, probability
 
-    def score_words(self, words: list[str]) -> np.ndarray:
+    def score_words(self, words: DistinctWords) -> np.ndarray:
         """One row per word and one column per language; all zero for a word without a known letter."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        scores = np.zeros((len(words), len(self.languages)))
         pending = np.arange(len(words))
         for size in (_WHOLE_WORD, *range(LONGEST_GRAM, 0, -1)):
-            features, word = _features([words[index] for index in pending.tolist()], size)
-            distinct, place = np.unique(features, return_inverse=True)
-            first = np.searchsorted(self._features, distinct, "left")[place]
-            entries = np.searchsorted(self._features, distinct, "right")[place] - first
-            known = np.bincount(word[entries > 0], minlength=len(pending))
-            entry, word = ranges(first, entries), np.repeat(word, entries)
+            features, word = words.features(pending, size)
+            found = self._features.get_indexer(features)
+            found, word = found[found >= 0], word[found >= 0]
+            known = np.bincount(word, minlength=len(pending))
+            entries = self._offsets[found + 1] - self._offsets[found]
+            entry, word = ranges(self._offsets[found], entries), np.repeat(word, entries)
             cells = pending[word] * len(self.languages) + self._language[entry]
-            np.add.at(scores.reshape(-1), cells, (self._gain[entry] / known[word]).astype(np.float32))
+            np.add.at(scores.reshape(-1), cells, self._gain[entry] / known[word])
             pending = pending[known == 0]
         return scores
 
-    def _score_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        words = [_words(chunk) for chunk in chunks]
-        scores = self.score_words([word for some in words for word in some])
-        offsets = offsets_of([len(some) for some in words]) * len(self.languages)
-        return Ragged(scores.reshape(-1), offsets).to_binary().to_pylist()
-
 
 def train_language_model(
     labelled: DataFrame,
@@ -127,39 +149,18 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text: str =
     """
     shared = share(documents.sparkSession, model)
     # A block holds one score per word and language.
-    block_bytes = 8 * BLOCK_BYTES // max(8, len(model.languages))
+    block_bytes = 64 * WORD_BLOCK_BYTES // max(32, len(model.languages))
     fields = "lang_pred string, score double"
     return with_fields(documents, text_of(text), fields, lambda texts: shared.value.predict(texts), block_bytes)
 
 
-def _words(chunk: bytes) -> list[str]:
-    return _WORD.findall(chunk.decode().lower())
-
-
-def _features(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words, or of their n-grams, and the word that each comes from."""
-    if size == _WHOLE_WORD:
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words), np.uint64, len(words))
-        return hashes.view(np.int64), np.arange(len(words))
-    # Spaces mark how a word begins and ends. Alone they say nothing about a language.
-    padded = words if size == 1 else [f" {word} " for word in words]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    hashes = gram_hashes(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), size)
-    grams = np.maximum(lengths - size + 1, 0)
-    return hashes[ranges(offsets_of(lengths)[:-1], grams)].view(np.int64), owners(grams)
-
-
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in in_blocks(batches, "text"):
         for label in block["label"].unique():
-            chunks = cut(block["text"].filter(pc.equal(block["label"], label)))
-            words: Counter[str] = Counter()
-            for chunk, count in zip(chunks.distinct, np.bincount(chunks.texts.values).tolist()):
-                for word in _words(chunk):
-                    words[word] += count
-            word_counts = np.array(list(words.values()))
+            words = DistinctWords(block["text"].filter(pc.equal(block["label"], label)))
+            word_counts = np.bincount(words.occurrences)
             for size in range(LONGEST_GRAM + 1):
-                features, word = _features(list(words), size)
-                distinct, place = np.unique(features, return_inverse=True)
+                features, word = words.features(np.arange(len(words)), size)
+                place, distinct = pd.factorize(features)
                 counts = np.bincount(place, word_counts[word]).astype(np.int64)
                 yield pa.repeat(label, len(distinct)), np.full(len(distinct), size), distinct, counts

@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stewardlake.llm.arrays import run_offsets, slices
-from stewardlake.session import materialize, with_settings
+from stewardlake.session import materialize, scratch_folder, temporary_scratch, with_settings
 
 BLOCK_BYTES = 4 << 20
+MAX_BATCH_BYTES = 16 << 20
 
 # Once a result is written nothing reads its shuffle files again, so they need not wait for the garbage collector.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -34,6 +35,11 @@ def text_of(column: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
+def id_of(key: str, text: str) -> Column:
+    """A row's integer key. A row without one goes by a hash of its text, which is at least 2^62."""
+    return F.coalesce(F.col(key).cast("bigint"), F.shiftrightunsigned(F.xxhash64(text_of(text)), 2) + (1 << 62))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}
@@ -48,6 +54,15 @@ def save(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def save_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`save` what `steps` returns, and remove the tables that it saved on the way."""
+    folder = scratch_folder(spark, "table")
+    with temporary_scratch(spark), with_settings(spark, RELEASE_SHUFFLES):
+        rows = steps()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class _WithCode:
     """Unpickles as `value`, even on an executor where this package is not installed."""
 
@@ -64,7 +79,11 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
 
 
 def blocks_of(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Slices of a string, binary or integer-list column that hold about `block_bytes`; a larger value stands alone."""
+    """Slices of a string, binary or integer-list column that hold about `block_bytes`; a larger value stands alone.
+
+    A struct is measured by its first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     is_list = pa.types.is_list(values.type)
     sizes = pc.multiply(pc.list_value_length(values), 4) if is_list else pc.binary_length(values)
     return slices(sizes.fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW, block_bytes)
@@ -74,6 +93,7 @@ def with_fields(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from blocks of `source`. Nothing else goes to Python."""
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -92,6 +112,7 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -126,6 +147,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield held, group_offsets(held)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size. It is read when a plan runs, so it cannot be set for a block alone.
+
+    A batch is held several times over outside the heap, where Spark does not account for it.
+    """
+    if spark._jconf.arrowMaxBytesPerBatch() > MAX_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", MAX_BATCH_BYTES)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
