@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlake.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from stewardlake.llm.decontamination import find_leaks
+from stewardlake.llm.jaccard import jaccard_components
 from stewardlake.llm.language import identify_language, train_language_model
+from stewardlake.llm.personal_data import KINDS, LEARNED_KIND, find_personal_data
+from stewardlake.llm.repeats import remove_repeats
+from stewardlake.llm.runtime import text_of
 from stewardlake.llm.sharding import write_shards
 from stewardlake.llm.token_files import TokenizerFile, read_token_files, write_token_files
 from stewardlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -44,6 +49,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and its group under a Jaccard similarity of at least 0.75."""
+    return jaccard_components(_table(spark, folder, "documents"))
+
+
 def token_file_contents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     encoder = TokenizerFile(vocabulary_path(WORD_VOCABULARY, tokenizer_folder), drops_white_space=True)
@@ -71,5 +81,50 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "shard", F.nvl(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur again, and a digest of the rest."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(text_of("text")).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the strongest evidence; 0 for a clean document."""
+    searched = find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    evidence = ("score", "question_overlap", "answer_overlap")
+    return searched.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        *(F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in evidence),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what its form gives away, and all spans as text."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_form = F.filter("spans", lambda span: span["kind"] != LEARNED_KIND)
+    return found.select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
