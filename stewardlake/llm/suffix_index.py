@@ -69,11 +69,13 @@ class SuffixIndex:
     def _store(self, suffixes: DataFrame) -> DataFrame:
         """Spark knows buckets only of a named table. The name is dropped at once; the files and their layout stay."""
         name = f"suffix_level_{uuid.uuid4().hex}"
-        writer = suffixes.write.format("parquet").bucketBy(self._buckets, "prefix").sortBy("prefix")
+        # A union keeps the buckets of its parts only for a column that a projection has renamed.
+        stored = suffixes.withColumnRenamed("prefix", "sort_key")
+        writer = stored.write.format("parquet").bucketBy(self._buckets, "sort_key").sortBy("sort_key")
         with with_settings(self._spark, RELEASE_SHUFFLES):
             writer.saveAsTable(name, path=scratch_folder(self._spark, "level"))
         try:
-            return self._spark.table(name).select(suffixes.columns)
+            return self._spark.table(name).withColumnRenamed("sort_key", "prefix")
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
