@@ -70,7 +70,9 @@ class EditEmbedding:
             characters = _code_points(texts[index])
             departures = dwell.take(columns[: len(characters)] + lane, axis=1).cumsum(axis=1, dtype=np.int64)
             steps = self._jumps.take(jumps.searchsorted(departures[:, -1:] + 2 * _LONGEST_WALK * bit) - 1)
-            written = characters[[departures[walk].searchsorted(steps[walk], "right") for walk in range(WALKS)]]
+            places = np.array([departures[walk].searchsorted(steps[walk], "right") for walk in range(WALKS)])
+            # A character is hashed with the one before it, since alone it too often agrees by chance.
+            written = characters[np.maximum(places - 1, 0)].astype(np.uint64) << np.uint64(32) | characters[places]
             bits = mix(steps.view(np.uint64) * GOLDEN + written + self._salts) & np.uint64(1)
             results[index] = np.packbits(bits.astype(np.uint8)).tobytes().hex()
         return results
