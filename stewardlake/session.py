@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.sources.filesystem import Folder
@@ -21,16 +23,20 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# Streams remember every key they have seen, which is more than a heap should hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these: every job also runs in a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Keys too mild for `salted_join` to pick up are split by Spark, even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every key they have seen, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     # A batch of a stream needs more than the 100 compiled classes that Spark keeps, and would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Each stream runs in a session of its own; this lets them share compiled classes and Python workers.
@@ -44,6 +50,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def build_session(app_name: str = "stewardlake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,7 +77,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it is then given a temporary folder.
+    Only a single-machine session may leave the setting out; it is then given a temporary folder, until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -78,6 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="stewardlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -95,12 +103,19 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     For work that ends in a commit. DataFrames built on those tables cannot be used after the block.
     """
-    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        outer = _temporary_folder.set(folder)
-        try:
-            yield
-        finally:
-            _temporary_folder.reset(outer)
+    with ExitStack() as clean_up:
+        folder = clean_up.enter_context(Folder(spark, shared_folder(spark)).temporary_subfolder())
+        clean_up.callback(_temporary_folder.reset, _temporary_folder.set(folder))
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
+def broadcast_value(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast a value of checked size. Inside `temporary_scratch`, it is released when the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if clean_up := _clean_up.get():
+        clean_up.callback(shared.destroy)
+    return shared
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
+
+def draft_name() -> str:
+    """A new name under which to prepare an entry, out of the sight of Spark's readers."""
+    return f"_drafts/{uuid.uuid4().hex}"
+
+
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """The file system of a `Folder.path` as Python tasks reach it: a shared mount, HDFS, S3, GCS or Azure."""
+    # Hadoop leaves the spaces and percent signs of a path as they are, and has its own name for S3.
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
@@ -34,6 +52,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(subfolder)))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def is_empty_parquet(self) -> bool:
+        """Whether this is what Spark writes for no rows: one Parquet file, whose footer says so."""
+        files = self._files.globStatus(self._entry("part-*.parquet"))
+        if files is None or len(files) != 1:
+            return False
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._settings, files[0].getPath()).getBlocks().isEmpty()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -44,7 +74,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file so that it appears whole or not at all; fails if it exists."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
+        draft = draft_name()
         stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
@@ -59,6 +89,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
             raise FileExistsError(self.child(name))
 
+    def supersede(self, draft: str, name: str) -> None:
+        """Put a finished subfolder in the place of the one of that name, which is kept under `SUPERSEDED`.
+
+        A reader finds one whole edition, or between the two renames none.
+        """
+        if self.has(name):
+            self.publish(name, f"{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+        self.publish(draft, name)
+
     def copy_in(self, source: str, name: str) -> None:
         """Copy a small file or folder, possibly from another file system, to a new entry."""
         origin = self._hadoop_path(source)

@@ -19,6 +19,7 @@ class Part:
     path: str
     action: str
     key: tuple[str, ...] = ()
+    size: int = 0
 
     @property
     def adds_rows(self) -> bool:
@@ -28,10 +29,11 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and its parts from the oldest to the newest."""
+    """A table's columns, its parts from the oldest to the newest, and the path of the rows that were brought last."""
 
     schema: StructType
     parts: tuple[Part, ...] = ()
+    last_written: str | None = None
 
     @property
     def keyed_parts(self) -> int:
@@ -58,12 +60,17 @@ class Manifest:
         while not is_unwritten(reach):
             reach *= 2
         newer = bisect_left(range(1, reach), True, key=is_unwritten)
-        return _parse(folder.read_text(_file_name(self.version + newer))) if newer else self
+        return self.of_version(folder, self.version + newer) if newer else self
+
+    @staticmethod
+    def of_version(folder: Folder, version: int) -> Manifest:
+        """The manifest that commit number `version` wrote."""
+        return _parse(folder.read_text(_file_name(version)))
 
     def publish(self, folder: Folder) -> None:
         """Put this manifest in force; raises `FileExistsError` if another writer has taken its version."""
         tables = {
-            name: {"schema": table.schema.jsonValue(), "parts": [asdict(part) for part in table.parts]}
+            name: vars(table) | {"schema": table.schema.jsonValue(), "parts": [asdict(part) for part in table.parts]}
             for name, table in self.tables.items()
         }
         content = {"version": self.version, "tables": tables, "steps": self.steps}
@@ -79,7 +86,8 @@ def _parse(text: str) -> Manifest:
     tables = {
         name: Table(
             StructType.fromJson(table["schema"]),
-            tuple(Part(part["path"], part["action"], tuple(part["key"])) for part in table["parts"]),
+            tuple(Part(**part | {"key": tuple(part["key"])}) for part in table["parts"]),
+            table.get("last_written"),
         )
         for name, table in content["tables"].items()
     }

@@ -10,20 +10,23 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, takewhile
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from stewardlake.operators.joins import touched_by
+from stewardlake.operators.sizing import fits_one_task, split_size
 from stewardlake.session import run_together
 from stewardlake.sources.filesystem import Folder
 from stewardlake.sources.formats import PARQUET, FileFormat
@@ -31,8 +34,12 @@ from stewardlake.sources.manifest import Manifest, Part, Table
 
 log = logging.getLogger(__name__)
 
-# Upserts and deletes are applied when a table is read. After this many, the table is written out afresh.
-MAX_KEYED_PARTS = 24
+# Upserts and deletes are applied when a table is read. Beyond this many parts, the newest are merged into one, along
+# with each older part that is at most `MERGE_RATIO` times their size. So a large part waits for changes of its order.
+MAX_PARTS = 24
+MERGE_RATIO = 4
+# Up to this many keys of a read are handed to the scan, which then skips the files that hold none of them.
+MAX_PUSHED_KEYS = 10_000
 
 
 class Step(NamedTuple):
@@ -50,16 +57,17 @@ class Change:
     action: str
     rows: DataFrame | str | None
     key: tuple[str, ...] = ()
+    schema: StructType | None = None
 
 
-def replace(table: str, rows: DataFrame | str | None) -> Change:
-    """Make `rows` the table's only rows; None empties it."""
-    return Change(table, "replace", rows)
+def replace(table: str, rows: DataFrame | str | None, schema: StructType | None = None) -> Change:
+    """Make `rows` the table's only rows; None empties it. With `schema`, the table gets other columns or types."""
+    return Change(table, "replace", rows, schema=schema)
 
 
-def append(table: str, rows: DataFrame | str) -> Change:
-    """Add `rows` to the table."""
-    return Change(table, "append", rows)
+def append(table: str, rows: DataFrame | str, schema: StructType | None = None) -> Change:
+    """Add `rows` to the table. With `schema`, the table gets further columns, which are null in its earlier rows."""
+    return Change(table, "append", rows, schema=schema)
 
 
 def upsert(table: str, rows: DataFrame | str, *key: str) -> Change:
@@ -80,6 +88,7 @@ class Store:
         self.folder = Folder(spark, path)
         self.file_format = file_format
         self._last_seen = Manifest()
+        self._is_snapshot = False
 
     @property
     def version(self) -> int:
@@ -101,6 +110,16 @@ class Store:
         written = (f"{table}/{name}" for table in tables for name in self.folder.names(table))
         return [self.folder.child(path) for path in written if path not in used]
 
+    def snapshot(self) -> Store:
+        """The store as it is now, for several reads that must agree whatever is committed meanwhile."""
+        frozen = copy.copy(self)
+        frozen._last_seen, frozen._is_snapshot = self._manifest(), True
+        return frozen
+
+    def last_number(self, step_name: str) -> int | None:
+        """The highest number committed under a step's name, if any."""
+        return self._manifest().steps.get(step_name)
+
     def has_done(self, step: Step | None) -> bool:
         """Whether a commit has recorded this step, or a later one of the same name."""
         return step is not None and self._manifest().steps.get(step.name, -1) >= step.number
@@ -111,21 +130,28 @@ class Store:
         The keys are applied before the upserts and deletes, so the other rows take part in no shuffle for them.
         """
         stored = self._table(table)
-        added = [part for part in stored.parts if part.adds_rows]
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else touched_by(rows, keys, keys.columns).select(rows.columns)
-
-        if not added:
-            return _aligned(self.spark.range(0).drop("id"), stored.schema).limit(0)
-        if not any(part.key for part in stored.parts[1:]):
-            return wanted(self._scan(added, stored.schema))
-        rows, removed = self._history(stored)
-        return _without_superseded_rows(wanted(rows), removed)
+        # Fetching the keys takes a job, which pays only for a table of several splits.
+        is_large = sum(part.size for part in stored.parts) > split_size(self.spark)
+        return self._read(stored, keys, _key_filter(keys) if keys is not None and is_large else None)
 
     def read_last_written(self, table: str) -> DataFrame:
         """Only the rows that the table's latest replace, append or upsert brought."""
-        return self.file_format.read(self.spark, self.paths(table)[-1:], self._table(table).schema)
+        stored = self._table(table)
+        return self._read(Table(stored.schema, (Part(stored.last_written, "append"),) if stored.last_written else ()))
+
+    def changes_since(self, table: str, version: int) -> list[Change]:
+        """Changes that turn the table of an earlier version into the present one.
+
+        Where parts have been merged since, an append may bring rows again that the earlier version had already.
+        """
+        now, before = self._table(table), Manifest.of_version(self.folder, version).tables[table]
+        unchanged = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(before.parts, now.parts))))
+        if not unchanged:
+            return [replace(table, self._read(now))]
+        return [
+            Change(table, part.action, self._scan([part], _columns_written(part, now.schema)), part.key)
+            for part in now.parts[unchanged:]
+        ]
 
     def create(self, schemas: Mapping[str, StructType], recreate: bool = False) -> None:
         """Create the empty typed tables that are absent; `recreate` drops the existing ones of these names first."""
@@ -154,24 +180,73 @@ class Store:
         before = self._manifest()
         tables: dict[str, Table] = {}
         for change in changes:
-            if change.table not in tables:
-                tables[change.table] = before.tables.get(change.table) or self._new_table(change)
+            table = tables.get(change.table) or before.tables.get(change.table) or self._new_table(change)
+            tables[change.table] = Table(change.schema or table.schema, table.parts, table.last_written)
 
         written = run_together(self.spark, lambda change: self._write(change, tables[change.table].schema), changes)
         for change, new_parts in zip(changes, written):
             table = tables[change.table]
             kept_parts = () if change.action == "replace" else table.parts
-            tables[change.table] = Table(table.schema, kept_parts + new_parts)
+            last = table.last_written if change.action == "delete" else next((part.path for part in new_parts), None)
+            tables[change.table] = Table(table.schema, kept_parts + new_parts, last)
         self._publish(before, tables, step)
-        self._rewrite([name for name, table in tables.items() if table.keyed_parts > MAX_KEYED_PARTS])
+        self._merge({name: self._parts_to_merge(table) for name, table in tables.items()})
 
     def compact(self) -> None:
         """Write the tables that have had upserts or deletes out afresh, so that reading them is a plain scan again."""
-        self._rewrite([name for name, table in self._manifest().tables.items() if table.keyed_parts])
+        self._merge({name: len(table.parts) for name, table in self._manifest().tables.items() if table.keyed_parts})
+
+    def _parts_to_merge(self, table: Table) -> int:
+        """How many of the newest parts are worth merging now."""
+        sizes, large = [part.size for part in table.parts], split_size(self.spark)
+        if any(part.key for part in table.parts[1:]):
+            # Keyed changes this heavy would make every read shuffle the whole table.
+            if sum(part.size for part in table.parts[1:] if part.key) > max(large, sum(sizes) / MERGE_RATIO):
+                return len(sizes)
+        elif self.file_format == PARQUET:
+            sizes = list(takewhile(lambda size: size < large, reversed(sizes)))[::-1]
+        else:
+            # Appended text files are what others read, so they stay where they are.
+            return 0
+        if len(sizes) <= MAX_PARTS:
+            return 0
+        count = len(sizes) - 2 * MAX_PARTS // 3
+        while count < len(sizes) and sizes[-count - 1] <= MERGE_RATIO * sum(sizes[-count:]):
+            count += 1
+        return count
+
+    def _merge(self, counts: Mapping[str, int]) -> None:
+        before, names = self._manifest(), [name for name, count in counts.items() if count]
+        if names:
+            merged = run_together(self.spark, lambda name: self._merged(name, before.tables[name], counts[name]), names)
+            self._publish(before, dict(zip(names, merged)))
+
+    def _merged(self, name: str, table: Table, count: int) -> Table:
+        """The newest `count` parts become the keys that they remove from the older ones, and the rows they leave."""
+        older, newer = table.parts[:-count], table.parts[-count:]
+        keys = list(dict.fromkeys(part.key for part in newer if part.key))
+        # Rows are laid out by key, so that a read of few keys can skip most files.
+        order = keys[0] if keys else table.schema.names[:1]
+        changes = [append(name, self._read(Table(table.schema, newer)).orderBy(*order))]
+        for key in keys if older else ():
+            key_columns = StructType([table.schema[column] for column in key])
+            changes.insert(0, delete(name, self._scan([p for p in newer if p.key == key], key_columns).distinct()))
+        parts = (part for change in changes for part in self._write(change, table.schema))
+        return Table(table.schema, (*older, *parts), table.last_written)
+
+    def _read(self, table: Table, keys: DataFrame | None = None, key_filter: Column | None = None) -> DataFrame:
+        added = [part for part in table.parts if part.adds_rows]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            rows = rows if key_filter is None else rows.where(key_filter)
+            return rows if keys is None else touched_by(rows, keys, keys.columns).select(rows.columns)
 
-    def _rewrite(self, tables: Sequence[str]) -> None:
-        if tables:
-            self.commit(*(replace(table, self.read(table)) for table in tables))
+        if not added:
+            return _aligned(self.spark.range(0).drop("id"), table.schema).limit(0)
+        if not any(part.key for part in table.parts[1:]):
+            return wanted(self._scan(added, table.schema))
+        rows, removed = self._history(table)
+        return _without_superseded_rows(wanted(rows), removed)
 
     def _new_table(self, change: Change) -> Table:
         if not isinstance(change.rows, DataFrame) or change.action == "delete":
@@ -179,15 +254,18 @@ class Store:
         return Table(change.rows.schema.toNullable())
 
     def _write(self, change: Change, schema: StructType) -> tuple[Part, ...]:
-        """The part that holds the change's rows; none if it only empties its table."""
+        """The part that holds the change's rows; none if there are no rows."""
         if change.rows is None:
             return ()
         if isinstance(change.rows, DataFrame):
-            path = self.stage(change.table, _aligned(change.rows, _columns_written(change, schema)))
+            rows = _aligned(change.rows, _columns_written(change, schema))
+            files = Folder(self.spark, self.stage(change.table, rows))
         else:
-            path = Folder(self.spark, change.rows).path
+            files = Folder(self.spark, change.rows)
+        if self.file_format == PARQUET and files.is_empty_parquet():
+            return ()
         # Paths inside the store are kept relative, so that the store can be moved; others stay full URIs.
-        return (Part(path.removeprefix(self.folder.child("")), change.action, change.key),)
+        return (Part(files.path.removeprefix(self.folder.child("")), change.action, change.key, files.size()),)
 
     def _history(self, table: Table) -> tuple[DataFrame, list[DataFrame]]:
         """All rows ever added, and per kind of key the keys that upserts and deletes named, each with its _position."""
@@ -217,7 +295,8 @@ class Store:
         return tables[name]
 
     def _manifest(self) -> Manifest:
-        self._last_seen = self._last_seen.latest(self.folder)
+        if not self._is_snapshot:
+            self._last_seen = self._last_seen.latest(self.folder)
         return self._last_seen
 
     def _publish(self, before: Manifest, changed: Mapping[str, Table], step: Step | None = None) -> None:
@@ -230,13 +309,25 @@ class Store:
 
 def row_counts(store: Store, tables: Sequence[str]) -> DataFrame:
     """(dataset, row_count) for each table, counted by reading it back; 0 for an empty one."""
-    names = store.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("dataset"))
+    return count_rows(store.spark, {table: store.read(table) for table in tables})
+
+
+def count_rows(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """(dataset, row_count) for each of the named DataFrames."""
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(datasets))).alias("dataset"))
     # One aggregation over all the tables is one Spark job, where a count per table would be one each.
-    rows = (store.read(table).select(F.lit(table), F.lit(True)) for table in tables)
+    rows = (dataset.select(F.lit(name), F.lit(True)) for name, dataset in datasets.items())
     marked = reduce(DataFrame.union, rows, names.withColumn("is_row", F.lit(False)))
     return marked.groupBy("dataset").agg(F.count_if("is_row").alias("row_count"))
 
 
+def _key_filter(keys: DataFrame) -> Column | None:
+    """A literal filter that holds for the rows of all these keys, if they pass the size check and are few."""
+    if not fits_one_task(keys) or len(listed := keys.distinct().take(MAX_PUSHED_KEYS + 1)) > MAX_PUSHED_KEYS:
+        return None
+    return reduce(and_, (F.col(name).isin(list({key[name] for key in listed})) for name in keys.columns))
+
+
 def _without_superseded_rows(rows: DataFrame, removed: Sequence[DataFrame]) -> DataFrame:
     """The rows less those whose key a later upsert or delete names: one anti join per kind of key."""
     rows = rows.alias("kept")
@@ -257,5 +348,8 @@ def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     unknown = sorted(present.keys() - set(schema.names))
     if unknown:
         raise ValueError(f"The table has no columns {unknown}")
+    for field in rows.schema:
+        if isinstance(field.dataType, FractionalType) and isinstance(schema[field.name].dataType, IntegralType):
+            raise ValueError(f"The integer column {field.name} would cut off the fractions of {field.dataType}")
     casts = (f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
     return rows.selectExpr(*casts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardlake.schemas import TABLES
-from stewardlake.session import materialize, temporary_scratch
+from stewardlake.session import STATE_SETTINGS, materialize, temporary_scratch, with_settings
 from stewardlake.sources.store import Change, Step, Store, upsert
 
 
@@ -43,13 +43,16 @@ class StoreStream:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        return (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.store.folder.child(f"_streams/{self.name}"))
-            .foreachBatch(self._commit_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        spark = self.store.spark
+        # A stream takes a copy of the settings as it starts. Those that the caller has chosen stand.
+        with with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", self.store.folder.child(f"_streams/{self.name}"))
+                .foreachBatch(self._commit_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:
         step = Step(f"stream {self.name}", number)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stewardlake.schemas import LONG, TEXT, struct
 from stewardlake.sources import store as store_module
 from stewardlake.sources.store import Step, Store, append, delete, replace, upsert
-from tests.support import Stopped, frame, stopping_before_commit, tuples
+from tests.support import Stopped, executed_plan, frame, stopping_before_commit, tuples
 
 
 @pytest.fixture
@@ -89,13 +89,48 @@ def test_create_keeps_existing_rows_unless_asked_to_recreate(store, rows):
 
 
 def test_many_upserts_are_compacted(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     for version in "abc":
         store.commit(upsert("t", rows((1, version), (ord(version), version)), "id"))
     assert len(store.paths("t")) == 1
     assert tuples(store.read("t")) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
 
 
+def test_many_tiny_changes_leave_a_large_table_unwritten(spark, store, rows):
+    store.commit(append("t", spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS tag")))
+    (base,) = store.paths("t")
+    for batch in range(30):
+        store.commit(upsert("t", rows((batch, "new")), "id"), delete("t", rows((2 * batch - 20, None)).select("id")))
+    assert store.paths("t")[0] == base and len(store.paths("t")) < 16
+    assert tuples(store.read("t").where("tag = 'new'"), "id") == [(n,) for n in range(30) if n % 2 or n > 20]
+    assert store.read("t").count() == 20_000 - 16
+
+
+def test_changes_heavier_than_the_table_are_folded_in_at_once(spark, store, rows, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    store.commit(append("t", rows((1, "old"), (-1, "old"))))
+    store.commit(upsert("t", spark.range(2000).selectExpr("id", "sha2(string(id), 256) AS tag"), "id"))
+    assert len(store.paths("t")) == 1 and store.read("t").count() == 2001
+    wanted = store.read("t", rows((-1, None), (5000, None)).select("id"))
+    assert "PushedFilters: [In(id" in executed_plan(wanted) and tuples(wanted) == [(-1, "old")]
+
+
+def test_empty_changes_add_no_part_and_small_appends_are_merged(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store.commit(append("t", rows((0, "a"))), upsert("t", rows(), "id"), delete("t", rows().select("id")))
+    assert len(store.paths("t")) == 1 and store.read_last_written("t").isEmpty()
+    for number in range(1, 5):
+        store.commit(append("t", rows((number, "a"))))
+        assert tuples(store.read_last_written("t")) == [(number, "a")]
+    assert len(store.paths("t")) == 2 and store.read("t").count() == 5
+
+
+def test_a_fraction_is_never_cut_to_fit(spark, store, rows):
+    store.commit(append("t", rows((1, "a"))))
+    with pytest.raises(ValueError, match="fractions"):
+        store.commit(append("t", frame(spark, "id double", [(2.75,)])))
+
+
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path, rows):
     Store(spark, str(tmp_path / "here")).commit(append("t", rows((1, "a"))))
     copy = Store(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "over there")))
