@@ -3,31 +3,75 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stewardlake.functions.identifiers import uuid5
+from stewardlake.operators.sizing import split_size
+from stewardlake.schemas import BOOLEAN, BYTES, LONG, TEXT, extended, struct
+from stewardlake.session import materialize
+from stewardlake.sources.filesystem import Folder, open_in_task
+
+_ENTRY = struct(name=TEXT, is_folder=BOOLEAN, size=LONG, modified=LONG)
+# Opening a file takes about as long as reading this much of it.
+_BYTES_PER_OPEN = 1 << 16
 
 
 def read_document_files(
     spark: SparkSession, folder: str, language: str | None = None, doc_type: str | None = None
 ) -> DataFrame:
-    """One upload request per non-empty file under `folder`, titled with the file's name.
+    """One upload request per file under `folder`, titled with the file's name.
 
-    Ids derive from the path, so scanning the folder again names the same documents. Files of every type are listed:
-    validation refuses the unsupported ones, with a reason.
+    Ids derive from the path, so scanning the folder again names the same documents. Every file is listed, also an
+    empty or hidden one: validation refuses the unsupported ones, with a reason.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    filename = F.substring_index("path", "/", -1)
+    root = Folder(spark, folder).path
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_in_task(root)
+        for entry in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            with files.open_input_stream(path + entry["name"][0].as_py(), compression=None) as stream:
+                yield entry.append_column("content", pa.array([stream.read()], pa.binary()))
+
+    listing = _list_files(spark, root)
+    cost = listing.agg(F.sum(F.col("size") + _BYTES_PER_OPEN)).first()[0] or 0
+    files = listing.repartition(1 + cost // split_size(spark), "name").mapInArrow(read, extended(_ENTRY, content=BYTES))
+    path, filename = F.concat(F.lit(root), "name"), F.substring_index("name", "/", -1)
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("request_id"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS requested_at"),
+        F.xxhash64(path, "modified").alias("request_id"),
+        F.expr("timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS requested_at"),
         F.lit("upload").alias("request_type"),
-        uuid5(F.col("path"), uuid.NAMESPACE_URL).alias("doc_id"),
+        uuid5(path, uuid.NAMESPACE_URL).alias("doc_id"),
         filename.alias("filename"),
         filename.alias("title"),
         F.lit(language).cast("string").alias("language"),
         F.lit(doc_type).cast("string").alias("doc_type"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks list the folders of one depth at a time. Spark's own listing leaves empty and hidden files out."""
+    schema = to_arrow_schema(_ENTRY)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_in_task(root)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            entries = [
+                (f"{name}/{entry.base_name}", entry.type == FileType.Directory, entry.size, entry.mtime_ns or 0)
+                for entry in files.get_file_info(FileSelector(path + name))
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(schema)))
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while not folders.isEmpty():
+        levels.append(materialize(folders.repartition("name").mapInArrow(list_folders, _ENTRY)))
+        folders = levels[-1].where("is_folder")
+    in_microseconds = F.expr("modified DIV 1000000 * 1000")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").withColumn("modified", in_microseconds)

@@ -28,7 +28,7 @@ class FileFormat:
 def delimited(separator: str) -> FileFormat:
     """UTF-8 text with a header, quoted by RFC 4180, in which null is an empty field.
 
-    Values may hold line breaks, so Spark reads each file in one task; `read_delimited` also splits huge ones.
+    Values may hold line breaks, so Spark reads each file in one task. Files from elsewhere go to `read_delimited`.
     """
     return FileFormat(
         "csv",

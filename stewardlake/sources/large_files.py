@@ -1,66 +1,170 @@
-"""Parallel reads of huge delimited files whose quoted values may hold line breaks.
+"""The records of delimited files, by one rule at every file size.
 
-Spark reads such a file in one task, because a task that starts in the middle cannot know whether it is inside a value.
-Counting tells: by RFC 4180, a line starts inside a value exactly if an odd number of quotes come before it. So the file
-is read as plain lines, which can be split, and the few records that span lines are put together again.
+A quote opens a value only at the start of a field, and inside a value a quote is doubled. A record ends at LF, CRLF or
+CR outside quotes; line breaks inside quotes are data and stay as they are. Spark's own reader rewrites those, and
+cannot split such a file among tasks. So a file is first cut into *stretches* of whole records, and every stretch then
+goes through the same pattern and the same `from_csv`. Size decides only where the cuts fall: a small file is one
+stretch, and a large one is read as lines, in parallel and without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stewardlake.operators.ordering import Sequences
 from stewardlake.operators.sizing import estimated_bytes, split_size
 from stewardlake.session import materialize
 from stewardlake.sources.formats import FileFormat
 
-# Up to this many splits' worth, one task reading a file is done sooner than a shuffle of its lines.
-MAX_SPLITS_IN_ONE_TASK = 16
+# A file of up to this share of a split is held in memory whole.
+MAX_SPLITS_IN_ONE_TASK = 0.125
+
+_STRETCH = "file bigint, split bigint, continues boolean, is_open boolean, is_first boolean, text binary"
+_END = "end"
+_BYTE_ORDER_MARK = chr(0xFEFF)
+
+
+@dataclass(frozen=True)
+class _Grammar:
+    """The rule as Java patterns. `separator` is escaped."""
+
+    separator: str
+
+    @property
+    def record(self) -> str:
+        """A record that is not blank. A value that is never closed takes all the rest."""
+        field = rf'(?:"(?:[^"]++|"")*+"?+)?+[^{self.separator}\r\n]*+'
+        return rf"(?=[^\r\n]){field}(?:{self.separator}{field})*+"
+
+    def ends_inside(self, line: Column) -> Column:
+        """Whether a line that starts outside a quoted value ends inside one."""
+        field = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{self.separator}\r]*+'
+        return ~line.rlike(rf"\A{field}(?:[{self.separator}\r]{field})*+\z")
 
 
 def read_as_text(spark: SparkSession, paths: Sequence[str], file_format: FileFormat) -> DataFrame:
-    """The records of delimited files with the same header, as text columns of those names, whatever the files' size."""
-    one_task_per_file = file_format.read(spark, paths)
+    """The records of files that start with the same header, as text columns of those names.
+
+    Another header, a wrong number of fields or a quote that is never closed fails the job that reads them.
+    """
+    schema = file_format.read(spark, paths).schema
+    grammar = _Grammar(f"\\x{{{ord(file_format.options['sep']):x}}}")
+    files = spark.read.text(list(paths), wholetext=True)
     limit = MAX_SPLITS_IN_ONE_TASK * split_size(spark)
-    if estimated_bytes(one_task_per_file) <= limit:
-        return one_task_per_file
-    files = spark.read.format("binaryFile").load(list(paths))
-    if files.where(F.col("length") > limit).isEmpty():
-        return one_task_per_file
-
-    names = one_task_per_file.columns
-    fields = F.from_csv("text", one_task_per_file.schema.toDDL(), dict(file_format.options))
-    records = materialize(_whole_records(spark, paths).select("is_header", fields.alias("fields")))
-    if not records.where("is_header").where(F.array("fields.*") != F.lit(names)).isEmpty():
-        raise ValueError(f"Not every file in {', '.join(paths)} has the header {names}")
-    return records.where("NOT is_header").select("fields.*")
-
-
-def _whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(text, is_header) for each record that is not blank, without its line ending."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
+    if estimated_bytes(files) <= limit or not _has_file_over(spark, paths, limit):
+        stretches = files.select(F.lit(True).alias("is_first"), F.col("value").alias("text"))
+    else:
+        stretches = _stretches_of_lines(spark.read.text(list(paths), lineSep="\n"), grammar)
+
+    # A marker is added as a last record. If that is swallowed, a quote was left open.
+    text = F.when(F.col("is_first"), F.ltrim("text", F.lit(_BYTE_ORDER_MARK))).otherwise(F.col("text"))
+    marked = F.concat(text, F.lit(f"\n{_END}"))
+    listed = stretches.select("is_first", F.regexp_extract_all(marked, F.lit(grammar.record), 0).alias("records"))
+    is_closed = F.element_at("records", -1) == _END
+    unclosed = F.raise_error(f"A quoted value in {', '.join(paths)} is never closed")
+    records = F.when(is_closed, F.slice("records", 1, F.size("records") - 1)).otherwise(unclosed)
+    fields = F.from_csv("col", schema.toDDL(), {**file_format.options, "lineSep": "\n"})
+    parsed = listed.select("is_first", F.posexplode_outer(records)).where("pos >= 0")
+    # Exploding one value keeps Catalyst from copying the parser into the filters that follow.
+    parsed = parsed.select(F.expr("is_first AND pos = 0 AS is_header"), F.explode(F.array(fields)).alias("fields"))
+    other_header = F.raise_error(f"Not every file in {', '.join(paths)} has the header {schema.names}")
+    is_data = F.when(~F.col("is_header"), True).when(F.array("fields.*") == F.lit(schema.names), False)
+    return parsed.where(is_data.otherwise(other_header)).select("fields.*")
+
+
+def _has_file_over(spark: SparkSession, paths: Sequence[str], size: float) -> bool:
+    return not spark.read.format("binaryFile").load(list(paths)).where(F.col("length") > size).isEmpty()
+
+
+def _stretches_of_lines(file_lines: DataFrame, grammar: _Grammar) -> DataFrame:
+    """A first scan finds the splits that start inside a value; only the records across those borders are shuffled."""
+    line, has_quote = F.col("value"), F.col("value").contains('"')
+    lines = file_lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("unbalanced"),
-    )
-    placed = (
-        Sequences.in_blocks(lines, keys=["file"], block="split", order=["line"])
-        .with_preceding(sums={"earlier_lines": F.lit(1), "earlier_unbalanced": F.col("unbalanced")})
-        .rows.withColumn("is_header", F.col("earlier_lines") == 0)
+        line.cast("binary").alias("text"),
+        (has_quote & grammar.ends_inside(line)).alias("from_outside"),
+        (~has_quote | grammar.ends_inside(F.concat(F.lit('"'), line))).alias("from_inside"),
     )
-    # Unbalanced lines come in pairs: the first opens a record of several lines, and the second ends it.
-    is_whole = (F.col("unbalanced") == 0) & (F.col("earlier_unbalanced") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    crossed = materialize(_splits_starting_inside(lines))
+    if crossed.isEmpty():
+        pieces = lines.withColumn("continues", F.lit(False)).mapInArrow(_gather_lines, _STRETCH)
+        return pieces.selectExpr("is_first", "string(text) AS text")
+
+    # A shuffle would lose the order of the lines. There are 17 bytes per split at most, or 14 MB for 100 TB.
+    lines = lines.join(F.broadcast(crossed), ["file", "split"], "left").fillna({"continues": False})
+    pieces = materialize(lines.mapInArrow(_gather_lines, _STRETCH)).withColumn("text", F.col("text").cast("string"))
+    in_order = Window.partitionBy("file").orderBy("split", F.desc("continues"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "text")))["text"], "\n")
     rejoined = (
-        placed.where(~is_whole)
-        .groupBy("file", F.expr("earlier_unbalanced DIV 2"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        pieces.where("continues OR is_open")
+        .withColumn("record", F.count_if(~F.col("continues")).over(in_order))
+        .groupBy("file", "record")
+        .agg(F.bool_or("is_first").alias("is_first"), text.alias("text"))
+        .select("is_first", "text")
+    )
+    return pieces.where("NOT continues AND NOT is_open").select("is_first", "text").union(rejoined)
+
+
+def _splits_starting_inside(lines: DataFrame) -> DataFrame:
+    """A line keeps the state, flips it, or settles it whatever it was. So does a split, and a run of splits."""
+    settles, flips = F.expr("from_outside = from_inside"), F.expr("from_outside AND NOT from_inside")
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    splits = numbered.groupBy("file", "split").agg(
+        F.max(F.when(settles, 2 * F.col("line") + F.col("from_outside").cast("int"))).alias("settled"),
+        F.collect_list(F.when(flips, 2 * F.col("line"))).alias("flips"),
     )
-    records = placed.where(is_whole).select("text", "is_header").union(rejoined.select("text", "is_header"))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    turns = F.expr("coalesce(settled % 2, 0) + size(filter(flips, flip -> flip > coalesce(settled, -1)))")
+    in_order = Window.partitionBy("file").orderBy("split")
+    runs = splits.select("file", "split", turns.alias("turns"), F.count("settled").over(in_order).alias("run"))
+    ends = runs.withColumn("inside", F.sum("turns").over(Window.partitionBy("file", "run").orderBy("split")) % 2 == 1)
+    return ends.select("file", "split", F.lag("inside").over(in_order).alias("continues")).where("continues")
+
+
+def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each split's lines into stretches, with the pieces of a record that crosses either border apart."""
+    place, held, inside, continues, is_first = None, [], False, False, False
+
+    def take() -> pa.RecordBatch:
+        nonlocal held, continues, is_first
+        flags = {"continues": continues, "is_open": inside, "is_first": is_first}
+        piece = {"file": place[0], "split": place[1], **flags, "text": b"\n".join(held)}
+        held, continues, is_first = [], False, False
+        return pa.RecordBatch.from_pylist([piece])
+
+    for lines in _by_split(batches):
+        first = lines[:1].to_pylist()[0]
+        if place != (first["file"], first["split"]):
+            if held:
+                yield take()
+            place, is_first = (first["file"], first["split"]), first["split"] == 0
+            inside = continues = first["continues"]
+        states = _states(lines, inside)
+        closed = np.flatnonzero(~states) + 1
+        texts, start = lines["text"].to_numpy(zero_copy_only=False).tolist(), 0
+        for end in sorted({*closed[:1], *closed[-1:]}):
+            held, inside, start = held + texts[start:end], False, end
+            yield take()
+        held, inside = held + texts[start:], bool(states[-1])
+    if held:
+        yield take()
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = sorted({end for key in ("file", "split") for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()})
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+
+def _states(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+    """Whether each line ends inside a value, given how the first one starts."""
+    from_outside, from_inside = (np.append(inside, lines[name]) for name in ("from_outside", "from_inside"))
+    settled = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(from_outside)), 0))
+    flips = np.cumsum(from_outside & ~from_inside)
+    return (from_outside[settled] ^ ((flips - flips[settled]) % 2 == 1))[1:]

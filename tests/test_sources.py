@@ -54,6 +54,8 @@ def test_null_markers_are_a_parameter(scan):
         ("code|staff|weight\na|1.5|1\n", "Malformed value in column staff"),
         ("code|staff|weight\na|1|NaN\n", "Malformed value in column weight"),
         ("code|staff|weight\na||1\n", "Missing value in required column staff"),
+        ('staff|weight|code\n1|1|"open\n2|2|b\n', "never closed"),
+        ("code|staff|weight\na|1|1|1\n", "MALFORMED"),
         ("code|weight\na|1\n", r"\['staff'\] are missing"),
     ],
 )
@@ -62,8 +64,8 @@ def test_bad_files_fail(scan, content, message):
         scan(content, required=["staff"])
 
 
-def test_files_that_disagree_on_their_header_fail(scan, splits_files):
-    with pytest.raises(Exception, match="has the header" if splits_files else "FAILED_READ_FILE"):
+def test_files_that_disagree_on_their_header_fail(scan):
+    with pytest.raises(Exception, match="has the header"):
         scan("code|staff|weight\na|1|2\n", "code|weight|staff\na|2|1\n")
 
 
@@ -82,8 +84,16 @@ def test_a_huge_file_is_read_by_many_tasks_and_stray_quotes_lose_no_row(spark, t
     assert largest_task_share(rows) < 0.4
 
     path.write_text("code|staff|weight\n" + '5" tall|1|\n' * 4000)
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_delimited(spark, [str(path)], SCHEMA)
+    assert tuples(read_delimited(spark, [str(path)], SCHEMA)) == [('5" tall', 1, None)] * 4000
+
+
+def test_the_same_bytes_give_the_same_rows_at_every_size(scan):
+    written = {'5" wound': '5" wound', '"a\r\nb"': "a\r\nb", '"\r"': "\r", '"x|""\n""|y"': 'x|"\n"|y', 'a""': 'a""'}
+    chance = random.Random(0)
+    fields = chance.choices(list(written), k=900)
+    lines = ["weight|staff|code", *(f"|{number}|{field}" for number, field in enumerate(fields))]
+    expected = [(written[field], number, None) for number, field in enumerate(fields)]
+    assert scan(*(ending.join(lines) + ending for ending in ("\n", "\r\n", "\r"))) == sorted(expected * 3)
 
 
 @pytest.mark.parametrize("file_format", [PIPE_DELIMITED, COMMA_DELIMITED], ids=["pipe", "comma"])
@@ -135,6 +145,17 @@ def test_a_folder_of_files_is_validated_like_uploads(spark, tmp_path):
     assert len(set(tuples(checked, "doc_id"))) == 4
 
 
+def test_empty_and_hidden_files_are_listed_too(spark, tmp_path):
+    (tmp_path / "_old").mkdir()
+    files = {"empty.txt": "", "empty.exe": "", "_notes.md": "a", ".txt": "ab", "_old/b 1%.md": "abc", "c.gz": "abcd"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    checked = validate_document_files(spark, "", files_folder=str(tmp_path))
+    refused = "bad_suffix"
+    expected = [(0, None), (0, refused), (1, None), (2, refused), (3, None), (4, refused)]
+    assert tuples(checked, "size_bytes", "reject_reason") == expected
+
+
 def test_database_append_replace_and_parallel_read(spark, tmp_path):
     # Derby ships with Spark and runs inside its process, in memory.
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
