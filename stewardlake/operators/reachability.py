@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import broadcast_if_small, one_task_budget
 from stewardlake.schemas import INT, TEXT, struct
 from stewardlake.session import materialize, scratch_folder
@@ -67,7 +68,13 @@ def _advance(frontier: DataFrame, edges: DataFrame, reached: _ReachedNodes) -> t
         visited = visited.union(frontier)
     unfinished = materialize(frontier.select("graph").distinct())
     # With the edges into visited nodes gone, later levels need not be checked against these.
-    return frontier, materialize(_within(edges, unfinished).join(visited, ["graph", "node"], "left_anti"))
+    return frontier, materialize(edges_to_new_nodes(_within(edges, unfinished), visited))
+
+
+def edges_to_new_nodes(edges: DataFrame, visited: DataFrame) -> DataFrame:
+    """The edges that lead to no visited node. A node that nearly all others point to, like a menu entry, is salted."""
+    kept = salted_join(edges, visited, "node", "left_anti", row_id="source", also_on=["graph"])
+    return kept.select(edges.columns)
 
 
 def _large_graphs(edges: DataFrame) -> DataFrame:

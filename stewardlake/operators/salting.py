@@ -8,7 +8,7 @@ All other keys have one share and are not copied. The sample steers the plan, ne
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 from typing import Any
 
@@ -53,22 +53,25 @@ def salted_join(
     hot: HotKeys | None = None,
     repeated: HotKeys | None = None,
     row_id: str | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """The result of `rows.join(lookup, key, how)`, for an inner, left or left semi join, without a skewed task.
+    """The result of `rows.join(lookup, key, how)`, for an inner, left, semi or anti join, without a skewed task.
 
     Args:
         hot: The keys that many of `rows` have. By default `rows` are sampled; where they are costly to compute, pass
             the `hot_keys` of the table they stem from.
         repeated: The `hot_keys` of a lookup that may hold a row many times over. Each must occur in `lookup`.
-        row_id: A column that tells `rows` apart, so that also those of one partition can go to different shares.
+        row_id: A column that tells `rows` apart, from which their shares then follow. Without one they follow from
+            the partition, which also separates exact copies, but keeps later filters from being pushed below the join.
+        also_on: Further columns that must be equal.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     repeated = {value: shares for value, shares in (repeated or {}).items() if value is not None}
-    join_columns = [key]
+    join_columns = [key, *also_on]
     lookup = lookup.where(F.col(key).isNotNull())
     if hot:
         shares = _shares_of(key, hot)
-        rows = rows.withColumn("_row_share", _one_share(shares, row_id or key))
+        rows = rows.withColumn("_row_share", _one_share(shares, row_id))
         lookup = lookup.withColumn("_row_share", _every_share(shares))
         join_columns.append("_row_share")
     if not repeated:
@@ -78,7 +81,7 @@ def salted_join(
         raise ValueError("Only inner and left joins can keep the repeats of a lookup")
     shares = _shares_of(key, repeated)
     rows = rows.withColumn("_lookup_share", _every_share(shares))
-    lookup = lookup.withColumns({"_lookup_share": _one_share(shares, key), "_matched": F.lit(True)})
+    lookup = lookup.withColumns({"_lookup_share": _one_share(shares), "_matched": F.lit(True)})
     joined = rows.join(lookup, [*join_columns, "_lookup_share"], how)
     # A repeated key has its matches in some share, so the copies of a row that met an empty share are surplus.
     return joined.where(F.col("_matched") | (shares == 1)).drop("_row_share", "_lookup_share", "_matched")
@@ -93,9 +96,9 @@ def _shares_of(key: str, hot: HotKeys) -> Column:
     return shares.otherwise(1)
 
 
-def _one_share(shares: Column, row_id: str) -> Column:
-    """Exact copies differ only in their partition, which unlike a random number is the same in a retried task."""
-    return F.pmod(F.hash(row_id, F.spark_partition_id()), shares)
+def _one_share(shares: Column, row_id: str | None = None) -> Column:
+    """Unlike a random number, a row's id and its partition are the same in a retried task."""
+    return F.pmod(F.hash(row_id or F.spark_partition_id()), shares)
 
 
 def _every_share(shares: Column) -> Column:

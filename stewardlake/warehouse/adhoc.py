@@ -8,6 +8,11 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardlake.operators.sizing import broadcast_if_small
+
+# These do not grow with the data, and have so few keys that a shuffle of the fact by them would be skewed.
+FIXED_LISTS = ("dim_geographic", "dim_diagnosis", "dim_indication")
+
 
 class BadStatement(ValueError):
     """A statement that Spark cannot parse, or that names unknown tables, columns or parameters."""
@@ -18,25 +23,34 @@ def run_sql(
 ) -> DataFrame:
     """Offer `tables` as temporary views and run the statement, binding its `:name` markers to `parameters`."""
     for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+        (broadcast_if_small(rows) if name in FIXED_LISTS else rows).createOrReplaceTempView(name)
     try:
         return spark.sql(statement, dict(parameters or {}))
     except AnalysisException as error:
         raise BadStatement(str(error).strip().splitlines()[0]) from error
 
 
-# Treatments, long courses and patients per sub-region, year and indication. Countries and indications are fixed lists.
+# Treatments, long courses and patients per sub-region, year and indication. The fact is summed per survey before it
+# meets the surveys, so a huge one is a few rows by then. A patient has one survey and one country, so patients add up.
 GEOGRAPHIC_SLICE = """
-SELECT /*+ BROADCAST(g, i) */
-       g.sub_region_name,
+WITH per_survey AS (
+    SELECT CAST(f.survey_id AS bigint) AS survey_id,
+           g.sub_region_name,
+           i.label AS indication,
+           count(*) AS treatments,
+           count_if(f.therapy_intended_duration > :long_days) AS long_courses,
+           count(DISTINCT f.outpatient_id) AS patients
+    FROM fact_treatments f
+    LEFT JOIN dim_geographic g ON g.geographic_id = CAST(f.geographic_id AS bigint)
+    LEFT JOIN dim_indication i ON i.code = f.indication_id
+    GROUP BY ALL
+)
+SELECT sub_region_name,
        CAST(s.year AS int) AS year,
-       i.label AS indication,
-       count(*) AS treatments,
-       count_if(f.therapy_intended_duration > :long_days) AS long_courses,
-       count(DISTINCT f.outpatient_id) AS patients
-FROM fact_treatments f
-LEFT JOIN dim_geographic g ON g.geographic_id = CAST(f.geographic_id AS bigint)
-LEFT JOIN dim_survey s ON s.survey_id = CAST(f.survey_id AS bigint)
-LEFT JOIN dim_indication i ON i.code = f.indication_id
-GROUP BY g.sub_region_name, s.year, i.label
+       indication,
+       sum(treatments) AS treatments,
+       sum(long_courses) AS long_courses,
+       sum(patients) AS patients
+FROM per_survey LEFT JOIN dim_survey s USING (survey_id)
+GROUP BY ALL
 """

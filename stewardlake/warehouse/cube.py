@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.warehouse.schema import FACT
 
 # Each hierarchy's levels, from the coarsest to the finest. Above them all is the level `ALL`.
@@ -40,8 +41,7 @@ def treatment_cube(star: Mapping[str, DataFrame]) -> DataFrame:
             F.count("therapy_intended_duration").alias("timed_treatments"),
             F.sum("therapy_intended_duration").alias("therapy_days"),
         )
-        # Its key has five digits, which bounds this dimension.
-        .join(F.broadcast(star["dim_geographic"]), "geographic_id", "left")
+        .join(broadcast_if_small(star["dim_geographic"]), "geographic_id", "left")
         .join(star["dim_survey"], "survey_id", "left")
         .withColumns({name: F.col(name).cast("int") for name in HIERARCHIES["time"]})
         .withColumn("drug_class", drug_class(F.col("atc5_code")))

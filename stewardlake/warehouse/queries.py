@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import is_missing, parse_survey_date
 from stewardlake.operators.conform import accepted, conform
-from stewardlake.session import scratch_folder
+from stewardlake.session import materialize, scratch_folder
 from stewardlake.sources.columnar_json import BLOCK_ROWS, columnar_cells, columnar_documents
 from stewardlake.sources.formats import JSON_LINES, TEXT_LINES
 from stewardlake.sources.landing import Landing
@@ -111,9 +111,10 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
 
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The rows that a load would store, without storing them."""
+    """The rows that a load would store. Only the countries are stored, so that their true size is known."""
     rows = star.star_rows(_landing(spark, folder), Tables(spark, folder)["code_lists"])
-    return {name: accepted(conform(rows[name], schema)) for name, schema in STAR.items()}
+    tables = {name: accepted(conform(rows[name], schema)) for name, schema in STAR.items()}
+    return tables | {"dim_geographic": materialize(tables["dim_geographic"])}
 
 
 def _warehouse_with(table: str, rows: DataFrame) -> Warehouse:

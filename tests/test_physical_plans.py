@@ -91,6 +91,17 @@ def test_the_fact_is_never_shuffled_by_a_code_or_a_country(plan_of, as_if_large)
     assert not shuffled_by & {"diagnosis_code", "indication_code", "indication_id", "country_code", "geographic_id"}
 
 
+def test_a_callers_filter_reaches_the_scan_through_salted_joins(plan_of, as_if_skewed):
+    statement = "SELECT survey_id FROM fact_treatments WHERE atc5_code = 'J01CA04'"
+    plan = plan_of(lambda spark, folder: warehouse.run_warehouse_sql(spark, folder, statement))
+    assert "_row_share" in plan and re.search(r"PushedFilters: .*EqualTo\(atc5_code,J01CA04\)", plan)
+
+
+def test_the_fact_is_summed_before_it_is_joined_to_the_surveys(plan_of, as_if_large):
+    _, below_join = plan_of(warehouse.run_warehouse_sql).split("Join [survey_id", 1)
+    assert below_join.index("HashAggregate") < below_join.index("Join")
+
+
 def test_salting_keeps_the_scans_narrow(plan_of, as_if_skewed):
     plan = plan_of(warehouse.resolve_patient_keys)
     assert re.search(r"hashpartitioning\(unit_registration_id#\d+, _row_share#\d+, _lookup_share", plan)

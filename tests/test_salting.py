@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stewardlake.operators.reachability import edges_to_new_nodes
 from stewardlake.operators.salting import hot_keys, salted_join
 from stewardlake.sources.skew import Skew
 from tests.support import assert_same_rows, frame, largest_task_share, tuples
@@ -30,6 +31,7 @@ REPEATED = {"copied": 6, "both": 2, None: 3}
         ("inner", HOT, None),
         ("left", HOT, None),
         ("left_semi", HOT, None),
+        ("left_anti", HOT, None),
         ("left", {None: 5}, None),
         ("left", {}, REPEATED),
         ("inner", HOT, REPEATED),
@@ -69,6 +71,13 @@ def test_a_lookup_row_copied_many_times_is_shared_by_several_tasks(spark, as_if_
     assert largest_task_share(joined) < 0.6
 
 
+def test_the_links_to_a_menu_entry_are_shared_by_all_tasks(spark, as_if_large):
+    target = "if(id % 3 = 0, 'menu', string(id)) AS node"
+    edges = spark.range(150_000, numPartitions=1).selectExpr("'site' AS graph", "string(id) AS source", target)
+    remaining = edges_to_new_nodes(edges, frame(spark, "graph string, node string", [("site", "1"), ("other", "menu")]))
+    assert remaining.count() == 149_999 and largest_task_share(remaining) < 0.33
+
+
 def test_a_small_table_is_not_sampled(spark):
     unreadable = spark.range(10).select(F.raise_error("sampled").cast("string").alias("key"))
     assert hot_keys(unreadable, "key") == {}
