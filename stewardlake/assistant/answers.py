@@ -21,6 +21,7 @@ REJECTED_QUESTIONS = "rejected_questions"
 FAILED_QUESTIONS = "failed_questions"
 
 NO_ANSWER = "I don't have enough information in my knowledge base to answer this question reliably."
+REFUSED_REASON = "A model refused the question"
 PASSAGE_SEPARATOR = "\n\n---\n\n"
 INSTRUCTIONS = (
     "You staff the help desk for hospitals that survey their antimicrobial prescribing. The passages under CONTEXT are "
@@ -69,11 +70,13 @@ def answer_questions(
 ) -> DataFrame:
     """Validate, retrieve, generate and grade; stores the answers by question_id and returns that table.
 
+    Every accepted question gets a row. One that a model refuses is escalated; an outage of a model fails the job.
+
     Args:
         questions: The questions as they were sent, unchecked and possibly repeated.
         chunks: The knowledge base's vectors.
         store: Keeps the answers, the model's replies, the rejected questions with their reason, and this run's
-            questions that a model failed on with its error.
+            questions that a model refused, with its error.
         chat: The model that words the answers.
         embedder: The model that embeds the questions. Without one, they must bring their own `embedding`.
         threshold: The best score below which an answer is escalated to a human.
@@ -90,11 +93,15 @@ def answer_questions(
         generated = generate_answers(embedded, search_with_fallback(embedded, chunks, dimensions, index), store, chat)
 
         graded = escalate_declined(with_confidence(generated.where("error IS NULL"), threshold), F.col("answer"))
-        errors = generated.select("question_id", "error").union(prepared.select("question_id", "error"))
+        columns = ("question_id", "language", "error")
+        refused = generated.select(*columns, "sources").unionByName(prepared.select(*columns), allowMissingColumns=True)
+        refused = refused.where("error IS NOT NULL").withColumn("sources", F.coalesce("sources", F.array()))
+        verdict = {"answer": NO_ANSWER, "confidence": "low", "escalate": True, "escalation_reason": REFUSED_REASON}
+        escalated = refused.withColumns({name: F.lit(value) for name, value in verdict.items()})
         store.commit(
-            upsert(ANSWERS, graded.select(*_ANSWER_COLUMNS), "question_id"),
+            upsert(ANSWERS, graded.select(*_ANSWER_COLUMNS).union(escalated.select(*_ANSWER_COLUMNS)), "question_id"),
             upsert(REJECTED_QUESTIONS, rejected_questions(questions), "question_id"),
-            replace(FAILED_QUESTIONS, errors.where("error IS NOT NULL")),
+            replace(FAILED_QUESTIONS, refused.select("question_id", "error")),
         )
     return store.read(ANSWERS)
 

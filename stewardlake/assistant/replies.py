@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stewardlake.functions.batching import call_in_batches
+from stewardlake.functions.batching import Refusals, call_in_batches
 from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import spread_by
@@ -48,18 +48,20 @@ class Chat:
     """A model and how to use it: prompts per call, and about how many replies to gather before storing them.
 
     Stored replies are reused only under the same `name`, so give another model, or another version, another name.
+    `refusals` are the errors by which the model says that one prompt is at fault. Any other error fails the job.
     """
 
     model: ChatModel = quote_first_passage
     batch_size: int = 32
     prompts_per_commit: int = 1_000_000
     name: str = ""
+    refusals: Refusals = ()
 
     def ask(self, prompts: DataFrame, instructions: str, store: Store) -> DataFrame:
         """Add `reply` and `error` to stored rows that have `prompt` and `passages`; a null prompt gets neither.
 
         Equal prompts share one call, also across runs. A stopped run loses only the commit it was working on, and a
-        prompt that the model failed on is tried again by the next run.
+        prompt that the model refused is tried again by the next run.
         """
         store.create({REPLIES: struct(prompt_key=TEXT, reply=TEXT, error=TEXT)})
         whole_request = F.concat(F.lit(f"{self.name}\n{instructions}\n"), "prompt")
@@ -90,7 +92,7 @@ class Chat:
         return [written.where(f"share = {share}") for share in range(count)]
 
     def _call_model(self, prompts: DataFrame, instructions: str) -> DataFrame:
-        model, batch_size, reply_type = self.model, self.batch_size, to_arrow_type(_REPLY)
+        model, batch_size, refusals, reply_type = self.model, self.batch_size, self.refusals, to_arrow_type(_REPLY)
 
         def reply_to(batch: list[Prompt]) -> list[str]:
             return [reply or "" for reply in model(batch)]
@@ -98,7 +100,7 @@ class Chat:
         @F.arrow_udf(_REPLY)
         def ask_model(texts: pa.Array, passages: pa.Array) -> pa.Array:
             batch = [Prompt(instructions, *prompt) for prompt in zip(texts.to_pylist(), passages.to_pylist())]
-            return pa.array(list(call_in_batches(reply_to, batch, batch_size)), reply_type)
+            return pa.array(list(call_in_batches(reply_to, batch, batch_size, refusals)), reply_type)
 
         outcome = ask_model.asNondeterministic()("prompt", "passages")
         return spread_by(prompts, "prompt_key").withColumn("outcome", outcome).select("prompt_key", "outcome.*")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.functions.batching import call_in_batches
+from stewardlake.functions.batching import Refusals, call_in_batches
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array, unit_rows
 from stewardlake.schemas import TEXT, VECTOR, struct
 
@@ -39,17 +39,17 @@ def hashed_words(texts: list[str]) -> np.ndarray:
 class Embedder:
     """A model, the length of its vectors, and how many texts it is given per call.
 
-    `outages` are the errors by which the model says that it cannot be reached. They fail the task, which Spark tries
-    again, and then the job, which can be started again. Any other error is put down to the text.
+    `refusals` are the errors by which the model says that a text is at fault; only that text fails then. Any other
+    error, and any malformed vector, fails the task, which Spark tries again, and then the job, which can be restarted.
     """
 
     model: EmbeddingModel = hashed_words
     dimensions: int = DIMENSIONS
     batch_size: int = 256
-    outages: tuple[type[Exception], ...] = (ConnectionError,)
+    refusals: Refusals = ()
 
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add `embedding` and `error`. Null or empty text gets neither; a text the model fails on gets its error."""
+        """Add `embedding` and `error`. Null or empty text gets neither; a text the model refuses gets its error."""
 
         @F.arrow_udf(struct(embedding=VECTOR, error=TEXT))
         def embed_texts(texts: pa.Array) -> pa.Array:
@@ -61,15 +61,16 @@ class Embedder:
 
     def _embed_batch(self, texts: list[str | None]) -> pa.Array:
         distinct = list(dict.fromkeys(text for text in texts if text))
-        outcomes = dict(zip(distinct, call_in_batches(self._checked_model, distinct, self.batch_size, self.outages)))
+        outcomes = dict(zip(distinct, call_in_batches(self.model, distinct, self.batch_size, self.refusals)))
         errors = [outcomes[text].error if text else None for text in texts]
         done = [row for row, text in enumerate(texts) if text and not errors[row]]
-        matrix = np.array([outcomes[texts[row]].result for row in done], np.float32).reshape(-1, self.dimensions)
+        matrix = self._checked([outcomes[texts[row]].result for row in done])
         embeddings = to_list_array(matrix, np.array(done, dtype=np.int64), len(texts))
         return pa.StructArray.from_arrays([embeddings, pa.array(errors, pa.string())], ["embedding", "error"])
 
-    def _checked_model(self, texts: list[str]) -> np.ndarray:
-        vectors = np.asarray(self.model(texts), dtype=np.float32)
-        if vectors.shape != (len(texts), self.dimensions) or not np.isfinite(vectors).all() or not vectors.any(1).all():
-            raise ValueError(f"The model must return {self.dimensions} finite numbers per text, not all zero")
-        return vectors
+    def _checked(self, vectors: list[Sequence[float]]) -> np.ndarray:
+        if all(len(vector) == self.dimensions for vector in vectors):
+            matrix = np.array(vectors, np.float32).reshape(-1, self.dimensions)
+            if np.isfinite(matrix).all() and matrix.any(axis=1).all():
+                return matrix
+        raise RuntimeError(f"The model must return {self.dimensions} finite numbers per text, not all zero")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stewardlake.corpus.pdf import PageReader
-from stewardlake.functions.batching import call_in_batches
+from stewardlake.functions.batching import Outcome
 from stewardlake.functions.identifiers import chunk_id
 from stewardlake.functions.splitting import Splitter
 from stewardlake.functions.text import decode_utf8, strip_white_space
@@ -17,6 +17,8 @@ from stewardlake.schemas import TEXT, struct
 PAGE_BREAK = "\n\n"
 
 _PDF_TEXT = struct(text=TEXT, error=TEXT)
+# PDF libraries raise all kinds of errors for a broken file, but these are never the file's fault.
+_READER_OUTAGES = (ImportError, ConnectionError, TimeoutError)
 
 
 def extract_text(files: DataFrame, page_reader: PageReader | None = None) -> DataFrame:
@@ -44,11 +46,16 @@ def chunk_texts(texts: DataFrame, splitter: Splitter = Splitter()) -> DataFrame:
 def _pdf_text(content: Column, page_reader: PageReader) -> Column:
     result_type = to_arrow_type(_PDF_TEXT)
 
-    def read(files: list[bytes | None]) -> list[str | None]:
-        return [None if file is None else PAGE_BREAK.join(page_reader(file)) for file in files]
+    def read(file: bytes | None) -> Outcome:
+        try:
+            return Outcome(None if file is None else PAGE_BREAK.join(page_reader(file)), None)
+        except _READER_OUTAGES:
+            raise
+        except Exception as error:
+            return Outcome(None, f"{type(error).__name__}: {error}")
 
     @F.arrow_udf(_PDF_TEXT)
     def read_pdfs(files: pa.Array) -> pa.Array:
-        return pa.array(list(call_in_batches(read, files.to_pylist(), 1)), result_type)
+        return pa.array(list(map(read, files.to_pylist())), result_type)
 
     return read_pdfs.asNondeterministic()(content)

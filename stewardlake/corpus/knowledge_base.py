@@ -27,8 +27,8 @@ INBOX = "inbox"
 REQUEST_LOG = "request_log"
 
 SCHEMAS = {
-    # `error` says why a document failed.
-    CATALOG: extended(DOCUMENT_CATALOG, error=TEXT),
+    # `error` says why a document failed, and `request_id` which request brought its file.
+    CATALOG: extended(DOCUMENT_CATALOG, error=TEXT, request_id=LONG),
     VECTORS: extended(CHUNK_VECTORS, point_id=TEXT),
     # The files of documents that are registered but not yet processed.
     INBOX: extended(DOCUMENT_CATALOG, request_id=LONG, is_pdf=BOOLEAN, file_bytes=BYTES),
@@ -68,7 +68,7 @@ class KnowledgeBase:
 
     def catalog(self) -> DataFrame:
         """One row per document."""
-        return self.store.read(CATALOG).drop("error")
+        return self.store.read(CATALOG).select(DOCUMENT_CATALOG.names)
 
     def vectors(self) -> DataFrame:
         """One row per chunk, under a point_id that follows from its chunk_id."""
@@ -102,12 +102,18 @@ class KnowledgeBase:
     def index(self, documents: DataFrame) -> list[Change]:
         """Extract, chunk and embed stored rows shaped like the inbox; returns the changes that put them in force.
 
-        These swap all of a document's vectors and set its status and chunk_count. A document that fails at any step
-        ends 'failed' without vectors, and does not hold up the others.
+        These swap all of a document's vectors and set its status and chunk_count. A document whose file is unreadable
+        or refused ends 'failed' without vectors, and does not hold up the others. An outage of the model raises.
         """
+        return self.index_texts(self.read_files(documents))
+
+    def read_files(self, documents: DataFrame) -> DataFrame:
+        """Replace the file_bytes of stored rows by their `text` or an `error`. The page reader sees each PDF once."""
         texts = extract_text(documents, self.page_reader)
-        if self.page_reader is not None:
-            texts = materialize(texts)
+        return texts if self.page_reader is None else materialize(texts)
+
+    def index_texts(self, texts: DataFrame) -> list[Change]:
+        """`index` for the result of `read_files`."""
         payload = texts.where("error IS NULL").selectExpr("id AS doc_id", "filename", "language", "doc_type", "text")
         path, vectors = self._stage_vectors(chunk_texts(payload, self.splitter))
 
@@ -122,7 +128,7 @@ class KnowledgeBase:
         )
         changes = [
             upsert(CATALOG, finished.select(SCHEMAS[CATALOG].names), "id"),
-            delete(VECTORS, documents.selectExpr("id AS doc_id")),
+            delete(VECTORS, texts.selectExpr("id AS doc_id")),
             upsert(VECTORS, path, "chunk_id"),
         ]
         partly_embedded = vectors.where("error IS NOT NULL").select("doc_id")

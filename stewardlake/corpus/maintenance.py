@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.corpus.catalog import chunk_counts, get_documents
+from stewardlake.corpus.catalog import chunk_counts, get_documents, with_stored_chunks
 from stewardlake.corpus.knowledge_base import CATALOG, INBOX, REQUEST_LOG, SCHEMAS, VECTORS, KnowledgeBase
 from stewardlake.corpus.validation import REQUEST_ORDER, validate_requests
 from stewardlake.functions.text import non_empty
 from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.keys import first_per_key, last_known
 from stewardlake.operators.salting import hot_keys
+from stewardlake.schemas import DOCUMENT_CATALOG
 from stewardlake.session import materialize, temporary_scratch
-from stewardlake.sources.store import Change, append, delete, replace
+from stewardlake.sources.store import Change, append, delete, replace, upsert
 
 REQUEST_KEY = ["request_id", "doc_id"]
 
 # The fields that an update leaves as they are when it sends null or empty text for them.
 OPTIONAL_FIELDS = ("title", "language", "doc_type")
 
+NO_FILE = "The document's file is not among the requests"
+
 
 def ingest_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
     """Take in each new document's first valid upload; returns the catalog rows of the documents processed."""
@@ -41,7 +44,7 @@ def register_uploads(base: KnowledgeBase, requests: DataFrame) -> None:
         pending = pending_documents(first)
         base.store.commit(
             _log(uploads.join(chosen, REQUEST_KEY, "left"), refused=F.col("is_first").isNull(), reason="exists"),
-            append(CATALOG, pending.drop("request_id", "is_pdf")),
+            append(CATALOG, pending.drop("is_pdf")),
             append(INBOX, with_files(pending, requests)),
         )
 
@@ -51,7 +54,7 @@ def finish_pending(base: KnowledgeBase) -> DataFrame:
     documents = base.store.read(INBOX).join(base.catalog().where("status = 'pending'"), "id", "left_semi")
     with temporary_scratch(base.spark):
         base.store.commit(*base.index(documents), replace(INBOX, None))
-    return base.store.read_last_written(CATALOG).drop("error")
+    return base.store.read_last_written(CATALOG).select(DOCUMENT_CATALOG.names)
 
 
 def update_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def update_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
         revised = revised_documents(net, base.catalog(), version=F.col("stored.version") + F.col("request_count"))
         documents = materialize(with_files(revised, requests))
         base.store.commit(*base.index(documents), _log(updates, refused=~F.col("found"), reason="not_found"))
-    return base.store.read_last_written(CATALOG).drop("error")
+    return base.store.read_last_written(CATALOG).select(DOCUMENT_CATALOG.names)
 
 
 def delete_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
@@ -92,6 +95,31 @@ def delete_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
     )
 
 
+def retry_documents(base: KnowledgeBase, requests: DataFrame) -> DataFrame:
+    """Process the pending and failed documents again, from the files in the `requests` that last changed them.
+
+    Returns (id, outcome, version, status, chunk_count, stored_chunks), read back. The outcome is 'recovered',
+    'no_file', 'unreadable', or 'refused' if the model refuses a chunk. Without a readable file a document keeps its
+    row and its vectors, and `KnowledgeBase.failures` has the reason. No version changes.
+    """
+    stored = base.store.read(CATALOG)
+    unfinished = stored.where("status IN ('pending', 'failed')").drop("error")
+    files = validate_requests(requests).selectExpr("doc_id AS id", "request_id", "is_pdf", "file_bytes")
+    key = ["id", "request_id"]
+    texts = base.read_files(materialize(unfinished.join(files, key).dropDuplicates(key)))
+    without_file = unfinished.join(texts, "id", "left_anti").withColumn("error", F.lit(NO_FILE))
+    stuck = texts.where("error IS NOT NULL").select(stored.columns).unionByName(without_file)
+    base.store.commit(upsert(CATALOG, stuck, "id"), *base.index_texts(texts.where("error IS NULL")))
+
+    outcome = """
+        CASE WHEN is_readable IS NULL THEN 'no_file' WHEN NOT is_readable THEN 'unreadable'
+             WHEN status = 'ingested' THEN 'recovered' ELSE 'refused' END AS outcome
+    """
+    tried = unfinished.select("id").join(texts.selectExpr("id", "error IS NULL AS is_readable"), "id", "left")
+    after = with_stored_chunks(base.catalog().join(tried, "id"), base.vectors())
+    return after.selectExpr("id", outcome, "version", "status", "chunk_count", "stored_chunks")
+
+
 def removals(documents: DataFrame) -> list[Change]:
     """The changes that take the documents with these doc_id values out of the knowledge base."""
     ids = documents.selectExpr("doc_id AS id")
@@ -100,7 +128,7 @@ def removals(documents: DataFrame) -> list[Change]:
 
 def pending_documents(uploads: DataFrame) -> DataFrame:
     """The catalog row that each validated upload starts with, and its request_id and is_pdf."""
-    return _pending_rows(uploads.selectExpr("*", "1 AS version", "requested_at AS created_at"))
+    return pending_rows(uploads.selectExpr("*", "1 AS version", "requested_at AS created_at"))
 
 
 def net_requests(applied: DataFrame, *aggregates: Column) -> DataFrame:
@@ -127,7 +155,7 @@ def revised_documents(net: DataFrame, catalog: DataFrame, version: Column) -> Da
     """
     stored = catalog.selectExpr("id AS doc_id", "struct(*) AS stored")
     inherited = {name: F.coalesce(name, f"stored.{name}") for name in (*OPTIONAL_FIELDS, "created_at")}
-    return _pending_rows(net.join(stored, "doc_id", "left").withColumns({**inherited, "version": version.cast("int")}))
+    return pending_rows(net.join(stored, "doc_id", "left").withColumns({**inherited, "version": version.cast("int")}))
 
 
 def with_files(documents: DataFrame, requests: DataFrame) -> DataFrame:
@@ -136,7 +164,8 @@ def with_files(documents: DataFrame, requests: DataFrame) -> DataFrame:
     return documents.join(files, ["id", "request_id"])
 
 
-def _pending_rows(requests: DataFrame) -> DataFrame:
+def pending_rows(requests: DataFrame) -> DataFrame:
+    """The pending catalog rows of validated requests that have been given a version and created_at."""
     return requests.selectExpr(
         "doc_id AS id",
         "filename",

@@ -1,46 +1,43 @@
-"""Page readers: functions from a PDF's bytes to the text of its pages, which raise for a file they cannot read."""
+"""Page readers: functions from a PDF's bytes to the text of its pages, which raise for a file they cannot read.
+
+Reading PDFs is the work of a PDF library, which the caller chooses. No job picks a reader by what is installed.
+"""
 
 from __future__ import annotations
 
 import io
 import re
-import zlib
 from collections.abc import Callable, Sequence
-from importlib.util import find_spec
 
 PageReader = Callable[[bytes], Sequence[str]]
 
-_STREAM = re.compile(rb"\bobj\s*(<<(?:(?!endobj).)*?>>)\s*stream\r?\n(.*?)endstream", re.DOTALL)
-_STRING_OR_NEW_LINE = re.compile(r"\(((?:[^()\\]|\\.)*)\)|T\*|T[dD]\b", re.DOTALL)
-_ESCAPE = re.compile(r"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
-_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": ""}
-
-
-def best_page_reader() -> PageReader:
-    """pypdf where it is installed, which must then be so on the executors too; else the reader for simple files."""
-    return read_pages_with_pypdf if find_spec("pypdf") else read_simple_pages
+_PLAIN_PAGE = re.compile(
+    r"\s*BT /\w+ [\d.]+ Tf [\d.]+ TL [\d.]+ [\d.]+ Td\s+((?:\([ -'*-\[\]-~]*\) Tj T\*\s+)*)ET\s*", re.ASCII
+)
+# What makes a file's text differ from the bytes in its page streams, or adds text from elsewhere.
+_BEYOND_PLAIN = re.compile(r"/(?:Encrypt|Filter|Encoding|ToUnicode|XObject|Annots|Prev)\b")
 
 
 def read_pages_with_pypdf(content: bytes) -> list[str]:
-    """Read any PDF with the optional pypdf package."""
+    """Read any PDF with the optional pypdf package, which must be installed on the executors."""
     from pypdf import PdfReader
 
     return [page.extract_text() or "" for page in PdfReader(io.BytesIO(content)).pages]
 
 
-def read_simple_pages(content: bytes) -> list[str]:
-    """Read a PDF that has one plain or deflated stream of Latin text per page, in page order."""
-    if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
+def read_plain_pages(content: bytes) -> list[str]:
+    """An offline stand-in for trying things out: it reads one uncompressed column of ASCII lines per page.
+
+    Every byte of every page must fit that layout. Any other file is refused, so none is ever read in part.
+    """
+    text = content.decode("latin-1")
+    if not text.startswith("%PDF-") or not text.rstrip().endswith("%%EOF"):
         raise ValueError("Not a complete PDF file")
-    if b"/Encrypt" in content or b"/ToUnicode" in content:
+    streams = dict(re.findall(r"(?s)(?<!\d)(\d+) 0 obj\s*<<[^<>]*>>\s*stream\r?\n(.*?)endstream", text))
+    stream_of_page = dict(re.findall(r"(?<!\d)(\d+) 0 obj\s*<< /Type /Page .*?/Contents (\d+) 0 R", text))
+    page_lists = re.findall(r"/Kids \[([\d R]*)\]", text)
+    numbers = re.findall(r"(\d+) 0 R", "".join(page_lists))
+    pages = [_PLAIN_PAGE.fullmatch(streams.get(stream_of_page.get(number), "")) for number in numbers]
+    if len(page_lists) != 1 or not all(pages) or _BEYOND_PLAIN.search(text):
         raise ValueError("This PDF needs a full page reader")
-    streams = (zlib.decompress(data) if b"/FlateDecode" in info else data for info, data in _STREAM.findall(content))
-    return [_shown_text(stream.decode("latin-1")) for stream in streams if re.search(rb"\bBT\b", stream)]
-
-
-def _shown_text(operators: str) -> str:
-    def unescape(escape: re.Match) -> str:
-        return chr(int(escape[1], 8)) if escape[1] else _CONTROL_ESCAPES.get(escape[2], escape[2])
-
-    pieces = ("\n" if m[1] is None else _ESCAPE.sub(unescape, m[1]) for m in _STRING_OR_NEW_LINE.finditer(operators))
-    return "".join(pieces).strip("\n")
+    return ["\n".join(re.findall(r"\((.*?)\)", page[1])) for page in pages]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardlake.corpus import catalog, maintenance
+from stewardlake.corpus import catalog, history, maintenance
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.corpus.extraction import chunk_texts, extract_text
 from stewardlake.corpus.knowledge_base import KnowledgeBase
-from stewardlake.corpus.pdf import PageReader, best_page_reader
+from stewardlake.corpus.pdf import PageReader, read_plain_pages
 from stewardlake.corpus.replay import replay_requests
 from stewardlake.corpus.validation import FILE_REQUESTS, PDF_SUFFIX, REQUEST_ORDER, TEXT_SUFFIXES, validate_requests
 from stewardlake.functions.text import file_suffix
@@ -44,9 +44,9 @@ def extract_document_text(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("request_id", "doc_id", "text", F.length("text").alias("char_count"))
 
 
-def extract_pdf_text(spark: SparkSession, folder: str, page_reader: PageReader | None = None) -> DataFrame:
+def extract_pdf_text(spark: SparkSession, folder: str, page_reader: PageReader = read_plain_pages) -> DataFrame:
     """The text of every PDF sent in, with status 'extracted', or status 'failed' and the reader's error."""
-    texts = extract_text(_files(spark, folder, PDF_SUFFIX), page_reader or best_page_reader())
+    texts = extract_text(_files(spark, folder, PDF_SUFFIX), page_reader)
     status = "if(error IS NULL, 'extracted', 'failed') AS status"
     return texts.selectExpr("request_id", "doc_id", status, "text", "length(text) AS char_count", "error")
 
@@ -64,7 +64,9 @@ def embed_text(spark: SparkSession, folder: str, embedder: Embedder = Embedder()
     questions = tables["questions"].selectExpr("'question' AS source", "string(question_id)", "question").distinct()
     embedded = embedder.embed(spread_by(chunks.union(questions), "item_id"), "text")
     store = Store(spark, scratch_folder(spark, "embeddings"))
-    store.commit(replace("embeddings", embedded.drop("text")))
+    refusal = F.raise_error(F.concat(F.lit("The model refuses "), "item_id", F.lit(": "), "error"))
+    embedding = F.when(F.col("error").isNull(), F.col("embedding")).otherwise(refusal)
+    store.commit(replace("embeddings", embedded.select("source", "item_id", embedding.alias("embedding"))))
     return store.read("embeddings").selectExpr("source", "item_id", "array_size(embedding) AS dimensions", "embedding")
 
 
@@ -105,6 +107,17 @@ def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.delete_documents(open_knowledge_base(tables), tables["document_requests"])
 
 
+def retry_failed_documents(
+    spark: SparkSession, folder: str, page_reader: PageReader = read_plain_pages, embedder: Embedder = Embedder()
+) -> DataFrame:
+    """Serve all requests without a PDF reader, then process the unfinished documents again with one."""
+    tables = Tables(spark, folder)
+    base = open_knowledge_base(tables)
+    history.apply_requests(base, tables["document_requests"])
+    equipped = KnowledgeBase(spark, base.store.folder.path, page_reader, embedder)
+    return maintenance.retry_documents(equipped, tables["document_requests"])
+
+
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalog, most recently updated first."""
     return catalog.list_documents(Tables(spark, folder)["document_catalog"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -20,6 +21,9 @@ HIDDEN_ELEMENTS = ("script", "style", "nav", "footer")
 
 PAGE = struct(title=TEXT, text=TEXT, links=ArrayType(struct(target=TEXT, link_count=INT)))
 
+# Decimal references too long for Python to convert. Eight digits that start with no zero are out of range already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def parse_page(body: Column, url: Column, base_url: Column) -> Column:
     """The struct (title, text, links) of a UTF-8 page, or null without a body.
@@ -38,13 +42,10 @@ def parse_page(body: Column, url: Column, base_url: Column) -> Column:
 
 
 def read_page(body: bytes, url: str, base_url: str) -> dict:
-    """One page's title, text and links. Markup that the parser gives up on ends the page, not the job."""
+    """One page's title, text and links. A construct that the parser does not know is skipped like a comment."""
     reader = _PageReader()
-    try:
-        reader.feed(body.decode("utf-8", "replace"))
-        reader.close()
-    except (AssertionError, ValueError):
-        pass
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", body.decode("utf-8", "replace")))
+    reader.close()
     reader.end_run()
     targets = Counter(resolve_link(url, href) for href in reader.hrefs)
     links = [link for link in targets.items() if link[0].startswith(base_url)]
@@ -83,6 +84,12 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._pieces.append(data)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers end any section but a closed CDATA at the next '>'; the standard parser gives up on the page."""
+        if self.rawdata.startswith("<![CDATA[", i) and (end := super().parse_marked_section(i, report)) >= 0:
+            return end
+        return self.parse_bogus_comment(i)
+
     def end_run(self, _markup: str = "") -> None:
         """Close the current run of text, which the parser may have delivered in several pieces."""
         run = "".join(self._pieces)

@@ -11,19 +11,32 @@ from pyspark.sql import functions as F
 
 from stewardlake.corpus.catalog import with_stored_chunks
 from stewardlake.corpus.knowledge_base import KnowledgeBase
-from stewardlake.corpus.maintenance import ingest_documents, update_documents
+from stewardlake.corpus.maintenance import pending_rows, removals, with_files
+from stewardlake.corpus.validation import validate_requests
 from stewardlake.functions.identifiers import uuid5
 from stewardlake.operators.reachability import shortest_depths
+from stewardlake.schemas import TEXT, struct
 from stewardlake.session import materialize
 from stewardlake.site.pages import PAGE_KEY, latest_fetches, page_documents, page_links, parse_fetches
+from stewardlake.sources.store import delete, upsert
 
 log = logging.getLogger(__name__)
 
+# The pages that the knowledge base holds, each with a digest of its title, document type and content.
+CRAWLED_PAGES = "crawled_pages"
+
+_DESCRIPTION = ("filename", "title", "language", "doc_type")
+
 
 class Crawl(NamedTuple):
-    """Each reached page or PDF with its doc_id, status and chunk_count, and the URLs visited, dead links included."""
+    """What a crawl found and did, as read back.
+
+    `documents` has each reached page or PDF with its doc_id, status and chunk_count. `changes` has each page that was
+    or is stored, with its `action`: added, updated, removed or unchanged. `visited_urls` includes dead links.
+    """
 
     documents: DataFrame
+    changes: DataFrame
     visited_urls: int
 
 
@@ -43,34 +56,75 @@ def reachable_pages(fetches: DataFrame) -> DataFrame:
 
 
 def crawl_and_ingest(fetches: DataFrame, base: KnowledgeBase) -> Crawl:
-    """Ingest the latest fetch of every reachable page and PDF, parsing each page once.
+    """Bring the knowledge base in line with the latest fetch of every reachable page and PDF, in one commit.
 
-    A document's id derives from its URL. Crawling again therefore adds no second copy: a page that has been fetched
-    since becomes a new version of its document, and the others are left alone.
+    A document's id derives from its URL. A page whose title, type or visible content has changed becomes a new version,
+    and only new and changed pages are embedded. A stored page that the crawl of its site no longer yields is removed,
+    so `fetches` must cover a site in full; sites that it lacks are left alone. Crawling again changes nothing.
     """
+    base.store.create({CRAWLED_PAGES: struct(doc_id=TEXT, base_url=TEXT, url=TEXT, digest=TEXT)})
     pages = materialize(parse_fetches(latest_fetches(fetches)))
     reached = materialize(reachable_urls(pages))
-    described = ["filename", "title", "language", "doc_type"]
-    documents = page_documents(pages.join(reached, list(PAGE_KEY), "left_semi")).withColumn(
-        "doc_id", uuid5(F.to_json(F.array(*PAGE_KEY)), uuid.NAMESPACE_URL)
+    uploads = _as_uploads(page_documents(pages.join(reached, list(PAGE_KEY), "left_semi")))
+    compared = materialize(_compared(uploads.where("reject_reason IS NULL"), reached.where("depth = 0"), base))
+
+    changed, removed = compared.where("action IN ('added', 'updated')"), compared.where("action = 'removed'")
+    if not compared.where("action != 'unchanged'").isEmpty():
+        base.store.commit(
+            *removals(removed),
+            *base.index(materialize(with_files(pending_rows(changed), uploads))),
+            delete(CRAWLED_PAGES, removed.select("doc_id")),
+            upsert(CRAWLED_PAGES, changed.select("doc_id", *PAGE_KEY, "digest"), "doc_id"),
+        )
+
+    stored = with_stored_chunks(base.catalog(), base.vectors()).selectExpr("id AS doc_id", "struct(*) AS stored")
+    documents = uploads.join(stored, "doc_id", "left").selectExpr(
+        *PAGE_KEY,
+        "stored.id AS doc_id",
+        *_DESCRIPTION,
+        "coalesce(stored.status, 'rejected') AS status",
+        "int(coalesce(stored.stored_chunks, 0)) AS chunk_count",
     )
-    requests = documents.selectExpr(
-        "fetch_id AS request_id", "fetched_at AS requested_at", "doc_id", *described, "is_pdf", "file_bytes"
+    changes = compared.join(stored, "doc_id", "left").selectExpr(
+        *PAGE_KEY,
+        "action",
+        *(f"stored.{name}" for name in ("version", "title", "status")),
+        "coalesce(stored.stored_chunks, 0) AS stored_chunks",
     )
+    crawl = Crawl(documents, changes, reached.count())
+    log.info("The crawl visited %d URLs", crawl.visited_urls)
+    return crawl
 
-    known = base.catalog().selectExpr("id AS doc_id")
-    if not known.isEmpty():
-        update_documents(base, requests.join(known, "doc_id", "left_semi").withColumn("request_type", F.lit("update")))
-    ingest_documents(base, requests.join(known, "doc_id", "left_anti").withColumn("request_type", F.lit("upload")))
 
-    stored = with_stored_chunks(base.catalog().select("id", "status"), base.vectors())
-    outcome = documents.join(stored, F.col("doc_id") == F.col("id"), "left").selectExpr(
+def _as_uploads(documents: DataFrame) -> DataFrame:
+    content = F.concat(F.to_json(F.array("title", "doc_type")).cast("binary"), "file_bytes")
+    uploads = documents.select(
+        uuid5(F.to_json(F.array(*PAGE_KEY)), uuid.NAMESPACE_URL).alias("doc_id"),
+        F.col("fetch_id").alias("request_id"),
+        F.col("fetched_at").alias("requested_at"),
+        F.lit("upload").alias("request_type"),
+        F.sha2(content, 256).alias("digest"),
         *PAGE_KEY,
-        "id AS doc_id",
-        *described,
-        "coalesce(status, 'rejected') AS status",
-        "int(coalesce(stored_chunks, 0)) AS chunk_count",
+        *_DESCRIPTION,
+        "is_pdf",
+        "file_bytes",
+    )
+    return validate_requests(uploads)
+
+
+def _compared(uploads: DataFrame, sites: DataFrame, base: KnowledgeBase) -> DataFrame:
+    """The crawled and the stored pages of the sites, without files, with the `action` and the version it leads to."""
+    listed = base.store.read(CRAWLED_PAGES, sites.select("base_url")).withColumnRenamed("digest", "stored_digest")
+    catalog = base.catalog().selectExpr("id AS doc_id", "version", "created_at")
+    action = """
+        CASE WHEN digest IS NULL THEN 'removed' WHEN version IS NULL THEN 'added'
+             WHEN digest = stored_digest THEN 'unchanged' ELSE 'updated' END
+    """
+    both = uploads.drop("file_bytes").join(listed, ["doc_id", *PAGE_KEY], "full").join(catalog, "doc_id", "left")
+    return both.withColumns(
+        {
+            "action": F.expr(action),
+            "version": F.expr("coalesce(version, 0) + 1"),
+            "created_at": F.coalesce("created_at", "requested_at"),
+        }
     )
-    crawl = Crawl(outcome, reached.count())
-    log.info("The crawl visited %d URLs", crawl.visited_urls)
-    return crawl

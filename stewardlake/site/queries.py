@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.corpus.knowledge_base import KnowledgeBase
@@ -9,6 +11,8 @@ from stewardlake.session import scratch_folder
 from stewardlake.site import crawl, pages
 from stewardlake.sources.tables import Tables
 
+FIRST_CRAWL_END = datetime(2026, 4, 8)
+
 
 def page_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each fetched page's links within its site, as absolute URLs."""
@@ -42,5 +46,13 @@ def crawl_and_ingest_site(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl_and_ingest(Tables(spark, folder)["site_pages"], base).documents
 
 
+def refresh_site_documents(spark: SparkSession, folder: str, first_crawl_end: datetime = FIRST_CRAWL_END) -> DataFrame:
+    """Ingest the earlier fetches, then refresh from all of them; returns what that did to each page."""
+    base = KnowledgeBase(spark, scratch_folder(spark, "knowledge-base"))
+    fetches = Tables(spark, folder)["site_pages"]
+    crawl.crawl_and_ingest(fetches.where(f"fetched_at < TIMESTAMP_NTZ '{first_crawl_end}'"), base)
+    return crawl.crawl_and_ingest(fetches, base).changes
+
+
 def _every_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return pages.parse_fetches(Tables(spark, folder)["site_pages"].dropDuplicates(["fetch_id"]))

@@ -2,53 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stewardlake.corpus.knowledge_base import REQUEST_LOG, SCHEMAS, KnowledgeBase
-from stewardlake.corpus.maintenance import REQUEST_KEY, net_requests, removals, revised_documents, with_files
-from stewardlake.corpus.replay import replay_requests
-from stewardlake.corpus.validation import validate_requests
-from stewardlake.session import materialize
-from stewardlake.sources.store import Change, Step, append, replace
+from stewardlake.corpus.history import begin_history, replayed_changes
+from stewardlake.corpus.knowledge_base import KnowledgeBase
 from stewardlake.streaming.runtime import StoreStream
 
-# The catalog as the stream found it, and every valid upload, update and delete since, with its file.
-STARTING_CATALOG = "starting_catalog"
-REQUEST_HISTORY = "request_history"
-
 
 def document_stream(requests: DataFrame, base: KnowledgeBase) -> StoreStream:
     """Apply requests in the order in which they were made, whatever the order in which they arrive.
 
-    A late request can change what later ones meant: an update may turn out to follow a delete. So the documents that
-    a batch touches are replayed from their whole history, and only each one's final file is processed. Once the
-    stream has started, it must be the only writer of the knowledge base.
+    While the stream runs, it must be the only writer of the knowledge base.
     """
-    store = base.store
-    checked = validate_requests(requests).drop("suffix", "size_bytes")
-    store.create({REQUEST_HISTORY: checked.schema})
-    store.commit(replace(STARTING_CATALOG, base.catalog()), step=Step(STARTING_CATALOG))
-
-    def changes_for(batch: DataFrame) -> list[Change]:
-        resent = store.read(REQUEST_LOG, batch.select(REQUEST_KEY))
-        arrived = materialize(batch.dropDuplicates(REQUEST_KEY).join(resent, REQUEST_KEY, "left_anti"))
-        writes = arrived.where("reject_reason IS NULL AND request_type != 'get'")
-        earlier = store.read(REQUEST_HISTORY, writes.select("doc_id")).withColumn("is_new", F.lit(False))
-        history = earlier.unionByName(writes.withColumn("is_new", F.lit(True))).drop("file_bytes")
-        start = store.read(STARTING_CATALOG, writes.selectExpr("doc_id AS id"))
-
-        applied = replay_requests(history, start).where("outcome IN ('created', 'updated', 'deleted')")
-        # A document on which none of the new requests has any effect stays as it is, and is not embedded again.
-        net = materialize(net_requests(applied, F.bool_or("is_new").alias("is_changed")).where("is_changed"))
-        present = net.where("request_type != 'delete'")
-        last_files = store.read(REQUEST_HISTORY).unionByName(writes).join(present, REQUEST_KEY, "left_semi")
-        documents = with_files(revised_documents(present, start, F.col("version_after")), last_files)
-        return [
-            append(REQUEST_LOG, arrived.select(SCHEMAS[REQUEST_LOG].names)),
-            append(REQUEST_HISTORY, writes),
-            *removals(net.where("request_type = 'delete'")),
-            *base.index(materialize(documents)),
-        ]
-
-    return StoreStream("document_requests", checked, store, changes_for)
+    return StoreStream("document_requests", begin_history(base, requests), base.store, partial(replayed_changes, base))

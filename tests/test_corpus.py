@@ -1,6 +1,5 @@
 """Maintaining the knowledge base: failures stay contained, and restarts apply nothing twice."""
 
-import zlib
 from datetime import datetime
 
 import numpy as np
@@ -10,18 +9,31 @@ from stewardlake.corpus import queries
 from stewardlake.corpus.catalog import audit_corpus
 from stewardlake.corpus.embedding import Embedder, hashed_words
 from stewardlake.corpus.knowledge_base import KnowledgeBase
-from stewardlake.corpus.maintenance import delete_documents, ingest_documents, register_uploads, update_documents
-from stewardlake.corpus.pdf import read_simple_pages
+from stewardlake.corpus.maintenance import (
+    delete_documents,
+    ingest_documents,
+    register_uploads,
+    retry_documents,
+    update_documents,
+)
+from stewardlake.corpus.pdf import read_plain_pages
+from tests import brute_force
 from tests.support import Stopped, frame, read_records, records, stopping_before_commit, tuples, write_tables
 
 THREE_CHUNKS = b"x" * 1000
 
 
 def pdf(*pages: bytes) -> bytes:
-    """A minimal PDF, made up for the tests, with one deflated content stream per page."""
-    streams = (zlib.compress(b"BT 20 800 Td " + page + b" ET") for page in pages)
-    objects = (b"%d 0 obj\n<< /Filter /FlateDecode >>\nstream\n%b\nendstream\nendobj\n" % s for s in enumerate(streams))
-    return b"%PDF-1.4\n" + b"".join(objects) + b"%%EOF\n"
+    """A minimal PDF, made up for the tests, whose objects stand in the reverse order of its pages."""
+    page = b"%d 0 obj\n<< /Type /Page /Contents %d 0 R >>\nendobj\n"
+    stream = b"%d 0 obj\n<< /Length 0 >>\nstream\nBT /F1 6 Tf 9 TL 20 800 Td %b ET\nendstream\nendobj\n"
+    objects = [page % (100 + n, 200 + n) + stream % (200 + n, content) for n, content in enumerate(pages)]
+    kids = b" ".join(b"%d 0 R" % (100 + n) for n in range(len(pages)))
+    return b"%PDF-1.4\n1 0 obj\n<< /Kids [" + kids + b"] >>\nendobj\n" + b"".join(reversed(objects)) + b"%%EOF\n"
+
+
+def timing_out(texts):
+    raise TimeoutError("the model is slow")
 
 
 def call(number, request_type, doc_id, file_bytes=THREE_CHUNKS, **fields):
@@ -42,7 +54,7 @@ def base(spark, tmp_path):
             raise ValueError("refused")
         return [[len(text), 1] for text in texts]
 
-    return KnowledgeBase(spark, str(tmp_path), read_simple_pages, Embedder(picky_model, dimensions=2))
+    return KnowledgeBase(spark, str(tmp_path), read_plain_pages, Embedder(picky_model, 2, refusals=(ValueError,)))
 
 
 def test_a_document_that_fails_does_not_stop_the_others(base, requests):
@@ -50,8 +62,8 @@ def test_a_document_that_fails_does_not_stop_the_others(base, requests):
         call(1, "upload", "text"),
         call(2, "upload", "text", b"too late"),
         call(3, "upload", "blank", b" \n"),
-        call(4, "upload", "pdf", pdf(b"(one) Tj", b"(two) Tj"), filename="a.PDF", language="fr"),
-        call(5, "upload", "cut off", pdf(b"(one) Tj")[:-9], filename="b.pdf"),
+        call(4, "upload", "pdf", pdf(b"(one) Tj T*", b"(two) Tj T*"), filename="a.PDF", language="fr"),
+        call(5, "upload", "cut off", pdf(b"(one) Tj T*")[:-9], filename="b.pdf"),
         call(6, "upload", "unembeddable", THREE_CHUNKS + b" poison"),
         call(7, "upload", "unsupported", filename="a.docx"),
     )
@@ -95,6 +107,42 @@ def test_an_outage_of_the_model_fails_the_job_and_no_document(spark, base, reque
     assert tuples(ingest_documents(base, uploads), "status", "chunk_count") == [("ingested", 3)]
 
 
+def test_a_timeout_during_an_update_keeps_the_old_vectors_for_the_rerun(spark, base, requests):
+    ingest_documents(base, requests(call(1, "upload", "a")))
+    update = requests(call(2, "update", "a", b"short"))
+    with pytest.raises(Exception, match="the model is slow"):
+        update_documents(KnowledgeBase(spark, base.store.folder.path, embedder=Embedder(timing_out)), update)
+    assert base.vectors().count() == 3
+    assert tuples(update_documents(base, update), "version", "status", "chunk_count") == [(2, "ingested", 1)]
+
+
+def test_failed_documents_recover_once_there_is_a_reader_and_a_model(spark, base, requests):
+    files = {"readable": pdf(b"(one) Tj T*"), "cut off": b"%PDF-", "lost": pdf(), "refused": pdf(b"(poison) Tj T*")}
+    uploads = requests(*(call(n, "upload", name, files[name], filename="a.pdf") for n, name in enumerate(files)))
+    ingest_documents(KnowledgeBase(spark, base.store.folder.path), uploads)
+    kept = uploads.where("doc_id != 'lost'")
+    with pytest.raises(Exception, match="the model is slow"):
+        retry_documents(KnowledgeBase(spark, base.store.folder.path, read_plain_pages, Embedder(timing_out)), kept)
+    assert tuples(retry_documents(base, kept)) == [
+        ("cut off", "unreadable", 1, "failed", 0, 0),
+        ("lost", "no_file", 1, "failed", 0, 0),
+        ("readable", "recovered", 1, "ingested", 1, 1),
+        ("refused", "refused", 1, "failed", 0, 0),
+    ]
+    assert dict(tuples(base.failures()))["cut off"] == "ValueError: Not a complete PDF file"
+
+
+def test_every_unfinished_sample_document_is_retried(spark, sample_folder):
+    before = {row["id"]: row for row in brute_force.catalog_after(sample_folder, "upload", "update", "delete")}
+    retried = records(queries.retry_failed_documents(spark, sample_folder))
+    assert sorted(row["id"] for row in retried) == sorted(key for key in before if before[key]["status"] != "ingested")
+    assert {row["outcome"] for row in retried} >= {"recovered", "no_file"}
+    for row in retried:
+        recovered = {"status": "ingested", "chunk_count": row["stored_chunks"], "stored_chunks": row["chunk_count"]}
+        expected = before[row["id"]] | (recovered if row.pop("outcome") == "recovered" else {})
+        assert row == {name: expected[name] for name in row}
+
+
 def test_an_update_is_validated_first_and_applied_once(base, requests):
     ingest_documents(base, requests(call(1, "upload", "a", language="fr"), call(2, "upload", "b")))
     updates = requests(
@@ -140,16 +188,28 @@ def test_vectors_are_upserted_all_or_nothing(spark, base):
 
 
 def test_pdf_text(spark, tmp_path):
-    files = [pdf(rb"( a \(b\) \351) Tj T* [(c) 5 (d)] TJ", b"", b"(e ) Tj"), pdf(), b"not a PDF"]
+    files = [pdf(b"( a) Tj T* (b) Tj T*", b"", b"(e ) Tj T*"), pdf(), b"not a PDF"]
     calls = [call(number, "upload", "d", content, filename="a.pdf") for number, content in enumerate(files)]
     folder = write_tables(tmp_path, document_requests=[*calls, calls[0], call(9, "upload", "d")])
-    assert tuples(queries.extract_pdf_text(spark, folder, read_simple_pages), "request_id", "status", "text") == [
-        (0, "extracted", "a (b) é\ncd\n\n\n\ne"),
+    assert tuples(queries.extract_pdf_text(spark, folder, read_plain_pages), "request_id", "status", "text") == [
+        (0, "extracted", "a\nb\n\n\n\ne"),
         (1, "extracted", ""),
         (2, "failed", None),
     ]
 
 
+@pytest.mark.parametrize("page", [b"(5 mg (not 50) daily) Tj T*", b"<4869> Tj T*", rb"(\351) Tj T*", b"[(a) 5 (b)] TJ"])
+def test_the_stand_in_reader_refuses_what_it_cannot_read_in_full(page):
+    with pytest.raises(ValueError, match="needs a full page reader"):
+        read_plain_pages(pdf(b"(fine) Tj T*", page))
+
+
+@pytest.mark.parametrize("refusals", [(), (TimeoutError,)])
+def test_embedding_anew_never_leaves_a_text_without_a_vector(spark, awkward_folder, refusals):
+    with pytest.raises(Exception, match="the model is slow"):
+        queries.embed_text(spark, awkward_folder, Embedder(timing_out, refusals=refusals))
+
+
 def test_a_vector_depends_on_its_text_alone(spark, awkward_folder):
     texts = {("chunk", row["chunk_id"]): row["text"] for row in read_records(awkward_folder, "chunk_vectors")}
     for row in read_records(awkward_folder, "questions"):
@@ -172,5 +232,5 @@ def test_the_model_gets_bounded_batches_and_its_output_is_checked(spark):
     texts = spark.range(10, numPartitions=1).selectExpr("string(id) AS text")
     sizes = Embedder(lambda batch: [[len(batch)]] * len(batch), dimensions=1, batch_size=4).embed(texts, "text")
     assert tuples(sizes, "embedding") == [([2],)] * 2 + [([4],)] * 8
-    too_short = Embedder(lambda batch: [[1.0]] * len(batch)).embed(texts, "text").first()
-    assert too_short.embedding is None and "768 finite numbers" in too_short.error
+    with pytest.raises(Exception, match="768 finite numbers"):
+        Embedder(lambda batch: [[1.0]] * len(batch)).embed(texts, "text").first()

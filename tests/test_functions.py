@@ -147,6 +147,13 @@ def test_no_markup_fails_the_job(pieces):
     read_page(b"".join(pieces), "https://s.example", "https://s.example")
 
 
+@pytest.mark.parametrize("scrap", [b"<![foo]>", b"<![ x>", b"<![if x>", b"<![CDATA[ a > b ]]>", b"&#" + b"9" * 5000])
+def test_the_page_goes_on_after_markup_that_the_parser_does_not_know(scrap):
+    page = read_page(b"<p>one</p>" + scrap + b"<p>two</p><a href='/x'>", "https://s.example", "https://s.example")
+    assert page["text"].replace("\N{REPLACEMENT CHARACTER}\n", "") == "one\ntwo"
+    assert page["links"] == [("https://s.example/x", 1)]
+
+
 def test_text_without_separators_is_cut_between_characters():
     letters = "".join(chr(0x4E00 + n) for n in range(1000))
     assert Splitter().split(letters) == [letters[:512], letters[462:974], letters[924:]]
@@ -174,6 +181,13 @@ def test_both_embedding_filters_agree(spark):
 
 
 def test_a_bad_item_fails_alone():
-    outcomes = list(call_in_batches(lambda batch: [6 // n for n in batch], [1, 0, 2, 3], batch_size=3))
+    outcomes = list(call_in_batches(lambda batch: [6 // n for n in batch], [1, 0, 2, 3], 3, (ZeroDivisionError,)))
     assert [outcome.result for outcome in outcomes] == [6, None, 3, 2]
     assert [bool(outcome.error) for outcome in outcomes] == [False, True, False, False]
+
+
+def test_a_model_that_is_down_is_called_only_once():
+    calls = []
+    with pytest.raises(ZeroDivisionError):
+        list(call_in_batches(lambda batch: calls.append(batch) or 1 / 0, [1, 2, 3], 3, refusals=(ValueError,)))
+    assert calls == [[1, 2, 3]]

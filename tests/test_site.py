@@ -6,7 +6,7 @@ import pytest
 
 from stewardlake.corpus.knowledge_base import KnowledgeBase
 from stewardlake.site.crawl import crawl_and_ingest
-from stewardlake.site.queries import crawl_and_ingest_site, page_text
+from stewardlake.site.queries import crawl_and_ingest_site, page_text, refresh_site_documents
 from tests import brute_force
 from tests.support import assert_same_rows, frame, records, tuples, write_tables
 
@@ -41,3 +41,31 @@ def test_crawling_again_versions_refetched_pages_and_copies_none(spark, tmp_path
     crawl_and_ingest(frame(spark, "site_pages", [*fetches, fetch(3, "/fr/a", "z" * 200)]), base)
     assert tuples(base.catalog(), "filename", "language", "version") == [("fr_a.txt", "fr", 2), ("index.txt", "en", 1)]
     assert tuples(base.vectors(), "text") == [("x" * 200,), ("z" * 200,)]
+
+
+def test_a_refresh_touches_only_what_changed(spark, tmp_path):
+    def home(number, *paths):
+        return fetch(number, "", "x" * 200 + "".join(f"<a href='{path}'></a>" for path in paths))
+
+    base = KnowledgeBase(spark, str(tmp_path))
+    other_site = fetch(9, "", "o" * 200) | dict.fromkeys(("base_url", "url"), "https://other.example")
+    first = [home(1, "/a", "/b"), fetch(2, "/a", "a" * 1000), fetch(3, "/b", "b" * 200)]
+    second = frame(spark, "site_pages", [*first, home(4, "/a", "/c"), fetch(5, "/a", "A" * 200), fetch(6, "/c", "c" * 200)])
+    crawl_and_ingest(frame(spark, "site_pages", [*first, other_site]), base)
+    assert tuples(crawl_and_ingest(second, base).changes, "url", "action", "version", "stored_chunks") == [
+        (SITE, "unchanged", 1, 1),
+        (f"{SITE}/a", "updated", 2, 1),
+        (f"{SITE}/b", "removed", None, 0),
+        (f"{SITE}/c", "added", 1, 1),
+    ]
+    assert base.store.read_last_written("vectors").count() == 2
+    version = base.store.version
+    crawl_and_ingest(second, base)
+    assert base.store.version == version and tuples(base.vectors(), "text") == [(letter * 200,) for letter in "Acox"]
+
+
+def test_a_refreshed_sample_equals_a_fresh_crawl(spark, sample_folder):
+    stored = [row for row in brute_force.crawl_and_ingest_site(sample_folder) if row["status"] != "rejected"]
+    present = refresh_site_documents(spark, sample_folder).where("action != 'removed'")
+    expected = sorted((row["base_url"], row["url"], row["title"], row["status"], row["chunk_count"]) for row in stored)
+    assert tuples(present, "base_url", "url", "title", "status", "stored_chunks") == expected
