@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from stewardlake.functions.cleaning import pseudonymize
 from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import broadcast_if_small
-from stewardlake.sources.landing import DATASETS, Landing, write_landing
+from stewardlake.sources.landing import DATASETS, Landing, read_landing, write_landing
 from stewardlake.sources.skew import Skew
-from stewardlake.sources.store import row_counts
+from stewardlake.sources.store import count_rows
 from stewardlake.sources.tables import code_list, subregions
 
 # The inquiry periods that make up the cohort.
@@ -132,8 +132,10 @@ def export_landing_zone(
     source: OperationalTables, folder: str, inquiries: Iterable[int] = COHORT_INQUIRIES
 ) -> DataFrame:
     """Write the cohort to a landing folder, in place of any earlier export; returns (dataset, row_count)."""
-    store = write_landing(extract_cohort(source, inquiries), folder)
-    return row_counts(store, [dataset.name for dataset in DATASETS.values()])
+    spark = source.surveys.sparkSession
+    write_landing(extract_cohort(source, inquiries), folder)
+    written = read_landing(spark, folder)
+    return count_rows(spark, {dataset.name: getattr(written, key) for key, dataset in DATASETS.items()})
 
 
 def _cohort_members(source: OperationalTables, cohort: DataFrame) -> DataFrame:

@@ -6,19 +6,20 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.plans.publishing import REPORTS, DailyReports
 from stewardlake.plans.replica import Replica
-from stewardlake.session import run_together
+from stewardlake.session import run_together, temporary_scratch
 from stewardlake.sources.formats import GZIPPED_JSON_LINES, JSON_LINES
-from stewardlake.sources.landing import read_landing
-from stewardlake.sources.store import Step, row_counts
+from stewardlake.sources.landing import Landing, read_landing
+from stewardlake.sources.store import Step, count_rows
 from stewardlake.warehouse.documents import TREATMENT_DOCUMENTS, offload_documents, open_collection
 from stewardlake.warehouse.loading import Warehouse
 from stewardlake.warehouse.schema import STAR
+from stewardlake.warehouse.star import with_shared_patient_join
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def run_daily_offload(
     strict: bool = False,
     gzip: bool = False,
 ) -> DataFrame:
-    """Run one day and return (stage, dataset, row_count) for everything written, as read back.
+    """Run one day and return (stage, dataset, row_count) for what the latest run of each stage wrote, as read back.
 
     Each stage records the date in the same commit as its rows. Starting a date again, after a stop at any point,
     therefore runs just the unfinished stages and appends nothing twice.
@@ -63,7 +64,7 @@ def run_daily_offload(
         strict: Fail on a row that does not fit the warehouse, and do not put it in the quarantine.
         gzip: Compress the documents and the replica, which as plain JSON are many times the size of the warehouse.
     """
-    landing = read_landing(spark, landing_folder)
+    files = read_landing(spark, landing_folder)
     step = Step(f"daily run {run_date:%Y%m%d}")
     json_format = GZIPPED_JSON_LINES if gzip else JSON_LINES
     warehouse = Warehouse(spark, outputs.warehouse)
@@ -71,11 +72,15 @@ def run_daily_offload(
     replica = Replica(spark, outputs.replica, json_format)
     reports = DailyReports(spark, outputs.reports, run_date)
 
+    @cache
+    def parse_landing() -> Landing:
+        return with_shared_patient_join(files.parsed_once())
+
     def load_warehouse() -> None:
-        warehouse.refresh(landing, code_lists, strict, step)
+        warehouse.refresh(parse_landing(), code_lists, strict, step)
 
     def append_documents() -> None:
-        offload_documents(landing, collection, step=step)
+        offload_documents(parse_landing(), collection, step=step)
 
     def append_replica() -> None:
         replica.copy_from(warehouse, max_rows=replica_rows, step=step)
@@ -84,19 +89,26 @@ def run_daily_offload(
         reports.publish(warehouse, step)
         reports.deliver(outputs.handover)
 
-    for stages in ([landing.skew.sample_all], [load_warehouse, append_documents], [append_replica, hand_over_reports]):
+    def run(*stages: Callable[[], object]) -> None:
         run_together(spark, lambda stage: _with_retries(stage, retries), stages)
 
+    with temporary_scratch(spark):
+        if not (warehouse.store.has_done(step) and collection.has_done(step)):
+            run(parse_landing)
+            run(load_warehouse, append_documents)
+        run(append_replica, hand_over_reports)
+
     written = {
-        "warehouse": row_counts(warehouse.store, list(STAR)),
-        "documents": row_counts(collection, [TREATMENT_DOCUMENTS]),
-        "replica": row_counts(replica.store, list(STAR)),
-        "reports": row_counts(reports.store, list(REPORTS)),
+        "warehouse": warehouse.read_all(),
+        "documents": {TREATMENT_DOCUMENTS: collection.read_last_written(TREATMENT_DOCUMENTS)},
+        "replica": {name: replica.store.read_last_written(name) for name in STAR},
+        "reports": {name: reports.read(name) for name in REPORTS},
     }
-    return reduce(DataFrame.union, (counts.selectExpr(f"'{stage}' AS stage", "*") for stage, counts in written.items()))
+    counts = (count_rows(spark, datasets).selectExpr(f"'{stage}' AS stage", "*") for stage, datasets in written.items())
+    return reduce(DataFrame.union, counts)
 
 
-def _with_retries(stage: Callable[[], None], retries: int) -> None:
+def _with_retries(stage: Callable[[], object], retries: int) -> object:
     for _ in range(retries):
         try:
             return stage()

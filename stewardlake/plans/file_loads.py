@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stewardlake.functions.cleaning import clamp_minimum
-from stewardlake.schemas import INT, TEXT, struct
+from stewardlake.schemas import DOUBLE, INT, LONG, TEXT, struct
 from stewardlake.session import run_together
 from stewardlake.sources.columnar_json import columnar_documents
 from stewardlake.sources.delimited import read_delimited
-from stewardlake.sources.formats import COMMA_DELIMITED, JSON_LINES
-from stewardlake.sources.store import Step, Store, append
+from stewardlake.sources.formats import COMMA_DELIMITED, JSON_LINES, FileFormat
+from stewardlake.sources.store import Step, Store, append, replace
 
 AMOUNTS = struct(id=TEXT, name=TEXT, amount=INT)
 MINIMUM_AMOUNT = 1500
 
+# Spark takes a field that is null in every record for text; this leaves such a field out.
+_JSON_WITH_VALUES = FileFormat("json", {**JSON_LINES.options, "dropFieldIfAllNull": "true"})
+
 
 class Loaded(NamedTuple):
     """The whole table after a load, and how many rows that load added."""
@@ -51,10 +54,60 @@ def load_clamped_csv(
 def load_json_inferred(path: str, store: Store, table: str) -> Loaded:
     """Append JSON lines to `table`, creating it with the schema inferred from all the records if it is new.
 
-    Whole numbers become 64-bit integers. Strings stay text, even where they look like dates or numbers.
+    Whole numbers become 64-bit integers. Strings stay text, even where they look like dates or numbers. A later file
+    may bring new fields, which are null in the earlier rows, and fractions for an integer field, which then becomes a
+    double. A load that would change any value is refused.
     """
-    records = JSON_LINES.read(store.spark, [path])
-    if not records.columns:
-        return Loaded(store.read(table) if table in store.tables() else records, 0)
-    store.commit(append(table, records))
+    spark, exists = store.spark, table in store.tables()
+    records = JSON_LINES.read(spark, [path])
+    if not exists and not records.columns:
+        return Loaded(records, 0)
+    if not exists:
+        store.commit(append(table, records))
+        return Loaded(store.read(table), store.read_last_written(table).count())
+
+    stored = store.read(table)
+    if any(dict(stored.dtypes).get(name, kind) != kind for name, kind in records.dtypes):
+        valued = _JSON_WITH_VALUES.read(spark, [path]).schema
+        only_null = [field for field in records.schema if field.name not in {*valued.names, *stored.columns}]
+        records = JSON_LINES.read(spark, [path], StructType([*valued, *only_null]))
+    schema = _common_type(stored.schema, records.schema, table)
+    changes = [append(table, _widened(records, schema), schema)]
+    if any(field.dataType != schema[field.name].dataType for field in stored.schema):
+        changes.insert(0, replace(table, _widened(stored, schema), schema))
+    store.commit(*changes)
     return Loaded(store.read(table), store.read_last_written(table).count())
+
+
+def _common_type(stored: DataType, arriving: DataType, name: str) -> DataType:
+    if stored == arriving:
+        return stored
+    if {stored, arriving} == {LONG, DOUBLE}:
+        return DOUBLE
+    if isinstance(stored, ArrayType) and isinstance(arriving, ArrayType):
+        return ArrayType(_common_type(stored.elementType, arriving.elementType, name))
+    if not (isinstance(stored, StructType) and isinstance(arriving, StructType)):
+        raise ValueError(f"{name} holds {stored.simpleString()} and cannot take {arriving.simpleString()}")
+    types = {field.name: field.dataType for field in stored}
+    for field in arriving:
+        types[field.name] = _common_type(types.get(field.name, field.dataType), field.dataType, f"{name}.{field.name}")
+    return StructType([StructField(*field) for field in types.items()])
+
+
+def _widened(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with the wider types of `schema`; the job fails on an integer that a double cannot hold exactly."""
+    wider = {field.name: schema[field.name].dataType for field in rows.schema}
+    return rows.select([_converted(rows[f"`{f.name}`"], f.dataType, wider[f.name]).alias(f.name) for f in rows.schema])
+
+
+def _converted(value: Column, own: DataType, wider: DataType) -> Column:
+    if own == wider:
+        return value
+    if isinstance(own, ArrayType):
+        return F.transform(value, lambda element: _converted(element, own.elementType, wider.elementType))
+    if isinstance(own, StructType):
+        known = {f.name: _converted(value[f.name], f.dataType, wider[f.name].dataType) for f in own}
+        fields = (known.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in wider)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    inexact = F.raise_error(F.concat(F.lit("A double cannot hold "), value.cast("string")))
+    return F.when(value.cast(wider).try_cast(own).eqNullSafe(value), value.cast(wider)).otherwise(inexact)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from functools import reduce
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.reports import daily
 from stewardlake.session import run_together
-from stewardlake.sources.filesystem import Folder
+from stewardlake.sources.filesystem import Folder, draft_name
 from stewardlake.sources.formats import COMMA_DELIMITED
 from stewardlake.sources.store import Step, Store, replace
 from stewardlake.warehouse.loading import Warehouse
@@ -28,42 +27,44 @@ REPORTS = {
 
 
 class DailyReports:
-    """One run date's reports, under FOLDER/YYYYMMDD. Other dates are never touched."""
+    """One run date's reports, each in one current edition at FOLDER/YYYYMMDD/REPORT. Other dates are never touched."""
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date) -> None:
         self.spark = spark
+        self.folder = folder
         self.day = f"{run_date:%Y%m%d}"
-        self.store = Store(spark, f"{folder}/{self.day}", COMMA_DELIMITED)
+        self.store = Store(spark, f"{folder}/_editions/{self.day}", COMMA_DELIMITED)
 
     def publish(self, warehouse: Warehouse, step: Step | None = None) -> None:
         """Compute the reports from the stored warehouse; together they replace any published for this date."""
-        if self.store.has_done(step):
-            return
-        tables = {table: warehouse.read_for_analysis(table) for table in {table for table, _ in REPORTS.values()}}
-        reports = run_together(self.spark, lambda report: report[1](tables[report[0]]), REPORTS.values())
-        self.store.commit(*map(replace, REPORTS, reports), step=step)
+        if not self.store.has_done(step):
+            tables = {table: warehouse.read_for_analysis(table) for table in {table for table, _ in REPORTS.values()}}
+            reports = run_together(self.spark, lambda report: report[1](tables[report[0]]), REPORTS.values())
+            self.store.commit(*map(replace, REPORTS, reports), step=step)
+        self.deliver(self.folder)
 
     def deliver(self, handover_folder: str) -> str:
-        """Copy the published files to HANDOVER/YYYYMMDD/REPORT, which appears complete or not at all.
+        """Copy the latest edition to HANDOVER/YYYYMMDD/REPORT, in the place of an earlier one, unless it is there."""
+        handover, draft = Folder(self.spark, handover_folder), draft_name()
+        sources = {report: self.store.paths(report)[0] for report in REPORTS}
+        # The random name of a stored folder tells one edition from another.
+        last_report, edition = max(sources.values()).split("/")[-2:]
+        marker = f"{last_report}/_edition-{edition}"
+        if not handover.has(f"{self.day}/{marker}"):
+            run_together(self.spark, lambda report: handover.copy_in(sources[report], f"{draft}/{report}"), REPORTS)
+            handover.publish_text(f"{draft}/{marker}", "")
+            handover.supersede(draft, self.day)
+        return handover.child(self.day)
 
-        A delivery is never changed: reports that were published again arrive as YYYYMMDD.2, and so on.
-        """
-        handover = Folder(self.spark, handover_folder)
-        edition = self.store.version
-        name = self.day if edition == 1 else f"{self.day}.{edition}"
-        if not handover.has(name):
-            draft = f"_drafts/{uuid.uuid4().hex}"
-            for report in REPORTS:
-                (path,) = self.store.paths(report)
-                handover.copy_in(path, f"{draft}/{report}")
-            handover.publish(draft, name)
-        return handover.child(name)
+    def read(self, report: str) -> DataFrame:
+        """A report as a reader of the date's folder finds it."""
+        return COMMA_DELIMITED.read(self.spark, [f"{self.folder}/{self.day}/{report}"], self.store.read(report).schema)
 
     def figures(self) -> DataFrame:
         """Every published number, read back as (run_date, report, item, field, value)."""
 
         def of_report(name: str) -> DataFrame:
-            rows = self.store.read(name)
+            rows = self.read(name)
             key, *fields = rows.columns
             cells = ", ".join(f"'{field}', double({field})" for field in fields)
             # No key is null, but CSV reads empty text back as null.

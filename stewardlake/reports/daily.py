@@ -1,4 +1,7 @@
-"""The six daily reports, as the tables behind their charts. Every input row counts, repeats included."""
+"""The six daily reports, as the tables behind their charts. Every input row counts, repeats included.
+
+With `by`, a report is made for each group of those non-null columns, which it then has too.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
 from stewardlake.operators.distributions import Distribution, outliers
-from stewardlake.operators.ordering import number_rows
+from stewardlake.operators.ordering import Sequences, number_rows
 
 MEASURES = ("patient_weight", "patient_birth_weight", "single_unit_dose", "daily_doses", "therapy_intended_duration")
 
@@ -29,34 +32,38 @@ STATISTICS = {
 }
 
 
-def frequency_table(rows: DataFrame, value: Column, name: str) -> DataFrame:
+def frequency_table(rows: DataFrame, value: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value occurs, with its list_position: most frequent first, ties by value."""
-    counts = rows.select(value.alias(name)).dropna().groupBy(name).count()
-    ranked = number_rows(counts, [F.desc("count"), name], "list_position")
-    return ranked.selectExpr(name, "count AS frequency", "int(list_position) AS list_position")
+    counts = rows.select(*by, value.alias(name)).dropna().groupBy(*by, name).count()
+    if by:
+        in_order = Sequences.of(counts.withColumn("rarity", -F.col("count")), by, ["rarity", name])
+        ranked = in_order.with_preceding(sums={"ahead": F.lit(1)}).rows.withColumn("list_position", F.col("ahead") + 1)
+    else:
+        ranked = number_rows(counts, [F.desc("count"), name], "list_position")
+    return ranked.selectExpr(*by, name, "count AS frequency", "int(list_position) AS list_position")
 
 
-def drug_class_frequency(treatments: DataFrame) -> DataFrame:
+def drug_class_frequency(treatments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Treatments per drug class."""
-    return frequency_table(treatments, drug_class(F.col("atc5_code")), "drug_class")
+    return frequency_table(treatments, drug_class(F.col("atc5_code")), "drug_class", by)
 
 
-def prescription_type_frequency(treatments: DataFrame) -> DataFrame:
+def prescription_type_frequency(treatments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Treatments per prescription type."""
-    return frequency_table(treatments, F.col("prescription_type"), "prescription_type")
+    return frequency_table(treatments, F.col("prescription_type"), "prescription_type", by)
 
 
-def gender_frequency(patients: DataFrame) -> DataFrame:
+def gender_frequency(patients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Surveyed patients per gender, treated or not."""
-    return frequency_table(patients, F.col("gender"), "gender")
+    return frequency_table(patients, F.col("gender"), "gender", by)
 
 
-def duration_box_stats(treatments: DataFrame) -> DataFrame:
+def duration_box_stats(treatments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A box plot of the intended duration per drug class: quartiles, whiskers and the number of outliers."""
-    durations = Distribution(_classified(treatments), ["drug_class"], "therapy_intended_duration")
+    durations = Distribution(_classified(treatments), [*by, "drug_class"], "therapy_intended_duration")
     return (
-        durations.counts.join(durations.fences(FENCE_FACTOR), "drug_class")
-        .groupBy("drug_class", "value_count", "q1", "median", "q3")
+        durations.counts.join(durations.fences(FENCE_FACTOR), durations.keys)
+        .groupBy(*durations.keys, "value_count", "q1", "median", "q3")
         .agg(
             F.expr("least(q1, min(value) FILTER (WHERE value >= low_fence)) AS whisker_low"),
             F.expr("greatest(q3, max(value) FILTER (WHERE value <= high_fence)) AS whisker_high"),
@@ -71,7 +78,7 @@ def duration_outliers(treatments: DataFrame) -> DataFrame:
 
 
 def weight_histogram(
-    treatments: DataFrame, bins: int = 10, max_kg: float = 150.0, counted_by: str | None = None
+    treatments: DataFrame, bins: int = 10, max_kg: float = 150.0, counted_by: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Treatments per equal bin of patient_weight from 0 to `max_kg`, empty bins included.
 
@@ -81,35 +88,37 @@ def weight_histogram(
     weight = F.col("patient_weight").cast("double")
     own_bin = F.least(F.width_bucket(weight, F.lit(0.0), F.lit(max_kg), bins), F.lit(bins))
     copies = F.col(counted_by) if counted_by else F.lit(1)
-    counted = treatments.where(weight.between(0, max_kg)).select(own_bin.alias("bin"), copies.alias("copies"))
-    every_bin = treatments.sparkSession.range(1, bins + 1, numPartitions=1).withColumn("copies", F.lit(0))
+    counted = treatments.where(weight.between(0, max_kg)).select(*by, own_bin.alias("bin"), copies.alias("copies"))
+    every_bin = _groups(treatments, by).select(*by, F.explode(F.sequence(F.lit(1), F.lit(bins))), F.lit(0))
     number, width = F.col("bin"), max_kg / bins
     return (
         counted.union(every_bin)
-        .groupBy(number.cast("int").alias("bin"))
+        .groupBy(*by, number.cast("int").alias("bin"))
         .agg(F.sum("copies").alias("frequency"))
-        .select("bin", ((number - 1) * width).alias("lower_kg"), (number * width).alias("upper_kg"), "frequency")
+        .select(*by, "bin", ((number - 1) * width).alias("lower_kg"), (number * width).alias("upper_kg"), "frequency")
     )
 
 
 def describe_measures(
-    treatments: DataFrame, measures: Sequence[str] = MEASURES, counted_by: str | None = None
+    treatments: DataFrame, measures: Sequence[str] = MEASURES, counted_by: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Eight rows of `STATISTICS`, one column per measure, rounded half to even to 2 decimals.
 
     Each measure ignores its own nulls. If a row stands for several treatments, `counted_by` names the column with
     their number.
     """
-    values = treatments.unpivot(counted_by or [], list(measures), "measure", "amount")
-    summaries = Distribution(values, ["measure"], "amount", counted_by).summary()
+    values = treatments.unpivot([*by, counted_by] if counted_by else list(by), list(measures), "measure", "amount")
+    summaries = Distribution(values, [*by, "measure"], "amount", counted_by).summary()
+    if by:
+        summaries = summaries.unionByName(_groups(treatments, by), allowMissingColumns=True)
     figures = F.array(*(F.bround(F.col(name).cast("double"), 2) for name in STATISTICS.values()))
 
     def column(measure: str) -> Column:
         # A measure without values has only its count of 0; zipping pads it with nulls.
         return F.coalesce(F.max(F.when(F.col("measure") == measure, figures)), F.lit([0.0])).alias(measure)
 
-    side_by_side = summaries.agg(F.lit(list(STATISTICS)).alias("statistic"), *map(column, measures))
-    return side_by_side.select(F.inline(F.arrays_zip("statistic", *measures)))
+    side_by_side = summaries.groupBy(*by).agg(F.lit(list(STATISTICS)).alias("statistic"), *map(column, measures))
+    return side_by_side.select(*by, F.inline(F.arrays_zip("statistic", *measures)))
 
 
 def treated_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataFrame:
@@ -123,5 +132,10 @@ def treated_patient_weights(treatments: DataFrame, patients: DataFrame) -> DataF
     )
 
 
+def _groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group; without `by`, one row even for an empty table."""
+    return rows.select(*by).distinct() if by else rows.sparkSession.range(1, numPartitions=1)
+
+
 def _classified(treatments: DataFrame) -> DataFrame:
     return treatments.where("atc5_code IS NOT NULL").withColumn("drug_class", drug_class(F.col("atc5_code")))

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from stewardlake import schemas
 from stewardlake.functions.cleaning import NULL_MARKERS
-from stewardlake.session import run_together
+from stewardlake.session import materialize, run_together
 from stewardlake.sources.delimited import read_delimited
+from stewardlake.sources.filesystem import Folder, draft_name
 from stewardlake.sources.formats import PIPE_DELIMITED
 from stewardlake.sources.skew import Skew
-from stewardlake.sources.store import Store, replace
 from stewardlake.sources.tables import Tables, subregions
 
 
@@ -28,6 +28,9 @@ class Dataset(NamedTuple):
     required: tuple[str, ...] = ()
 
 
+# An export goes to this subfolder, so that one rename can put all seven datasets in force.
+CURRENT_EXPORT = "current"
+
 DATASETS = {
     "treatments": Dataset("Outpatient_Treatments", schemas.without(schemas.TREATMENTS, "exported_at")),
     "patients": Dataset("Outpatient_Registrations", schemas.OUTPATIENTS),
@@ -52,6 +55,8 @@ class Landing:
     institutions: DataFrame
     countries: DataFrame
     subregions: DataFrame
+    # The treatments joined to their patients, where that has been stored for several jobs to share.
+    treatments_with_patient: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables: Tables) -> Landing:
@@ -71,12 +76,23 @@ class Landing:
         """The hot keys among those references."""
         return Skew(self.treatments, self.patients, self.units, self.surveys)
 
+    def parsed_once(self) -> Landing:
+        """The datasets as Parquet in the shared folder, so that samples and joins do not parse the files again."""
+        stored = run_together(self.treatments.sparkSession, lambda key: materialize(getattr(self, key)), DATASETS)
+        return Landing(**dict(zip(DATASETS, stored)))
+
+
+def write_landing(landing: Landing, folder: str) -> None:
+    """Write all seven datasets to FOLDER/current/NAME.csv. Together they take the place of an earlier export."""
+    spark = landing.treatments.sparkSession
+    target, draft = Folder(spark, folder), draft_name()
+
+    def write(key: str) -> None:
+        name, schema, _ = DATASETS[key]
+        PIPE_DELIMITED.write(getattr(landing, key).select(*schema.names), target.child(f"{draft}/{name}.csv"))
 
-def write_landing(landing: Landing, folder: str) -> Store:
-    """Write all seven datasets. They take the place of an earlier export together, once the last is complete."""
-    store = Store(landing.treatments.sparkSession, folder, PIPE_DELIMITED)
-    store.commit(*(replace(d.name, getattr(landing, key).select(*d.schema.names)) for key, d in DATASETS.items()))
-    return store
+    run_together(spark, write, DATASETS)
+    target.supersede(draft, CURRENT_EXPORT)
 
 
 def read_landing(spark: SparkSession, folder: str, null_markers: Sequence[str] = NULL_MARKERS) -> Landing:
@@ -87,13 +103,8 @@ def read_landing(spark: SparkSession, folder: str, null_markers: Sequence[str] =
 
 def read_dataset(spark: SparkSession, folder: str, key: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Read one of `DATASETS`, written by `write_landing` or delivered as a file or a folder of files NAME.csv."""
-    dataset = DATASETS[key]
-    store = Store(spark, folder, PIPE_DELIMITED)
-    delivered = f"{dataset.name}.csv"
-    if dataset.name in store.tables():
-        paths = store.paths(dataset.name)
-    elif store.folder.has(delivered):
-        paths = [store.folder.child(delivered)]
-    else:
-        raise FileNotFoundError(f"The landing file {store.folder.child(delivered)} is missing")
-    return read_delimited(spark, paths, dataset.schema, PIPE_DELIMITED, dataset.required, null_markers)
+    dataset, landing = DATASETS[key], Folder(spark, folder)
+    name = f"{CURRENT_EXPORT}/{dataset.name}.csv" if landing.has(CURRENT_EXPORT) else f"{dataset.name}.csv"
+    if not landing.has(name):
+        raise FileNotFoundError(f"The landing file {landing.child(name)} is missing")
+    return read_delimited(spark, [landing.child(name)], dataset.schema, PIPE_DELIMITED, dataset.required, null_markers)

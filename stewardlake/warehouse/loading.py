@@ -67,9 +67,14 @@ class Warehouse:
         return {name: self.read(name) for name in STAR}
 
     def read_for_analysis(self, table: str) -> DataFrame:
-        """A table with the types that statistics want: decimals become floats, or integers if they have no scale."""
-        decimals = [field for field in STAR[table] if isinstance(field.dataType, DecimalType)]
-        return self.read(table).withColumns(
+        """A table with the types that statistics want."""
+        return self.for_analysis(self.read(table))
+
+    @staticmethod
+    def for_analysis(rows: DataFrame) -> DataFrame:
+        """Decimals become floats, or integers if they have no scale."""
+        decimals = [field for field in rows.schema if isinstance(field.dataType, DecimalType)]
+        return rows.withColumns(
             {field.name: F.col(field.name).cast("float" if field.dataType.scale else "int") for field in decimals}
         )
 

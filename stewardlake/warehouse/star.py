@@ -7,6 +7,7 @@ possible. Links between tables that grow are salted; Spark broadcasts the countr
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
 from stewardlake.operators.salting import HotKeys, salted_join
 from stewardlake.operators.sizing import broadcast_if_small
+from stewardlake.session import materialize
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
 from stewardlake.warehouse.schema import FACT
@@ -77,19 +79,18 @@ def treatments_in_context(landing: Landing, unit_columns: DataFrame) -> DataFram
 
     `unit_columns` has one row, keyed by unit_registration_id, for each row of the units.
     """
-    landing.skew.sample_all()
-    with_patient = salted_join(
-        landing.treatments,
-        _prefixed(landing.patients),
-        "outpatient_id",
-        "left",
-        hot=landing.skew.patients_of_treatments,
-        repeated=landing.skew.repeated_patients,
-        row_id="id",
-    )
+    stored = landing.treatments_with_patient
+    with_patient = _with_patient(landing) if stored is None else stored
     return _with_unit(with_patient, unit_columns, landing, landing.skew.units_of_treatments)
 
 
+def with_shared_patient_join(landing: Landing) -> Landing:
+    """Join the two large datasets once and store the result, for a run that builds both the fact and the documents."""
+    shared = dataclasses.replace(landing, treatments_with_patient=materialize(_with_patient(landing)))
+    vars(shared)["skew"] = landing.skew
+    return shared
+
+
 def fact_treatments(landing: Landing, code_lists: DataFrame) -> DataFrame:
     """Every treatment with its patient's weights, its dimension keys, and the codes that their lists know."""
     return fact_rows(treatments_in_context(landing, _unit_keys(landing)), code_lists)
@@ -143,6 +144,19 @@ def star_rows(landing: Landing, code_lists: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _with_patient(landing: Landing) -> DataFrame:
+    landing.skew.sample_all()
+    return salted_join(
+        landing.treatments,
+        _prefixed(landing.patients),
+        "outpatient_id",
+        "left",
+        hot=landing.skew.patients_of_treatments,
+        repeated=landing.skew.repeated_patients,
+        row_id="id",
+    )
+
+
 def _prefixed(patients: DataFrame) -> DataFrame:
     described = ("age_group", "gender", "weight", "birth_weight", "symptom_codes")
     return patients.withColumnsRenamed({"id": "outpatient_id", **{name: f"patient_{name}" for name in described}})

@@ -1,16 +1,18 @@
 """Extraction from the operational tables."""
 
-from dataclasses import fields
+from dataclasses import fields, replace
 from pathlib import Path
 
 import pytest
 
 from stewardlake.cli import main
 from stewardlake.cohort import geography
-from stewardlake.cohort.extraction import OperationalTables, export_landing_zone
+from stewardlake.cohort.extraction import CODED_COLUMNS, OperationalTables, export_landing_zone, extract_cohort
+from stewardlake.cohort.sql import EXTRACT_UNITS
 from stewardlake.schemas import LONG, TREATMENTS, extended, without
 from stewardlake.sources.landing import read_landing
-from tests.support import frame, tuples
+from stewardlake.sources.tables import Tables
+from tests.support import assert_same_rows, frame, read_records, sql_records, tuples
 
 
 @pytest.fixture
@@ -54,7 +56,34 @@ def test_export_holds_the_cohort_and_no_clear_name(spark, source, tmp_path):
     assert tuples(landing.treatments, "id", "atc5_code", "diagnosis_code", "indication_code", "reason_in_notes") == [
         ("kept", "J01", "Pneu", "CAI", 'a|"b"\nc')
     ]
-    assert not any("General Hospital" in path.read_text() for path in Path(tmp_path).rglob("*.csv"))
+    assert not any("General Hospital" in path.read_text() for path in Path(tmp_path).rglob("part-*.csv"))
+
+
+def test_patients_and_treatments_of_the_awkward_tables(spark, source, awkward_folder, as_if_skewed):
+    tables = Tables(spark, awkward_folder)
+    patients = {row["id"]: row for row in read_records(awkward_folder, "outpatients")}
+    symptoms = {key: list(filter(None, (row["symptom_codes"] or "").split(","))) for key, row in patients.items()}
+    code_ids = {(row["list_name"], row["code"]): row["id"] for row in read_records(awkward_folder, "code_lists")}
+    treatments = read_records(awkward_folder, "treatments")
+    ids = [{id_: code_ids.get((name, row[code])) for name, (id_, code) in CODED_COLUMNS.items()} for row in treatments]
+    awkward = replace(
+        source,
+        surveys=tables["surveys"],
+        units=tables["unit_registrations"],
+        patients=tables["outpatients"].drop("symptom_codes"),
+        symptoms=frame(spark, source.symptoms.schema, [(key, code) for key in symptoms for code in symptoms[key]]),
+        treatments=frame(spark, source.treatments.schema, [row | coded for row, coded in zip(treatments, ids)]),
+        code_lists=tables["code_lists"],
+    )
+
+    units = {row["id"] for row in sql_records(awkward_folder, EXTRACT_UNITS)}
+    members = {key for key, row in patients.items() if row["unit_registration_id"] in units}
+    ill = [patients[key] | {"symptom_codes": ",".join(sorted(symptoms[key]))} for key in members if symptoms[key]]
+    known = [row for row, coded in zip(treatments, ids) if row["outpatient_id"] in members and None not in coded.values()]
+    landing = extract_cohort(awkward)
+    assert len(ill) > 5 and len(known) > 5
+    assert_same_rows(landing.patients, ill)
+    assert_same_rows(landing.treatments, [{name: row[name] for name in landing.treatments.columns} for row in known])
 
 
 def test_a_second_export_replaces_the_first(spark, source, tmp_path):

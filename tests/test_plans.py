@@ -1,26 +1,35 @@
 """The replica, published reports, file loads and the daily run."""
 
 import csv
+import io
 import json
 from datetime import date
 
 import pytest
 
-from stewardlake.plans import file_loads
+from stewardlake.plans import daily, file_loads
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
+from stewardlake.plans.partner_marts import deliver_partner_marts, partner_folder
 from stewardlake.plans.publishing import REPORTS, DailyReports
 from stewardlake.plans.replica import Replica, control_totals, preview_keys
-from stewardlake.sources.formats import TEXT_LINES
+from stewardlake.sources.formats import COMMA_DELIMITED, TEXT_LINES
 from stewardlake.sources.landing import Landing, write_landing
 from stewardlake.sources.store import Store, append
 from stewardlake.sources.tables import Tables
+from stewardlake.warehouse.documents import treatment_documents
 from stewardlake.warehouse.loading import RowsDoNotFit, Warehouse
 from stewardlake.warehouse.schema import FACT
-from tests.support import Stopped, assert_same_rows, frame, records, stopping_before_commit, tuples
+from stewardlake.warehouse.star import fact_treatments
+from tests.support import Stopped, assert_same_rows, executed_plan, frame, records, stopping_before_commit, tuples
 
 NEW_YEAR = date(2027, 1, 1)
 
 
+def csv_records(folder):
+    """What a plain reader finds in all the files under a folder."""
+    return [row for path in folder.rglob("*.csv") for row in csv.DictReader(io.StringIO(path.read_bytes().decode(), ""))]
+
+
 @pytest.fixture(scope="module")
 def tables(spark, awkward_folder):
     return Tables(spark, awkward_folder)
@@ -94,12 +103,38 @@ def test_publishing_again_replaces_that_date_only(spark, warehouse, empty_wareho
     assert tuples(first.figures().where(frequencies), "item", "value") == genders
     assert second.figures().where(frequencies).isEmpty()
 
-    def delivered(name):
-        (path,) = (tmp_path / "handover" / name / "gender_frequency").glob("*.csv")
-        with path.open(newline="") as lines:
-            return sorted((row["gender"], int(row["frequency"])) for row in csv.DictReader(lines))
+    def found(folder):
+        return sorted((row["gender"], int(row["frequency"])) for row in csv_records(folder / "gender_frequency"))
+
+    assert found(tmp_path / "reports" / "20270101") == genders
+    for folder in (tmp_path / "reports", tmp_path / "handover"):
+        assert found(folder / "20270102") == [] and len(csv_records(folder / "20270102" / "weight_histogram")) == 10
+        assert [path.name for path in folder.glob("20270102*")] == ["20270102"]
+
+
+def test_each_partner_gets_its_own_star_and_reports_in_one_edition(spark, warehouse, tmp_path):
+    facts = records(warehouse.read(FACT))
+    country_of = {str(key): iso for key, iso in tuples(warehouse.read("dim_geographic"), "geographic_id", "country_iso")}
+    place = next(row["geographic_id"] for row in facts if row["geographic_id"])
+    owned = [("_a/b c", country_of[place]), ("idle", "nowhere"), *(("all", iso) for iso in country_of.values())]
+    (tmp_path / "partners" / "former partner").mkdir(parents=True)
+    counts = deliver_partner_marts(warehouse, frame(spark, "partner string, country_iso string", owned), str(tmp_path))
+
+    counts = {(partner, dataset): count for partner, dataset, count in tuples(counts)}
+    folders = {partner: tmp_path / "partners" / partner_folder(partner) for partner, _ in owned}
+    assert set((tmp_path / "partners").glob("*/")) == set(folders.values()) and len(counts) == 3 * 13
+    assert counts == {(partner, dataset): len(csv_records(folders[partner] / dataset)) for partner, dataset in counts}
+    assert counts["all", FACT] == sum(bool(row["geographic_id"]) for row in facts)
+    assert [counts["idle", name] for name in (FACT, "weight_histogram", "describe_measures")] == [0, 10, 8]
+    assert {len(row["institution_name"]) for row in csv_records(folders["all"] / "dim_department")} <= {0, 8}
 
-    assert (delivered("20270102"), delivered("20270102.2")) == (genders, [])
+    own_facts = warehouse.read_for_analysis(FACT).where(f"geographic_id = '{place}'")
+    named = own_facts.selectExpr("outpatient_id AS patient_id")
+    own = {FACT: own_facts, "dim_patient": warehouse.read("dim_patient").join(named, "patient_id", "left_semi")}
+    for name, (table, report) in REPORTS.items():
+        expected = report(own[table])
+        delivered = COMMA_DELIMITED.read(spark, [str(folders["_a/b c"] / name)], expected.schema)
+        assert_same_rows(delivered.fillna(""), expected)
 
 
 def test_a_clamped_load_keeps_earlier_rows(spark, store, tmp_path):
@@ -121,6 +156,22 @@ def test_a_json_load_creates_its_table_and_then_appends(store, tmp_path):
     assert tuples(second.table, "id", "day", "code") == [(1, "2026-01-01", None), (2, None, "007"), (3, None, None)]
 
 
+def test_a_later_json_file_widens_the_table_or_is_refused(store, tmp_path):
+    def load(line):
+        path = tmp_path / f"{abs(hash(line))}.json"
+        path.write_text(line)
+        return file_loads.load_json_inferred(str(path), store, "t").table
+
+    load('{"dose": 1, "ward": {"beds": 2}}')
+    load('{"dose": 2.75, "unit": "g"}')
+    table = load('{"dose": null, "ward": {"area": "x"}}')
+    for line, reason in (('{"dose": "high"}', "cannot take string"), ('{"dose": 9007199254740993}', "cannot hold")):
+        with pytest.raises(Exception, match=reason):
+            load(line)
+    expected = [(None, None, None, "x"), (1.0, None, 2, None), (2.75, "g", None, None)]
+    assert tuples(table, "dose", "unit", "ward.beds", "ward.area") == expected and store.read("t").count() == 3
+
+
 class TestDailyRun:
     @pytest.fixture(scope="class")
     @classmethod
@@ -166,6 +217,19 @@ class TestDailyRun:
             assert_same_rows(run(tmp_path), unbroken)
         assert len(attempts) == 2
 
+    def test_fact_and_documents_share_one_parse_and_one_join(self, run, tables, tmp_path, monkeypatch):
+        plans = []
+
+        def inspect(landing, *_, **__):
+            plans.extend(map(executed_plan, (fact_treatments(landing, tables["code_lists"]), treatment_documents(landing))))
+            raise Stopped
+
+        monkeypatch.setattr(daily, "offload_documents", inspect)
+        monkeypatch.setattr(Warehouse, "refresh", lambda *_: None)
+        with pytest.raises(Stopped):
+            run(tmp_path, retries=0)
+        assert len(plans) == 2 and not any("from_csv" in plan or "Join [outpatient_id" in plan for plan in plans)
+
     def test_a_strict_run_stops_before_the_replica(self, run, tmp_path):
         with pytest.raises(RowsDoNotFit):
             run(tmp_path, strict=True, retries=0)
