@@ -6,14 +6,14 @@ executors straight to storage, and are joined to the questions there.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +31,13 @@ STATEMENTS_PER_JOB = 16
 NO_STATEMENT = "The reply holds no SELECT statement that ends in a semicolon"
 REFUSED = "The statement could call code outside Spark SQL"
 
-# The ways in which a SELECT can run Java methods or shell commands, or name them indirectly.
-_ESCAPES = re.compile(r"(?is)\b(java_method|reflect|try_reflect|transform|identifier)\b|\b(map|reduce)\b.*\busing\b")
+# The parts of a resolved plan that run Java methods or shell commands, under whatever name the statement calls them.
+_ESCAPES = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
+
+# The SQLSTATE classes that blame a statement: unsupported feature, cardinality, data, syntax, limits, `raise_error`.
+_STATEMENT_FAULTS = ("0A", "21", "22", "42", "54", "P0")
+# Within those, the states for files that are missing or cannot be reached.
+_STORAGE_FAULTS = ("42K03", "42501")
 
 _RECORDS = "records"
 _FAILURES = "failures"
@@ -56,6 +61,7 @@ def run_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A question has one row per `record`, in JSON. It has a single row without one if its statement returns nothing,
     or if there is an `error`. Only a reply's first SELECT is run, in a session that cannot query files by path.
+    A failure of the cluster or its storage is no statement's error, and is raised.
     """
     spark = warehouse.spark
     asked = materialize(replies.withColumn("statement", first_select_statement(F.col("reply"))).drop("reply"))
@@ -105,12 +111,15 @@ class _StatementRunner:
         plans = {}
         record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
         for statement in statements:
-            if _ESCAPES.search(statement):
-                failures[statement] = REFUSED
-                continue
             try:
-                plans[statement] = self.session.sql(statement).select(F.lit(statement).alias("statement"), record)
+                rows = self.session.sql(statement)
+                if _plan_parts(rows) & _ESCAPES:
+                    failures[statement] = REFUSED
+                else:
+                    plans[statement] = rows.select(F.lit(statement).alias("statement"), record)
             except (PySparkException, Py4JJavaError) as error:
+                if not isinstance(error, AnalysisException) and not _blames_statement(error):
+                    raise
                 failures[statement] = _first_line(error)
         return plans
 
@@ -119,12 +128,30 @@ class _StatementRunner:
         try:
             return [self.results.stage(_RECORDS, reduce(DataFrame.union, plans.values()))] if plans else []
         except (PySparkException, Py4JJavaError) as error:
+            if not _blames_statement(error):
+                raise
             if len(plans) > 1:
                 return [path for item in plans.items() for path in self._write(dict([item]), failures)]
             failures.update(dict.fromkeys(plans, _first_line(error)))
             return []
 
 
+def _plan_parts(rows: DataFrame) -> set[str]:
+    """The class names of all operators and expressions in the resolved plan, its subqueries included."""
+    names = set()
+    plan = rows._jdf.queryExecution().analyzed().toJSON()
+    json.loads(plan, object_hook=lambda node: names.add(str(node.get("class")).rpartition(".")[2]))
+    return names
+
+
+def _blames_statement(error: PySparkException | Py4JJavaError) -> bool:
+    if isinstance(error, PySparkException):
+        state = error.getSqlState() or ""
+    else:
+        state = error.java_exception.toString().partition("SQLSTATE: ")[2]
+    return state.startswith(_STATEMENT_FAULTS) and not state.startswith(_STORAGE_FAULTS)
+
+
 def _in_groups(items: Iterable, size: int) -> Iterator[list]:
     remaining = iter(items)
     while group := list(islice(remaining, size)):

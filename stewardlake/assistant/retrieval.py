@@ -11,8 +11,10 @@ from stewardlake.assistant.questions import DEFAULT_TOP_K, MAX_TOP_K
 from stewardlake.assistant.vector_index import VectorIndex, nearest_of_all
 from stewardlake.corpus.validation import DEFAULT_DOC_TYPE
 from stewardlake.functions.urls import DEFAULT_LANGUAGE
-from stewardlake.functions.vectors import DIMENSIONS
+from stewardlake.functions.vectors import DIMENSIONS, is_usable
+from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.salting import salted_join
+from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.session import materialize
 
 SCORE_DECIMALS = 4
@@ -31,6 +33,10 @@ PAYLOAD_DEFAULTS = {
 }
 
 
+class OutdatedIndex(RuntimeError):
+    """An index that does not follow its chunks has fallen behind them. A `SyncedIndex` catches up instead."""
+
+
 @dataclass(frozen=True)
 class Hits:
     """A search result. `ranked` has (question_id, hit_rank, chunk_id, similarity_score) and nothing of the chunks."""
@@ -80,10 +86,17 @@ def search_with_fallback(
     """The top_k chunks for each accepted question; exact, unless an `index` of the chunks is given.
 
     An English question searches every language. Any other searches its own and, if that yields too little, English
-    as well. Both of those searches are made up front, so that the vectors are read only once.
+    as well. Whether it will is known beforehand, from its top_k and the usable chunks in its language, so all searches
+    are made in one pass.
     """
-    any_language, own_and_english = F.array(F.lit(None)), F.array("language", F.lit(DEFAULT_LANGUAGE))
-    languages = F.when(F.col("language") == DEFAULT_LANGUAGE, any_language).otherwise(own_and_english)
+    usable = chunks.where((F.col("language") != DEFAULT_LANGUAGE) & is_usable(F.col("embedding"), dimensions))
+    own_chunks = materialize(usable.groupBy("language").agg(F.count("*").alias("own_chunks")))
+    questions = questions.join(broadcast_if_small(own_chunks), "language", "left").fillna({"own_chunks": 0})
+    languages = (
+        F.when(F.col("language") == DEFAULT_LANGUAGE, F.array(F.lit(None)))
+        .when(F.least("top_k", "own_chunks") >= MIN_OWN_LANGUAGE_HITS, F.array("language"))
+        .otherwise(F.array("language", F.lit(DEFAULT_LANGUAGE)))
+    )
     searches = questions.select(
         "question_id", "embedding", F.col("top_k").alias("k"), F.posexplode(languages).alias("attempt", "language")
     )
@@ -117,5 +130,10 @@ def document_citations(catalog: DataFrame, hits: Hits) -> DataFrame:
 
 
 def _nearest_chunks(searches: DataFrame, chunks: DataFrame, dimensions: int, index: VectorIndex | None) -> DataFrame:
-    found = index.nearest(searches, MAX_TOP_K) if index else nearest_of_all(searches, chunks, MAX_TOP_K, dimensions)
+    if index is None:
+        found = nearest_of_all(searches, chunks, MAX_TOP_K, dimensions)
+    else:
+        found = materialize(index.nearest(searches, MAX_TOP_K))
+        if not not_yet_in(found.select("chunk_id").distinct(), chunks, ["chunk_id"]).isEmpty():
+            raise OutdatedIndex(f"The index in {index.store.folder.path} holds chunks that no longer exist")
     return found.withColumn("similarity_score", F.round("cosine", SCORE_DECIMALS))

@@ -20,10 +20,11 @@ from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
 from stewardlake.operators.nearest import nearest
 from stewardlake.operators.sizing import spread
 from stewardlake.session import checkpoint, materialize
-from stewardlake.sources.store import Store, append, delete, replace
+from stewardlake.sources.store import Change, Step, Store, append, delete, replace
 
 CENTRES = "centres"
 CELLS = "cells"
+BUILD = "build"
 
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_STEPS = 8
@@ -56,24 +57,42 @@ class VectorIndex:
         self.dimensions = dimensions
         self.cells_searched = cells_searched
 
-    def build(self, chunks: DataFrame, cells: int | None = None) -> None:
+    def build(
+        self,
+        chunks: DataFrame,
+        cells: int | None = None,
+        training_rows_per_cell: int = TRAINING_ROWS_PER_CELL,
+        step: Step | None = None,
+    ) -> None:
         """Index every usable chunk, in about sqrt(n) cells by default. Only the centres are learnt from a sample."""
         chunk_count = max(chunks.count(), 1)
         cells = cells or min(math.isqrt(chunk_count), MAX_CENTRES)
-        centres = self._train(chunks.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / chunk_count), seed=0), cells)
+        centres = self._train(chunks.sample(min(1.0, cells * training_rows_per_cell / chunk_count), seed=0), cells)
         if centres.count == 0:
             centres = self._train(chunks, cells)
-        self.store.commit(replace(CENTRES, centres.to_table()), replace(CELLS, self._filed(chunks, centres)))
+        self.store.commit(
+            replace(CENTRES, centres.to_table()),
+            replace(CELLS, self._filed(chunks, centres)),
+            replace(BUILD, self.store.spark.range(chunk_count, chunk_count + 1, numPartitions=1).toDF("chunks")),
+            step=step,
+        )
+
+    def chunks_at_build(self) -> int:
+        """How many chunks there were when the centres were learnt."""
+        return self.store.read(BUILD).first().chunks
 
     def add(self, chunks: DataFrame) -> None:
         """File new or changed chunks under the existing centres. Build anew once the corpus has grown severalfold."""
-        filed = self._filed(chunks, self._centres())
-        self.store.commit(delete(CELLS, chunks.select("chunk_id")), append(CELLS, filed))
+        self.store.commit(*self._additions(chunks))
 
     def remove(self, documents: DataFrame) -> None:
         """Take out all chunks of the documents with these doc_id values."""
         self.store.commit(delete(CELLS, documents.select("doc_id").distinct()))
 
+    def entries(self) -> DataFrame:
+        """(chunk_id, doc_id, language, embedding, cell) for every chunk that a search can find."""
+        return self.store.read(CELLS)
+
     def cell_sizes(self) -> DataFrame:
         """(cell, chunks), to see how evenly the index is filled."""
         return self.store.read(CELLS).groupBy("cell").agg(F.count("*").alias("chunks"))
@@ -82,7 +101,7 @@ class VectorIndex:
         """(question_id, hit_rank, chunk_id, similarity_score) for distinct questions, over chunks of any language."""
         any_language = F.lit(None).cast("string").alias("language")
         searches = questions.select("question_id", "embedding", F.lit(top_k).alias("k"), any_language)
-        hits = self._nearest_in_promising_cells(searches, top_k)
+        hits = self.nearest(searches, top_k)
         return hits.selectExpr("question_id", "rank AS hit_rank", "chunk_id", "cosine AS similarity_score")
 
     def nearest(self, searches: DataFrame, max_k: int) -> DataFrame:
@@ -112,6 +131,10 @@ class VectorIndex:
             chunks = chunks.where(F.col("cell").isin(wanted))
         return _nearest_in_cells(routed, chunks, F.col("cell"), max_k, self.dimensions)
 
+    def _additions(self, chunks: DataFrame) -> list[Change]:
+        """A chunk whose new embedding is unusable is not filed, but its old entry still has to go."""
+        return [delete(CELLS, chunks.select("chunk_id")), append(CELLS, self._filed(chunks, self._centres()))]
+
     def _centres(self) -> Centres:
         return Centres.from_table(self.store.read(CENTRES), self.dimensions)
 

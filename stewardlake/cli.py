@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from typing import Any
 
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.assistant.answers import answer_questions
 from stewardlake.assistant.replies import Chat
-from stewardlake.assistant.vector_index import VectorIndex
+from stewardlake.assistant.synced_index import SyncedIndex
 from stewardlake.cohort.extraction import COHORT_INQUIRIES, OperationalTables, export_landing_zone
 from stewardlake.corpus.catalog import list_documents
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.corpus.knowledge_base import KnowledgeBase
-from stewardlake.corpus.maintenance import delete_documents, ingest_documents, update_documents
-from stewardlake.corpus.pdf import best_page_reader
+from stewardlake.corpus.maintenance import delete_documents, ingest_documents, retry_documents, update_documents
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
+from stewardlake.plans.partner_marts import deliver_partner_marts, partners_by_sub_region
 from stewardlake.schemas import TABLES
 from stewardlake.session import build_session, temporary_scratch
 from stewardlake.site.crawl import crawl_and_ingest
@@ -86,6 +86,13 @@ def _daily_offload(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return run_daily_offload(spark, options.landing, code_lists, outputs, options.date, **choices)
 
 
+def _deliver_marts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Hand each partner its share of the warehouse and the reports on it, in the place of the last delivery."""
+    warehouse = Warehouse(spark, options.warehouse)
+    partners = PARQUET.read(spark, [options.partners]) if options.partners else partners_by_sub_region(warehouse)
+    return deliver_partner_marts(warehouse, partners, options.output)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over a stored warehouse."""
     return run_sql(spark, Warehouse(spark, options.warehouse).read_all(), options.statement, options.parameters)
@@ -93,11 +100,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take a folder of text, Markdown and PDF files, or a table of upload requests, into a knowledge base."""
-    if options.files:
-        uploads = read_document_files(spark, options.files, options.language, options.doc_type)
-    else:
-        uploads = _read(spark, options.requests, "document_requests")
-    return ingest_documents(_knowledge_base(spark, options), uploads)
+    return ingest_documents(_knowledge_base(spark, options), _uploads(spark, options))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,20 +113,25 @@ def _delete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return delete_documents(_knowledge_base(spark, options), _read(spark, options.requests, "document_requests"))
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Process pending and failed documents again, after an outage of the model or with another page reader."""
+    return retry_documents(_knowledge_base(spark, options), _uploads(spark, options))
+
+
 def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a knowledge base's documents, the most recently updated first."""
     return list_documents(_knowledge_base(spark, options).catalog()).orderBy("list_position")
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Take the reachable pages among stored fetches into a knowledge base."""
+    """Add, replace and remove a knowledge base's pages to match the reachable ones among stored fetches."""
     return crawl_and_ingest(_read(spark, options.fetches, "site_pages"), _knowledge_base(spark, options)).documents
 
 
 def _build_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Index a knowledge base's vectors, so that questions need not be compared with every chunk."""
-    index = VectorIndex(spark, options.index, options.dimensions)
-    index.build(_knowledge_base(spark, options).vectors())
+    """Index a knowledge base's vectors, or catch up with its changes, so that questions need not meet every chunk."""
+    index = SyncedIndex(_knowledge_base(spark, options), options.index)
+    index.catch_up()
     return index.cell_sizes()
 
 
@@ -134,9 +142,9 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         _read(spark, options.questions, "questions"),
         base.vectors(),
         Store(spark, options.output),
-        options.chat_model,
+        replace(options.chat_model, refusals=base.embedder.refusals),
         base.embedder,
-        index=VectorIndex(spark, options.index, options.dimensions) if options.index else None,
+        index=SyncedIndex(base, options.index) if options.index else None,
     )
 
 
@@ -170,9 +178,15 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return PARQUET.read(spark, [path], TABLES[table])
 
 
+def _uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.files:
+        return read_document_files(spark, options.files, options.language, options.doc_type)
+    return _read(spark, options.requests, "document_requests")
+
+
 def _knowledge_base(spark: SparkSession, options: argparse.Namespace) -> KnowledgeBase:
-    embedder = Embedder(options.embedding_model, options.dimensions)
-    return KnowledgeBase(spark, options.base, best_page_reader(), embedder)
+    embedder = Embedder(options.embedding_model, options.dimensions, refusals=tuple(options.refusal))
+    return KnowledgeBase(spark, options.base, options.page_reader, embedder)
 
 
 def _imported(name: str) -> Any:
@@ -225,6 +239,11 @@ def _add_warehouse_jobs(add: Callable[[str, Job], argparse.ArgumentParser]) -> N
     daily.add_argument("--strict", action="store_true", help="fail on a row that does not fit, not quarantine it")
     daily.add_argument("--gzip", action="store_true", help="compress the documents and the replica")
 
+    marts = add("deliver-marts", _deliver_marts)
+    marts.add_argument("--warehouse", required=True, metavar="FOLDER")
+    marts.add_argument("--output", required=True, metavar="FOLDER", help="gets partners/PARTNER/DATASET")
+    marts.add_argument("--partners", metavar="PARQUET", help="rows (partner, country_iso); else one per sub-region")
+
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, metavar="FOLDER")
@@ -237,14 +256,17 @@ def _add_knowledge_base_jobs(add_plain: Callable[[str, Job], argparse.ArgumentPa
         command.add_argument("--base", required=True, metavar="FOLDER", help="the knowledge base")
         command.add_argument("--embedding-model", type=_imported, default=Embedder.model, metavar="MODULE:FUNCTION")
         command.add_argument("--dimensions", type=int, default=Embedder.dimensions, help="the length of its vectors")
+        command.add_argument("--page-reader", type=_imported, metavar="MODULE:FUNCTION", help="without one, PDFs fail")
+        blame = "an error by which a model blames one text; any other fails the job"
+        command.add_argument("--refusal", type=_imported, nargs="+", default=[], metavar="MODULE:CLASS", help=blame)
         return command
 
-    ingest = add("ingest", _ingest)
-    source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", metavar="FOLDER")
-    source.add_argument("--requests", metavar="PARQUET")
-    ingest.add_argument("--language", help="of all the files in the folder")
-    ingest.add_argument("--doc-type", help="of all the files in the folder")
+    for command in (add("ingest", _ingest), add("retry", _retry)):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--files", metavar="FOLDER")
+        source.add_argument("--requests", metavar="PARQUET")
+        command.add_argument("--language", help="of all the files in the folder")
+        command.add_argument("--doc-type", help="of all the files in the folder")
 
     add("update", _update).add_argument("--requests", required=True, metavar="PARQUET")
     add("delete", _delete).add_argument("--requests", required=True, metavar="PARQUET")

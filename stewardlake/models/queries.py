@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stewardlake.assistant.confidence import score_confidence
 from stewardlake.assistant.questions import accepted_questions
 from stewardlake.assistant.retrieval import search_with_fallback
+from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.models import subjects
 from stewardlake.models.case_mix import observed_to_expected
 from stewardlake.models.examples import deviation_examples, duration_examples, prescribing_examples
@@ -51,7 +52,9 @@ def knowledge_gaps(spark: SparkSession, folder: str, max_subjects: int = subject
     """Per subject, how many valid questions the knowledge base cannot answer with confidence."""
     tables = Tables(spark, folder)
     accepted = accepted_questions(tables["questions"])
-    graded = score_confidence(accepted, search_with_fallback(accepted, tables["chunk_vectors"]))
+    index = VectorIndex(spark, scratch_folder(spark, "vector-index"))
+    index.build(tables["chunk_vectors"])
+    graded = score_confidence(accepted, search_with_fallback(accepted, tables["chunk_vectors"], index=index))
     return subjects.knowledge_gaps(subjects.cluster_questions(accepted, _model_store(spark), max_subjects), graded)
 
 

@@ -3,7 +3,7 @@
 Pairs of vectors never become rows. Each task multiplies a bounded block of probes with a bounded block of points and
 passes on only each probe's best k, which Spark then merges. The blocks meet in one of two ways:
 
-* Probes that are counted to be few are broadcast, if the session allows that, and the points are scored where they lie.
+* Usable probes whose bytes pass the session's size check are broadcast, and the points are scored where they lie.
 * Otherwise both sides are hashed into blocks and every pair of blocks is a task's work. A group gets as many blocks
   as its size calls for, so a dominant language or index cell is spread like any other.
 """
@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stewardlake.functions.vectors import DIMENSIONS, lengths, unit_rows, usable_vectors
+from stewardlake.functions.vectors import DIMENSIONS, is_usable, lengths, unit_rows, usable_vectors
 from stewardlake.operators.sizing import broadcast_if_small, one_task_budget, spread, task_count
 from stewardlake.schemas import DOUBLE, TEXT, extended, without
-from stewardlake.session import materialize
+from stewardlake.session import broadcast_value, materialize
 
 # A block of 768-dimension vectors takes 48 MiB.
 BLOCK_ROWS = 16_384
 MAX_BROADCAST_BLOCKS = 2
 
+_BYTES_PER_NUMBER = 4
+_BYTES_PER_PROBE = 64
 _MIN_PROBE_BLOCKS = 4
 _MIN_BLOCK_ROWS = 512
 _VECTOR_BYTES_PER_TASK = 1 << 20
@@ -57,13 +59,16 @@ def nearest(
     points = points.select("point_id", "embedding", "groups")
     identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
     schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
+    usable = is_usable(F.col("embedding"), dimensions)
+    probes = probes.where(usable)
     probe_count = probes.count()
-    if probe_count <= MAX_BROADCAST_BLOCKS * block_rows and one_task_budget(probes.sparkSession) >= 0:
+    probe_bytes = probe_count * (dimensions * _BYTES_PER_NUMBER + _BYTES_PER_PROBE)
+    if probe_count <= MAX_BROADCAST_BLOCKS * block_rows and probe_bytes <= one_task_budget(probes.sparkSession):
         candidates = _score_in_place(probes, points, schema, dimensions)
     else:
         # With few probes, blocks of full size would make too few pairs to keep all cores busy.
         block_rows = min(block_rows, max(probe_count // _MIN_PROBE_BLOCKS, _MIN_BLOCK_ROWS))
-        candidates = _score_block_pairs(probes, points, identity, schema, dimensions, block_rows)
+        candidates = _score_block_pairs(probes, points.where(usable), identity, schema, dimensions, block_rows)
     best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.
     is_hit = (F.col("rank") <= max_k) & (F.col("rank") <= F.col("k"))
@@ -71,7 +76,7 @@ def nearest(
 
 
 def _score_in_place(probes: DataFrame, points: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
-    few_probes = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+    few_probes = broadcast_value(probes.sparkSession, probes.toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _ProbeBlock(few_probes.value, dimensions)

@@ -5,14 +5,24 @@ import math
 
 import pytest
 
-from stewardlake.assistant import generated_sql, queries
-from stewardlake.assistant.answers import FAILED_QUESTIONS, NO_ANSWER, REJECTED_QUESTIONS, answer_questions
+from stewardlake.assistant import generated_sql, queries, retrieval
+from stewardlake.assistant.answers import (
+    FAILED_QUESTIONS,
+    NO_ANSWER,
+    REFUSED_REASON,
+    REJECTED_QUESTIONS,
+    answer_questions,
+)
 from stewardlake.assistant.confidence import DECLINED_REASON, NO_HITS_REASON, with_confidence
 from stewardlake.assistant.replies import Chat
-from stewardlake.assistant.retrieval import search, search_with_fallback
+from stewardlake.assistant.retrieval import OutdatedIndex, search, search_with_fallback
 from stewardlake.assistant.sql import ANSWER_QUESTIONS, EXTRACT_SQL
+from stewardlake.assistant.synced_index import SyncedIndex
 from stewardlake.assistant.vector_index import VectorIndex
 from stewardlake.corpus.embedding import Embedder, hashed_words
+from stewardlake.corpus.history import apply_requests
+from stewardlake.corpus.queries import open_knowledge_base
+from stewardlake.sources.store import Store
 from stewardlake.sources.tables import Tables
 from stewardlake.warehouse.loading import Warehouse
 from stewardlake.warehouse.sql import DIM_PATIENT, FACT_TREATMENTS
@@ -57,23 +67,41 @@ def test_confidence_thresholds(spark):
 def test_answers_from_a_callers_models(spark, store):
     def model(prompts):
         if any(prompt.text.endswith("crash") for prompt in prompts):
-            raise TimeoutError("no reply")
+            raise OverflowError("too long")
         return [NO_ANSWER.upper() if prompt.text.endswith("?") else prompt.text for prompt in prompts]
 
     passage = "submit the ward form online"
     chunk = {"chunk_id": "c", "filename": "guide.md", "text": passage, "embedding": hashed_words([passage])[0].tolist()}
     asked = [(passage, "en"), (f"{passage}?", None), (passage, "fr"), ("Hi", "en"), ("please crash", "en")]
     questions = [{"question_id": n, "question": text, "language": code} for n, (text, code) in enumerate(asked)]
+    chat = Chat(model, refusals=(OverflowError,))
     answers = answer_questions(
-        frame(spark, "questions", questions), frame(spark, "chunk_vectors", [chunk]), store, Chat(model), Embedder()
+        frame(spark, "questions", questions), frame(spark, "chunk_vectors", [chunk]), store, chat, Embedder()
     )
     assert tuples(answers, "question_id", "answer", "confidence", "escalation_reason", "language") == [
         (0, f"CONTEXT:\n[Source: guide.md, chunk 0]\n{passage}\n\nQUESTION:\n{passage}", "high", None, "en"),
         (1, NO_ANSWER.upper(), "low", DECLINED_REASON, "en"),
         (2, NO_ANSWER, "low", DECLINED_REASON, "fr"),
+        (4, NO_ANSWER, "low", REFUSED_REASON, "en"),
     ]
     assert tuples(store.read(REJECTED_QUESTIONS), "question_id", "reject_reason") == [(3, "bad_question")]
-    assert tuples(store.read(FAILED_QUESTIONS)) == [(4, "TimeoutError: no reply")]
+    assert tuples(store.read(FAILED_QUESTIONS)) == [(4, "OverflowError: too long")]
+
+
+def test_english_is_searched_only_where_it_can_be_needed(spark, monkeypatch):
+    searched, nearest_of_all = [], retrieval.nearest_of_all
+
+    def recording(searches, *arguments):
+        searched.extend(tuples(searches, "question_id", "language"))
+        return nearest_of_all(searches, *arguments)
+
+    monkeypatch.setattr(retrieval, "nearest_of_all", recording)
+    vectors = {"fr": [[1, 0]] * 3, "es": [[1, 0], [1, 1], [0, 0]]}
+    chunks = [{"chunk_id": f"{c}{n}", "language": c, "embedding": v} for c in vectors for n, v in enumerate(vectors[c])]
+    asked = [("fr", 3), ("fr", 2), ("es", 5)]
+    questions = [{"question_id": n, "language": c, "top_k": k, "embedding": [1, 0]} for n, (c, k) in enumerate(asked)]
+    search_with_fallback(frame(spark, "questions", questions), frame(spark, "chunk_vectors", chunks), 2)
+    assert searched == [(0, "fr"), (1, "en"), (1, "fr"), (2, "en"), (2, "es")]
 
 
 @pytest.fixture
@@ -111,7 +139,9 @@ def test_another_model_does_not_get_the_first_ones_replies(store, prompts):
 
 
 def test_a_prompt_that_failed_is_asked_again(store, prompts):
-    failed = Chat(lambda batch: 1 / 0).ask(prompts, "", store)
+    with pytest.raises(Exception, match="division by zero"):
+        Chat(lambda batch: 1 / 0).ask(prompts, "", store)
+    failed = Chat(lambda batch: 1 / 0, refusals=(ZeroDivisionError,)).ask(prompts, "", store)
     assert set(tuples(failed, "reply", "error")) == {(None, "ZeroDivisionError: division by zero")}
     with stopping_before_commit(lambda path: True), pytest.raises(Stopped):
         Chat().ask(prompts, "", store)
@@ -124,6 +154,32 @@ def test_the_index_finds_the_strong_pairs(spark, request, folder):
     assert strong_pair_recall(folder, records(queries.approx_similarity_top_k(spark, folder))) >= 0.9
 
 
+def test_centres_from_a_small_sample_find_the_strong_pairs_too(spark, sample_folder, tmp_path):
+    tables, index = Tables(spark, sample_folder), VectorIndex(spark, str(tmp_path))
+    index.build(tables["chunk_vectors"], training_rows_per_cell=5)
+    hits = index.search(tables["questions"].dropDuplicates(["question_id"]))
+    assert strong_pair_recall(sample_folder, records(hits)) >= 0.9
+
+
+def test_an_index_catches_up_with_its_knowledge_base_or_refuses(spark, sample_folder, tmp_path):
+    tables = Tables(spark, sample_folder)
+    base, questions = open_knowledge_base(tables), tables["questions"].dropDuplicates(["question_id"])
+    index = SyncedIndex(base, str(tmp_path))
+    index.catch_up()
+    built = index.store.paths("cells")
+    apply_requests(base, tables["document_requests"])
+    with pytest.raises(OutdatedIndex):
+        search(questions, base.vectors(), index=VectorIndex(spark, str(tmp_path)))
+    with stopping_before_commit(lambda path: True), pytest.raises(Stopped):
+        index.catch_up()
+
+    exact, indexed = (search(questions, base.vectors(), index=chosen).ranked for chosen in (None, index))
+    assert tuples(indexed, "question_id", "hit_rank") == tuples(exact, "question_id", "hit_rank")
+    usable = [row for row in tuples(base.vectors(), "chunk_id", "embedding") if any(row[1])]
+    assert tuples(index.entries(), "chunk_id", "embedding") == usable
+    assert index.store.paths("cells")[:1] == built and index.store.version == 2
+
+
 def test_a_stored_index_serves_later_questions_from_few_cells(spark, sample_folder, tmp_path):
     chunks = Tables(spark, sample_folder)["chunk_vectors"]
     VectorIndex(spark, str(tmp_path)).build(chunks)
@@ -193,6 +249,12 @@ def test_each_statement_gives_its_records_or_its_error(spark, store, warehouse):
         "SELECT raise_error(patient_id) AS e FROM dim_patient;": ["USER_RAISED_EXCEPTION"],
         f"SELECT * FROM parquet.`{warehouse.store.paths('dim_patient')[0]}`;": ["TABLE_OR_VIEW_NOT_FOUND"],
         "SELECT java_method('java.lang.System', 'getenv');": [generated_sql.REFUSED],
+        "SELECT (WITH t AS (SELECT IDENTIFIER('try_' || 'reflect')('java.util.UUID', 'randomUUID') AS u) FROM t);": [
+            generated_sql.REFUSED
+        ],
+        "SELECT TRANSFORM(gender) USING 'cat' AS (g) FROM dim_patient;": [generated_sql.REFUSED],
+        "SELECT transform(array(1), x -> x + 1) AS identifier, 'reflect' AS r;": ['{"identifier":[2],"r":"reflect"}'],
+        "SELECT 1 / (length(patient_id) - 1) AS q FROM dim_patient;": ["DIVIDE_BY_ZERO"],
     }
     questions = frame(spark, "questions", [{"question_id": n, "question": text} for n, text in enumerate(outcomes)])
     replies = generated_sql.ask_for_sql(questions, Chat(model), store)
@@ -203,6 +265,14 @@ def test_each_statement_gives_its_records_or_its_error(spark, store, warehouse):
         assert question_id == expected_id and part in (record or error or "") and bool(part) == bool(record or error)
 
 
+def test_a_failure_of_the_storage_is_not_blamed_on_a_statement(spark, warehouse, tmp_path, monkeypatch):
+    (tmp_path / "file").write_text("not a folder")
+    monkeypatch.setattr(Store, "new_path", lambda store, table: str(tmp_path / "file" / table))
+    replies = frame(spark, "question_id long, reply string, error string", [(1, "SELECT * FROM dim_patient;", None)])
+    with pytest.raises(Exception, match="not a directory|Mkdirs failed"):
+        generated_sql.run_replies(replies, warehouse)
+
+
 def test_logged_statements_give_the_records_that_duckdb_gives(spark, sample_folder):
     result = records(queries.answer_with_generated_sql(spark, sample_folder))
     statements = {row["question_id"]: row["statement"] for row in sql_records(sample_folder, EXTRACT_SQL)}
