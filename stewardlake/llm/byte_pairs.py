@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import GOLDEN, Ragged, offsets_of, ranges
-from stewardlake.llm.chunks import ChunkTranslator
+from stewardlake.llm.chunks import ChunkMemo
 from stewardlake.llm.runtime import Columns, share, text_of, with_fields
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -81,7 +81,7 @@ class BytePairCodec:
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.large_binary())
         self._tokens = self._tokens.fill_null("�".encode())
-        self._by_chunk = ChunkTranslator(lambda chunks: self._encode_each(chunks).to_binary().to_pylist(), "<i4")
+        self._memo = ChunkMemo("<i4")
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -93,19 +93,22 @@ class BytePairCodec:
         """The ids of each text."""
         # No piece of the standard pattern crosses the border of a chunk. Of other patterns that is not known.
         if self._pattern.pattern == SPLIT_PATTERN:
-            return self._by_chunk(texts)
-        return self._encode_each(texts.cast(pa.large_binary()).to_pylist())
+            return self._memo.translate(texts, self._encode_each)
+        return self._encode_each(texts.to_pylist())
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids; an id outside the vocabulary gives U+FFFD."""
         data, offsets = Ragged.from_binary(self._tokens.take(np.minimum(ids.values.view("<u4"), len(self._tokens) - 1)))
         return Ragged(data, offsets[ids.offsets])
 
-    def _encode_each(self, texts: list[bytes]) -> Ragged:
-        pieces = [self._pattern.findall(text.decode()) for text in texts]
-        coded = pa.array([piece for some in pieces for piece in some], pa.large_binary()).dictionary_encode()
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        pieces, borders = [], [0]
+        for found in map(self._pattern.findall, texts):
+            pieces += found
+            borders.append(len(pieces))
+        coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
         ids = Ragged.from_binary(self._encode_pieces(coded.dictionary).to_binary().take(coded.indices), "<i4")
-        return Ragged(ids.values, ids.offsets[offsets_of([len(some) for some in pieces])])
+        return Ragged(ids.values, ids.offsets[borders])
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """Each piece starts as the ids of its bytes, and its result is written over the beginning of those."""

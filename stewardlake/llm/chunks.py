@@ -6,26 +6,27 @@ usually one word with the space before it. No word and no run of white space is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stewardlake.llm.arrays import Ragged
 
 MEMO_BYTES = 96 << 20
 
-_BYTES_PER_MEMO_ENTRY = 120
+_MEMO_SCHEMA = pa.schema({"chunk": pa.large_binary(), "translation": pa.large_binary()})
 # The Unicode white space beyond ASCII.
-_WIDE_SPACES = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
-_WIDE_SPACE_CODES = np.array([int.from_bytes(space.encode(), "big") for space in _WIDE_SPACES])
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_SPACE_CODES = np.array([int.from_bytes(chr(space).encode(), "big") for space in _WIDE_SPACES])
 
 
 class Chunks(NamedTuple):
     """The distinct chunks of some texts, and each text as a row of indexes into them."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     texts: Ragged
 
 
@@ -43,30 +44,32 @@ def cut(texts: pa.Array) -> Chunks:
 
     borders = np.flatnonzero(border)
     coded = Ragged(data, borders).to_binary().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunks(distinct, Ragged(coded.indices.to_numpy(), np.searchsorted(borders, offsets)))
+    return Chunks(coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(borders, offsets)))
 
 
-class ChunkTranslator:
-    """Turns each text into the values of its chunks, asking `translate` only about chunks that it does not remember.
+class ChunkMemo:
+    """What chunks have been translated to, as an Arrow table that is emptied at `MEMO_BYTES`."""
 
-    `translate` gives the values of each chunk as the bytes of a `dtype` array. The memory is emptied at `MEMO_BYTES`.
-    """
-
-    def __init__(self, translate: Callable[[list[bytes]], Sequence[bytes]], dtype: np.dtype | type | str) -> None:
-        self._translate = translate
+    def __init__(self, dtype: str) -> None:
         self._dtype = dtype
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo: list[pa.RecordBatch] = []
 
-    def __call__(self, texts: pa.Array) -> Ragged:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+    def translate(self, texts: pa.Array, translate_chunks: Callable[[list[str]], Ragged]) -> Ragged:
+        """Each text as the `dtype` values of its chunks. Only those not seen before go to `translate_chunks`."""
+        if sum(part.nbytes for part in self._memo) > MEMO_BYTES:
+            self._memo = []
         distinct, (indexes, offsets) = cut(texts)
-        if unseen := [chunk for chunk in distinct if chunk not in self._memo]:
-            results = self._translate(unseen)
-            self._memo.update(zip(unseen, results, strict=True))
-            self._memo_bytes += sum(map(len, unseen)) + sum(map(len, results)) + _BYTES_PER_MEMO_ENTRY * len(unseen)
-        translations = pa.array([self._memo[chunk] for chunk in distinct], pa.large_binary())
-        values, chunk_offsets = Ragged.from_binary(translations.take(indexes), self._dtype)
+        memo = pa.Table.from_batches(self._memo, _MEMO_SCHEMA)
+        places = pc.index_in(memo["chunk"], distinct)
+        remembered = places.drop_null().to_numpy()
+        translations = memo["translation"].filter(places.is_valid()).chunks
+        if len(unseen := np.delete(np.arange(len(distinct)), remembered)):
+            chunks = distinct.take(unseen)
+            words = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            translations.append(translate_chunks(words).to_binary())
+            self._memo.append(pa.record_batch([chunks, translations[-1]], schema=_MEMO_SCHEMA))
+
+        row_of_chunk = np.argsort(np.append(remembered, unseen))
+        in_order = pa.chunked_array(translations, pa.large_binary()).combine_chunks().take(row_of_chunk[indexes])
+        values, chunk_offsets = Ragged.from_binary(in_order, self._dtype)
         return Ragged(values, chunk_offsets[offsets])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stewardlake.llm.arrays import Ragged, offsets_of, slices
-from stewardlake.llm.chunks import ChunkTranslator
+from stewardlake.llm.chunks import ChunkMemo
 from stewardlake.llm.runtime import Columns, in_blocks, map_batches, save, share, text_of
 from stewardlake.llm.simple8b import PackedIds, pack, unpack
 from stewardlake.operators.ordering import Sequences
@@ -95,27 +95,27 @@ class TokenizerFile:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunk = ChunkTranslator(self._encode_chunks, "<u4") if drops_white_space else None
+        self._memo = ChunkMemo("<u4") if drops_white_space else None
         if drops_white_space:
             spaced, by_word = self._encode_whole([_PROBE]), self._encode_whole(_PROBE.split())
             if not np.array_equal(spaced.values, by_word.values):
                 raise ValueError(f"The ids of {path} depend on white space")
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        return self._by_chunk(texts) if self._by_chunk else self._encode_whole(texts.to_pylist())
+        return self._memo.translate(texts, self._encode_chunks) if self._memo else self._encode_whole(texts.to_pylist())
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         rows = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts]
         return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        results: list[bytes] = []
+    def _encode_chunks(self, chunks: list[str]) -> Ragged:
+        ids, lengths = [], []
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            words = [chunk.lstrip().decode() for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
+            words = [chunk.lstrip(" \n") for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            results += Ragged(np.array(encoding.ids, "<u4"), offsets).to_binary().to_pylist()
-        return results
+            ids.append(np.array(encoding.ids, "<u4"))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
+        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
 
 def write_token_files(
