@@ -170,18 +170,22 @@ class BytePairCodec:
         return [self._ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end != _FREE]
 
 
-def encode_texts(documents: DataFrame, codec: BytePairCodec, *, text: str = "text", packed: bool = False) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, codec: BytePairCodec, *, text: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add `token_ids` and `n_tokens` to every row, repeated ones included, without a shuffle.
 
     The ids are an array, or with `packed` a binary of little-endian 32-bit integers. A null or empty text has none.
+    `round_trip` also adds what `decode_ids` would, without the memory of a second Python worker for each task.
     """
     shared = share(documents.sparkSession, codec)
 
     def encode(texts: pa.Array) -> Columns:
         ids = shared.value.encode(texts)
-        return ids.to_binary() if packed else ids.to_lists(), ids.lengths
+        decoded = [shared.value.decode(ids).to_binary()] if round_trip else []
+        return ids.to_binary() if packed else ids.to_lists(), ids.lengths, *decoded
 
-    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint" + ", decoded binary" * round_trip
     return with_fields(documents, text_of(text), fields, encode)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardlake.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from stewardlake.llm.byte_pairs import BytePairCodec, encode_texts
 from stewardlake.llm.decontamination import find_leaks
 from stewardlake.llm.jaccard import jaccard_components
 from stewardlake.llm.language import identify_language, train_language_model
@@ -66,8 +66,8 @@ def token_file_contents(spark: SparkSession, folder: str, tokenizer_folder: str
 def byte_pair_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every document; the digests identify its ids and show that no byte was lost."""
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY, tokenizer_folder))
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), codec, packed=True)
-    return decode_ids(encoded.drop("text"), codec).select(
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(documents, codec, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
