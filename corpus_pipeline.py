@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardlake.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from stewardlake.llm.byte_pairs import BytePairCodec, encode_texts
 from stewardlake.llm.decontamination import drop_contaminated
 from stewardlake.llm.jaccard import drop_near_duplicates
 from stewardlake.llm.language import identify_language, train_language_model
@@ -59,7 +59,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`, none for null; `lossless` says that they decode to it."""
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY))
-    decoded = decode_ids(encode_texts(docs, codec), codec)
+    decoded = encode_texts(docs, codec, round_trip=True)
     return decoded.withColumn("lossless", F.col("decoded") == text_of("text").cast("binary")).drop("text", "decoded")
 
 
