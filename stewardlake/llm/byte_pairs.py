@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ LONGEST_MATRIX_ROW = 512
 _MATRIX_CELLS = 1 << 18
 _NO_MERGE = np.iinfo(np.int32).max
 _FREE = -1
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 class PairTable:
@@ -80,7 +83,7 @@ class BytePairCodec:
         self._pairs = PairTable(ranks)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.large_binary())
-        self._tokens = self._tokens.fill_null("�".encode())
+        self._tokens = self._tokens.fill_null(_REPLACEMENT.encode())
         self._memo = ChunkMemo("<i4")
 
     @classmethod
@@ -103,13 +106,22 @@ class BytePairCodec:
 
     def _encode_each(self, texts: list[str]) -> Ragged:
         pieces, borders = [], [0]
-        for found in map(self._pattern.findall, texts):
+        for found in self._split(texts):
             pieces += found
             borders.append(len(pieces))
         coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
         ids = Ragged.from_binary(self._encode_pieces(coded.dictionary).to_binary().take(coded.indices), "<i4")
         return Ragged(ids.values, ids.offsets[borders])
 
+    def _split(self, texts: list[str]) -> Iterator[list[str]]:
+        """The `regex` module may know more letters and digits than tiktoken and Arrow do. Those count as signs here."""
+        present = pa.array(_LETTER_OR_DIGIT.findall("".join(set("".join(texts)))), pa.string())
+        too_new = present.filter(pc.invert(pc.utf8_is_alnum(present))).to_pylist()
+        if not too_new:
+            return map(self._pattern.findall, texts)
+        masks, find = dict.fromkeys(map(ord, too_new), _REPLACEMENT), self._pattern.finditer
+        return ([text[slice(*match.span())] for match in find(text.translate(masks))] for text in texts)
+
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """Each piece starts as the ids of its bytes, and its result is written over the beginning of those."""
         data, offsets = Ragged.from_binary(pieces)
