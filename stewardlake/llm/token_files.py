@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +26,7 @@ from stewardlake.llm.runtime import Columns, in_blocks, map_batches, save, share
 from stewardlake.llm.simple8b import PackedIds, pack, unpack
 from stewardlake.operators.ordering import Sequences
 from stewardlake.operators.sizing import task_count
-from stewardlake.sources.filesystem import Folder
+from stewardlake.sources.filesystem import Folder, draft_name, open_in_task
 
 MAGIC = b"S8BTOK01"
 SECTIONS = {
@@ -145,10 +144,10 @@ def write_token_files(
         return block.drop_columns("text").append_column("ids", ended.to_binary())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, path = _open_folder(data_folder)
+        files, path = open_in_task(data_folder)
         for number, rows in enumerate(_file_loads(map(encode, in_blocks(batches, "text")), ids_per_file)):
             ids, task = Ragged.from_binary(rows["ids"], "<u4"), rows["task"][0].as_py()
-            name = f"{task:06d}-{number:05d}-{uuid.uuid4().hex}.s8b"
+            name = f"{task:08d}-{number:06d}-{uuid.uuid4().hex}.s8b"
             files.create_dir(path)
             with files.open_output_stream(f"{path}/{name}") as stream:
                 size = stream.write(TokenFile(rows["doc_id"], ids.offsets, pack(ids.values)).to_bytes())
@@ -162,7 +161,7 @@ def write_token_files(
     written = save(map_batches(ordered, "file string, n_documents bigint, n_tokens bigint, n_bytes bigint", write))
     sequence = Sequences.of(written.withColumn("corpus", F.lit(0)), ["corpus"], ["file"])
     manifest = sequence.with_preceding(sums={"start": F.col("n_tokens")}).rows.drop("corpus")
-    manifest.write.parquet(target.child(draft := f"_drafts/{uuid.uuid4().hex}"))
+    manifest.write.parquet(target.child(draft := draft_name()))
     target.publish(draft, "manifest")
 
 
@@ -175,7 +174,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     data_folder = source.child("data")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, path = _open_folder(data_folder)
+        files, path = open_in_task(data_folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_stream(f"{path}/{entry['file']}") as stream:
                 file = TokenFile.from_bytes(stream.read())
@@ -198,10 +197,3 @@ def _file_loads(blocks: Iterable[pa.RecordBatch], ids_per_file: int) -> Iterator
         held = held[rest]
     if held:
         yield held
-
-
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    """Hadoop leaves the spaces and percent signs of a local path as they are, so that one is not parsed as a URI."""
-    if location.startswith("file:"):
-        return LocalFileSystem(), location.removeprefix("file:")
-    return FileSystem.from_uri(location)
