@@ -53,7 +53,7 @@ class VectorIndex:
     def __init__(
         self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS, cells_searched: int | None = None
     ) -> None:
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, layouts={CELLS: ["cell"]})
         self.dimensions = dimensions
         self.cells_searched = cells_searched
 

@@ -61,6 +61,9 @@ class KnowledgeBase:
         self.splitter = splitter
         self.store = Store(spark, path)
         self.store.create(SCHEMAS)
+        # A catalog from before `request_id` was kept gets that column, as null.
+        if self.store.columns(CATALOG) != SCHEMAS[CATALOG].names:
+            self.store.commit(append(CATALOG, None, SCHEMAS[CATALOG].toNullable()))
 
     def adopt(self, catalog_path: str, vectors_path: str) -> None:
         """Start from an existing catalog and vector table in Parquet. They are read in place and never changed."""

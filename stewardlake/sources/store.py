@@ -81,12 +81,22 @@ def delete(table: str, keys: DataFrame) -> Change:
 
 
 class Store:
-    """The tables under one folder, all in one file format."""
-
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> None:
+    """The tables under one folder, all in one file format.
+
+    When parts are merged, their rows are sorted by key, or by the columns that `layouts` names for the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat = PARQUET,
+        layouts: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
+        self._layouts = layouts or {}
         self._last_seen = Manifest()
         self._is_snapshot = False
 
@@ -99,6 +109,10 @@ class Store:
         """The names of the tables, oldest first."""
         return list(self._manifest().tables)
 
+    def columns(self, table: str) -> list[str]:
+        """The names of the table's columns."""
+        return self._table(table).schema.names
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows, for handing a replaced or appended table to other tools."""
         return [self._full_path(part) for part in self._table(table).parts if part.adds_rows]
@@ -225,9 +239,9 @@ class Store:
         """The newest `count` parts become the keys that they remove from the older ones, and the rows they leave."""
         older, newer = table.parts[:-count], table.parts[-count:]
         keys = list(dict.fromkeys(part.key for part in newer if part.key))
-        # Rows are laid out by key, so that a read of few keys can skip most files.
-        order = keys[0] if keys else table.schema.names[:1]
-        changes = [append(name, self._read(Table(table.schema, newer)).orderBy(*order))]
+        # In sorted files, a read of few keys can skip nearly everything.
+        order = self._layouts.get(name) or (keys[0] if keys else table.schema.names[:1])
+        changes = [append(name, self._read(Table(table.schema, newer)).orderBy(*(f"`{column}`" for column in order)))]
         for key in keys if older else ():
             key_columns = StructType([table.schema[column] for column in key])
             changes.insert(0, delete(name, self._scan([p for p in newer if p.key == key], key_columns).distinct()))
