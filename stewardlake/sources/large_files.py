@@ -40,7 +40,8 @@ class _Grammar:
     def record(self) -> str:
         """A record that is not blank. A value that is never closed takes all the rest."""
         field = rf'(?:"(?:[^"]++|"")*+"?+)?+[^{self.separator}\r\n]*+'
-        return rf"(?=[^\r\n]){field}(?:{self.separator}{field})*+"
+        without_quotes = r'[^"\r\n]++(?!")'
+        return rf"{without_quotes}|(?=[^\r\n]){field}(?:{self.separator}{field})*+"
 
     def ends_inside(self, line: Column) -> Column:
         """Whether a line that starts outside a quoted value ends inside one."""
