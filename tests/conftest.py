@@ -39,16 +39,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""
-    before: dict[str, str] = {}
+    before: dict[str, str | None] = {}
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield apply
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -79,7 +79,8 @@ def test_patients_and_treatments_of_the_awkward_tables(spark, source, awkward_fo
     units = {row["id"] for row in sql_records(awkward_folder, EXTRACT_UNITS)}
     members = {key for key, row in patients.items() if row["unit_registration_id"] in units}
     ill = [patients[key] | {"symptom_codes": ",".join(sorted(symptoms[key]))} for key in members if symptoms[key]]
-    known = [row for row, coded in zip(treatments, ids) if row["outpatient_id"] in members and None not in coded.values()]
+    coded = [row for row, own_ids in zip(treatments, ids) if None not in own_ids.values()]
+    known = [row for row in coded if row["outpatient_id"] in members]
     landing = extract_cohort(awkward)
     assert len(ill) > 5 and len(known) > 5
     assert_same_rows(landing.patients, ill)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed data."""
 
 import re
+from statistics import mode
 
 import pytest
 
@@ -75,6 +76,16 @@ def test_search_reads_the_vectors_once_and_shuffles_only_candidates(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan) and "Join" not in plan
 
 
+def test_searches_are_broadcast_only_within_the_size_limit(plan_of, configure):
+    def search(spark, folder):
+        tables = Tables(spark, folder)
+        searches = tables["questions"].selectExpr("question_id", "embedding", "language", "5 AS k").distinct()
+        return nearest_of_all(searches, tables["chunk_vectors"], max_k=5)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": 10 * 768 * 4})
+    assert "CoGroups" in plan_of(search)
+
+
 def test_the_text_of_few_hits_is_fetched_without_vectors_or_a_shuffle(plan_of):
     plan = plan_of(assistant.retrieve_with_fallback)
     assert not any("embedding" in columns for columns in columns_read(plan)) and "SortMergeJoin" not in plan
@@ -91,10 +102,11 @@ def test_the_fact_is_never_shuffled_by_a_code_or_a_country(plan_of, as_if_large)
     assert not shuffled_by & {"diagnosis_code", "indication_code", "indication_id", "country_code", "geographic_id"}
 
 
-def test_a_callers_filter_reaches_the_scan_through_salted_joins(plan_of, as_if_skewed):
-    statement = "SELECT survey_id FROM fact_treatments WHERE atc5_code = 'J01CA04'"
+def test_a_callers_filter_reaches_the_scan_through_salted_joins(plan_of, as_if_skewed, sample_folder):
+    code = mode(row["atc5_code"] for row in read_records(sample_folder, "treatments"))
+    statement = f"SELECT survey_id FROM fact_treatments WHERE atc5_code = '{code}'"
     plan = plan_of(lambda spark, folder: warehouse.run_warehouse_sql(spark, folder, statement))
-    assert "_row_share" in plan and re.search(r"PushedFilters: .*EqualTo\(atc5_code,J01CA04\)", plan)
+    assert "_row_share" in plan and re.search(rf"PushedFilters: .*EqualTo\(atc5_code,{code}\)", plan)
 
 
 def test_the_fact_is_summed_before_it_is_joined_to_the_surveys(plan_of, as_if_large):

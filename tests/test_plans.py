@@ -27,7 +27,8 @@ NEW_YEAR = date(2027, 1, 1)
 
 def csv_records(folder):
     """What a plain reader finds in all the files under a folder."""
-    return [row for path in folder.rglob("*.csv") for row in csv.DictReader(io.StringIO(path.read_bytes().decode(), ""))]
+    files = (io.StringIO(path.read_bytes().decode(), newline="") for path in folder.rglob("*.csv"))
+    return [row for file in files for row in csv.DictReader(file)]
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +115,7 @@ def test_publishing_again_replaces_that_date_only(spark, warehouse, empty_wareho
 
 def test_each_partner_gets_its_own_star_and_reports_in_one_edition(spark, warehouse, tmp_path):
     facts = records(warehouse.read(FACT))
-    country_of = {str(key): iso for key, iso in tuples(warehouse.read("dim_geographic"), "geographic_id", "country_iso")}
+    country_of = {str(key): iso for key, iso, *_ in tuples(warehouse.read("dim_geographic"))}
     place = next(row["geographic_id"] for row in facts if row["geographic_id"])
     owned = [("_a/b c", country_of[place]), ("idle", "nowhere"), *(("all", iso) for iso in country_of.values())]
     (tmp_path / "partners" / "former partner").mkdir(parents=True)
@@ -221,7 +222,8 @@ class TestDailyRun:
         plans = []
 
         def inspect(landing, *_, **__):
-            plans.extend(map(executed_plan, (fact_treatments(landing, tables["code_lists"]), treatment_documents(landing))))
+            plans.append(executed_plan(fact_treatments(landing, tables["code_lists"])))
+            plans.append(executed_plan(treatment_documents(landing)))
             raise Stopped
 
         monkeypatch.setattr(daily, "offload_documents", inspect)

@@ -6,7 +6,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from stewardlake.session import CHECKPOINT_SETTING, materialize, run_together, shared_folder, temporary_scratch
+from stewardlake.session import (
+    CHECKPOINT_SETTING,
+    broadcast_value,
+    materialize,
+    run_together,
+    shared_folder,
+    temporary_scratch,
+)
 
 
 def session_without_folder(master):
@@ -52,3 +59,10 @@ def test_other_jobs_finish_when_one_fails(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: finished.append(6 // n), [0, 1, 2])
     assert sorted(finished) == [3, 6]
+
+
+def test_a_broadcast_is_released_with_its_block(spark):
+    with temporary_scratch(spark):
+        shared = broadcast_value(spark, "value")
+        assert shared._jbroadcast.isValid()
+    assert not shared._jbroadcast.isValid()

@@ -50,7 +50,8 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     base = KnowledgeBase(spark, str(tmp_path))
     other_site = fetch(9, "", "o" * 200) | dict.fromkeys(("base_url", "url"), "https://other.example")
     first = [home(1, "/a", "/b"), fetch(2, "/a", "a" * 1000), fetch(3, "/b", "b" * 200)]
-    second = frame(spark, "site_pages", [*first, home(4, "/a", "/c"), fetch(5, "/a", "A" * 200), fetch(6, "/c", "c" * 200)])
+    later = [home(4, "/a", "/c"), fetch(5, "/a", "A" * 200), fetch(6, "/c", "c" * 200)]
+    second = frame(spark, "site_pages", first + later)
     crawl_and_ingest(frame(spark, "site_pages", [*first, other_site]), base)
     assert tuples(crawl_and_ingest(second, base).changes, "url", "action", "version", "stored_chunks") == [
         (SITE, "unchanged", 1, 1),

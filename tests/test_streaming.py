@@ -186,3 +186,9 @@ def test_page_changes_follow_fetch_order_and_not_arrival_order(tables, arrivals,
         changes, content_since = len(first_of_each_content) - 1, first_of_each_content[-1][0]
         expected.append((*page, len(fetches), changes, max(fetches)[1], content_since))
     assert tuples(store.read(pages.PAGE_CHANGES)) == sorted(expected)
+
+
+def test_state_stays_off_the_heap_in_any_session(spark, arrivals, store, tmp_path):
+    questions.question_monitor_stream(arrivals("questions", batches=1), store).catch_up()
+    assert list((tmp_path / "store").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
