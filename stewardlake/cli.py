@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,13 +62,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def ready_made_queries() -> dict[str, Query]:
     """Every function of (spark, folder) in the packages' `queries` modules, as PACKAGE.NAME."""
+    modules = {package: importlib.import_module(f"stewardlake.{package}.queries") for package in QUERY_PACKAGES}
+    return {f"{package}.{name}": query for package in modules for name, query in queries_of(modules[package]).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions of (spark, folder), by name."""
     queries = {}
-    for package in QUERY_PACKAGES:
-        module = importlib.import_module(f"stewardlake.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
-                queries[f"{package}.{name}"] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+            queries[name] = function
     return queries
 
 
