@@ -117,17 +117,18 @@ def find_personal_data(
 
     names = F.array(*(F.lit(kind.name) for kind in KINDS), F.lit(LEARNED_KIND))
     recognised = F.transform(let(content, _recognised), lambda one: one.dropFields("value", "before", "after"))
-    spans = F.transform(
-        F.sort_array(F.concat(recognised, F.coalesce(found, F.array()))),
-        lambda span: F.struct(names[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
-    return rows.withColumn("spans", spans).drop(found)
+
+    def named(span: Column) -> Column:
+        return F.struct(names[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    spans = F.sort_array(F.concat(recognised, F.coalesce(found, F.array())))
+    return rows.withColumn("spans", F.transform(spans, named)).drop(found)
 
 
 def redact_personal_data(
     documents: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Replace what `find_personal_data` finds by tags like <EMAIL>. Other columns, and texts without any, stay as is."""
+    """Replace what `find_personal_data` finds by tags like <EMAIL>. Nothing else changes."""
     rows = documents.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), F.col(text).alias("text"))
     found = find_personal_data(rows, bootstrap).select(F.struct("row", "spans").alias("found"))
 
@@ -162,7 +163,8 @@ def list_mentions(texts: DataFrame) -> DataFrame:
 
 def learn(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Learned:
     """Score the graph of the saved `list_mentions`, until nothing new is discovered or the iterations are used up."""
-    follows_cue = F.arrays_overlap("patterns", F.lit([f"{word} _" for word in bootstrap.cue_words]).cast("array<string>"))
+    cues = F.lit([f"{word} _" for word in bootstrap.cue_words]).cast("array<string>")
+    follows_cue = F.arrays_overlap("patterns", cues)
     seeds = mentions.where((F.col("rank") < len(KINDS)) | follows_cue).select("instance").distinct()
     seeds = save(seeds.withColumn("confidence", F.lit(1.0)))
     edges = save(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.llm.byte_pairs import BytePairCodec, encode_texts
 from stewardlake.llm.decontamination import find_leaks
+from stewardlake.llm.fingerprints import edit_components
 from stewardlake.llm.jaccard import jaccard_components
 from stewardlake.llm.language import identify_language, train_language_model
 from stewardlake.llm.personal_data import KINDS, LEARNED_KIND, find_personal_data
@@ -96,7 +97,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the strongest evidence; 0 for a clean document."""
-    searched = find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    searched = find_leaks(documents, _table(spark, folder, "benchmark"))
     evidence = ("score", "question_overlap", "answer_overlap")
     return searched.select(
         "doc_id",
@@ -126,5 +128,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its group of documents that are at most 16 edits from one another."""
+    return edit_components(_table(spark, folder, "documents"))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

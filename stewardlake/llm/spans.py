@@ -59,7 +59,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """Replace spans, structs with `start` and `end` in order of start. Those that overlap are replaced as their first."""
+    """Replace spans, structs with `start` and `end` in order of start. Overlapping ones go as their first."""
 
     def edit(span: Column, resume: Column) -> Column:
         label = F.when(span["start"] >= resume, replacement(span)).otherwise("")

@@ -25,7 +25,8 @@ from tests.support import frame, read_records, records, tuples
 @cache
 def both(name: str = queries.BYTE_VOCABULARY, pattern: str = SPLIT_PATTERN) -> tuple[BytePairCodec, tiktoken.Encoding]:
     path = queries.vocabulary_path(name)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return BytePairCodec.from_file(path, pattern), library
 
@@ -44,14 +45,14 @@ def test_white_space_and_contractions(texts):
 
 
 def test_characters_of_every_kind():
-    points = [*range(0x3100), *range(0x3100, 0x110000, 23)]
-    assert_same_ids([f"a{chr(point)}'s  {chr(point)} 1" for point in points if unicodedata.category(chr(point)) != "Cs"])
+    signs = map(chr, [*range(0x3100), *range(0x3100, 0x110000, 23)])
+    assert_same_ids([f"a{sign}'s  {sign} 1" for sign in signs if unicodedata.category(sign) != "Cs"])
 
 
 def test_pieces_of_every_length():
     chance = random.Random(0)
     lengths = [*range(1, 70), 255, 256, 257, 511, 512, 513, 20_000]
-    assert_same_ids([text for n in lengths for text in ("a" * n, " " * n, "=" * n, "".join(chance.choices("the", k=n)))])
+    assert_same_ids(["".join(chance.choices(signs, k=n)) for n in lengths for signs in ("a", " ", "=", "the")])
 
 
 def test_another_vocabulary_and_pattern():
