@@ -25,7 +25,7 @@ from stewardlake.llm.arrays import Ragged, gram_hashes, mix, ranges, run_offsets
 from stewardlake.llm.linking import with_components
 from stewardlake.llm.runtime import Columns, id_of, in_blocks, map_batches, save, save_outcome, text_of, unused_name
 from stewardlake.llm.words import WORD_BLOCK_BYTES, spaced_words
-from stewardlake.operators.salting import hot_keys, salted_join
+from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import task_count
 
 # How many parts a task holds at once, at 16 bytes each.
@@ -155,7 +155,7 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_parts(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (sketch, parts) with the parts that also occur in another sketch.
+    """The rows (sketch, part) whose part also occurs in another sketch.
 
     Most parts occur once. To sift those out cheaply, all parts travel as packed arrays, one per receiving task.
     """
@@ -163,35 +163,60 @@ def _shared_parts(texts: DataFrame, members: DataFrame, similarity: Similarity)
     tasks = max(task_count(texts.sparkSession), -(-total // PARTS_PER_TASK))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held: dict[int, np.ndarray] = {}
+        dealer = _Dealer(tasks)
         for _, sets in similarity.shingle_sets(batches):
-            held.update((sketch.key, sketch.parts) for shingles in sets for sketch in similarity.sketches(shingles))
-            if sum(map(len, held.values())) >= PARTS_PER_TASK // 2:
-                yield _parcels(held, tasks)
-                held = {}
-        if held:
-            yield _parcels(held, tasks)
+            if dealer.hold(sketch for shingles in sets for sketch in similarity.sketches(shingles)):
+                yield from dealer.parcels()
+        yield from dealer.parcels()
 
     parcels = map_batches(texts.select("text"), "task int, parts binary, sketches binary", deal)
-    return map_batches(parcels.repartitionById(tasks, "task"), "sketch bigint, parts array<bigint>", _sift)
+    return map_batches(parcels.repartitionById(tasks, "task"), "sketch bigint, part bigint", _sift)
 
 
-def _parcels(held: dict[int, np.ndarray], tasks: int) -> Columns:
-    """Address each part to the task that its value names, unless it is plainly a common one.
+class _Dealer:
+    """Addresses each part to the task that its value names, so that equal parts meet, unless it is plainly common.
 
-    Of a part that occurs four times here, two copies go there, to meet any lone copy from elsewhere. The others show
-    each other to be shared wherever they go, so they are salted, and no task is flooded.
+    Of a part that occurs four times in one load, two copies go there, once, to meet any lone copy from elsewhere. The
+    others show each other to be shared wherever they go, so they are salted. Equal sketches are dealt once.
     """
-    parts = np.concatenate(list(held.values()))
-    sketches = np.repeat(np.array(list(held), np.int64), [len(some) for some in held.values()])
-    order = np.argsort(parts)
-    copies = np.diff(run_offsets(parts[order]))
-    salted = order[(np.repeat(copies, copies) >= 4) & (ranges(0, copies) >= 2)]
-    task = parts % tasks
-    task[salted] = (parts[salted] ^ sketches[0]) % tasks
-    order = np.argsort(task.astype(np.min_scalar_type(tasks)), kind="stable")
-    offsets = run_offsets(task[order])
-    return task[order[offsets[:-1]]], *(Ragged(column[order], offsets).to_binary() for column in (parts, sketches))
+
+    def __init__(self, tasks: int) -> None:
+        self._tasks = tasks
+        self._held: dict[int, np.ndarray] = {}
+        self._dealt: set[int] = set()
+        self._common = np.zeros(0, np.int64)
+
+    def hold(self, sketches: Iterable[Sketch]) -> bool:
+        """Add sketches to the load, and say whether it is full."""
+        self._held.update((sketch.key, sketch.parts) for sketch in sketches if sketch.key not in self._dealt)
+        return sum(map(len, self._held.values())) >= PARTS_PER_TASK // 2
+
+    def parcels(self) -> Iterator[Columns]:
+        """The load as rows (task, parts, sketches), if there is one."""
+        held, self._held = self._held, {}
+        if not held:
+            return
+        if len(self._dealt) + len(self._common) > PARTS_PER_TASK // 2:
+            self._dealt, self._common = set(), self._common[:0]
+        self._dealt.update(held)
+        parts = np.concatenate(list(held.values()))
+        sketches = np.repeat(np.array(list(held), np.int64), [len(some) for some in held.values()])
+        task, salted = parts % self._tasks, self._surplus_copies(parts)
+        task[salted] = (parts[salted] ^ sketches[0]) % self._tasks
+        order = np.argsort(task.astype(np.min_scalar_type(self._tasks)), kind="stable")
+        offsets = run_offsets(task[order])
+        yield task[order[offsets[:-1]]], *(Ragged(column[order], offsets).to_binary() for column in (parts, sketches))
+
+    def _surplus_copies(self, parts: np.ndarray) -> np.ndarray:
+        order = np.argsort(parts)
+        offsets = run_offsets(parts[order])
+        several = np.flatnonzero(np.diff(offsets) > 1)
+        starts, ends = offsets[several], offsets[several + 1]
+        values = parts[order[starts]]
+        known, common = np.isin(values, self._common, assume_unique=True), ends - starts >= 4
+        self._common = np.append(self._common, values[common & ~known])
+        starts = np.where(known, starts, np.where(common, starts + 2, ends))
+        return order[ranges(starts, ends - starts)]
 
 
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -212,19 +237,18 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     chosen = chosen[run_offsets(parts[chosen], sketches[chosen])[:-1]]
     chosen = chosen[repeated(parts[chosen])]
     chosen = chosen[np.argsort(sketches[chosen])]
-    offsets = run_offsets(sketches[chosen])
-    yield sketches[chosen[offsets[:-1]]], Ragged(parts[chosen], offsets).to_lists()
+    yield sketches[chosen], parts[chosen]
 
 
 def _rarest_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """The postings (bucket, node, remoteness): each sketch's shared parts but for its `spare` most common ones."""
-    per_sketch = shared.groupBy("sketch").agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"))
+    per_sketch = shared.groupBy("sketch").agg(F.array_distinct(F.collect_list("part")).alias("parts"))
     # A sketch with no more shared parts than spare ones has too many parts of its own to be similar to any other.
     contenders = per_sketch.join(sets.select("node", F.inline("sketches")), "sketch").where("size(parts) > spare")
     remoteness = F.floor(10_000 * (1 - F.size("parts") / F.col("n_parts")))
     parts = save(contenders.withColumn("remoteness", remoteness)).withColumn("bucket", F.explode("parts")).drop("parts")
     frequencies = parts.groupBy("bucket").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    counted = salted_join(parts, frequencies, "bucket", hot=hot_keys(parts, "bucket"), row_id="sketch")
+    counted = salted_join(parts, frequencies, "bucket", row_id="sketch")
     commonness = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("frequency"), "bucket"))
     return counted.withColumn("place", commonness).where("place > spare").select("bucket", "node", "remoteness")
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,11 +68,13 @@ def test_a_similar_pair_shares_more_parts_than_either_can_spare(shared, split, p
 
 
 def test_a_common_part_is_spread_over_tasks():
-    received = np.zeros(16, int)
-    for load in range(200):
-        tasks, parts, _ = jaccard._parcels({1000 * load + 7 * n + load: np.array([5]) for n in range(50)}, tasks=16)
-        received[tasks] += [len(parcel) // 8 for parcel in parts.to_pylist()]
-    assert received.sum() == 10_000 and received.max() < 1500
+    dealer, received = jaccard._Dealer(tasks=16), defaultdict(list)
+    for load, size in enumerate([50] * 200 + [2, 1]):
+        dealer.hold(jaccard.Sketch(1001 * load + n % size, np.array([5]), 0) for n in range(2 * size))
+        for task, *parcel in zip(*next(dealer.parcels())):
+            received[task].append(pa.record_batch([[column] for column in parcel], ["parts", "sketches"]))
+    shared = [len(next(jaccard._sift(iter(parcels)))[0]) for parcels in received.values()]
+    assert sum(shared) == 10_003 and max(shared) < 1000
 
 
 def test_contraction_equals_brute_force(spark):
