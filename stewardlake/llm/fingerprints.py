@@ -31,6 +31,7 @@ _LONGEST_WALK = 1 << 40
 # With fewer texts than this still walking, a step costs less in plain Python than as array operations.
 _FEWEST_IN_STEP = 16
 _BLOCK_BYTES = 16 << 20
+_CHARACTERS_PER_LOOK = 4096
 
 
 class EditEmbedding:
@@ -163,16 +164,15 @@ def edit_components(
     """
     texts = documents.select(id_of(key, text).alias("id"), F.col(key).alias("key"), text_of(text).alias("text"))
 
-    def is_link(first: Column, second: Column) -> Column:
-        is_close = F.levenshtein(first["text"], second["text"], max_edits) >= 0
-        return F.when(likeness(first["fingerprint"], second["fingerprint"]) >= min_likeness, is_close)
+    def is_link(first: np.ndarray, second: np.ndarray) -> bool:
+        return within_edits(first.tobytes().decode(), second.tobytes().decode(), max_edits)
 
     def steps() -> DataFrame:
-        digested = texts.withColumn("digest", F.md5("text"))
+        digested = texts.withColumns({"digest": F.md5("text"), "n_bytes": F.octet_length("text").cast("bigint")})
         members = save(with_fingerprint(digested, seed=seed).drop("text"))
-        distinct = save(members.groupBy("digest", "fingerprint").agg(F.min("id").alias("node")))
-        banded = distinct.select("node", F.posexplode(bands(F.col("fingerprint"))))
-        postings = save(banded.select(F.xxhash64("pos", "col").alias("bucket"), "node", F.lit(0).alias("remoteness")))
+        distinct = save(members.groupBy("digest", "n_bytes", "fingerprint").agg(F.min("id").alias("node")))
+        banded = distinct.select("node", "n_bytes", F.posexplode(bands(F.col("fingerprint"))))
+        postings = save(banded.selectExpr("xxhash64(pos, col) AS bucket", "node", "n_bytes", "0 AS remoteness"))
         crowded = postings.groupBy("bucket").count().where("count > 1")
         postings = save(salted_join(postings, crowded, "bucket", "left_semi", row_id="node"))
 
@@ -180,16 +180,37 @@ def edit_components(
         profiles = candidates.join(digested.selectExpr("id AS node", "digest", "text"), ["node", "digest"]).distinct()
         profiles = profiles.select(
             "node",
-            F.struct("fingerprint", "text").alias("content"),
+            F.col("text").cast("binary").alias("content"),
             F.unhex("fingerprint").alias("sketch"),
             F.lit((1 - min_likeness) * BITS / 4 + 0.001).alias("slack"),
         )
-        rows = salted_join(members, distinct.drop("fingerprint"), "digest", row_id="id").drop("digest")
+        rows = salted_join(members, distinct.select("digest", "node"), "digest", row_id="id").drop("digest")
         return with_components(rows, postings, save(profiles), is_link)
 
     return save_outcome(documents.sparkSession, steps).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
+def within_edits(first: str, second: str, max_edits: int) -> bool:
+    """Whether the edit distance is at most `max_edits`, by how far each diagonal gets with each number of edits."""
+    one, other = _code_points(first), _code_points(second)
+    reach = {0: -1}
+    for edits in range(max_edits + 1):
+        before, reach = reach, {}
+        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
+            moves = (before[shift + step] + (step >= 0) for step in (-1, 0, 1) if shift + step in before)
+            end = min(len(one), len(other) - shift)
+            place = min(max(moves), end)
+            while place < end:
+                stop = min(place + _CHARACTERS_PER_LOOK, end)
+                if len(differing := np.flatnonzero(one[place:stop] != other[place + shift : stop + shift])):
+                    stop = end = place + int(differing[0])
+                place = stop
+            reach[shift] = place
+        if reach.get(len(other) - len(one)) == len(one):
+            return True
+    return False
+
+
 def _differences(first: Column, second: Column) -> Column:
     return F.zip_with(bands(first), bands(second), lambda one, other: one.bitwiseXOR(other))
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import Ragged, gram_hashes, mix, ranges, run_offsets
@@ -32,7 +32,6 @@ from stewardlake.operators.sizing import task_count
 PARTS_PER_TASK = 2_000_000
 
 _SMALLEST_BAND = 5
-_SKETCH_BITS = (1 << 8, 1 << 16)
 
 
 class Sketch(NamedTuple):
@@ -84,10 +83,10 @@ class Similarity:
             key = xxhash.xxh3_64_intdigest(shingles, seed=band) - (1 << 63)
             yield Sketch(key, (parts + np.uint64(band)).view(np.int64), len(parts) - needed)
 
-    def holds(self, first: Column, second: Column) -> Column:
-        """The exact test on two arrays of distinct shingles."""
-        shared = F.size(F.array_intersect(first, second)).cast("bigint")
-        return shared * (100 + self.percent) >= (F.size(first).cast("bigint") + F.size(second)) * self.percent
+    def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """The exact test on the bytes of two arrays of distinct shingles."""
+        both = np.sort(np.concatenate([first, second]).view(np.uint64))
+        return np.count_nonzero(both[1:] == both[:-1]) * (100 + self.percent) >= len(both) * self.percent
 
 
 def jaccard_components(
@@ -132,7 +131,8 @@ def _group(documents: DataFrame, similarity: Similarity, key: str, text: str) ->
     def steps() -> DataFrame:
         members = save(_describe_sets(texts, similarity))
         # Equal sets are one node, so copies cost nothing from here on. Empty sets are nodes of their own.
-        sets = members.where("n_shingles > 0").groupBy("digest", "sketches").agg(F.min("id").alias("node"))
+        sets = members.where("n_shingles > 0").groupBy("digest", "n_shingles", "sketches")
+        sets = sets.agg(F.min("id").alias("node"))
         postings = save(_rarest_parts(_shared_parts(texts, members, similarity), sets))
         candidates = texts.join(save(postings.select(F.col("node").alias("id")).distinct()), "id", "left_semi")
         nodes = salted_join(members, sets.select("digest", "node"), "digest", "left", row_id="id")
@@ -241,16 +241,18 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _rarest_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """The postings (bucket, node, remoteness): each sketch's shared parts but for its `spare` most common ones."""
+    """The postings for `with_components`: each sketch's shared parts but for its `spare` most common ones."""
     per_sketch = shared.groupBy("sketch").agg(F.array_distinct(F.collect_list("part")).alias("parts"))
+    sketches = sets.selectExpr("node", "8 * n_shingles AS n_bytes", "inline(sketches)")
     # A sketch with no more shared parts than spare ones has too many parts of its own to be similar to any other.
-    contenders = per_sketch.join(sets.select("node", F.inline("sketches")), "sketch").where("size(parts) > spare")
+    contenders = per_sketch.join(sketches, "sketch").where("size(parts) > spare")
     remoteness = F.floor(10_000 * (1 - F.size("parts") / F.col("n_parts")))
     parts = save(contenders.withColumn("remoteness", remoteness)).withColumn("bucket", F.explode("parts")).drop("parts")
     frequencies = parts.groupBy("bucket").agg(F.count("*").alias("frequency")).where("frequency > 1")
     counted = salted_join(parts, frequencies, "bucket", row_id="sketch")
     commonness = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("frequency"), "bucket"))
-    return counted.withColumn("place", commonness).where("place > spare").select("bucket", "node", "remoteness")
+    rarest = counted.withColumn("place", commonness).where("place > spare")
+    return rarest.select("bucket", "node", "n_bytes", "remoteness")
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -260,14 +262,14 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block, sets in similarity.shingle_sets(batches):
             slacks = [len(shingles) * slack_per_shingle + 0.001 for shingles in sets]
-            yield block["id"], [shingles.view(np.int64) for shingles in sets], list(map(_parity_bits, sets)), slacks
+            yield block["id"], [shingles.tobytes() for shingles in sets], list(map(_parity_bits, sets)), slacks
 
-    fields = "node bigint, content array<bigint>, sketch binary, slack double"
+    fields = "node bigint, content binary, sketch binary, slack double"
     return map_batches(texts.select("id", "text").distinct(), fields, profile)
 
 
 def _parity_bits(shingles: np.ndarray) -> bytes:
-    bits = int(np.clip(4 << len(shingles).bit_length(), *_SKETCH_BITS))
+    bits = 8 << _band(len(shingles))
     flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
     return np.packbits(flips & 1).tobytes()
 

@@ -1,10 +1,12 @@
 """The exact components of a similarity graph, without listing the pairs within a bucket of candidates.
 
-Two nodes can link only if they share a bucket. First each node is verified against one central node of its buckets,
-which unites a group of near copies of any size in linear work. A bucket whose nodes then lie in one component is
-settled. In the others, the nodes outside the largest component are compared with all members by the Hamming distance
-of their sketches, in tiles of bounded size. Each has its closest few partners verified; while any node has more, the
-search is repeated on what is still unsettled with a larger allowance. So no link between components is ever missed.
+Two nodes can link only if they share a bucket. First each node is compared with one central node of its buckets, which
+unites a group of near copies of any size in linear work. A bucket whose nodes then lie in one component is settled. In
+the others, the nodes outside the largest component are compared with all members, so no link between components is
+missed.
+
+Comparisons are made in tiles of bounded rows and bytes. A task rules out most pairs by the Hamming distance of their
+sketches, verifies the rest closest first, and passes on only the links that unite two components.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import Ragged
@@ -23,13 +25,15 @@ from stewardlake.llm.runtime import Columns, map_batches, save, whole_groups
 from stewardlake.operators.salting import HotKeys, hot_keys, salted_join
 from stewardlake.operators.sizing import task_count
 
+# About the most nodes, and bytes of their contents, along either side of a tile.
 TILE_SIDE = 512
-FIRST_ALLOWANCE = 4
-ALLOWANCE_GROWTH = 8
+TILE_SIDE_BYTES = 8 << 20
+# Buckets that each hold this share of one component are searched as one.
+MERGING_SHARE = 1 / 64
 
 _WORDS_PER_COMPARISON = 1 << 19
 
-LinkTest = Callable[[Column, Column], Column]
+LinkTest = Callable[[np.ndarray, np.ndarray], bool]
 
 
 def with_components(rows: DataFrame, postings: DataFrame, profiles: DataFrame, is_link: LinkTest) -> DataFrame:
@@ -37,115 +41,103 @@ def with_components(rows: DataFrame, postings: DataFrame, profiles: DataFrame, i
 
     Args:
         rows: The documents, each with its `id` and its `node`: the smallest id among its exact copies.
-        postings: Saved rows (bucket, node, remoteness). The integer `remoteness` is low for a node that is likely to
-            link with the rest of its buckets; it only steers the work.
+        postings: Saved rows (bucket, node, n_bytes, remoteness), with the size of the node's content. The integer
+            `remoteness` is low for a node that is likely to link with the rest of its buckets; it only steers the work.
         profiles: Saved rows (node, content, sketch, slack). A sketch is a power of two of 64-bit words. Those of linked
             nodes must differ in at most the sum of their slacks, once the longer is XOR-folded to the shorter.
-        is_link: The exact test on two contents.
+        is_link: The exact test on the bytes of two contents.
     """
     rows = save(rows)
     # An id that occurs with several contents ties their nodes together.
-    spans = rows.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    ties = rows.select("id", F.col("node").alias("a")).distinct().join(spans, "id").select("a", "b")
-    components = _search(postings, profiles, is_link, save(ties))
+    spans = save(rows.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last"))
+    hot = hot_keys(postings, "bucket")
+    links = _compared(_stars(postings, hot), profiles, is_link)
+    if not spans.isEmpty():
+        links = links.union(save(salted_join(rows, spans, "id").select("node", "b").distinct()))
+    components = connected_components(links)
+    if not (unsettled := _unsettled(postings, components, hot)).isEmpty():
+        components = connected_components(links.union(_compared(unsettled, profiles, is_link)))
     joined = salted_join(rows, components, "node", "left", row_id="id")
     return joined.withColumn("component_id", F.coalesce("component", "node")).drop("node", "component")
 
 
-def _search(postings: DataFrame, profiles: DataFrame, is_link: LinkTest, links: DataFrame) -> DataFrame:
-    hot = hot_keys(postings, "bucket")
-    links = links.union(_verified(_pairs_with_centres(postings, hot), profiles, is_link))
-    components = connected_components(links)
-    allowance, finished = FIRST_ALLOWANCE, False
-    while not finished and not (members := save(_unsettled(postings, components, hot))).isEmpty():
-        pairs = save(_closest_partners(members, profiles, allowance))
-        count, cut_short = pairs.agg(F.count("*"), F.count_if("has_more")).first()
-        if count:
-            links = links.union(_verified(pairs, profiles, is_link))
-            components = connected_components(links)
-        allowance, finished = allowance * ALLOWANCE_GROWTH, not cut_short
-    return components
-
-
-def _pairs_with_centres(postings: DataFrame, hot: HotKeys) -> DataFrame:
+def _stars(postings: DataFrame, hot: HotKeys) -> DataFrame:
+    """Searches in which each node probes the most central other node of its buckets."""
     tie_break = F.shiftrightunsigned(F.xxhash64("node"), 32)
     ranked = postings.withColumn("rank", F.shiftleft(F.col("remoteness").cast("bigint"), 32) + tie_break)
-    centres = ranked.groupBy("bucket").agg(F.min_by("node", "rank").alias("b"), F.min("rank").alias("rank"))
-    offered = salted_join(postings.select("bucket", F.col("node").alias("a")), centres, "bucket", hot=hot, row_id="a")
-    return save(offered.where("a != b").groupBy("a").agg(F.min_by("b", "rank").alias("b")))
-
-
-def _verified(pairs: DataFrame, profiles: DataFrame, is_link: LinkTest) -> DataFrame:
-    """The pairs that are links. A node is `a` of a bounded number of pairs, but may be `b` of very many."""
-    contents = profiles.select("node", "content")
-    with_first = pairs.select("a", "b").join(contents.toDF("a", "first"), "a")
-    with_both = salted_join(with_first, contents.toDF("b", "second"), "b", hot=hot_keys(pairs, "b"), row_id="a")
-    return save(with_both.where(is_link(F.col("first"), F.col("second"))).select("a", "b"))
+    centres = ranked.groupBy("bucket").agg(F.min_by("node", "rank").alias("centre"), F.min("rank").alias("rank"))
+    offered = salted_join(postings, centres, "bucket", hot=hot, row_id="node").where("node != centre")
+    chosen = offered.groupBy("node").agg(F.min_by("centre", "rank").alias("search"), F.max("n_bytes").alias("n_bytes"))
+    roles = "stack(2, node, n_bytes, true, search, 0L, false) AS (member, size, is_probe)"
+    members = chosen.selectExpr("search", roles).selectExpr(
+        "search", "member AS node", "member AS component", "size AS n_bytes", "is_probe", "NOT is_probe AS is_target"
+    )
+    return save(members.distinct())
 
 
 def _unsettled(postings: DataFrame, components: DataFrame, hot: HotKeys) -> DataFrame:
-    """The members (anchor, node, component, is_outsider) of the buckets that span several components.
+    """Searches in which the nodes outside a bucket's largest component probe all its members.
 
-    Similar nodes share many buckets. Those are united under an anchor, a node of their largest component, so that the
-    same sketches are not shipped and compared over and over.
+    Similar nodes share many buckets. So that they are not shipped and compared over and over, the buckets that hold
+    much of the same component form one search, and so do the others that have the same last node in their largest.
     """
-    labelled = postings.join(components, "node", "left")
-    labelled = labelled.select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.max("node").alias("anchor"))
-    largest = F.max(F.struct("size", "anchor", F.col("component").alias("largest")))
+    labelled = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.max("node").alias("last"))
+    largest = F.max(F.struct("size", "last", F.col("component").alias("largest")))
     spanning = parts.groupBy("bucket").agg(F.count("*").alias("parts"), largest.alias("part")).where("parts > 1")
-    members = salted_join(labelled, spanning.select("bucket", "part.*"), "bucket", hot=hot, row_id="node")
-    return members.selectExpr("anchor", "node", "component", "component != largest AS is_outsider").distinct()
+    wholes = components.groupBy(F.col("component").alias("largest")).agg(F.count("*").alias("whole"))
+    search = F.when(F.col("size") >= MERGING_SHARE * F.col("whole"), F.col("largest")).otherwise(F.col("last"))
+    searches = spanning.select("bucket", "part.*").join(wholes, "largest", "left")
+    searches = save(searches.select("bucket", "largest", search.alias("search")))
+    members = salted_join(labelled, searches, "bucket", hot=hot, row_id="node").selectExpr(
+        "search", "node", "component", "n_bytes", "component != largest AS is_probe", "true AS is_target"
+    )
+    return save(members.distinct())
 
 
-def _closest_partners(members: DataFrame, profiles: DataFrame, allowance: int) -> DataFrame:
-    """Up to `allowance` pairs (a, b, has_more) per outsider `a`, across components and within the Hamming bound."""
-    grids = members.groupBy("anchor").agg(
-        F.ceil(F.count_if("is_outsider") / TILE_SIDE).alias("rows"), F.ceil(F.count("*") / TILE_SIDE).alias("columns")
-    )
+def _compared(members: DataFrame, profiles: DataFrame, is_link: LinkTest) -> DataFrame:
+    """Links (a, b) that unite whatever the links between the probes and the targets of each search would."""
 
-    def places(count: Column, tile: Callable[[Column], tuple[Column, Column]], probes: bool) -> Column:
+    def blocks(role: str) -> Column:
+        share_of_side = F.greatest(F.lit(1 / TILE_SIDE), F.col("n_bytes") / TILE_SIDE_BYTES)
+        return F.ceil(F.sum(F.when(F.col(role), F.least(F.lit(1.0), share_of_side)))).cast("int")
+
+    def places(role: str, count: str, tile: Callable[[Column], tuple[Column, Column]]) -> Column:
         def place(_: Column, index: Column) -> Column:
-            tile_id = F.xxhash64("anchor", *tile(index.cast("bigint")))
-            return F.struct(tile_id.alias("tile"), F.lit(probes).alias("probes"))
+            return F.struct(F.xxhash64("search", *tile(index)).alias("tile"), F.lit(role == "is_probe").alias("probes"))
 
-        return F.transform(F.array_repeat(F.lit(0), count.cast("int")), place)
-
-    row, column = F.pmod(F.xxhash64("node"), "rows"), F.pmod(F.xxhash64("node"), "columns")
-    as_probe = places(F.when(F.col("is_outsider"), F.col("columns")).otherwise(0), lambda index: (row, index), True)
-    as_target = places(F.col("rows"), lambda index: (index, column), False)
-    sketched = salted_join(members, grids, "anchor", row_id="node").join(profiles.drop("content"), "node")
-    tiles = sketched.select("node", "component", "sketch", "slack", F.inline(F.concat(as_probe, as_target)))
-    tiles = tiles.repartition(task_count(members.sparkSession), "tile").sortWithinPartitions("tile")
+        return F.transform(F.array_repeat(F.lit(0), F.when(F.col(role), F.col(count)).otherwise(0)), place)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, offsets in whole_groups(batches, "tile"):
-            if found := list(_compare_tiles(batch, offsets, allowance)):
-                yield [np.concatenate(column) for column in zip(*found)]
-
-    found = map_batches(tiles, "a bigint, b bigint, distance bigint, has_more boolean", compare)
-    pairs = found.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.bool_or("has_more").alias("has_more"))
-    per_outsider = Window.partitionBy("a")
-    has_more = F.bool_or("has_more").over(per_outsider) | (F.count("*").over(per_outsider) > allowance)
-    ranked = pairs.withColumns({"rank": F.rank().over(per_outsider.orderBy("distance", "b")), "has_more": has_more})
-    return ranked.where(F.col("rank") <= allowance).select("a", "b", "has_more")
+            yield np.array(list(_links_in_tiles(batch, offsets, is_link)), np.int64).reshape(-1, 2).T
+
+    grids = members.groupBy("search").agg(blocks("is_probe").alias("rows"), blocks("is_target").alias("columns"))
+    row, column = F.pmod(F.hash("node"), "rows"), F.pmod(F.hash("node"), "columns")
+    as_probe = places("is_probe", "columns", lambda index: (row, index))
+    as_target = places("is_target", "rows", lambda index: (index, column))
+    profiled = salted_join(members, grids, "search", row_id="node").join(profiles, "node")
+    tiles = profiled.select("component", *profiles.columns, F.inline(F.concat(as_probe, as_target)))
+    tiles = tiles.repartition(task_count(members.sparkSession), "tile").sortWithinPartitions("tile")
+    return save(map_batches(tiles, "a bigint, b bigint", compare))
 
 
-def _compare_tiles(batch: pa.RecordBatch, offsets: np.ndarray, allowance: int) -> Iterator[Columns]:
-    node, component, slack = (batch[name].to_numpy() for name in ("node", "component", "slack"))
-    is_probe = batch["probes"].to_numpy(zero_copy_only=False)
+def _links_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, is_link: LinkTest) -> Iterator[tuple[int, int]]:
+    node, slack, is_probe = (np.asarray(batch[name]) for name in ("node", "slack", "probes"))
+    component = np.array(batch["component"])
+    contents = list(Ragged.from_binary(batch["content"]).rows())
     sketches = list(Ragged.from_binary(batch["sketch"], np.uint64).rows())
     for start, end in pairwise(offsets.tolist()):
         width = min(map(len, sketches[start:end]))
         folded = np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in sketches[start:end]])
         all_probes, targets = start + np.flatnonzero(is_probe[start:end]), start + np.flatnonzero(~is_probe[start:end])
-        step = max(1, _WORDS_PER_COMPARISON // folded.size)
+        step, in_tile = max(1, _WORDS_PER_COMPARISON // folded.size), component[start:end]
         for probes in (all_probes[first : first + step] for first in range(0, len(all_probes), step)):
             distance = np.bitwise_count(folded[probes - start, None] ^ folded[targets - start]).sum(2, np.int64)
             close = (distance <= slack[probes, None] + slack[targets]) & (component[probes, None] != component[targets])
             rows, columns = np.nonzero(close)
-            order = np.lexsort((distance[rows, columns], rows))
-            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < allowance]
-            rows, columns = rows[kept], columns[kept]
-            has_more = close.sum(axis=1) > allowance
-            yield node[probes[rows]], node[targets[columns]], distance[rows, columns], has_more[rows]
+            closest_first = np.argsort(distance[rows, columns])
+            for a, b in zip(probes[rows[closest_first]].tolist(), targets[columns[closest_first]].tolist()):
+                if component[a] != component[b] and is_link(contents[a], contents[b]):
+                    in_tile[in_tile == component[a]] = component[b]
+                    yield node[a], node[b]

@@ -60,6 +60,15 @@ def without_repeats(texts: list[str | None], size: int) -> list[tuple[list[tuple
     return results
 
 
+def edit_distance(first: str, second: str) -> int:
+    row = list(range(len(second) + 1))
+    for place, one in enumerate(first, 1):
+        above, row = row, [place]
+        for other, diagonal, upper in zip(second, above, above[1:]):
+            row.append(min(row[-1] + 1, upper + 1, diagonal + (one != other)))
+    return row[-1]
+
+
 def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     def is_valid(kind: str, value: str) -> bool:
         digits = [int(character) for character in value if character.isdigit()]

@@ -5,9 +5,20 @@ from __future__ import annotations
 import random
 from statistics import mean
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stewardlake.llm.fingerprints import BITS, EditEmbedding, edit_components, likeness, shared_bands, with_fingerprint
+from stewardlake.llm.fingerprints import (
+    BITS,
+    EditEmbedding,
+    edit_components,
+    likeness,
+    shared_bands,
+    with_fingerprint,
+    within_edits,
+)
+from tests.llm.brute_force import edit_distance
 from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, documents, numbered, prose
 from tests.support import frame, records, tuples
 
@@ -45,6 +56,12 @@ def test_every_part_of_a_long_text_counts():
     assert 0.55 < alike(text, text[:cut] + other[: len(text) - cut]) < 0.8
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab😀", max_size=9), st.text("ab😀", max_size=9), st.integers(0, 9))
+def test_verification_equals_the_full_table(first, second, max_edits):
+    assert within_edits(first, second, max_edits) == (edit_distance(first, second) <= max_edits)
+
+
 def test_columns_agree_with_the_embedding(spark):
     rows = [*numbered(ODD_TEXTS), (None, "x"), (4, "x")]
     found = records(with_fingerprint(documents(spark, rows, clashing=True)))

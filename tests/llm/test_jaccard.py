@@ -22,8 +22,8 @@ from tests.support import frame, read_records, records, tuples
 
 def around_the_threshold() -> list[str]:
     """Families of variants, chains, pairs exactly on the threshold and across size bands, and a shared template."""
-    texts = [prose(1, 4 + 30), prose(1, 4 + 40), prose(2, 4 + 29), prose(2, 4 + 39), prose(3, 4 + 96), prose(3, 4 + 128)]
-    texts += [prose(4, 4 + 120), prose(4, 4 + 160), prose(5, 4 + 3), prose(5, 4 + 4), prose(5, 4 + 2)]
+    sizes = [(30, 40), (29, 39), (96, 128), (120, 160), (2, 3, 4)]
+    texts = [prose(seed, 4 + shingles) for seed, some in enumerate(sizes, 1) for shingles in some]
     for seed, words in enumerate((20, 66, 135, 700), 10):
         base = prose(seed, words)
         texts += [with_words_changed(base, 1 + (variant % 6) * words // 150, variant) for variant in range(24)]
@@ -34,11 +34,11 @@ def around_the_threshold() -> list[str]:
 
 def test_components_equal_brute_force(spark, as_if_skewed, monkeypatch):
     monkeypatch.setattr(linking, "TILE_SIDE", 8)
-    monkeypatch.setattr(linking, "FIRST_ALLOWANCE", 1)
     texts = [*around_the_threshold(), *ODD_TEXTS, *ODD_TEXTS, prose(9, 40_000), prose(9, 39_000)]
     random.Random(0).shuffle(texts)
     rows = numbered(texts, first=-20)
-    rows += [rows[3], rows[3], (2**60, prose(77, 50)), (2**60, prose(78, 50)), (900, prose(77, 50)), (901, prose(78, 50))]
+    rows += [rows[3], rows[3]]
+    rows += [(2**60, prose(77, 50)), (2**60, prose(78, 50)), (900, prose(77, 50)), (901, prose(78, 50))]
     assert tuples(jaccard_components(documents(spark, rows, clashing=True))) == brute_force.jaccard_components(rows)
 
 
