@@ -37,7 +37,7 @@ MIN_BYTES = 200
 MAX_RUNS_PER_GROUP = 64
 SUFFIXES_PER_BUCKET = 2_000_000
 
-_WINDOWS_PER_COMPARISON = 100_000
+_WINDOWS_PER_COMPARISON = 20_000
 _DOCUMENT = ["id", "checksum"]
 _RUN = [*_DOCUMENT, "start", "windows"]
 

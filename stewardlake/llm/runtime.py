@@ -97,6 +97,7 @@ def with_fields(
     arrow_schema = to_arrow_schema(fields)
 
     def computed(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = (_batch(compute(values[block]), arrow_schema) for block in blocks_of(values, block_bytes))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
@@ -116,7 +117,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, arrow_schema) for columns in compute(batches))
+        yield from (_batch(columns, arrow_schema) for columns in compute(batches))
+        # The worker lives on, and would keep the most that Arrow has ever needed.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = compute.__name__
     return rows.mapInArrow(run, fields)

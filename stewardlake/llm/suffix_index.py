@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from stewardlake.session import scratch_folder, with_settings
 PREFIX_BYTES = 32
 
 _STRIP = 1 << 17
-_SUFFIXES_PER_TASK = 500_000
+_RUNS_PER_LOAD = 50_000
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 
 
@@ -88,17 +89,27 @@ def chosen_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
     prefix does. Of those only one is `indexed`, so no prefix floods the index, however common it is.
     """
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for block in in_blocks(batches, "bytes"):
             data = Ragged.from_binary(block["bytes"])
             for first in range(0, len(data.values) - min_bytes + 1, _STRIP):
                 held.append(_runs_of_strip(block, data, first, min_bytes))
-            if sum(map(len, held)) >= _SUFFIXES_PER_TASK:
-                yield _mark_matches(held)
-                held = []
+                if sum(map(len, held)) >= _RUNS_PER_LOAD:
+                    yield pa.concat_batches(held)
+                    held = []
         if held:
-            yield _mark_matches(held)
+            yield pa.concat_batches(held)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The prefixes that matched most recently. Each has been indexed already.
+        common = pa.array([], pa.large_binary())
+        for runs in loads(batches):
+            repeated, prefixes = np.asarray(runs["prefix"].is_null()), runs["prefix"].fill_null(b"")
+            (copies, is_first), is_common = tally(prefixes), np.asarray(pc.is_in(prefixes, common))
+            matched = ~repeated & ((copies > 1) | is_common)
+            yield *runs.columns, repeated, matched, ~repeated & is_first & ~is_common
+            common = pa.concat_arrays([prefixes.filter(matched & is_first), common]).unique()[:_RUNS_PER_LOAD]
 
     place = "id bigint, checksum int, start int, windows int"
     return map_batches(texts, f"{place}, prefix binary, repeated boolean, matched boolean, indexed boolean", choose)
@@ -152,10 +163,3 @@ def _lowest_hashes(data: np.ndarray, choices: int) -> np.ndarray:
     while step := min(reach, choices - reach):
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
     return (lowest & _PLACE_MASK).view(np.int64)
-
-
-def _mark_matches(strips: list[pa.RecordBatch]) -> Columns:
-    runs = pa.concat_batches(strips)
-    repeated = runs["prefix"].is_null().to_numpy(zero_copy_only=False)
-    copies, is_first = tally(runs["prefix"].fill_null(b""))
-    return *runs.columns, repeated, ~repeated & (copies > 1), ~repeated & is_first
