@@ -120,8 +120,9 @@ def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
     if isinstance(lengths, int):
         rows = sliding_window_view(data, lengths)[starts]
         return Ragged(rows.reshape(-1), np.arange(len(starts) + 1) * lengths).to_binary()
-    view = memoryview(data)
-    return pa.array([view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    # Copied out, because Arrow never lets go of a memoryview, nor then of the batch behind it.
+    ends = (starts + lengths).tolist()
+    return pa.array([data[start:end].tobytes() for start, end in zip(starts.tolist(), ends)], pa.binary())
 
 
 def _runs_of_strip(block: pa.RecordBatch, data: Ragged, first: int, min_bytes: int) -> pa.RecordBatch:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import weakref
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stewardlake.llm import queries, repeats, suffix_index
 from stewardlake.llm.repeats import remove_repeats
-from stewardlake.llm.suffix_index import SuffixIndex
+from stewardlake.llm.suffix_index import SuffixIndex, substrings
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, documents, numbered, prose, with_words_changed
 from tests.support import executed_plan, frame, read_records, records, tuples
@@ -18,8 +20,8 @@ from tests.support import executed_plan, frame, read_records, records, tuples
 
 def with_repeats(size: int) -> list[str | None]:
     chance, passage = random.Random(size), prose(1, 400)
-    texts = [f"{prose(seed, 30)}|{passage[seed:][: size - 1 + seed % 3]}#{seed}" for seed in (100, 701, 1302) for _ in "ab"]
-    texts = [f"{number}{text[40:]}{number}" for number, text in enumerate(texts)]
+    around_the_limit = [passage[500 * extra :][: size - 1 + extra] for extra in range(3)]
+    texts = [f"{number}{text}{number}" for number, text in enumerate(around_the_limit * 2)]
     halves = prose(2, 100)[:size]
     texts += [halves[: size // 2], halves[size // 2 :], halves, "z" * size, "y" * (size + 1), "é" * size]
     texts += [with_words_changed(prose(3, 300), 1 + seed % 9, seed) for seed in range(20)]
@@ -31,7 +33,7 @@ def with_repeats(size: int) -> list[str | None]:
 def test_spans_equal_brute_force(spark, as_if_skewed, monkeypatch, size, batches):
     monkeypatch.setattr(repeats, "MAX_RUNS_PER_GROUP", 8)
     rows = numbered(with_repeats(size))
-    rows += [(7, prose(70, 90)), (None, prose(71, 90)), (None, prose(72, 90)), (900, prose(73, 90)), (900, prose(73, 90))]
+    rows += [(7, prose(70, 90)), (None, prose(71, 90)), (None, prose(72, 90)), *[(900, prose(73, 90))] * 2]
     texts = [text for _, text in rows]
     expected = dict(zip(texts, brute_force.without_repeats(texts, size)))
     found = records(remove_repeats(documents(spark, rows, clashing=True), size, batches=batches))
@@ -52,6 +54,14 @@ def test_sample_documents_equal_brute_force(spark, sample_folder):
     assert tuples(queries.repeated_passages(spark, folder)) == sorted(expected)
 
 
+def test_cutting_substrings_does_not_keep_the_batch_alive():
+    data = np.arange(10, dtype=np.uint8)
+    batch = weakref.ref(data)
+    assert substrings(data, np.array([1, 8]), np.array([1, 2])).to_pylist() == [b"\x01", b"\x08\x09"]
+    del data
+    assert batch() is None
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeats(documents(spark, []), batches=1)) == []
 
