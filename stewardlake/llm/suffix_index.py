@@ -47,7 +47,7 @@ class SuffixIndex:
 
     def __init__(self, spark: SparkSession, buckets: int) -> None:
         self._spark = spark
-        self._buckets = buckets
+        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.levels: list[Level] = []
 
     def add(self, suffixes: DataFrame) -> DataFrame:
