@@ -1,9 +1,9 @@
 """Finding personal data by bootstrapping from the contexts of known entities, with DataFrame operations only.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form, and are the seeds. Any
-other token that looks like an identifier is a candidate. The words around seeds and candidates are patterns, and
-patterns and instances form a graph. A pattern is trusted if its instances mostly are; its other instances then gain
-that trust, and can pass it on to further patterns in the next iteration.
+other token that looks like an identifier is a candidate. The words around seeds and candidates are patterns, and so are
+their shapes, such as '+9 (999) 999-9999'. Patterns and instances form a graph. A pattern is trusted if its instances
+mostly are; its other instances then gain that trust, and can pass it on to further patterns in the next iteration.
 """
 
 from __future__ import annotations
@@ -16,19 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.llm.runtime import save, save_outcome, text_of, unused_name
-from stewardlake.llm.spans import find_all, let, replace_spans, running
+from stewardlake.llm.spans import find_all, let, mask_spans, replace_spans
 from stewardlake.operators.salting import hot_keys, salted_join
 
 LEARNED_KIND = "identifier"
 # An identifier that directly follows one of these words is a seed too.
 CUE_WORDS = ("account", "iban", "passport", "password", "secret", "ssn", "token")
 
+_DIALLING_CODES = r"(?:\+(?:[0-9]{1,3} ?(?=\())?)?(?:\([0-9]{2,4}\) ?)?"
+# A space joins two groups of digits, unless either is long enough to be a number by itself.
+_JOINT = r"(?:[_./-]|(?<=[0-9])(?<![0-9]{9}) (?=[0-9])(?![0-9]{9}))"
 # Letters and digits, in groups, of which at least five are digits.
 _IDENTIFIER = (
-    r"(?<![\p{L}\p{N}])(?:\([0-9]{2,4}\) ?)?(?=(?:[A-Za-z_./-]{0,16}+[0-9](?: (?=[0-9]))?){5})"
-    r"[A-Za-z0-9]++(?:(?:[_./-]|(?<=[0-9]) (?=[0-9]))[A-Za-z0-9]++)*+"
+    rf"(?<![\p{{L}}\p{{N}}]){_DIALLING_CODES}"
+    r"(?=(?:[A-Za-z_./-]{0,16}+[0-9](?: (?=[0-9]))?){5})"
+    rf"[A-Za-z0-9]++(?:{_JOINT}[A-Za-z0-9]++)*+"
 )
-_DATE_OR_AMOUNT = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]+\.[0-9]+)$"
+_DATE = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})$"
+_AMOUNT = r"^\+?[0-9]+\.[0-9]+$"
+# Hides the seeds from the search for candidates. As a letter outside ASCII, it is context but never part of one.
+_MASK = "ø"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 
@@ -146,7 +153,7 @@ def redact_personal_data(
 def list_mentions(texts: DataFrame) -> DataFrame:
     """Replace `text` by one row per seed or candidate: `start`, `end`, `rank`, `instance` and `patterns`.
 
-    `rank` is the place of its kind in `KINDS`, or their number for a candidate. `instance` is a hash of its value.
+    `rank` is the place of its kind in `KINDS`, or their number for a candidate. `instance` hashes rank and value.
     """
     others = [name for name in texts.columns if name != "text"]
     mentions = texts.select(*others, F.inline_outer(let(F.col("text"), _seeds_and_candidates))).where("rank >= 0")
@@ -156,8 +163,9 @@ def list_mentions(texts: DataFrame) -> DataFrame:
         F.concat(previous, slot),
         F.concat(F.try_element_at(before, F.lit(-2)), F.lit(" "), previous, slot),
         F.concat(previous, slot, F.lit(" "), F.try_element_at(after, F.lit(1))),
+        _shape(F.col("value")),
     )
-    instance = F.xxhash64(F.lower("value")).alias("instance")
+    instance = F.xxhash64("rank", F.lower("value")).alias("instance")
     return mentions.select(*others, "start", "end", "rank", instance, F.array_compact(patterns).alias("patterns"))
 
 
@@ -188,6 +196,15 @@ def learn(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Learned:
     return learned
 
 
+def _shape(value: Column) -> Column:
+    """The layout of a value. An address shares it with no candidate, and a plain number with too many to tell much."""
+    return (
+        F.when(value.contains("@"), None)
+        .when(value.rlike("[A-Za-z]"), F.regexp_replace(value, "[A-Za-z0-9]", "x"))
+        .when(value.rlike("[+(]") | _is_card(value), F.regexp_replace(value, "[0-9]", "9"))
+    )
+
+
 def _recognised(text: Column) -> Column:
     """The valid matches of all `KINDS`."""
 
@@ -201,20 +218,13 @@ def _recognised(text: Column) -> Column:
 
 def _seeds_and_candidates(text: Column) -> Column:
     def is_identifier(match: Column) -> Column:
-        return F.length(match["value"]).between(6, 128) & ~match["value"].rlike(_DATE_OR_AMOUNT)
-
-    def without_overlaps(mentions: Column) -> Column:
-        def keep_clear(reach: Column) -> Column:
-            def stays(one: Column, place: Column) -> Column:
-                next_start = F.coalesce(F.get(mentions, place + 1)["start"], one["end"])
-                return (one["rank"] < len(KINDS)) | ((one["start"] >= reach[place]) & (next_start >= one["end"]))
-
-            return F.filter(mentions, stays)
+        return F.length(match["value"]).between(6, 128) & ~match["value"].rlike(f"{_DATE}|{_AMOUNT}")
 
-        return let(running(mentions["end"], F.greatest), keep_clear)
+    def with_candidates(seeds: Column) -> Column:
+        others = let(mask_spans(text, seeds, _MASK), lambda masked: find_all(masked, _IDENTIFIER))
+        return F.concat(seeds, _ranked(F.filter(others, is_identifier), len(KINDS)))
 
-    candidates = _ranked(F.filter(find_all(text, _IDENTIFIER), is_identifier), len(KINDS))
-    return F.when(text.rlike("[0-9@]"), let(F.sort_array(F.concat(_recognised(text), candidates)), without_overlaps))
+    return F.when(text.rlike("[0-9@]"), let(F.sort_array(_recognised(text)), with_candidates))
 
 
 def _ranked(matches: Column, rank: int) -> Column:

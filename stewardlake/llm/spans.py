@@ -60,10 +60,24 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """Replace spans, structs with `start` and `end` in order of start. Overlapping ones go as their first."""
+    return _rewrite(text, spans, lambda span, resume: F.when(span["start"] >= resume, replacement(span)).otherwise(""))
+
+
+def mask_spans(text: Column, spans: Column, mask: str) -> Column:
+    """Put the character `mask` for every code point that such spans cover, so that all others keep their places."""
+
+    def masked(span: Column, resume: Column) -> Column:
+        return F.repeat(F.lit(mask), span["end"] - F.greatest(span["start"], resume))
+
+    return _rewrite(text, spans, masked)
+
+
+def _rewrite(text: Column, spans: Column, label_of: Callable[[Column, Column], Column]) -> Column:
+    """Put `label_of(span, resume)` for each span, where `resume` is as far as the spans before it reach."""
 
     def edit(span: Column, resume: Column) -> Column:
-        label = F.when(span["start"] >= resume, replacement(span)).otherwise("")
-        return F.struct(resume.alias("resume"), F.greatest(span["start"], resume).alias("stop"), label.alias("label"))
+        stop = F.greatest(span["start"], resume)
+        return F.struct(resume.alias("resume"), stop.alias("stop"), label_of(span, resume).alias("label"))
 
     def rewrite(edits: Column) -> Column:
         origin = edits[0]["resume"]

@@ -55,6 +55,25 @@ def test_trust_passes_from_seeds_through_patterns_to_unseen_identifiers(spark, a
     assert not any(marked[text] for text in harmless)
 
 
+def test_learned_shapes_find_numbers_whose_neighbours_spoil_their_form(spark):
+    seeds = [f"+1 (555) 010-000{n}" for n in range(12)] + [f"token = ab{n:04}cd{n:04}" for n in range(12)]
+    seeds += [card for n in range(120) if brute_force.personal_data(card := f"4000000000000{n:03}")]
+    expected = {
+        "+1 (555) 010-7777 192.168.100.200": ["+1 (555) 010-7777", "192.168.100.200"],
+        "😀 +1 (555) 010-8888 4111111111111111": ["+1 (555) 010-8888", "4111111111111111"],
+        "4111111111111112 5555555555554444": ["5555555555554444"],
+        "u@1.2.3.4.org zz9999yy8888": ["u@1.2.3.4.org", "1.2.3.4", "zz9999yy8888"],
+        "4111111111111113, 300.300.300.300, +12.34567 and zz9999yy88": [],
+    }
+    found = records(find_personal_data(documents(spark, numbered([*seeds, *expected]))))
+    marked = {row["text"]: [row["text"][start:end] for _, start, end in spans_of(row)] for row in found}
+    assert {text: marked[text] for text in expected} == expected
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert records(redact_personal_data(documents(spark, []))) == []
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     expected = {
         "😀 a@b.cd, 1.2.3.4 é": "😀 <EMAIL>, <IP> é",
