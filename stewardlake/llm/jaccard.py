@@ -23,7 +23,17 @@ from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import Ragged, gram_hashes, mix, ranges, run_offsets
 from stewardlake.llm.linking import with_components
-from stewardlake.llm.runtime import Columns, id_of, in_blocks, map_batches, save, save_outcome, text_of, unused_name
+from stewardlake.llm.runtime import (
+    Columns,
+    id_of,
+    in_blocks,
+    in_stable_order,
+    map_batches,
+    save,
+    save_outcome,
+    text_of,
+    unused_name,
+)
 from stewardlake.llm.words import WORD_BLOCK_BYTES, spaced_words
 from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import task_count
@@ -124,11 +134,11 @@ def drop_near_duplicates(
 
 
 def _group(documents: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
-    texts = documents.select(
-        id_of(key, text).alias("id"), F.col(key).isNotNull().alias("has_key"), text_of(text).alias("text")
-    )
+    identity = id_of(key, text).alias("id"), F.col(key).isNotNull().alias("has_key")
 
     def steps() -> DataFrame:
+        # Where a common part is sent depends on the rows read before it, and a retried task must send it there again.
+        texts = in_stable_order(documents.select(*identity, text_of(text).alias("text")))
         members = save(_describe_sets(texts, similarity))
         # Equal sets are one node, so copies cost nothing from here on. Empty sets are nodes of their own.
         sets = members.where("n_shingles > 0").groupBy("digest", "n_shingles", "sketches")

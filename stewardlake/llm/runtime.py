@@ -53,6 +53,11 @@ def save(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def in_stable_order(rows: DataFrame) -> DataFrame:
+    """`rows` such that a retried task reads them in the same order. No shuffle promises that, so those are saved."""
+    return save(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
+
 def save_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """`save` what `steps` returns, and remove the tables that it saved on the way."""
     folder = scratch_folder(spark, "table")

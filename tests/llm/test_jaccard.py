@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from stewardlake.llm import jaccard, linking, queries
 from stewardlake.llm.components import connected_components
 from stewardlake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
-from stewardlake.llm.runtime import save
+from stewardlake.llm.runtime import in_stable_order, save
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, documents, numbered, prose, with_words_changed
 from tests.support import frame, read_records, records, tuples
@@ -56,6 +56,17 @@ def test_one_row_of_each_group_stays(spark):
     assert_others_untouched(kept)
 
 
+def test_an_empty_table_has_no_component(spark):
+    assert records(jaccard_components(documents(spark, []))) == []
+
+
+def test_only_shuffled_input_is_saved_to_fix_its_order(spark):
+    shuffled = documents(spark, numbered(ODD_TEXTS))
+    stored = in_stable_order(shuffled)
+    assert stored.inputFiles() and tuples(stored) == tuples(shuffled)
+    assert in_stable_order(stored.where("doc_id > 1")).inputFiles() == stored.inputFiles()
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([50, 60, 75, 90, 100]), st.integers(0, 1 << 30))
 def test_a_similar_pair_shares_more_parts_than_either_can_spare(shared, split, percent, seed):
