@@ -8,6 +8,8 @@ coins. After an edit two walks drift against each other until they meet again, a
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import GOLDEN, mix, offsets_of
 from stewardlake.llm.linking import with_components
-from stewardlake.llm.runtime import id_of, save, save_outcome, share, text_of, with_fields
+from stewardlake.llm.runtime import Columns, id_of, save, save_outcome, share, text_of, with_fields
 from stewardlake.operators.salting import salted_join
 
 WALKS = 2
 BITS_PER_WALK = 256
 BITS = WALKS * BITS_PER_WALK
 BAND_BITS = 32
+MAX_EDITS = 16
 
 # The coins repeat after this many steps.
 _PERIOD = 1 << 11
@@ -30,7 +33,7 @@ _JUMPS = 64
 _LONGEST_WALK = 1 << 40
 # With fewer texts than this still walking, a step costs less in plain Python than as array operations.
 _FEWEST_IN_STEP = 16
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 24 << 20
 _CHARACTERS_PER_LOOK = 4096
 
 
@@ -58,25 +61,26 @@ class EditEmbedding:
         self._salts = draw(2, WALKS, BITS_PER_WALK)
 
     def fingerprints(self, texts: list[str]) -> list[str]:
-        """The fingerprint of each text, in hexadecimal."""
-        order = sorted((index for index, text in enumerate(texts) if text), key=lambda index: -len(texts[index]))
-        results = ["0" * (BITS // 4)] * len(texts)
-        if not order:
-            return results
-        dwell, columns = self._walk([texts[index] for index in order])
+        """The fingerprint of each text, in hexadecimal. Copies are walked once."""
+        distinct = sorted(set(texts) - {""}, key=len, reverse=True)
+        known = {"": "0" * (BITS // 4), **dict(zip(distinct, self._sample(distinct)))}
+        return [known[text] for text in texts]
+
+    def _sample(self, texts: list[str]) -> Iterator[str]:
+        """The fingerprints of texts that are not empty, longest first."""
+        dwell, columns = self._walk(texts)
         bit = np.arange(BITS).reshape(WALKS, BITS_PER_WALK)
         # One sorted array holds the jumps of all bits, so that a single search finds the step of each.
         jumps = (self._jumps + 2 * _LONGEST_WALK * bit.reshape(-1, 1)).reshape(-1)
-        for lane, index in enumerate(order):
-            characters = _code_points(texts[index])
+        for lane, text in enumerate(texts):
+            characters = _code_points(text)
             departures = dwell.take(columns[: len(characters)] + lane, axis=1).cumsum(axis=1, dtype=np.int64)
             steps = self._jumps.take(jumps.searchsorted(departures[:, -1:] + 2 * _LONGEST_WALK * bit) - 1)
             places = np.array([departures[walk].searchsorted(steps[walk], "right") for walk in range(WALKS)])
             # A character is hashed with the one before it, since alone it too often agrees by chance.
             written = characters[np.maximum(places - 1, 0)].astype(np.uint64) << np.uint64(32) | characters[places]
             bits = mix(steps.view(np.uint64) * GOLDEN + written + self._salts) & np.uint64(1)
-            results[index] = np.packbits(bits.astype(np.uint8)).tobytes().hex()
-        return results
+            yield np.packbits(bits.astype(np.uint8)).tobytes().hex()
 
     def _walk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Walk texts, longest first, side by side. Character `i` of text `t` takes `dwell[:, columns[i] + t]` steps."""
@@ -127,6 +131,33 @@ def with_fingerprint(
     return with_fields(documents, text_of(text), f"`{name}` string", fingerprint, _BLOCK_BYTES)
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], max_edits: int = MAX_EDITS, *, text: str = "text", seed: int = 0
+) -> DataFrame:
+    """Compare each row's text with `others` in the same row, such as its revisions, without a shuffle.
+
+    Adds `fingerprint` and, for each column NAME of `others`: `NAME_fingerprint`, their `likeness` as `near_NAME`, and
+    `NAME_is_copy`, which holds if they share a band and the texts then prove to be at most `max_edits` apart. A null
+    text is an empty one, and repeated rows all stay.
+    """
+    shared = share(rows.sparkSession, EditEmbedding(seed))
+
+    def compare(block: pa.StructArray) -> Columns:
+        own, *rivals = columns = [column.to_pylist() for column in block.flatten()]
+        prints = np.array(shared.value.fingerprints([one for column in columns for one in column]))
+        banded = prints.view(f"U{BAND_BITS // 4}").reshape(len(columns), len(own), -1)
+        is_copy = (banded[1:] == banded[0]).any(axis=2)
+        for rival, row in zip(*np.nonzero(is_copy)):
+            is_copy[rival, row] = within_edits(own[row], rivals[rival][row], max_edits)
+        return *prints.reshape(len(columns), -1).tolist(), *is_copy
+
+    texts = F.struct(*(text_of(name).alias(f"text_{place}") for place, name in enumerate([text, *others])))
+    fields = ["fingerprint string", *(f"`{name}_fingerprint` string" for name in others)]
+    fields += [f"`{name}_is_copy` boolean" for name in others]
+    nearness = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"`{name}_fingerprint`")) for name in others}
+    return with_fields(rows, texts, ", ".join(fields), compare, _BLOCK_BYTES).withColumns(nearness)
+
+
 def bands(fingerprint: Column) -> Column:
     """The fingerprint as integers of `BAND_BITS` bits."""
     digits = BAND_BITS // 4
@@ -148,7 +179,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 def edit_components(
     documents: DataFrame,
-    max_edits: int = 16,
+    max_edits: int = MAX_EDITS,
     *,
     min_likeness: float = 0.25,
     key: str = "doc_id",
@@ -192,6 +223,8 @@ def edit_components(
 
 def within_edits(first: str, second: str, max_edits: int) -> bool:
     """Whether the edit distance is at most `max_edits`, by how far each diagonal gets with each number of edits."""
+    if abs(len(first) - len(second)) > max_edits:
+        return False
     one, other = _code_points(first), _code_points(second)
     reach = {0: -1}
     for edits in range(max_edits + 1):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stewardlake.llm.fingerprints import (
     BITS,
     EditEmbedding,
+    compare_texts,
     edit_components,
     likeness,
     shared_bands,
@@ -76,6 +77,25 @@ def test_columns_agree_with_the_embedding(spark):
     assert tuples(measured.toDF("likeness", "bands")) == [(0.0, 0), (1 - 16 / BITS, 15), (1.0, 16)]
 
 
+def test_revisions_are_copies_only_if_verification_agrees(spark):
+    text, schema = prose(1, 2000), "text string, revision string, result string"
+    pairs = {(odd, odd): True for odd in ODD_TEXTS} | {(None, ""): True, (text, None): False}
+    pairs |= {(text, text[:-16] + "#" * 16): True, (text, text[:-17] + "#" * 17): False, (text, prose(2, 2000)): False}
+    rows = [(*pair, "kept") for pair in (*pairs, (None, ""))]
+    found = records(compare_texts(frame(spark, schema, rows), ["revision"]))
+    assert len(found) == len(rows)
+    for row in found:
+        both = [row["text"] or "", row["revision"] or ""]
+        assert [row["fingerprint"], row["revision_fingerprint"]] == EMBEDDING.fingerprints(both)
+        assert (row["near_revision"], row["result"]) == (alike(*both), "kept")
+        assert row["revision_is_copy"] == pairs[row["text"], row["revision"]]
+    assert records(compare_texts(frame(spark, schema, []), ["revision"])) == []
+
+
+def test_an_empty_table_has_no_component(spark):
+    assert records(edit_components(documents(spark, [], clashing=True))) == []
+
+
 def test_banding_finds_edited_copies_and_verification_refuses_distant_ones(spark):
     originals = [prose(seed, 500) for seed in range(40)]
     rows = numbered(originals) + numbered((edited(text, 2, seed) for seed, text in enumerate(originals)), 101)
