@@ -4,6 +4,9 @@ This is the embedding of Chakraborty, Goldenberg and Koucký (2016). A walk alon
 every step, and a coin that depends only on the step and that character says whether it moves on. All texts share the
 coins. After an edit two walks drift against each other until they meet again, and from then on they write the same, so
 `k` edits change about k² steps. A fingerprint holds one bit for each of some sampled steps of several walks.
+
+Walks that drift far apart may never meet again, so fingerprints alone miss many copies. The search for copies therefore
+also goes by anchors: short strings that a text chooses by their hashes, which no edit elsewhere can shift.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlake.llm.arrays import GOLDEN, mix, offsets_of
+from stewardlake.llm.arrays import GOLDEN, gram_hashes, mix, offsets_of
 from stewardlake.llm.linking import with_components
 from stewardlake.llm.runtime import Columns, id_of, save, save_outcome, share, text_of, with_fields
 from stewardlake.operators.salting import salted_join
@@ -24,7 +27,12 @@ WALKS = 2
 BITS_PER_WALK = 256
 BITS = WALKS * BITS_PER_WALK
 BAND_BITS = 32
-MAX_EDITS = 16
+# A copy may differ in this share of the longer text's characters, and in `MIN_EDIT_BUDGET` however short it is.
+EDIT_SHARE = 0.2
+MIN_EDIT_BUDGET = 16
+ANCHOR_CHARACTERS = 12
+ANCHORS_PER_BAND = 3
+ANCHOR_BANDS = 48
 
 # The coins repeat after this many steps.
 _PERIOD = 1 << 11
@@ -34,7 +42,10 @@ _LONGEST_WALK = 1 << 40
 # With fewer texts than this still walking, a step costs less in plain Python than as array operations.
 _FEWEST_IN_STEP = 16
 _BLOCK_BYTES = 24 << 20
-_CHARACTERS_PER_LOOK = 4096
+_GRAMS_PER_STEP = 2048
+_COLUMNS_PER_STEP = 128
+# Up to this many edits, a narrower strip of the distance table would be no faster.
+_NARROWEST_STRIP = 512
 
 
 class EditEmbedding:
@@ -132,23 +143,20 @@ def with_fingerprint(
 
 
 def compare_texts(
-    rows: DataFrame, others: Sequence[str], max_edits: int = MAX_EDITS, *, text: str = "text", seed: int = 0
+    rows: DataFrame, others: Sequence[str], max_edits: int | None = None, *, text: str = "text", seed: int = 0
 ) -> DataFrame:
     """Compare each row's text with `others` in the same row, such as its revisions, without a shuffle.
 
     Adds `fingerprint` and, for each column NAME of `others`: `NAME_fingerprint`, their `likeness` as `near_NAME`, and
-    `NAME_is_copy`, which holds if they share a band and the texts then prove to be at most `max_edits` apart. A null
-    text is an empty one, and repeated rows all stay.
+    `NAME_is_copy`, which holds exactly if the texts are `within_edits`, whatever their fingerprints. A null text is
+    an empty one, and repeated rows all stay.
     """
     shared = share(rows.sparkSession, EditEmbedding(seed))
 
     def compare(block: pa.StructArray) -> Columns:
         own, *rivals = columns = [column.to_pylist() for column in block.flatten()]
         prints = np.array(shared.value.fingerprints([one for column in columns for one in column]))
-        banded = prints.view(f"U{BAND_BITS // 4}").reshape(len(columns), len(own), -1)
-        is_copy = (banded[1:] == banded[0]).any(axis=2)
-        for rival, row in zip(*np.nonzero(is_copy)):
-            is_copy[rival, row] = within_edits(own[row], rivals[rival][row], max_edits)
+        is_copy = [[within_edits(one, other, max_edits) for one, other in zip(own, rival)] for rival in rivals]
         return *prints.reshape(len(columns), -1).tolist(), *is_copy
 
     texts = F.struct(*(text_of(name).alias(f"text_{place}") for place, name in enumerate([text, *others])))
@@ -177,32 +185,49 @@ def likeness(first: Column, second: Column) -> Column:
     return F.greatest(F.lit(0.0), 1 - 2 * distance / BITS)
 
 
+def anchor_bands(texts: list[str], seed: int = 0) -> list[np.ndarray]:
+    """`ANCHOR_BANDS` integers for each text. Each hashes a few anchors: the strings that come first in random orders."""
+    draws = np.arange(ANCHOR_BANDS * ANCHORS_PER_BAND, dtype=np.uint64) * GOLDEN + mix(np.array([seed + 1], np.uint64))
+    orders = mix(draws).astype(np.uint32)[:, None] | np.uint32(1)
+    anchors = np.empty((len(texts), len(orders)), np.uint64)
+    for row, text in enumerate(texts):
+        grams = gram_hashes(_code_points(text), min(len(text), ANCHOR_CHARACTERS)).astype(np.uint32)
+        steps = np.split(grams, range(_GRAMS_PER_STEP, len(grams), _GRAMS_PER_STEP))
+        anchors[row] = np.min([(orders * some).min(axis=1) for some in steps], axis=0)
+    return list(mix(anchors + draws).reshape(-1, ANCHOR_BANDS, ANCHORS_PER_BAND).sum(axis=2).view(np.int64))
+
+
 def edit_components(
     documents: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     *,
-    min_likeness: float = 0.25,
+    min_likeness: float = 0.0,
     key: str = "doc_id",
     text: str = "text",
     seed: int = 0,
 ) -> DataFrame:
     """One row per input row: `key`, `fingerprint` and `component_id`, the smallest key that links lead to.
 
-    Two texts link if their fingerprints share a band and reach `min_likeness`, and their true edit distance is at most
-    `max_edits`. So no link is false and equal texts always link, null and empty ones among them; a pair can be missed
-    once its edits near the square root of its length. Rows that share a key are one document, and a row with a null
-    key goes by a hash of its text of at least 2^62.
+    Two texts link if they share a band of their fingerprints or of their anchors, reach `min_likeness`, and are
+    `within_edits`. So no link is false and equal texts always link, null and empty ones among them; a pair can be missed
+    if its edits leave few stretches of `ANCHOR_CHARACTERS` untouched. Rows that share a key are one document, and a row
+    with a null key goes by a hash of its text of at least 2^62.
     """
     texts = documents.select(id_of(key, text).alias("id"), F.col(key).alias("key"), text_of(text).alias("text"))
 
     def is_link(first: np.ndarray, second: np.ndarray) -> bool:
         return within_edits(first.tobytes().decode(), second.tobytes().decode(), max_edits)
 
+    def anchors(block: pa.Array) -> Columns:
+        return [anchor_bands(block.to_pylist(), seed)]
+
     def steps() -> DataFrame:
         digested = texts.withColumns({"digest": F.md5("text"), "n_bytes": F.octet_length("text").cast("bigint")})
-        members = save(with_fingerprint(digested, seed=seed).drop("text"))
-        distinct = save(members.groupBy("digest", "n_bytes", "fingerprint").agg(F.min("id").alias("node")))
-        banded = distinct.select("node", "n_bytes", F.posexplode(bands(F.col("fingerprint"))))
+        anchored = with_fields(digested, F.col("text"), "anchors array<bigint>", anchors)
+        members = save(with_fingerprint(anchored, seed=seed).drop("text"))
+        copies = members.groupBy("digest", "n_bytes", "fingerprint", "anchors")
+        distinct, members = save(copies.agg(F.min("id").alias("node"))), members.drop("anchors")
+        banded = distinct.select("node", "n_bytes", F.posexplode(F.concat(bands(F.col("fingerprint")), "anchors")))
         postings = save(banded.selectExpr("xxhash64(pos, col) AS bucket", "node", "n_bytes", "0 AS remoteness"))
         crowded = postings.groupBy("bucket").count().where("count > 1")
         postings = save(salted_join(postings, crowded, "bucket", "left_semi", row_id="node"))
@@ -213,7 +238,7 @@ def edit_components(
             "node",
             F.col("text").cast("binary").alias("content"),
             F.unhex("fingerprint").alias("sketch"),
-            F.lit((1 - min_likeness) * BITS / 4 + 0.001).alias("slack"),
+            F.lit((1 - min_likeness) * BITS / 4 + 0.001 if min_likeness > 0 else BITS / 2).alias("slack"),
         )
         rows = salted_join(members, distinct.select("digest", "node"), "digest", row_id="id").drop("digest")
         return with_components(rows, postings, save(profiles), is_link)
@@ -221,27 +246,69 @@ def edit_components(
     return save_outcome(documents.sparkSession, steps).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
-def within_edits(first: str, second: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most `max_edits`, by how far each diagonal gets with each number of edits."""
-    if abs(len(first) - len(second)) > max_edits:
+def edit_budget(n_chars: int) -> int:
+    """By how many edits two copies may differ, if the longer one has `n_chars` characters."""
+    return max(MIN_EDIT_BUDGET, int(EDIT_SHARE * n_chars))
+
+
+def within_edits(first: str, second: str, max_edits: int | None = None) -> bool:
+    """Whether the edit distance is at most `max_edits`, which by default is the `edit_budget` of the longer text."""
+    first, second = sorted((first, second), key=len)
+    budget = edit_budget(len(second)) if max_edits is None else max_edits
+    if len(second) - len(first) > budget:
         return False
-    one, other = _code_points(first), _code_points(second)
-    reach = {0: -1}
-    for edits in range(max_edits + 1):
-        before, reach = reach, {}
-        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
-            moves = (before[shift + step] + (step >= 0) for step in (-1, 0, 1) if shift + step in before)
-            end = min(len(one), len(other) - shift)
-            place = min(max(moves), end)
-            while place < end:
-                stop = min(place + _CHARACTERS_PER_LOOK, end)
-                if len(differing := np.flatnonzero(one[place:stop] != other[place + shift : stop + shift])):
-                    stop = end = place + int(differing[0])
-                place = stop
-            reach[shift] = place
-        if reach.get(len(other) - len(one)) == len(one):
-            return True
-    return False
+    short, long = _code_points(first), _code_points(second)
+    start = _common_start(short, long)
+    end = _common_start(short[start:][::-1], long[start:][::-1])
+    short, long = short[start : len(short) - end], long[start : len(long) - end]
+    if len(long) <= budget:
+        return True
+    # Trying small limits first makes a long copy cost what its true distance does, and not what its budget would.
+    limits = [budget]
+    while limits[-1] // 8 >= _NARROWEST_STRIP:
+        limits.append(limits[-1] // 8)
+    return any(_aligns(short, long, limit) for limit in reversed(limits) if limit >= len(long) - len(short))
+
+
+def _common_start(short: np.ndarray, long: np.ndarray) -> int:
+    return int(np.append(short != long[: len(short)], True).argmax())
+
+
+def _aligns(rows: np.ndarray, columns: np.ndarray, max_edits: int) -> bool:
+    """Myers' bit-parallel edit distance (1999), on the strip of the table that a path of `max_edits` can touch.
+
+    Of the current column, `distance` is the value in row `top`, and `rises` and `falls` hold a bit for each row from
+    there to `bottom` whose value is one more or one less than that above it. There are no more rows than columns.
+    """
+    surplus = len(columns) - len(rows)
+    margin = (max_edits - surplus) // 2
+    top = bottom = distance = rises = falls = 0
+
+    def distance_in(row: int) -> int:
+        above = (1 << row - top) - 1
+        return distance + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(columns), _COLUMNS_PER_STEP):
+        characters = columns[start : start + _COLUMNS_PER_STEP].tolist()
+        end = start + len(characters)
+        first, last = max(0, start - surplus - margin), min(len(rows), end + margin)
+        rises |= (1 << last - top) - (1 << bottom - top)
+        distance, rises, falls = distance_in(first), rises >> first - top, falls >> first - top
+        top, bottom, strip = first, last, (1 << last - first) - 1
+
+        symbols = list(set(characters))
+        places = np.packbits(np.array(symbols, rows.dtype)[:, None] == rows[top:bottom], axis=1, bitorder="little")
+        matches = {symbol: int.from_bytes(bits.tobytes(), "little") for symbol, bits in zip(symbols, places)}
+        for character in characters:
+            free = matches[character] | falls
+            level = ((free & rises) + rises ^ rises) | free
+            grows = (falls | (level | rises) ^ strip) << 1 | 1
+            rises, falls = (rises & level) << 1 | (level | grows) ^ strip, grows & level
+        distance, rises, falls = distance + len(characters), rises & strip, falls & strip
+        # Values never fall along the diagonal that ends in the table's last cell.
+        if end >= surplus and distance_in(end - surplus) > max_edits:
+            return False
+    return True
 
 
 def _differences(first: Column, second: Column) -> Column:

@@ -129,7 +129,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint, and its group of documents that are at most 16 edits from one another."""
+    """Each document's fingerprint, and its group of documents linked by few edits for their length."""
     return edit_components(_table(spark, folder, "documents"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from statistics import mean
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from stewardlake.llm.fingerprints import (
     within_edits,
 )
 from tests.llm.brute_force import edit_distance
-from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, documents, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, documents, numbered, prose, with_words_changed
 from tests.support import frame, records, tuples
 
 EMBEDDING = EditEmbedding()
 
 
+# All corrupted texts in this file are made up for the test.
 def edited(text: str, edits: int, seed: int) -> str:
     chance = random.Random(seed)
     for _ in range(edits):
@@ -77,12 +79,15 @@ def test_columns_agree_with_the_embedding(spark):
     assert tuples(measured.toDF("likeness", "bands")) == [(0.0, 0), (1 - 16 / BITS, 15), (1.0, 16)]
 
 
-def test_revisions_are_copies_only_if_verification_agrees(spark):
+@pytest.mark.parametrize("max_edits", [16, None])
+def test_revisions_are_copies_only_if_verification_agrees(spark, max_edits):
     text, schema = prose(1, 2000), "text string, revision string, result string"
     pairs = {(odd, odd): True for odd in ODD_TEXTS} | {(None, ""): True, (text, None): False}
-    pairs |= {(text, text[:-16] + "#" * 16): True, (text, text[:-17] + "#" * 17): False, (text, prose(2, 2000)): False}
+    most = max_edits or len(text) // 5
+    pairs |= {(text, text[:-n] + "#" * n): n <= most for n in (16, 17, most, most + 1)}
+    pairs |= {(text, prose(2, 2000)): False}
     rows = [(*pair, "kept") for pair in (*pairs, (None, ""))]
-    found = records(compare_texts(frame(spark, schema, rows), ["revision"]))
+    found = records(compare_texts(frame(spark, schema, rows), ["revision"], max_edits))
     assert len(found) == len(rows)
     for row in found:
         both = [row["text"] or "", row["revision"] or ""]
@@ -96,12 +101,32 @@ def test_an_empty_table_has_no_component(spark):
     assert records(edit_components(documents(spark, [], clashing=True))) == []
 
 
-def test_banding_finds_edited_copies_and_verification_refuses_distant_ones(spark):
+@pytest.mark.parametrize(("max_edits", "too_many"), [(16, 30), (None, len(prose(0, 500)) // 4 + 1)])
+def test_banding_finds_edited_copies_and_verification_refuses_distant_ones(spark, max_edits, too_many):
     originals = [prose(seed, 500) for seed in range(40)]
     rows = numbered(originals) + numbered((edited(text, 2, seed) for seed, text in enumerate(originals)), 101)
-    rows += [(201, originals[0] + "#" * 30), (202, originals[1]), (202, originals[1]), (301, None), (302, "")]
-    component = dict(tuples(edit_components(documents(spark, [*rows, (None, originals[2])])), "doc_id", "component_id"))
+    rows += [(201, originals[0] + "#" * too_many), (202, originals[1]), (202, originals[1]), (301, None), (302, "")]
+    grouped = edit_components(documents(spark, [*rows, (None, originals[2])]), max_edits)
+    component = dict(tuples(grouped, "doc_id", "component_id"))
     assert all(component[key] == key for key in (*range(1, 41), 201))
     assert all(component[key] in (key, key - 100) for key in range(101, 141))
     assert mean(component[key] == key - 100 for key in range(101, 141)) >= 0.9
     assert (component[202], component[302], component[None]) == (2, 301, 3)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_verification_is_exact_across_many_columns(seed):
+    text = prose(seed, 70)
+    other = edited(text[20 * seed :], 5 + 25 * seed, seed)
+    distance = edit_distance(text, other)
+    assert within_edits(text, other, distance) and not within_edits(other, text, distance - 1)
+
+
+def test_copies_with_many_edits_or_a_shifted_start_are_found(spark):
+    texts = [prose(seed, words) for seed, words in enumerate([200, 350, 1000, 3000, 20_000] * 2)]
+    copies = [with_words_changed(text, text.count(" ") // 40, 0) for text in texts[:5]]
+    copies += [edited(text[len(text) // 7 :], 10, 0) for text in texts[5:]]
+    compared = compare_texts(frame(spark, "text string, revision string", list(zip(texts, copies))), ["revision"])
+    assert tuples(compared, "revision_is_copy") == [(True,)] * 10
+    grouped = edit_components(documents(spark, numbered(texts) + numbered(copies, 101)))
+    assert tuples(grouped, "doc_id", "component_id") == [(key, key % 100) for key in (*range(1, 11), *range(101, 111))]
