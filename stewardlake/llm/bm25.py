@@ -8,7 +8,7 @@ threshold. All queries take these steps together, as array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,6 +85,16 @@ class Bm25Index:
         query, entry, score = map(np.concatenate, zip(*found))
         return Hits(query, entry, np.minimum(score / _FULL_SCORE, 1.0))
 
+    def best_score(self, query: np.ndarray, term: np.ndarray, entries: Iterable[int]) -> float:
+        """The highest score of any of the listed queries against any of a few `entries`, without a threshold."""
+        query, term = np.divmod(np.unique(query.astype(np.int64) * self._n_terms + term), self._n_terms)
+        best = 0.0
+        for entry in entries:
+            wanted = term * self._n_entries + entry
+            listed = np.minimum(np.searchsorted(self._postings, wanted), len(self._postings) - 1)
+            best = np.bincount(query, self._impacts[listed] * (self._postings[listed] == wanted)).max(initial=best)
+        return min(best / _FULL_SCORE, 1.0)
+
     def _block_bounds(self, queries: Ragged, blocks_to_read: np.ndarray) -> np.ndarray:
         """The most that each query can score in each block."""
         row, count, n_rows = owners(queries.lengths), blocks_to_read[queries.values], len(queries.lengths)

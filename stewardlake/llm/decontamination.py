@@ -1,9 +1,10 @@
 """Finding the training documents into which benchmark items have leaked.
 
-The items are indexed for BM25 in stretches of at most `STRIDE` words. Every document is cut into passages of twice that
-length that overlap by half, so a copied stretch always lies whole in one of them. Each passage is a query; all items
-that it retrieves are then verified against the whole document, by how much of their question and answer it holds.
-Case and punctuation are ignored throughout.
+Questions and answers are indexed for BM25 in stretches of at most `STRIDE` words. Every document is cut into passages
+of twice that length that overlap by half, so a copied stretch always lies whole in one of them. Each passage is a
+query; all items that it retrieves are then verified against the whole document, by how much of their question and
+answer it holds. Long verbatim runs are looked up by their hashes, since one that straddles two stretches may score
+little in either. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
@@ -40,11 +41,14 @@ class LeakRule:
     Some passage must reach `min_score`, as a share of what a stretch of the item scores against itself. Then the word
     5-grams that item and document share must cover `min_overlap` of the question, of the answer or of both together,
     and at least `min_words` words of it. Fewer could be chance, so a shorter item never leaks.
+
+    An item has also leaked if the document holds `min_run` of its words in a row, whatever their score and share.
     """
 
     min_score: float = 0.4
     min_overlap: float = 0.5
     min_words: int = 8
+    min_run: int = 13
 
 
 class Leak(NamedTuple):
@@ -68,12 +72,17 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         self._rule = rule
         self._items = [item for item in _read_items(items) if len(item.words) >= max(rule.min_words, 1)]
-        stretches = [np.array_split(item.words, -(-len(item.words) // STRIDE)) for item in self._items]
+        stretches = [_stretches(item, rule) for item in self._items]
         self._item_of_entry = owners(np.array([len(some) for some in stretches], np.int64))
         if entries := [stretch for some in stretches for stretch in some]:
             vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
             self._vocabulary = pd.Index(vocabulary)
             self._index = Bm25Index(Ragged(terms, offsets_of([len(entry) for entry in entries])), len(vocabulary))
+            runs = [np.unique(gram_hashes(item.words, rule.min_run)) for item in self._items]
+            hashes, run = np.unique(np.concatenate(runs), return_inverse=True)
+            holders = owners(np.array([len(some) for some in runs]))
+            self._runs = pd.Index(hashes)
+            self._items_of_run = Ragged(holders[run.argsort()], offsets_of(np.bincount(run)))
 
     def leaks(self, texts: pa.Array) -> list[list[Leak]]:
         """The items that have leaked into each text."""
@@ -91,7 +100,7 @@ class BenchmarkIndex:
         return found
 
     def _retrieve(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and item that some passage brings together, with their best score, in order of text."""
+        """Each text and item that a passage or a run brings together, with their best score, in order of text."""
         strides = -(-words.lengths // STRIDE)
         terms = self._vocabulary.get_indexer(words.values)
         known = np.flatnonzero(terms >= 0)
@@ -103,9 +112,31 @@ class BenchmarkIndex:
         hits = self._index.search(passage, term, self._rule.min_score)
 
         text, item = owners(strides)[hits.query], self._item_of_entry[hits.entry]
-        order = np.lexsort((-hits.score, item, text))
-        best = order[run_offsets(text[order], item[order])[:-1]]
-        return text[best], item[best], hits.score[best]
+        pair, score = text * len(self._items) + item, hits.score
+        if len(missed := np.setdiff1d(self._sharing_runs(words), pair)):
+            rows = list(Ragged(terms, words.offsets).rows())
+            scores = [self._best_score(rows[one], other) for one, other in zip(*np.divmod(missed, len(self._items)))]
+            pair, score = np.append(pair, missed), np.append(score, scores)
+        order = np.lexsort((-score, pair))
+        best = order[run_offsets(pair[order])[:-1]]
+        return *np.divmod(pair[best], len(self._items)), score[best]
+
+    def _sharing_runs(self, words: Ragged) -> np.ndarray:
+        """The pairs that have `min_run` words in a row in common, each as text times the number of items, plus item."""
+        run = self._runs.get_indexer(gram_hashes(words.values, self._rule.min_run))
+        start = np.flatnonzero(run >= 0)
+        text = np.searchsorted(words.offsets, start, "right") - 1
+        in_one_text = start + self._rule.min_run <= words.offsets[text + 1]
+        text, run = np.unique([text[in_one_text], run[start[in_one_text]]], axis=1)
+        items, offsets = self._items_of_run
+        counts = offsets[run + 1] - offsets[run]
+        return np.repeat(text, counts) * len(self._items) + items[ranges(offsets[run], counts)]
+
+    def _best_score(self, terms: np.ndarray, item: int) -> float:
+        """The best score of an item in any passage of one text, however low."""
+        known = np.flatnonzero(terms >= 0)
+        passage, term = np.append(known // STRIDE, known // STRIDE + 1), np.tile(terms[known], 2)
+        return self._index.best_score(passage, term, range(*np.searchsorted(self._item_of_entry, [item, item + 1])))
 
     def _verify(self, item: _Item, score: float, whole: np.ndarray, grams: np.ndarray) -> Leak | None:
         wanted = gram_hashes(item.words, GRAM_WORDS)
@@ -119,7 +150,9 @@ class BenchmarkIndex:
             if 0 < (size := len(part)) < GRAM_WORDS:
                 part |= gram_hashes(part_words, size)[0] in gram_hashes(whole, size)
         rule = self._rule
-        if all(part.sum() < max(rule.min_words, rule.min_overlap * len(part)) for part in (question, answer, covered)):
+        parts = (question, answer, covered)
+        is_covered = any(part.sum() >= max(rule.min_words, rule.min_overlap * len(part)) for part in parts)
+        if not is_covered and not np.isin(*(gram_hashes(words, rule.min_run) for words in (item.words, whole))).any():
             return None
         return Leak(item.item_id, score, *(part.mean() if len(part) else None for part in (question, answer)))
 
@@ -175,5 +208,13 @@ def _read_items(items: pa.Table) -> Iterator[_Item]:
     return (_Item(item_id, np.append(question, answer), len(question)) for item_id, question, answer in rows)
 
 
+def _stretches(item: _Item, rule: LeakRule) -> list[np.ndarray]:
+    """Question and answer are cut separately. If one is too short to leak by itself, the whole item is cut as well."""
+    shortest, parts = max(rule.min_words, 1), np.split(item.words, [item.question_words])
+    if any(0 < len(part) < shortest for part in parts):
+        parts.append(item.words)
+    return [some for part in parts if len(part) >= shortest for some in np.array_split(part, -(-len(part) // STRIDE))]
+
+
 def _word_hashes(texts: pa.Array) -> Ragged:
     return folded_words(texts, _WORD_CHARACTERS, _UNSPACED).hashes()

@@ -86,3 +86,15 @@ def test_sample_leaks_are_the_documents_that_hold_an_item(spark, sample_folder):
     rows = read_records(sample_folder, "documents")
     expected = [(row["doc_id"], any(item in row["text"].casefold() for item in items)) for row in rows]
     assert tuples(queries.benchmark_leaks(spark, sample_folder), "doc_id", "contaminated") == sorted(expected)
+
+
+def test_a_whole_answer_or_a_long_run_leaks_whatever_its_share(spark):
+    # Questions and answers made up for the test.
+    short, long = [f"s{n}" for n in range(32)], [f"l{n}" for n in range(300)]
+    items = [(1, " ".join(short[:24]), " ".join(short[24:])), (2, " ".join(long[:225]), " ".join(long[225:]))]
+    copied = [(short[24:], [1]), (long[50:150], [2]), (long[50:62], [])]
+    copied += [(long[start : start + 13], [2]) for start in range(288)]
+    expected = {f"{prose(n, n % 70)} {' '.join(words)} {prose(n, 40)}": ids for n, (words, ids) in enumerate(copied)}
+    found = records(find_leaks(documents(spark, numbered(expected)), frame(spark, BENCHMARK, items), answer="answer"))
+    assert {row["text"]: [leak["item_id"] for leak in row["leaks"]] for row in found} == expected
+    assert all(0 < leak["score"] <= 1 for row in found for leak in row["leaks"])
