@@ -33,13 +33,22 @@ class Hits(NamedTuple):
     score: np.ndarray
 
 
+class Collection(NamedTuple):
+    """The number of entries in a whole collection, their mean length, and how many of them hold each term."""
+
+    n_entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Entries and queries are rows of term numbers below `n_terms`; a term counts once in a query.
 
     A score is the share of what the entry would score against itself, so one threshold suits entries of any length.
+    Entries that are only a part of a `collection` score as they would in an index of all of it.
     """
 
-    def __init__(self, entries: Ragged, n_terms: int) -> None:
+    def __init__(self, entries: Ragged, n_terms: int, collection: Collection | None = None) -> None:
         self._n_terms, self._n_entries = n_terms, len(entries.lengths)
         self._n_blocks = -(-self._n_entries // BLOCK_ENTRIES)
         occurrences = entries.values.astype(np.int64) * self._n_entries + owners(entries.lengths)
@@ -47,8 +56,9 @@ class Bm25Index:
         term, entry = np.divmod(self._postings, self._n_entries)
 
         self._list_lengths = np.bincount(term, minlength=n_terms)
-        rarity = np.log1p((self._n_entries - self._list_lengths + 0.5) / (self._list_lengths + 0.5))
-        length_norm = K1 * (1 - B + B * entries.lengths / entries.lengths.mean())
+        n_entries, mean_length, holders = collection or (self._n_entries, entries.lengths.mean(), self._list_lengths)
+        rarity = np.log1p((n_entries - holders + 0.5) / (holders + 0.5))
+        length_norm = K1 * (1 - B + B * entries.lengths / mean_length)
         weight = rarity[term] * frequency * (K1 + 1) / (frequency + length_norm[entry])
         self._impacts = np.ceil(_FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.int64)
 

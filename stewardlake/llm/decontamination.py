@@ -9,8 +9,9 @@ little in either. Case and punctuation are ignored throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.llm.arrays import Ragged, gram_hashes, offsets_of, owners, ranges, run_offsets
-from stewardlake.llm.bm25 import Bm25Index
-from stewardlake.llm.runtime import save, share, text_of, unused_name, with_fields
+from stewardlake.llm.bm25 import Bm25Index, Collection
+from stewardlake.llm.runtime import Columns, map_batches, save, share, text_of, unused_name, with_fields
 from stewardlake.llm.side_tables import bounded_parts
 from stewardlake.llm.words import WORD_BLOCK_BYTES, folded_words
 
@@ -33,6 +34,9 @@ _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 # Scripts that are written without spaces count each character as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
+# From the sorted word hashes of one part of a benchmark to their statistics in all of it.
+Statistics = Callable[[np.ndarray], Collection]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -69,7 +73,7 @@ class _Item(NamedTuple):
 class BenchmarkIndex:
     """Searches texts for the rows (item_id, question, answer) of a table. Without `answer`, it is the last quarter."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None = None) -> None:
         self._rule = rule
         self._items = [item for item in _read_items(items) if len(item.words) >= max(rule.min_words, 1)]
         stretches = [_stretches(item, rule) for item in self._items]
@@ -77,7 +81,8 @@ class BenchmarkIndex:
         if entries := [stretch for some in stretches for stretch in some]:
             vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
             self._vocabulary = pd.Index(vocabulary)
-            self._index = Bm25Index(Ragged(terms, offsets_of([len(entry) for entry in entries])), len(vocabulary))
+            rows = Ragged(terms, offsets_of([len(entry) for entry in entries]))
+            self._index = Bm25Index(rows, len(vocabulary), statistics(vocabulary) if statistics else None)
             runs = [np.unique(gram_hashes(item.words, rule.min_run)) for item in self._items]
             hashes, run = np.unique(np.concatenate(runs), return_inverse=True)
             holders = owners(np.array([len(some) for some in runs]))
@@ -173,7 +178,7 @@ def find_leaks(
     Where the benchmark has no `answer` column, an item is a completion task whose last quarter is the answer. Null
     texts, questions and answers are empty. Repeated documents all stay, and repeated items count once. A threshold that
     is met exactly is met. A benchmark of more than `max_index_bytes` is indexed and broadcast in parts, each with its
-    own term statistics and its own pass over the documents.
+    own pass over the documents. All use the term statistics of the whole, so the split changes no result.
     """
     parts = {"question": question} | ({"answer": answer} if answer else {})
     items = benchmark.select(F.col(item_id).alias("item_id"), *(text_of(parts[name]).alias(name) for name in parts))
@@ -182,8 +187,7 @@ def find_leaks(
 
     so_far, found = unused_name(documents, "so_far"), unused_name(documents, "found")
     searched = documents.withColumn(so_far, F.array().cast(leaks_type))
-    for number, part in enumerate(bounded_parts(items, max_index_bytes)):
-        index = BenchmarkIndex(part.sort_by("item_id"), rule)
+    for number, index in enumerate(_indexes(items, rule, max_index_bytes)):
         searched = _search(save(searched) if number else searched, text, index, f"{found} {leaks_type}")
         searched = searched.withColumn(so_far, F.concat(so_far, found)).drop(found)
     return searched.withColumns({"leaks": F.sort_array(so_far), "contaminated": F.size(so_far) > 0}).drop(so_far)
@@ -195,6 +199,34 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, text: str =
     return find_leaks(rows, benchmark, **options).where(~F.col("contaminated")).select("row.*")
 
 
+def _indexes(items: DataFrame, rule: LeakRule, max_bytes: int) -> Iterator[BenchmarkIndex]:
+    parts = bounded_parts(items, max_bytes)
+    firsts = list(islice(parts, 2))
+    statistics = _statistics(items, rule) if len(firsts) > 1 else None
+    return (BenchmarkIndex(part.sort_by("item_id"), rule, statistics) for part in chain(firsts, parts))
+
+
+def _statistics(items: DataFrame, rule: LeakRule) -> Statistics:
+    """Count the stretches of all distinct items once. Only the counts of one part's words are collected at a time."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            stretches = [some for item in _read_items(pa.table(batch)) for some in _stretches(item, rule)]
+            yield [len(some) for some in stretches], [np.unique(some).view(np.int64) for some in stretches]
+
+    entries = save(map_batches(items.distinct(), "length bigint, terms array<bigint>", cut))
+    n_entries, n_words = entries.agg(F.count("*"), F.sum("length")).first()
+    counts = save(entries.select(F.explode("terms").alias("term")).groupBy("term").count())
+
+    def of(vocabulary: np.ndarray) -> Collection:
+        wanted = items.sparkSession.createDataFrame(pa.table({"term": vocabulary.view(np.int64)}))
+        found = counts.join(wanted, "term", "left_semi").toArrow()
+        order = found["term"].to_numpy().view(np.uint64).argsort()
+        return Collection(n_entries, n_words / n_entries, found["count"].to_numpy()[order])
+
+    return of
+
+
 def _search(documents: DataFrame, text: str, index: BenchmarkIndex, field: str) -> DataFrame:
     shared = share(documents.sparkSession, index)
     return with_fields(documents, text_of(text), field, lambda texts: [shared.value.leaks(texts)], WORD_BLOCK_BYTES)

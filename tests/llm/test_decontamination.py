@@ -98,3 +98,12 @@ def test_a_whole_answer_or_a_long_run_leaks_whatever_its_share(spark):
     found = records(find_leaks(documents(spark, numbered(expected)), frame(spark, BENCHMARK, items), answer="answer"))
     assert {row["text"]: [leak["item_id"] for leak in row["leaks"]] for row in found} == expected
     assert all(0 < leak["score"] <= 1 for row in found for leak in row["leaks"])
+
+
+def test_splitting_the_benchmark_changes_no_score(spark):
+    table = documents(spark, numbered(with_words_changed(question, 2 + 2 * n, n) for n, question, _ in ITEMS))
+    benchmark = frame(spark, BENCHMARK, [*ITEMS, ITEMS[3]])
+    searches = (find_leaks(table, benchmark, answer="answer", max_index_bytes=size) for size in (1 << 20, 4000))
+    whole, split = ({row["doc_id"]: row["leaks"] for row in records(searched)} for searched in searches)
+    assert any(leak["score"] < 1 for leaks in whole.values() for leak in leaks)
+    assert split == whole
