@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlake.llm.runtime import save, save_outcome, text_of, unused_name
-from stewardlake.llm.spans import find_all, let, mask_spans, replace_spans
+from stewardlake.llm.spans import find_all, let, mask_spans, replace_spans, running
 from stewardlake.operators.salting import hot_keys, salted_join
 
 LEARNED_KIND = "identifier"
@@ -26,11 +27,14 @@ CUE_WORDS = ("account", "iban", "passport", "password", "secret", "ssn", "token"
 _DIALLING_CODES = r"(?:\+(?:[0-9]{1,3} ?(?=\())?)?(?:\([0-9]{2,4}\) ?)?"
 # A space joins two groups of digits, unless either is long enough to be a number by itself.
 _JOINT = r"(?:[_./-]|(?<=[0-9])(?<![0-9]{9}) (?=[0-9])(?![0-9]{9}))"
-# Letters and digits, in groups, of which at least five are digits.
+_WEB_TOKEN = r"(?<![_-])eyJ[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)++"
+# Letters and digits, in groups, of which at least five are digits. Digits that lie far apart are looked for only from
+# the first group, which keeps a long run from taking quadratic time.
 _IDENTIFIER = (
-    rf"(?<![\p{{L}}\p{{N}}]){_DIALLING_CODES}"
-    r"(?=(?:[A-Za-z_./-]{0,16}+[0-9](?: (?=[0-9]))?){5})"
-    rf"[A-Za-z0-9]++(?:{_JOINT}[A-Za-z0-9]++)*+"
+    rf"(?<![\p{{L}}\p{{N}}])(?:{_WEB_TOKEN}|{_DIALLING_CODES}"
+    r"(?=(?:[A-Za-z_./-]{0,16}+[0-9](?: (?=[0-9]))?){5}"
+    r"|(?<![A-Za-z0-9][_./-])(?:[A-Za-z]*+(?:[_./-][A-Za-z]++)*+[_./-]?[0-9]){5})"
+    rf"[A-Za-z0-9]++(?:{_JOINT}[A-Za-z0-9]++)*+)"
 )
 _DATE = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})$"
 _AMOUNT = r"^\+?[0-9]+\.[0-9]+$"
@@ -82,10 +86,11 @@ class Bootstrap:
     """A pattern scores the summed confidence of its distinct instances, divided by one more than their number.
 
     It is trusted from `min_score` on, if `min_support` of its instances are known. An instance has confidence 1 if it
-    is a seed, and else the score of its best trusted pattern.
+    is a seed, and else the score of its best trusted pattern. Learning goes on until nothing new is found, unless
+    `iterations` sets a limit.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_score: float = 0.7
     min_support: int = 3
     cue_words: tuple[str, ...] = CUE_WORDS
@@ -114,7 +119,8 @@ def find_personal_data(
         mentions = save(list_mentions(documents.select(identity.alias("document"), content.alias("text"))))
         known = learn(mentions, bootstrap).instances
         marked = salted_join(mentions.where(F.col("rank") == len(KINDS)), known, "instance", "left_semi")
-        return marked.groupBy("document").agg(F.collect_set(F.struct("start", "rank", "end")).alias("spans"))
+        gathered = marked.groupBy("document").agg(F.collect_set(F.struct("start", "rank", "end")).alias("spans"))
+        return gathered.withColumn("spans", _outermost(F.col("spans")))
 
     learned = save_outcome(documents.sparkSession, discover).select(F.struct("*").alias(found))
     has_candidate = F.when(content.rlike("[0-9]"), content.rlike(_IDENTIFIER)).otherwise(False)
@@ -179,7 +185,7 @@ def learn(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Learned:
     hot = {end: hot_keys(edges, end) for end in edges.columns}
 
     learned = Learned(edges.select("pattern", F.lit(0.0).alias("score")).limit(0), seeds)
-    for _ in range(bootstrap.iterations):
+    for _ in count() if bootstrap.iterations is None else range(bootstrap.iterations):
         judged = salted_join(edges, learned.instances, "instance", "left", hot=hot["instance"], row_id="pattern")
         scored = judged.groupBy("pattern").agg(
             # Rounding keeps the order of summation from deciding a score that lies on the threshold.
@@ -218,15 +224,38 @@ def _recognised(text: Column) -> Column:
 
 def _seeds_and_candidates(text: Column) -> Column:
     def is_identifier(match: Column) -> Column:
-        return F.length(match["value"]).between(6, 128) & ~match["value"].rlike(f"{_DATE}|{_AMOUNT}")
+        return (F.length(match["value"]) >= 6) & ~match["value"].rlike(f"{_DATE}|{_AMOUNT}")
 
     def with_candidates(seeds: Column) -> Column:
         others = let(mask_spans(text, seeds, _MASK), lambda masked: find_all(masked, _IDENTIFIER))
-        return F.concat(seeds, _ranked(F.filter(others, is_identifier), len(KINDS)))
+        candidates = F.filter(F.flatten(F.transform(others, _with_members)), is_identifier)
+        return F.concat(seeds, _ranked(candidates, len(KINDS)))
 
     return F.when(text.rlike("[0-9@]"), let(F.sort_array(_recognised(text)), with_candidates))
 
 
+def _with_members(run: Column) -> Column:
+    """A match with spaces may be one number or a list, so each member with five digits is a candidate beside it."""
+
+    def placed(member: Column) -> Column:
+        start, end = (run["start"] + member[name] for name in ("start", "end"))
+        return member.withField("start", start).withField("end", end)
+
+    members = F.filter(find_all(run["value"], "[^ ]++"), lambda member: F.length(_digits(member["value"])) >= 5)
+    return F.concat(F.array(run), F.when(run["value"].contains(" "), F.transform(members, placed)).otherwise(F.array()))
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans that lie in no other."""
+
+    def uncovered(ordered: Column) -> Column:
+        reached = running(ordered["end"], F.greatest)
+        return F.array_compact(F.zip_with(ordered, reached, lambda span, end: F.when(span["end"] > end, span)))
+
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    return let(F.sort_array(keyed)["span"], uncovered)
+
+
 def _ranked(matches: Column, rank: int) -> Column:
     """Put `rank` second in each match, so that sorting orders them by start and then by kind."""
 

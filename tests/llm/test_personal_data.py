@@ -101,3 +101,26 @@ def test_sample_documents_equal_brute_force(spark, sample_folder):
         counts = [sum(span[0] == kind for span in spans) for kind in brute_force.PERSONAL_DATA]
         expected.append((row["doc_id"], *counts, digest))
     assert tuples(queries.personal_data_spans(spark, sample_folder).drop("spans")) == sorted(expected)
+
+
+def test_long_secrets_and_listed_numbers_are_redacted(spark):
+    # The keys, the web token and the numbers are made up for the test.
+    numbers = [f"123-45-{6700 + n}" for n in range(12)]
+    secrets = ["ab12" * 100, ("k" * 40 + "7") * 5, f"eyJ{'a' * 30}.eyJ{'b' * 90}1.{'c' * 20}-_{'d' * 20}", *numbers]
+    expected = {f"token = {secret}": "token = <IDENTIFIER>" for secret in secrets}
+    expected |= {"😀 " + " ".join(numbers[:n]): "😀" + " <IDENTIFIER>" * n for n in (3, 12)}
+    expected |= {f"{numbers[0]} 987-65-4321 {numbers[1]}": "<IDENTIFIER> 987-65-4321 <IDENTIFIER>"}
+    expected |= {"ssn " + " ".join(numbers[1:]): "ssn <IDENTIFIER>"}
+    for row in records(find_personal_data(documents(spark, numbered(expected)))):
+        text = row["text"]
+        for kind, start, end in reversed(spans_of(row)):
+            text = f"{text[:start]}<{kind.upper()}>{text[end:]}"
+        assert (text, len(row["spans"])) == (expected[row["text"]], text.count("<"))
+
+
+def test_learning_follows_a_chain_of_contexts_to_its_end(spark):
+    # The identifiers are made up for the test. Each context holds those of the one before it, and one more.
+    contexts = ["token", "alpha", "beta", "gamma", "delta"]
+    texts = [f"{word} {700000 + n}" for step, word in enumerate(contexts) for n in range(10 + step)]
+    found = records(find_personal_data(documents(spark, numbered(texts))))
+    assert [len(row["spans"]) for row in found] == [1] * len(texts)
