@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stewardlake.llm.arrays import run_offsets, slices
+from stewardlake.operators.sizing import bound_batches
 from stewardlake.session import materialize, scratch_folder, temporary_scratch, with_settings
 
 BLOCK_BYTES = 4 << 20
@@ -97,7 +98,7 @@ def with_fields(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from blocks of `source`. Nothing else goes to Python."""
-    _bound_batches(rows.sparkSession, max(block_bytes, BLOCK_BYTES))
+    bound_batches(rows.sparkSession, max(block_bytes, BLOCK_BYTES))
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -117,7 +118,7 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
-    _bound_batches(rows.sparkSession, BLOCK_BYTES)
+    bound_batches(rows.sparkSession, BLOCK_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -154,15 +155,6 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield held, group_offsets(held)
 
 
-def _bound_batches(spark: SparkSession, max_bytes: int) -> None:
-    """Lower the session's Arrow batch size. It is read when a plan runs, so it cannot be set for a block alone.
-
-    A batch is held several times over outside the heap, where Spark does not account for it.
-    """
-    if spark._jconf.arrowMaxBytesPerBatch() > max_bytes:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

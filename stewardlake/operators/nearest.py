@@ -1,44 +1,54 @@
 """Exact nearest neighbours by cosine similarity.
 
-Pairs of vectors never become rows. Each task multiplies a bounded block of probes with a bounded block of points and
-passes on only each probe's best k, which Spark then merges. The blocks meet in one of two ways:
+Pairs of vectors never become rows. Each task holds a bounded block of probes, multiplies it with a few points at a time
+and passes on only each probe's best k, which Spark then merges. Probes and points meet in one of three ways:
 
 * Usable probes whose bytes pass the session's size check are broadcast, and the points are scored where they lie.
-* Otherwise both sides are hashed into blocks and every pair of blocks is a task's work. A group gets as many blocks
-  as its size calls for, so a dominant language or index cell is spread like any other.
+* Otherwise the points of the largest groups are stored once, and every block of probes reads them from there. What is
+  shuffled and written for such a group grows with its rows, not with its pairs.
+* In the other groups both sides are hashed into blocks, and a shuffle brings each pair of blocks together.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stewardlake.functions.vectors import DIMENSIONS, is_usable, lengths, unit_rows, usable_vectors
-from stewardlake.operators.sizing import broadcast_if_small, one_task_budget, spread, task_count
-from stewardlake.schemas import DOUBLE, TEXT, extended, without
-from stewardlake.session import broadcast_value, materialize
+from stewardlake.operators.sizing import bound_batches, broadcast_if_small, one_task_budget, spread, task_count
+from stewardlake.schemas import BYTES, DOUBLE, INT, TEXT, extended, struct, without
+from stewardlake.session import broadcast_value, materialize, scratch_folder
 
-# A block of 768-dimension vectors takes 48 MiB.
-BLOCK_ROWS = 16_384
+# A block of 768-dimension vectors takes 12 MiB.
+BLOCK_ROWS = 4096
 MAX_BROADCAST_BLOCKS = 2
+POINTS_PER_STEP = 1024
+
+# A group with more pairs of blocks than this is stored. Each such group adds a join to the plan, hence their limit.
+MAX_SHUFFLED_PAIRS = 16
+MAX_STORED_GROUPS = 32
 
 _BYTES_PER_NUMBER = 4
 _BYTES_PER_PROBE = 64
-_MIN_PROBE_BLOCKS = 4
-_MIN_BLOCK_ROWS = 512
 _VECTOR_BYTES_PER_TASK = 1 << 20
-_SCORES_PER_PRODUCT = 1 << 22
+_SCORES_PER_PRODUCT = 1 << 20
 _PAIRS_PER_RESCORE = 1 << 8
 _STRIPES = 64
 
-# A pair of blocks takes seconds, so there are more tasks than usual, to keep two pairs from sharing one.
-_TASKS_PER_PARTITION = 8
+# Spark's reader decodes thousands of a file's rows at once, however large they are.
+_PARCELS_PER_FILE = 8
+_PARCELS = struct(group=INT, points=BYTES)
+# The part of `monotonically_increasing_id` that counts a task's rows.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def nearest(
@@ -59,16 +69,14 @@ def nearest(
     points = points.select("point_id", "embedding", "groups")
     identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
     schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
-    usable = is_usable(F.col("embedding"), dimensions)
-    probes = probes.where(usable)
+    bound_batches(probes.sparkSession)
+    probes = materialize(probes.where(is_usable(F.col("embedding"), dimensions)))
     probe_count = probes.count()
     probe_bytes = probe_count * (dimensions * _BYTES_PER_NUMBER + _BYTES_PER_PROBE)
     if probe_count <= MAX_BROADCAST_BLOCKS * block_rows and probe_bytes <= one_task_budget(probes.sparkSession):
         candidates = _score_in_place(probes, points, schema, dimensions)
     else:
-        # With few probes, blocks of full size would make too few pairs to keep all cores busy.
-        block_rows = min(block_rows, max(probe_count // _MIN_PROBE_BLOCKS, _MIN_BLOCK_ROWS))
-        candidates = _score_block_pairs(probes, points.where(usable), identity, schema, dimensions, block_rows)
+        candidates = _score_in_blocks(probes, points, identity, schema, dimensions, block_rows)
     best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.
     is_hit = (F.col("rank") <= max_k) & (F.col("rank") <= F.col("k"))
@@ -79,38 +87,113 @@ def _score_in_place(probes: DataFrame, points: DataFrame, schema: StructType, di
     few_probes = broadcast_value(probes.sparkSession, probes.toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _ProbeBlock(few_probes.value, dimensions)
-        for batch in batches:
-            yield from block.candidates(batch).to_batches()
+        return _ProbeBlock(few_probes.value, dimensions).best_of(batches)
 
     return spread(points, _VECTOR_BYTES_PER_TASK).mapInArrow(score, schema)
 
 
-def _score_block_pairs(
+def _score_in_blocks(
     probes: DataFrame, points: DataFrame, identity: list[str], schema: StructType, dimensions: int, block_rows: int
 ) -> DataFrame:
-    pair = ["group", "probe_block", "point_block"]
-    tasks = task_count(probes.sparkSession) * _TASKS_PER_PARTITION
-
     def block_counts(rows: DataFrame, side: str) -> DataFrame:
         return _one_group_each(rows).groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
 
     grid = materialize(block_counts(probes, "probe").join(block_counts(points, "point"), "group"))
+    pairs = F.col("probe_blocks") * F.col("point_blocks")
+    largest = grid.where(pairs > MAX_SHUFFLED_PAIRS).orderBy(pairs.desc(), "group").take(MAX_STORED_GROUPS)
+    numbers = {row.group: number for number, row in enumerate(largest)}
+    others = grid.where(~F.col("group").isin(list(numbers)))
+    found = [_score_block_pairs(probes, points, others, identity, schema, dimensions)]
+    if largest:
+        parcels = _stored_parcels(points, numbers)
+        for row in largest:
+            searching = _one_group_each(probes).where(F.col("group") == row.group).drop("group")
+            blocks = searching.repartition(row.probe_blocks, *identity)
+            found.append(_score_stored(blocks, parcels.where(F.col("group") == numbers[row.group]), schema, dimensions))
+    return reduce(DataFrame.union, found)
+
+
+def _stored_parcels(points: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """The points of the numbered groups, packed where they lie and written to one folder per group."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(list)
+
+        def parcel(group: str) -> pa.RecordBatch:
+            return pa.record_batch([np.int32([numbers[group]]), [_packed(held.pop(group))]], _PARCELS.names)
+
+        for batch in batches:
+            for group, members in _rows_by_group(batch["groups"]).items():
+                while group in numbers and len(members):
+                    room = POINTS_PER_STEP - sum(map(len, held[group]))
+                    held[group].append(batch.take(members[:room]))
+                    if len(members) >= room:
+                        yield parcel(group)
+                    members = members[room:]
+        yield from map(parcel, list(held))
+
+    spark = points.sparkSession
+    folder = scratch_folder(spark, "points")
+    packed = points.where(F.arrays_overlap("groups", F.lit(list(numbers)))).mapInArrow(pack, _PARCELS)
+    packed.write.option("maxRecordsPerFile", _PARCELS_PER_FILE).partitionBy("group").parquet(folder)
+    return spark.read.schema(_PARCELS).parquet(folder)
+
+
+def _score_stored(blocks: DataFrame, parcels: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
+    """Each task takes one partition of `blocks` as its probes, and reads a share of the parcels past them."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield pa.record_batch({"probes": [_packed(block)]})
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, pairs in groupby(rows, lambda row: row["block"].as_py()):
+            first = next(pairs)
+            points = (_unpacked(pair["points"]) for pair in chain([first], pairs))
+            yield from _ProbeBlock(_unpacked(first["probes"]), dimensions).best_of(points)
+
+    packed = blocks.mapInArrow(pack, struct(probes=BYTES)).withColumn("block", F.spark_partition_id())
+    shares = parcels.select("points").coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+    # All rows of a task have the same probes, so Python needs them only once.
+    once = F.when(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0, F.col("probes"))
+    paired = shares.crossJoin(packed.hint("shuffle_replicate_nl"))
+    return paired.select("block", once.alias("probes"), "points").mapInArrow(score, schema)
+
+
+def _packed(batches: list[pa.RecordBatch]) -> bytes:
+    rows, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(parcel: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _score_block_pairs(
+    probes: DataFrame, points: DataFrame, grid: DataFrame, identity: list[str], schema: StructType, dimensions: int
+) -> DataFrame:
+    pair = ["group", "probe_block", "point_block"]
+    arrow_schema = to_arrow_schema(schema)
 
     def in_pairs(rows: DataFrame, key: list[str], side: str, other_side: str) -> GroupedData:
         """Each row goes to one block of its own side, and is copied once for every block of the other side."""
         return (
-            _one_group_each(spread(rows, _VECTOR_BYTES_PER_TASK))
+            _one_group_each(rows)
             .join(broadcast_if_small(grid), "group")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64(*key), F.col(f"{side}_blocks")))
             .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
             .select(*rows.columns, *pair)
-            .repartition(tasks, *pair)
+            .repartition(task_count(rows.sparkSession), *pair)
             .groupBy(pair)
         )
 
     def score(probe_block: pa.Table, point_block: pa.Table) -> pa.Table:
-        return _ProbeBlock(probe_block.drop_columns(pair), dimensions).candidates(point_block)
+        best = list(_ProbeBlock(probe_block.drop_columns(pair), dimensions).best_of([point_block]))
+        return pa.Table.from_batches(best) if best else arrow_schema.empty_table()
 
     probe_blocks = in_pairs(probes, identity, "probe", "point")
     return probe_blocks.cogroup(in_pairs(points, ["point_id"], "point", "probe")).applyInArrow(score, schema)
@@ -139,7 +222,27 @@ class _ProbeBlock:
         # Twice the worst rounding error of a single-precision dot product of unit vectors.
         self.margin = (dimensions + 4) * np.finfo(np.float32).eps
 
-    def candidates(self, points: pa.Table | pa.RecordBatch) -> pa.Table:
+    def best_of(self, batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each probe's best k among all these points, in memory that does not depend on their number."""
+        found, room = [], 2 * self.k.sum()
+        for points in batches:
+            for step in _slices(len(points), POINTS_PER_STEP):
+                if len(candidates := self._candidates(points[step])):
+                    found.append(candidates)
+                if sum(map(len, found)) > room:
+                    found = [self._leaders(found)]
+        if found:
+            best = self._leaders(found)
+            labelled = self.labels.take(best["probe"]).append_column("point_id", best["point_id"])
+            yield from labelled.append_column("cosine", best["cosine"]).to_batches()
+
+    def _leaders(self, candidates: list[pa.Table]) -> pa.Table:
+        order = [("probe", "ascending"), ("cosine", "descending"), ("point_id", "ascending")]
+        ranked = pa.concat_tables(candidates).combine_chunks().sort_by(order)
+        probe = np.asarray(ranked["probe"])
+        return ranked.filter(_places_within(probe) < self.k[probe])
+
+    def _candidates(self, points: pa.Table | pa.RecordBatch) -> pa.Table:
         """Those of the points that may be among a probe's best k: at most k per probe and group."""
         points = points.sort_by("point_id")
         rows, vectors = usable_vectors(points["embedding"], self.dimensions)
@@ -151,8 +254,7 @@ class _ProbeBlock:
                 for probe, member, cosine in self._best(self.searching[group], vectors[members]):
                     found.append((probe, rows[members[member]], cosine))
         probe, point, cosine = map(np.concatenate, zip(*found))
-        labelled = self.labels.take(probe).append_column("point_id", points["point_id"].take(point))
-        return labelled.append_column("cosine", pa.array(cosine))
+        return pa.table({"probe": probe, "point_id": points["point_id"].take(point), "cosine": cosine})
 
     def _best(self, searching: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """(probe, row of `vectors`, cosine) for each searching probe's best k on its shortlist."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LOOKUP_BYTES = 4 << 20
+MAX_BATCH_BYTES = 4 << 20
 
 _MIN_BYTES_PER_TASK = 1 << 20
 
@@ -43,6 +44,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def bound_batches(spark: SparkSession, max_bytes: int = MAX_BATCH_BYTES) -> None:
+    """Lower the session's Arrow batch size. It is read when a plan runs, so it cannot be set for a block alone.
+
+    A batch is held several times over outside the heap, where Spark does not account for it.
+    """
+    if spark._jconf.arrowMaxBytesPerBatch() > max_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+
 def spread(rows: DataFrame, bytes_per_task: int, split_bytes: int | None = None) -> DataFrame:
     """Give an input that is small, but costly per row, one task per `bytes_per_task`, up to the number of cores.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 from unittest import mock
@@ -89,6 +90,29 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@dataclass
+class Traffic:
+    """What some Spark jobs shuffled and wrote."""
+
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
+
+
+@contextmanager
+def measured_traffic(spark: SparkSession) -> Iterator[Traffic]:
+    """The traffic of the stages that run inside the block, filled in when it ends."""
+    context, traffic = spark.sparkContext._jsc.sc(), Traffic()
+    first = context.dagScheduler().nextStageId()
+    yield traffic
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        traffic.shuffled_rows += stage.shuffleWriteRecords()
+        traffic.shuffled_bytes += stage.shuffleWriteBytes()
+        traffic.written_bytes += stage.outputBytes()
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
