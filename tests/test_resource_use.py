@@ -8,6 +8,8 @@ import pyarrow as pa
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
 from stewardlake.session import materialize
+from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
+from stewardlake.streaming.runtime import read_arrivals
 from tests.support import measured_traffic, tuples
 
 
@@ -45,3 +47,15 @@ def test_a_large_group_is_searched_exactly_without_a_copy_per_block(spark, as_if
     closest = (wanted.astype(float) @ known.T / np.linalg.norm(known, axis=1)).argmax(axis=1)
     assert found == [(f"{probe:05d}", f"{point:05d}") for probe, point in enumerate(closest)]
     assert traffic.shuffled_bytes + traffic.written_bytes < 2 * (wanted.nbytes + known.nbytes)
+
+
+def test_a_large_batch_of_questions_does_not_multiply_the_chunks(spark, store, tmp_path, as_if_large):
+    asked, known = random_vectors(1600), random_vectors(2000)
+    asked[10:] = known[10:1600]
+    questions = spark.createDataFrame(vector_table("number", asked, question="Which form?"))
+    questions.selectExpr("bigint(number) AS question_id", "question", "embedding").write.parquet(str(tmp_path / "in"))
+    chunks = materialize(spark.createDataFrame(vector_table("chunk_id", known, language="en")))
+    with measured_traffic(spark) as traffic:
+        escalation_stream(read_arrivals(spark, str(tmp_path / "in"), "questions"), chunks, store).catch_up()
+    assert tuples(store.read(ESCALATIONS), "question_id") == [(n,) for n in range(10)]
+    assert traffic.shuffled_bytes < 2 * (asked.nbytes + known.nbytes)
