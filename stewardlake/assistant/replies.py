@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from stewardlake.functions.batching import Refusals, call_in_batches
 from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.salting import salted_join
-from stewardlake.operators.sizing import spread_by
+from stewardlake.operators.sizing import bound_batches, spread_by
 from stewardlake.schemas import TEXT, struct
 from stewardlake.session import scratch_folder
 from stewardlake.sources.formats import PARQUET
@@ -102,5 +102,6 @@ class Chat:
             batch = [Prompt(instructions, *prompt) for prompt in zip(texts.to_pylist(), passages.to_pylist())]
             return pa.array(list(call_in_batches(reply_to, batch, batch_size, refusals)), reply_type)
 
+        bound_batches(prompts.sparkSession)
         outcome = ask_model.asNondeterministic()("prompt", "passages")
         return spread_by(prompts, "prompt_key").withColumn("outcome", outcome).select("prompt_key", "outcome.*")

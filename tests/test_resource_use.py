@@ -4,7 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from stewardlake.assistant.replies import Chat
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
 from stewardlake.session import materialize
@@ -59,3 +61,16 @@ def test_a_large_batch_of_questions_does_not_multiply_the_chunks(spark, store, t
         escalation_stream(read_arrivals(spark, str(tmp_path / "in"), "questions"), chunks, store).catch_up()
     assert tuples(store.read(ESCALATIONS), "question_id") == [(n,) for n in range(10)]
     assert traffic.shuffled_bytes < 2 * (asked.nbytes + known.nbytes)
+
+
+@pytest.fixture
+def batch_limit(spark, configure):
+    """Start from large Arrow batches; the result tells how many bytes the next batch may have."""
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": 64 << 20})
+    return spark._jconf.arrowMaxBytesPerBatch
+
+
+def test_prompts_reach_the_model_in_small_batches(spark, store, batch_limit):
+    prompts = materialize(spark.range(3).selectExpr("string(id) AS prompt", "array('A passage.') AS passages"))
+    assert Chat().ask(prompts, "Answer.", store).where("reply IS NOT NULL").count() == 3
+    assert batch_limit() <= 4 << 20
