@@ -16,6 +16,7 @@ from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlake.sources.filesystem import Folder
+from stewardlake.sources.formats import PARQUET, FileFormat
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -124,15 +125,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, file_format: FileFormat = PARQUET) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read it in `session` or else their own.
 
     Unlike a checkpoint, the result can be read column by column, and Spark knows its true size when it plans joins.
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    file_format.write(rows, folder)
+    return file_format.read(spark, [folder], rows.schema)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -48,6 +48,8 @@ def delimited(separator: str) -> FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# For large intermediate tables: text keys such as UUIDs take about half the room that the default codec leaves them.
+DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 TEXT_LINES = FileFormat("text")
 COMMA_DELIMITED = delimited(",")
 PIPE_DELIMITED = delimited("|")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import drug_class
 from stewardlake.operators.conform import accepted, conform, storage_schema
-from stewardlake.operators.joins import not_yet_in, touched_by
+from stewardlake.operators.joins import not_yet_in
 from stewardlake.operators.keys import last_per_key
-from stewardlake.operators.salting import salted_join
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, extended, struct
 from stewardlake.session import materialize
+from stewardlake.sources.filesystem import Folder
+from stewardlake.sources.formats import DENSE_PARQUET
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Change, Store, append, upsert
 from stewardlake.streaming.runtime import (
@@ -39,25 +40,34 @@ def fact_stream(treatments: DataFrame, landing: Landing, code_lists: DataFrame,
     `QUARANTINE`, once each.
     """
     store.create({FACT: storage_schema(_CURRENT_FACT), QUARANTINE: _REJECTED_EXPORTS})
-    lookup = materialize(patient_lookup(landing))
+    lookup = patient_lookup(landing)
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        # A left join cannot broadcast its left side, so the lookup is cut down to the batch's patients first.
-        keyed = salted_join(batch, touched_by(lookup, batch, ["outpatient_id"]), "outpatient_id", "left", row_id="id")
-        rows = materialize(conform(fact_rows(keyed, code_lists), _CURRENT_FACT))
-
-        stored = store.read(FACT, rows.select("treatment_id")).alias("stored")
-        is_known = F.expr("arrived.treatment_id = stored.treatment_id AND arrived.exported_at <= stored.exported_at")
-        latest = last_per_key(accepted(rows), ["treatment_id"], ["exported_at"]).alias("arrived")
+        conformed = conform(fact_rows(lookup.added_to(batch), code_lists), _CURRENT_FACT)
+        rows = materialize(conformed, file_format=DENSE_PARQUET)
         rejected = rows.where("reject_reason IS NOT NULL").select(_REJECTED_EXPORTS.names).distinct()
         return [
-            upsert(FACT, latest.join(stored, is_known, "left_anti"), "treatment_id"),
+            *_later_exports(accepted(rows), store),
             append(QUARANTINE, not_yet_in(rejected, store.read(QUARANTINE), ["treatment_id", "exported_at"])),
         ]
 
     return StoreStream(FACT, treatments, store, changes_for)
 
 
+def _later_exports(rows: DataFrame, store: Store) -> list[Change]:
+    """The changes that put each treatment's latest row in force, unless the stored one is as late.
+
+    Only corrections name their key. New treatments supersede nothing, so they never cause the table to be rewritten.
+    """
+    key = "treatment_id"
+    stored = store.read(FACT, rows.select(key)).selectExpr(key, "exported_at AS stored_at", "true AS corrects")
+    compared = last_per_key(rows, [key], ["exported_at"]).join(stored, key, "left").fillna({"corrects": False})
+    later = compared.where("(exported_at <= stored_at) IS NOT TRUE").drop("stored_at")
+    written = Folder(store.spark, store.stage(FACT, later.sortWithinPartitions("corrects", key), ["corrects"]))
+    new, corrected = (written.child(p) if written.has(p) else None for p in ("corrects=false", "corrects=true"))
+    return [upsert(FACT, corrected, key), append(FACT, new)]
+
+
 def drug_class_stream(treatments: DataFrame, store: Store) -> StoreStream:
     """Keep `WEEKLY_DRUG_CLASSES` at the frequency per week_start and drug_class. A resent row does not count."""
     exports = treatments.where("atc5_code IS NOT NULL").select(

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import DEFAULT_PERIOD, INQUIRY_PERIODS, inquiry_period, normalize_flag
+from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.operators.salting import HotKeys, salted_join
-from stewardlake.operators.sizing import broadcast_if_small
+from stewardlake.operators.sizing import broadcast_if_small, estimated_bytes
 from stewardlake.session import materialize
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
@@ -96,17 +97,19 @@ def fact_treatments(landing: Landing, code_lists: DataFrame) -> DataFrame:
     return fact_rows(treatments_in_context(landing, _unit_keys(landing)), code_lists)
 
 
-def patient_lookup(landing: Landing) -> DataFrame:
+def patient_lookup(landing: Landing) -> BucketedLookup:
     """All that a fact row takes from outside its treatment, once per outpatient_id, for loads that arrive in parts."""
+    patients = landing.patients.select("id", "unit_registration_id", "weight", "birth_weight")
     keyed = salted_join(
-        landing.patients.select("id", "unit_registration_id", "weight", "birth_weight").distinct(),
+        # The lookup drops copies by itself, but a flood of them would all go to one of its buckets first.
+        patients.distinct() if landing.skew.repeated_patients else patients,
         _unit_keys(landing, landing.units.select("id", "survey_id").distinct()),
         "unit_registration_id",
         "left",
         hot=landing.skew.units_of_patients,
         row_id="id",
     )
-    return _prefixed(keyed)
+    return BucketedLookup(_prefixed(keyed), "outpatient_id", estimated_bytes(patients))
 
 
 def with_listed_code(treatments: DataFrame, code_lists: DataFrame, list_name: str) -> DataFrame:

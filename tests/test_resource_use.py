@@ -1,6 +1,7 @@
 """What tasks hold in memory, shuffle and write must not outgrow the input. All rows are made up for these tests."""
 
 import tracemalloc
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,15 @@ import pytest
 from stewardlake.assistant.replies import Chat
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
+from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.session import materialize
+from stewardlake.sources.landing import Landing
+from stewardlake.sources.tables import Tables
 from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
 from stewardlake.streaming.runtime import read_arrivals
-from tests.support import measured_traffic, tuples
+from stewardlake.streaming.treatments import fact_stream
+from stewardlake.warehouse.schema import FACT
+from tests.support import frame, measured_traffic, tuples, write_table, write_tables
 
 
 def random_vectors(count, dimensions=DIMENSIONS):
@@ -74,3 +80,24 @@ def test_prompts_reach_the_model_in_small_batches(spark, store, batch_limit):
     prompts = materialize(spark.range(3).selectExpr("string(id) AS prompt", "array('A passage.') AS passages"))
     assert Chat().ask(prompts, "Answer.", store).where("reply IS NOT NULL").count() == 3
     assert batch_limit() <= 4 << 20
+
+
+def test_arriving_treatments_neither_shuffle_the_patients_nor_rewrite_the_fact(spark, store, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.files.maxPartitionBytes": 5000})
+    tables = Tables(spark, write_tables(tmp_path / "tables", outpatients=[{"id": f"p{n}"} for n in range(3000)]))
+    for batch in range(2):
+        exports = [{"id": f"t{batch}", "outpatient_id": f"p{batch}", "exported_at": datetime(2026, 1, 1)}]
+        write_table(tmp_path / "in" / f"{batch}.parquet", "treatments", exports)
+    arrivals = read_arrivals(spark, str(tmp_path / "in"), "treatments", files_per_batch=1)
+    stream = fact_stream(arrivals, Landing.from_tables(tables), tables["code_lists"], store)
+    with measured_traffic(spark) as traffic:
+        stream.catch_up()
+    assert tuples(store.read(FACT), "treatment_id") == [("t0",), ("t1",)]
+    assert traffic.shuffled_rows < 3000 and not [path for path in store.unused_paths() if f"/{FACT}/" in path]
+
+
+def test_a_bucketed_lookup_joins_hot_null_and_unknown_keys(spark, as_if_skewed):
+    known = frame(spark, "key string, value int", [("hot", 1), ("hot", 1), ("hot", 2), ("cold", 3), (None, 4)])
+    batch = frame(spark, "key string", [(key,) for key in ("hot", "hot", "cold", "unknown", None, None)])
+    joined = BucketedLookup(known, "key", size=2 << 20).added_to(batch)
+    assert tuples(joined) == tuples(batch.join(known.distinct(), "key", "left"))
