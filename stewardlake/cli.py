@@ -242,7 +242,9 @@ def _add_warehouse_jobs(add: Callable[[str, Job], argparse.ArgumentParser]) -> N
     daily.add_argument("--date", required=True, type=date.fromisoformat, metavar="YYYYMMDD")
     daily.add_argument("--replica-rows", type=int, metavar="ROWS", help="cap each replica table, for a preview")
     daily.add_argument("--strict", action="store_true", help="fail on a row that does not fit, not quarantine it")
-    daily.add_argument("--gzip", action="store_true", help="compress the documents and the replica")
+    daily.add_argument(
+        "--gzip", action=argparse.BooleanOptionalAction, default=True, help="compress the documents and the replica"
+    )
 
     marts = add("deliver-marts", _deliver_marts)
     marts.add_argument("--warehouse", required=True, metavar="FOLDER")

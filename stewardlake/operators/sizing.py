@@ -39,6 +39,11 @@ def split_size(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
+def smallest_split(spark: SparkSession) -> int:
+    """Down to how many bytes Spark shrinks the splits of a file scan in order to give every core one."""
+    return spark._jconf.filesOpenCostInBytes()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle of a large table has, and at least enough to keep every core busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -49,7 +49,7 @@ def run_daily_offload(
     replica_rows: int | None = None,
     retries: int = 1,
     strict: bool = False,
-    gzip: bool = False,
+    gzip: bool = True,
 ) -> DataFrame:
     """Run one day and return (stage, dataset, row_count) for what the latest run of each stage wrote, as read back.
 

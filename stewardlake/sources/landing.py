@@ -15,7 +15,7 @@ from stewardlake.functions.cleaning import NULL_MARKERS
 from stewardlake.session import materialize, run_together
 from stewardlake.sources.delimited import read_delimited
 from stewardlake.sources.filesystem import Folder, draft_name
-from stewardlake.sources.formats import PIPE_DELIMITED
+from stewardlake.sources.formats import DENSE_PARQUET, PIPE_DELIMITED
 from stewardlake.sources.skew import Skew
 from stewardlake.sources.tables import Tables, subregions
 
@@ -55,8 +55,8 @@ class Landing:
     institutions: DataFrame
     countries: DataFrame
     subregions: DataFrame
-    # The treatments joined to their patients, where that has been stored for several jobs to share.
-    treatments_with_patient: DataFrame | None = None
+    # The treatments joined to their patients and units, where that has been stored for several jobs to share.
+    joined_treatments: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables: Tables) -> Landing:
@@ -78,7 +78,11 @@ class Landing:
 
     def parsed_once(self) -> Landing:
         """The datasets as Parquet in the shared folder, so that samples and joins do not parse the files again."""
-        stored = run_together(self.treatments.sparkSession, lambda key: materialize(getattr(self, key)), DATASETS)
+
+        def parse(key: str) -> DataFrame:
+            return materialize(getattr(self, key), file_format=DENSE_PARQUET)
+
+        stored = run_together(self.treatments.sparkSession, parse, DATASETS)
         return Landing(**dict(zip(DATASETS, stored)))
 
 

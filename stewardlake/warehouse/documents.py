@@ -10,10 +10,23 @@ from stewardlake.operators.sizing import broadcast_if_small
 from stewardlake.sources.formats import JSON_LINES, FileFormat
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Step, Store, append, replace
-from stewardlake.warehouse.star import treatments_in_context, units_with_institution
+from stewardlake.warehouse.star import treatments_in_context
 
 TREATMENT_DOCUMENTS = "treatment_documents"
 
+_SETTING = (
+    "survey_date",
+    "medical_specialty_type AS unit_medical_specialty_type",
+    "nbr_of_doctors AS unit_nbr_of_doctors",
+    "nbr_of_pharmacists AS unit_nbr_of_pharmacists",
+    "institution_name",
+    "institution_subtype_code",
+    "country_code AS institution_country_code",
+    "country_name AS institution_country_name",
+    "sub_region_code AS institution_sub_region_code",
+    "sub_region_name AS institution_sub_region_name",
+)
+
 
 def treatment_documents(landing: Landing) -> DataFrame:
     """Each treatment, its flags and codes unchecked, with its patient, unit and institution: 31 fields.
@@ -21,26 +34,15 @@ def treatment_documents(landing: Landing) -> DataFrame:
     The sub-region is the institution's own, whereas the star files an institution under its country's.
     """
     countries = landing.countries.selectExpr("iso AS country_code", "name AS country_name")
-    settings = (
-        units_with_institution(landing)
-        .join(broadcast_if_small(countries), "country_code", "left")
-        .join(broadcast_if_small(landing.subregions), "sub_region_code", "left")
-        .withColumn("survey_date", parse_survey_date(F.col("survey_date")))
-        .selectExpr(
-            "unit_registration_id",
-            "survey_date",
-            "medical_specialty_type AS unit_medical_specialty_type",
-            "nbr_of_doctors AS unit_nbr_of_doctors",
-            "nbr_of_pharmacists AS unit_nbr_of_pharmacists",
-            "institution_name",
-            "institution_subtype_code",
-            "country_code AS institution_country_code",
-            "country_name AS institution_country_name",
-            "sub_region_code AS institution_sub_region_code",
-            "sub_region_name AS institution_sub_region_name",
+
+    def with_lookups(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(broadcast_if_small(countries), "country_code", "left")
+            .join(broadcast_if_small(landing.subregions), "sub_region_code", "left")
+            .withColumn("survey_date", parse_survey_date(F.col("survey_date")))
         )
-    )
-    documents = treatments_in_context(landing, settings).withColumnRenamed("id", "treatment_id")
+
+    documents = treatments_in_context(landing, with_lookups, _SETTING).withColumnRenamed("id", "treatment_id")
     return documents.drop("outpatient_id", "unit_registration_id", "exported_at")
 
 

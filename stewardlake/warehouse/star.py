@@ -8,7 +8,7 @@ possible. Links between tables that grow are salted; Spark broadcasts the countr
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +18,13 @@ from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.operators.salting import HotKeys, salted_join
 from stewardlake.operators.sizing import broadcast_if_small, estimated_bytes
 from stewardlake.session import materialize
+from stewardlake.sources.formats import DENSE_PARQUET
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.tables import code_list
 from stewardlake.warehouse.schema import FACT
 
+_UNIT_KEYS = ("survey_id", "geographic_id")
+
 
 def dim_patient(landing: Landing) -> DataFrame:
     """Every surveyed patient, treated or not."""
@@ -75,26 +78,33 @@ def patient_keys(landing: Landing) -> DataFrame:
     return keyed.selectExpr("id AS patient_id", "survey_id", "int(geographic_id) AS geographic_id")
 
 
-def treatments_in_context(landing: Landing, unit_columns: DataFrame) -> DataFrame:
+def treatments_in_context(
+    landing: Landing, with_lookups: Callable[[DataFrame], DataFrame], unit_columns: Sequence[str]
+) -> DataFrame:
     """Every treatment with its patient's columns, prefixed 'patient_', and the `unit_columns` of that patient's unit.
 
-    `unit_columns` has one row, keyed by unit_registration_id, for each row of the units.
+    Those are SQL expressions over the columns of `units_with_institution` and whatever `with_lookups` joins to them.
     """
-    stored = landing.treatments_with_patient
-    with_patient = _with_patient(landing) if stored is None else stored
-    return _with_unit(with_patient, unit_columns, landing, landing.skew.units_of_treatments)
+    units, joined = units_with_institution(landing), landing.joined_treatments
+    if joined is None:
+        described = with_lookups(units).selectExpr("unit_registration_id", *unit_columns)
+        return _with_unit(_with_patient(landing), described, landing, landing.skew.units_of_treatments)
+    return with_lookups(joined).selectExpr("unit_registration_id", *joined.drop(*units.columns).columns, *unit_columns)
 
 
 def with_shared_patient_join(landing: Landing) -> Landing:
-    """Join the two large datasets once and store the result, for a run that builds both the fact and the documents."""
-    shared = dataclasses.replace(landing, treatments_with_patient=materialize(_with_patient(landing)))
+    """Join treatments, patients and units once and store that, for a run that builds both fact and documents."""
+    units = units_with_institution(landing)
+    joined = _with_unit(_with_patient(landing), units, landing, landing.skew.units_of_treatments)
+    shared = dataclasses.replace(landing, joined_treatments=materialize(joined, file_format=DENSE_PARQUET))
     vars(shared)["skew"] = landing.skew
     return shared
 
 
 def fact_treatments(landing: Landing, code_lists: DataFrame) -> DataFrame:
     """Every treatment with its patient's weights, its dimension keys, and the codes that their lists know."""
-    return fact_rows(treatments_in_context(landing, _unit_keys(landing)), code_lists)
+    keyed = treatments_in_context(landing, lambda rows: _with_geographic_id(rows, landing), _UNIT_KEYS)
+    return fact_rows(keyed, code_lists)
 
 
 def patient_lookup(landing: Landing) -> BucketedLookup:
@@ -173,10 +183,14 @@ def _numbered_countries(landing: Landing) -> DataFrame:
     return countries.withColumn("geographic_id", F.row_number().over(by_code) - 1)
 
 
-def _unit_keys(landing: Landing, units: DataFrame | None = None) -> DataFrame:
+def _with_geographic_id(rows: DataFrame, landing: Landing) -> DataFrame:
     countries = _numbered_countries(landing).selectExpr("country_iso AS country_code", "geographic_id")
-    placed = units_with_institution(landing, units).join(broadcast_if_small(countries), "country_code", "left")
-    return placed.select("unit_registration_id", "survey_id", "geographic_id")
+    return rows.join(broadcast_if_small(countries), "country_code", "left")
+
+
+def _unit_keys(landing: Landing, units: DataFrame | None = None) -> DataFrame:
+    placed = _with_geographic_id(units_with_institution(landing, units), landing)
+    return placed.select("unit_registration_id", *_UNIT_KEYS)
 
 
 def _with_unit(rows: DataFrame, unit_columns: DataFrame, landing: Landing, hot: HotKeys) -> DataFrame:

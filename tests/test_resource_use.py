@@ -1,7 +1,7 @@
 """What tasks hold in memory, shuffle and write must not outgrow the input. All rows are made up for these tests."""
 
 import tracemalloc
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +11,17 @@ from stewardlake.assistant.replies import Chat
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
 from stewardlake.operators.lookups import BucketedLookup
+from stewardlake.plans.daily import OutputFolders, run_daily_offload
 from stewardlake.session import materialize
-from stewardlake.sources.landing import Landing
+from stewardlake.sources.landing import Landing, write_landing
 from stewardlake.sources.tables import Tables
 from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
 from stewardlake.streaming.runtime import read_arrivals
 from stewardlake.streaming.treatments import fact_stream
+from stewardlake.warehouse.documents import treatment_documents
 from stewardlake.warehouse.schema import FACT
-from tests.support import frame, measured_traffic, tuples, write_table, write_tables
+from stewardlake.warehouse.star import fact_treatments, with_shared_patient_join
+from tests.support import assert_same_rows, executed_plan, frame, measured_traffic, tuples, write_table, write_tables
 
 
 def random_vectors(count, dimensions=DIMENSIONS):
@@ -101,3 +104,22 @@ def test_a_bucketed_lookup_joins_hot_null_and_unknown_keys(spark, as_if_skewed):
     batch = frame(spark, "key string", [(key,) for key in ("hot", "hot", "cold", "unknown", None, None)])
     joined = BucketedLookup(known, "key", size=2 << 20).added_to(batch)
     assert tuples(joined) == tuples(batch.join(known.distinct(), "key", "left"))
+
+
+def test_fact_and_documents_share_every_large_join(spark, awkward_folder, as_if_large):
+    tables = Tables(spark, awkward_folder)
+    landing = Landing.from_tables(tables)
+    shared = with_shared_patient_join(landing)
+    for build in (treatment_documents, lambda source: fact_treatments(source, tables["code_lists"])):
+        assert "SortMergeJoin" not in executed_plan(build(shared))
+        assert build(shared).columns == build(landing).columns
+    assert_same_rows(treatment_documents(shared), treatment_documents(landing))
+
+
+def test_the_daily_run_writes_no_plain_json_unless_asked(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "tables", treatments=[{"id": "t"}]))
+    write_landing(Landing.from_tables(tables), str(tmp_path / "in"))
+    outputs = OutputFolders.under(str(tmp_path / "out"))
+    run_daily_offload(spark, str(tmp_path / "in"), tables["code_lists"], outputs, date(2026, 1, 1))
+    for target in ("documents", "replica"):
+        assert {path.suffix for path in (tmp_path / "out" / target).rglob("part-*")} == {".gz"}
