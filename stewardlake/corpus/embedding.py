@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,9 @@ from stewardlake.schemas import TEXT, VECTOR, struct
 # should open connections or load weights on first use.
 EmbeddingModel = Callable[[list[str]], Sequence[Sequence[float]]]
 
+# A vector is many times the size of a short text, so a task hands vectors back long before its batch of texts ends.
+_TEXTS_AT_ONCE = 1024
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -52,13 +55,19 @@ class Embedder:
         """Add `embedding` and `error`. Null or empty text gets neither; a text the model refuses gets its error."""
 
         @F.arrow_udf(struct(embedding=VECTOR, error=TEXT))
-        def embed_texts(texts: pa.Array) -> pa.Array:
-            return self._embed_batch(texts.to_pylist())
+        def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self._embed_in_slices(batches)
 
         # Nondeterministic, so that Catalyst never copies the call and asks the model twice.
         embedded = rows.withColumn("_result", embed_texts.asNondeterministic()(text_column))
         return embedded.withColumns({name: F.col(f"_result.{name}") for name in ("embedding", "error")}).drop("_result")
 
+    def _embed_in_slices(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        step = max(self.batch_size, _TEXTS_AT_ONCE)
+        for texts in batches:
+            for start in range(0, len(texts), step):
+                yield self._embed_batch(texts[start : start + step].to_pylist())
+
     def _embed_batch(self, texts: list[str | None]) -> pa.Array:
         distinct = list(dict.fromkeys(text for text in texts if text))
         outcomes = dict(zip(distinct, call_in_batches(self.model, distinct, self.batch_size, self.refusals)))

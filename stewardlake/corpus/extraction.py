@@ -12,6 +12,7 @@ from stewardlake.functions.batching import Outcome
 from stewardlake.functions.identifiers import chunk_id
 from stewardlake.functions.splitting import Splitter
 from stewardlake.functions.text import decode_utf8, strip_white_space
+from stewardlake.operators.sizing import bound_batches
 from stewardlake.schemas import TEXT, struct
 
 PAGE_BREAK = "\n\n"
@@ -38,6 +39,7 @@ def extract_text(files: DataFrame, page_reader: PageReader | None = None) -> Dat
 
 def chunk_texts(texts: DataFrame, splitter: Splitter = Splitter()) -> DataFrame:
     """One row per chunk of each row's `text`, with chunk_index and chunk_id; the other columns are inherited."""
+    bound_batches(texts.sparkSession)
     inherited = [name for name in texts.columns if name != "text"]
     chunks = texts.select(*inherited, F.posexplode(splitter.chunks(F.col("text"))).alias("chunk_index", "text"))
     return chunks.withColumn("chunk_id", chunk_id(F.col("doc_id"), F.col("chunk_index")))

@@ -9,7 +9,7 @@ from stewardlake.functions.markup import parse_page
 from stewardlake.functions.text import non_empty
 from stewardlake.functions.urls import page_language, url_path
 from stewardlake.operators.keys import last_per_key
-from stewardlake.operators.sizing import spread
+from stewardlake.operators.sizing import bound_batches, spread
 
 # A page with less visible text than this says nothing worth keeping.
 MIN_PAGE_CHARACTERS = 200
@@ -33,6 +33,7 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Add is_pdf, and the title, text and links of HTML pages. Only PDFs keep their body."""
+    bound_batches(fetches.sparkSession)
     page = parse_page(F.expr(f"if({_IS_HTML}, body, NULL)"), F.col("url"), F.col("base_url"))
     kept = [name for name in fetches.columns if name != "body"]
     return (

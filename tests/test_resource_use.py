@@ -1,6 +1,7 @@
 """What tasks hold in memory, shuffle and write must not outgrow the input. All rows are made up for these tests."""
 
 import tracemalloc
+import weakref
 from datetime import date, datetime
 
 import numpy as np
@@ -8,11 +9,13 @@ import pyarrow as pa
 import pytest
 
 from stewardlake.assistant.replies import Chat
+from stewardlake.corpus.embedding import Embedder
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
 from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
 from stewardlake.session import materialize
+from stewardlake.site.pages import parse_fetches
 from stewardlake.sources.landing import Landing, write_landing
 from stewardlake.sources.tables import Tables
 from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
@@ -123,3 +126,24 @@ def test_the_daily_run_writes_no_plain_json_unless_asked(spark, tmp_path):
     run_daily_offload(spark, str(tmp_path / "in"), tables["code_lists"], outputs, date(2026, 1, 1))
     for target in ("documents", "replica"):
         assert {path.suffix for path in (tmp_path / "out" / target).rglob("part-*")} == {".gz"}
+
+
+def test_a_task_holds_the_vectors_of_only_a_slice_of_its_texts(spark):
+    returned = []
+
+    def model(texts):
+        alive = sum(vector() is not None for vector in returned)
+        vectors = [np.float32([1 + alive]) for _ in texts]
+        returned.extend(map(weakref.ref, vectors))
+        return vectors
+
+    texts = spark.range(5000, numPartitions=1).selectExpr("string(id) AS text")
+    held = tuples(Embedder(model, dimensions=1).embed(texts, "text").selectExpr("embedding[0]"))
+    assert len(held) == 5000 and held[-1][0] <= 1024
+
+
+def test_pages_reach_the_parser_in_small_batches(spark, batch_limit):
+    site = "https://a.example"
+    fetch = {"fetch_id": 1, "base_url": site, "url": site, "content_type": "text/html", "body": b"<p>Hello</p>"}
+    assert tuples(parse_fetches(frame(spark, "site_pages", [fetch])), "text") == [("Hello",)]
+    assert batch_limit() <= 4 << 20
