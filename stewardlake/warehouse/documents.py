@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardlake.functions.cleaning import parse_survey_date
 from stewardlake.operators.sizing import broadcast_if_small
-from stewardlake.sources.formats import JSON_LINES, FileFormat
+from stewardlake.sources.formats import GZIPPED_JSON_LINES, FileFormat
 from stewardlake.sources.landing import Landing
 from stewardlake.sources.store import Step, Store, append, replace
 from stewardlake.warehouse.star import treatments_in_context
@@ -46,8 +46,8 @@ def treatment_documents(landing: Landing) -> DataFrame:
     return documents.drop("outpatient_id", "unit_registration_id", "exported_at")
 
 
-def open_collection(spark: SparkSession, path: str, file_format: FileFormat = JSON_LINES) -> Store:
-    """The store whose table `TREATMENT_DOCUMENTS` holds the documents, by default as JSON lines, nulls included."""
+def open_collection(spark: SparkSession, path: str, file_format: FileFormat = GZIPPED_JSON_LINES) -> Store:
+    """The store whose table `TREATMENT_DOCUMENTS` holds the documents, nulls included; gzipped JSON by default."""
     return Store(spark, path, file_format)
 
 

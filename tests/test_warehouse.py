@@ -1,5 +1,6 @@
 """Loading the star, the document collection, merging deliveries and ad-hoc SQL."""
 
+import gzip
 import json
 from datetime import datetime
 from unittest import mock
@@ -88,7 +89,8 @@ def test_documents_are_appended_by_default_and_keep_null_fields(spark, tables, t
     offload_documents(landing, collection)
     assert_same_rows(offload_documents(landing, collection), expected * 2)
     assert_same_rows(offload_documents(landing, collection, replace_all=True), expected)
-    lines = [line for path in tmp_path.rglob("part-*.json") for line in path.read_bytes().splitlines()]
+    files = tmp_path.rglob("part-*.json.gz")
+    lines = [line for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
     assert {len(json.loads(line)) for line in lines} == {31}
 
 
