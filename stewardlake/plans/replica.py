@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField,
 from stewardlake.functions.cleaning import coerce_integer
 from stewardlake.operators.conform import storage_schema
 from stewardlake.schemas import LONG
-from stewardlake.sources.formats import JSON_LINES, FileFormat
+from stewardlake.sources.formats import GZIPPED_JSON_LINES, FileFormat
 from stewardlake.sources.store import Step, Store, append, replace
 from stewardlake.warehouse.loading import Warehouse
 from stewardlake.warehouse.schema import FACT, STAR
@@ -51,9 +51,9 @@ def replica_tables(warehouse: Warehouse, max_rows: int | None = None) -> dict[st
 
 
 class Replica:
-    """The seven replica tables under one folder."""
+    """The seven replica tables under one folder, gzipped by default: every line repeats all the column names."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = JSON_LINES) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = GZIPPED_JSON_LINES) -> None:
         self.store = Store(spark, path, file_format)
 
     def create_tables(self, recreate: bool = False) -> None:

@@ -14,6 +14,7 @@ from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
 from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
+from stewardlake.plans.replica import Replica
 from stewardlake.session import materialize
 from stewardlake.site.pages import parse_fetches
 from stewardlake.sources.landing import Landing, write_landing
@@ -22,8 +23,9 @@ from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
 from stewardlake.streaming.runtime import read_arrivals
 from stewardlake.streaming.treatments import fact_stream
 from stewardlake.warehouse.documents import treatment_documents
+from stewardlake.warehouse.loading import Warehouse
 from stewardlake.warehouse.schema import FACT
-from stewardlake.warehouse.star import fact_treatments, with_shared_patient_join
+from stewardlake.warehouse.star import dim_patient, fact_treatments, with_shared_patient_join
 from tests.support import assert_same_rows, executed_plan, frame, measured_traffic, tuples, write_table, write_tables
 
 
@@ -147,3 +149,12 @@ def test_pages_reach_the_parser_in_small_batches(spark, batch_limit):
     fetch = {"fetch_id": 1, "base_url": site, "url": site, "content_type": "text/html", "body": b"<p>Hello</p>"}
     assert tuples(parse_fetches(frame(spark, "site_pages", [fetch])), "text") == [("Hello",)]
     assert batch_limit() <= 4 << 20
+
+
+def test_a_replica_does_not_pay_for_the_column_names_in_every_row(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "tables", outpatients=[{"id": f"p{n}"} for n in range(2000)]))
+    warehouse, replica = Warehouse(spark, str(tmp_path / "warehouse")), Replica(spark, str(tmp_path / "replica"))
+    warehouse.load({"dim_patient": dim_patient(Landing.from_tables(tables))})
+    replica.copy_from(warehouse)
+    assert_same_rows(replica.read_all()["dim_patient"], warehouse.read("dim_patient"))
+    assert 0 < sum(path.stat().st_size for path in (tmp_path / "replica").rglob("part-*")) < 2000 * len("patient_id")
