@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stewardlake.functions.vectors import to_list_array, unit_rows, usable_vectors
+from stewardlake.operators.sizing import bound_batches
 from stewardlake.schemas import DOUBLE, INT, LONG, VECTOR, struct
 
 # Every task holds all centres; this many take 48 MiB at 768 dimensions.
@@ -39,6 +40,7 @@ class Centres:
     def __init__(self, spark: SparkSession, ids: np.ndarray, directions: np.ndarray) -> None:
         if len(ids) > MAX_CENTRES:
             raise ValueError(f"{len(ids)} centres are too many to broadcast")
+        bound_batches(spark)
         self.spark = spark
         self.count, self.dimensions = directions.shape
         self.shared = spark.sparkContext.broadcast((ids.astype(np.int32), unit_rows(directions)))

@@ -12,6 +12,7 @@ from stewardlake.assistant.replies import Chat
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.operators import nearest
+from stewardlake.operators.centres import k_means
 from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
 from stewardlake.plans.replica import Replica
@@ -158,3 +159,9 @@ def test_a_replica_does_not_pay_for_the_column_names_in_every_row(spark, tmp_pat
     replica.copy_from(warehouse)
     assert_same_rows(replica.read_all()["dim_patient"], warehouse.read("dim_patient"))
     assert 0 < sum(path.stat().st_size for path in (tmp_path / "replica").rglob("part-*")) < 2000 * len("patient_id")
+
+
+def test_vectors_meet_the_centres_in_small_batches(spark, batch_limit):
+    vectors = spark.createDataFrame(vector_table("id", random_vectors(20, 8)))
+    assert k_means(vectors, 2, 8, max_steps=1, tolerance=1).means.count == 2
+    assert batch_limit() <= 4 << 20
