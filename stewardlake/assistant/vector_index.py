@@ -18,7 +18,7 @@ from stewardlake.assistant.questions import DEFAULT_TOP_K
 from stewardlake.functions.vectors import DIMENSIONS, is_usable
 from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
 from stewardlake.operators.nearest import nearest
-from stewardlake.operators.sizing import spread
+from stewardlake.operators.sizing import smallest_split, spread
 from stewardlake.session import checkpoint, materialize
 from stewardlake.sources.store import Change, Step, Store, append, delete, replace
 
@@ -144,7 +144,8 @@ class VectorIndex:
         return k_means(training, cells, self.dimensions, TRAINING_STEPS, TRAINING_TOLERANCE).means
 
     def _filed(self, chunks: DataFrame, centres: Centres) -> DataFrame:
-        entries = spread(chunks.select("chunk_id", "doc_id", "language", "embedding"), _VECTOR_BYTES_PER_TASK)
+        entries = chunks.select("chunk_id", "doc_id", "language", "embedding")
+        entries = spread(entries, _VECTOR_BYTES_PER_TASK, smallest_split(self.store.spark))
         filed = entries.withColumn("cell", centres.closest(F.col("embedding"))).where("cell IS NOT NULL")
         # Files then hold few cells each, which lets a search skip most of them; a huge cell is split among files.
         return filed.hint("rebalance", "cell").sortWithinPartitions("cell")

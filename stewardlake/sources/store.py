@@ -21,7 +21,7 @@ from itertools import groupby, takewhile
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
@@ -241,13 +241,32 @@ class Store:
         keys = list(dict.fromkeys(part.key for part in newer if part.key))
         # In sorted files, a read of few keys can skip nearly everything.
         order = self._layouts.get(name) or (keys[0] if keys else table.schema.names[:1])
-        changes = [append(name, self._read(Table(table.schema, newer)).orderBy(*(f"`{column}`" for column in order)))]
+        changes = [append(name, self._sorted(Table(table.schema, newer), list(order)))]
         for key in keys if older else ():
             key_columns = StructType([table.schema[column] for column in key])
             changes.insert(0, delete(name, self._scan([p for p in newer if p.key == key], key_columns).distinct()))
         parts = (part for change in changes for part in self._write(change, table.schema))
         return Table(table.schema, (*older, *parts), table.last_written)
 
+    def _sorted(self, table: Table, order: list[str]) -> DataFrame:
+        """The rows in force, in order. Upserts and deletes by those same columns are applied in the sort's shuffle."""
+        columns = [f"`{name}`" for name in order]
+        rows, removed = self._history(table) if any(part.adds_rows for part in table.parts) else (None, [])
+        by_kind = {tuple(keys.columns[:-1]): keys for keys in removed}
+        if tuple(order) not in by_kind:
+            return self._read(table).orderBy(*columns)
+        has_key = reduce(and_, (F.col(column).isNotNull() for column in columns))
+        removals = by_kind.pop(tuple(order)).where(has_key).withColumnRenamed("_position", "_removed_at")
+        return (
+            _without_superseded_rows(rows.withColumn("_added_at", F.col("_position")), list(by_kind.values()))
+            .unionByName(removals, allowMissingColumns=True)
+            .repartitionByRange(*columns)
+            .withColumn("_removed_at", F.max("_removed_at").over(Window.partitionBy(*columns)))
+            .where("_added_at >= coalesce(_removed_at, 0)")
+            .drop("_added_at", "_removed_at")
+            .sortWithinPartitions(*columns)
+        )
+
     def _read(self, table: Table, keys: DataFrame | None = None, key_filter: Column | None = None) -> DataFrame:
         added = [part for part in table.parts if part.adds_rows]
 

@@ -19,6 +19,7 @@ from stewardlake.plans.replica import Replica
 from stewardlake.session import materialize
 from stewardlake.site.pages import parse_fetches
 from stewardlake.sources.landing import Landing, write_landing
+from stewardlake.sources.store import append, delete, upsert
 from stewardlake.sources.tables import Tables
 from stewardlake.streaming.questions import ESCALATIONS, escalation_stream
 from stewardlake.streaming.runtime import read_arrivals
@@ -165,3 +166,17 @@ def test_vectors_meet_the_centres_in_small_batches(spark, batch_limit):
     vectors = spark.createDataFrame(vector_table("id", random_vectors(20, 8)))
     assert k_means(vectors, 2, 8, max_steps=1, tolerance=1).means.count == 2
     assert batch_limit() <= 4 << 20
+
+
+def test_compaction_shuffles_each_row_once(spark, store, as_if_large):
+    def rows(start, end, tag):
+        return spark.range(start, end).selectExpr("nullif(id, 0) AS id", f"'{tag}' AS tag")
+
+    gone = rows(3, 7, "").select("id")
+    store.commit(append("t", rows(0, 1000, "old")), upsert("t", rows(0, 5, "new"), "id"), delete("t", gone))
+    store.commit(append("t", rows(6, 8, "again")))
+    before = tuples(store.read("t"))
+    with measured_traffic(spark) as traffic:
+        store.compact()
+    assert len(store.paths("t")) == 1 and tuples(store.read("t")) == before
+    assert traffic.shuffled_rows < 1100
