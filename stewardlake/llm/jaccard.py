@@ -35,6 +35,7 @@ from stewardlake.llm.runtime import (
     unused_name,
 )
 from stewardlake.llm.words import WORD_BLOCK_BYTES, spaced_words
+from stewardlake.operators.lookups import bucketed
 from stewardlake.operators.salting import salted_join
 from stewardlake.operators.sizing import task_count
 
@@ -147,7 +148,7 @@ def _group(documents: DataFrame, similarity: Similarity, key: str, text: str) ->
         candidates = texts.join(save(postings.select(F.col("node").alias("id")).distinct()), "id", "left_semi")
         nodes = salted_join(members, sets.select("digest", "node"), "digest", "left", row_id="id")
         nodes = nodes.select("id", "has_key", "n_shingles", F.coalesce("node", "id").alias("node"))
-        return with_components(nodes, postings, save(_profiles(candidates, similarity)), similarity.holds)
+        return with_components(nodes, postings, _profiles(candidates, similarity), similarity.holds)
 
     return save_outcome(documents.sparkSession, steps)
 
@@ -266,7 +267,10 @@ def _rarest_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each candidate, and a dense parity sketch in which each of them flips a single bit."""
+    """The shingles of each candidate, and a dense parity sketch in which each of them flips a single bit.
+
+    They are stored in buckets by node, so that each pass of comparisons fetches them without a shuffle.
+    """
     slack_per_shingle = (100 - similarity.percent) / (100 + similarity.percent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -275,7 +279,9 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield block["id"], [shingles.tobytes() for shingles in sets], list(map(_parity_bits, sets)), slacks
 
     fields = "node bigint, content binary, sketch binary, slack double"
-    return map_batches(texts.select("id", "text").distinct(), fields, profile)
+    buckets = task_count(texts.sparkSession)
+    distinct = texts.select("id", "text").distinct().repartition(buckets, "id")
+    return bucketed(map_batches(distinct, fields, profile), "node", buckets)
 
 
 def _parity_bits(shingles: np.ndarray) -> bytes:

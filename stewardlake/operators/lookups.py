@@ -1,4 +1,4 @@
-"""A large static table that one batch after another is joined to."""
+"""Large static tables that are joined to again and again, stored so that those joins do not shuffle them."""
 
 from __future__ import annotations
 
@@ -16,6 +16,17 @@ from stewardlake.sources.formats import DENSE_PARQUET
 _MIN_BYTES_PER_BUCKET = 1 << 20
 
 
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store `rows` in buckets by `key`. If they are hashed by it into as many partitions, each bucket is one file."""
+    spark, name = rows.sparkSession, f"lookup_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, DENSE_PARQUET.name, path=scratch_folder(spark, "lookup"), **DENSE_PARQUET.options)
+    stored = spark.table(name)
+    # The table is external, so its files stay, and the resolved DataFrame knows their buckets without the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class BucketedLookup:
     """Distinct rows, a few per key at most, stored in buckets by that key so that no later join shuffles them.
 
@@ -23,14 +34,9 @@ class BucketedLookup:
     """
 
     def __init__(self, rows: DataFrame, key: str, size: int) -> None:
-        spark, name = rows.sparkSession, f"lookup_{uuid.uuid4().hex}"
-        buckets = min(task_count(spark), 1 + size // _MIN_BYTES_PER_BUCKET)
-        distinct = rows.where(F.col(key).isNotNull()).repartition(buckets, key).distinct()
-        writer = distinct.write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, DENSE_PARQUET.name, path=scratch_folder(spark, "lookup"), **DENSE_PARQUET.options)
-        self.key, self.rows = key, spark.table(name)
-        # The table is external, so its files stay, and the resolved DataFrame knows their buckets without the catalog.
-        spark.sql(f"DROP TABLE {name}")
+        buckets = min(task_count(rows.sparkSession), 1 + size // _MIN_BYTES_PER_BUCKET)
+        self.key = key
+        self.rows = bucketed(rows.where(F.col(key).isNotNull()).repartition(buckets, key).distinct(), key, buckets)
 
     def added_to(self, batch: DataFrame) -> DataFrame:
         """The left join of a stored batch to the lookup. Rows with a hot key get their few matches by broadcast."""

@@ -11,6 +11,7 @@ import pytest
 from stewardlake.assistant.replies import Chat
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
+from stewardlake.llm import jaccard
 from stewardlake.operators import nearest
 from stewardlake.operators.centres import k_means
 from stewardlake.operators.lookups import BucketedLookup
@@ -180,3 +181,10 @@ def test_compaction_shuffles_each_row_once(spark, store, as_if_large):
         store.compact()
     assert len(store.paths("t")) == 1 and tuples(store.read("t")) == before
     assert traffic.shuffled_rows < 1100
+
+
+def test_the_shingles_of_candidates_are_fetched_without_a_shuffle(spark, as_if_large):
+    profiles = jaccard._profiles(spark.range(500).selectExpr("id", "'word ' || id AS text"), jaccard.Similarity())
+    with measured_traffic(spark) as traffic:
+        found = tuples(spark.range(10).toDF("node").join(profiles, "node").selectExpr("node", "length(content)"))
+    assert found == [(node, 8) for node in range(10)] and traffic.shuffled_rows <= 10
