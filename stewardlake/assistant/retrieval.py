@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlake.assistant.questions import DEFAULT_TOP_K, MAX_TOP_K
-from stewardlake.assistant.vector_index import VectorIndex, nearest_of_all
+from stewardlake.assistant.vector_index import StoredChunks, VectorIndex, nearest_of_all
 from stewardlake.corpus.validation import DEFAULT_DOC_TYPE
 from stewardlake.functions.urls import DEFAULT_LANGUAGE
 from stewardlake.functions.vectors import DIMENSIONS, is_usable
@@ -81,9 +81,12 @@ def search(
 
 
 def search_with_fallback(
-    questions: DataFrame, chunks: DataFrame, dimensions: int = DIMENSIONS, index: VectorIndex | None = None
+    questions: DataFrame,
+    chunks: DataFrame,
+    dimensions: int = DIMENSIONS,
+    index: VectorIndex | StoredChunks | None = None,
 ) -> Hits:
-    """The top_k chunks for each accepted question; exact, unless an `index` of the chunks is given.
+    """The top_k chunks for each accepted question; exact, unless `index` is a `VectorIndex` of the chunks.
 
     An English question searches every language. Any other searches its own and, if that yields too little, English
     as well. Whether it will is known beforehand, from its top_k and the usable chunks in its language, so all searches
@@ -129,9 +132,13 @@ def document_citations(catalog: DataFrame, hits: Hits) -> DataFrame:
     return cited.fillna(0, ["hits", "questions", "first_hits"])
 
 
-def _nearest_chunks(searches: DataFrame, chunks: DataFrame, dimensions: int, index: VectorIndex | None) -> DataFrame:
+def _nearest_chunks(
+    searches: DataFrame, chunks: DataFrame, dimensions: int, index: VectorIndex | StoredChunks | None
+) -> DataFrame:
     if index is None:
         found = nearest_of_all(searches, chunks, MAX_TOP_K, dimensions)
+    elif isinstance(index, StoredChunks):
+        found = index.nearest(searches, MAX_TOP_K)
     else:
         found = materialize(index.nearest(searches, MAX_TOP_K))
         if not not_yet_in(found.select("chunk_id").distinct(), chunks, ["chunk_id"]).isEmpty():

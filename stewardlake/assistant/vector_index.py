@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stewardlake.assistant.questions import DEFAULT_TOP_K
 from stewardlake.functions.vectors import DIMENSIONS, is_usable
 from stewardlake.operators.centres import MAX_CENTRES, Centres, k_means
-from stewardlake.operators.nearest import nearest
+from stewardlake.operators.nearest import StoredPoints, nearest
 from stewardlake.operators.sizing import smallest_split, spread
 from stewardlake.session import checkpoint, materialize
 from stewardlake.sources.store import Change, Step, Store, append, delete, replace
@@ -40,7 +40,23 @@ _VECTOR_BYTES_PER_TASK = 1 << 19
 
 def nearest_of_all(searches: DataFrame, chunks: DataFrame, max_k: int, dimensions: int = DIMENSIONS) -> DataFrame:
     """The exact answer to each search. The work grows with the searches times the chunks."""
-    return _nearest_in_cells(searches.withColumn("cells", F.lit([0])), chunks, F.lit(0), max_k, dimensions)
+    return _nearest_in_cells(searches.withColumn("cells", F.lit([0])), _points(chunks, F.lit(0)), max_k, dimensions)
+
+
+class StoredChunks:
+    """Chunks that do not change, for many exact searches. The first stores a copy for them all; `close` removes it."""
+
+    def __init__(self, chunks: DataFrame, dimensions: int = DIMENSIONS) -> None:
+        self.points = StoredPoints(_points(chunks, F.lit(0)))
+        self.dimensions = dimensions
+
+    def nearest(self, searches: DataFrame, max_k: int) -> DataFrame:
+        """The exact answer to each search."""
+        return _nearest_in_cells(searches.withColumn("cells", F.lit([0])), self.points, max_k, self.dimensions)
+
+    def close(self) -> None:
+        """Remove the stored copy."""
+        self.points.close()
 
 
 class VectorIndex:
@@ -129,7 +145,7 @@ class VectorIndex:
         chunks = self.store.read(CELLS)
         if len(wanted) < centres.count:
             chunks = chunks.where(F.col("cell").isin(wanted))
-        return _nearest_in_cells(routed, chunks, F.col("cell"), max_k, self.dimensions)
+        return _nearest_in_cells(routed, _points(chunks, F.col("cell")), max_k, self.dimensions)
 
     def _additions(self, chunks: DataFrame) -> list[Change]:
         """A chunk whose new embedding is unusable is not filed, but its old entry still has to go."""
@@ -151,13 +167,16 @@ class VectorIndex:
         return filed.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
-def _nearest_in_cells(searches: DataFrame, chunks: DataFrame, cell: Column, max_k: int, dimensions: int) -> DataFrame:
+def _nearest_in_cells(searches: DataFrame, points: DataFrame | StoredPoints, max_k: int, dimensions: int) -> DataFrame:
+    probes = searches.withColumn("groups", F.transform("cells", _group)).drop("cells", "language")
+    return nearest(probes, points, max_k, dimensions).withColumnRenamed("point_id", "chunk_id")
+
+
+def _points(chunks: DataFrame, cell: Column) -> DataFrame:
     """A chunk is in two groups, its cell ('7') and its language in that cell ('7=fr'); a search names either kind."""
+    memberships = F.array_distinct(F.array(cell.cast("string"), _group(cell)))
+    return chunks.select(F.col("chunk_id").alias("point_id"), "embedding", memberships.alias("groups"))
 
-    def group(number: Column) -> Column:
-        return F.concat_ws("=", number.cast("string"), "language")
 
-    probes = searches.withColumn("groups", F.transform("cells", group)).drop("cells", "language")
-    memberships = F.array_distinct(F.array(cell.cast("string"), group(cell)))
-    points = chunks.select(F.col("chunk_id").alias("point_id"), "embedding", memberships.alias("groups"))
-    return nearest(probes, points, max_k, dimensions).withColumnRenamed("point_id", "chunk_id")
+def _group(cell: Column) -> Column:
+    return F.concat_ws("=", cell.cast("string"), "language")

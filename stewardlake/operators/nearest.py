@@ -7,14 +7,19 @@ and passes on only each probe's best k, which Spark then merges. Probes and poin
 * Otherwise the points of the largest groups are stored once, and every block of probes reads them from there. What is
   shuffled and written for such a group grows with its rows, not with its pairs.
 * In the other groups both sides are hashed into blocks, and a shuffle brings each pair of blocks together.
+
+Searches that follow each other, like the batches of a stream, share one stored copy of the points: `StoredPoints`.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from functools import reduce
 from itertools import chain, groupby
+from tempfile import TemporaryFile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,8 @@ from pyspark.sql.types import StructType
 from stewardlake.functions.vectors import DIMENSIONS, is_usable, lengths, unit_rows, usable_vectors
 from stewardlake.operators.sizing import bound_batches, broadcast_if_small, one_task_budget, spread, task_count
 from stewardlake.schemas import BYTES, DOUBLE, INT, TEXT, extended, struct, without
-from stewardlake.session import broadcast_value, materialize, scratch_folder
+from stewardlake.session import broadcast_value, materialize, scratch_folder, shared_folder
+from stewardlake.sources.filesystem import Folder
 
 # A block of 768-dimension vectors takes 12 MiB.
 BLOCK_ROWS = 4096
@@ -51,8 +57,53 @@ _PARCELS = struct(group=INT, points=BYTES)
 _ROW_IN_TASK = (1 << 33) - 1
 
 
+class StoredPoints:
+    """Points that do not change, for any number of calls to `nearest`.
+
+    The first call stores their largest groups in the shared folder, where they stay until `close`.
+    """
+
+    def __init__(self, points: DataFrame) -> None:
+        self._points = points.select("point_id", "embedding", "groups")
+        self._clean_up = ExitStack()
+        self._parts: tuple[_Parcels, DataFrame | None] | None = None
+
+    def parts(self) -> tuple[_Parcels, DataFrame | None]:
+        """The parcels of the stored groups and, if there are more groups than those, the points of the others."""
+        if self._parts is None:
+            spark, points = self._points.sparkSession, self._points
+            sizes = _one_group_each(points).groupBy("group").count().dropna()
+            largest = [row.group for row in sizes.orderBy(F.desc("count"), "group").take(MAX_STORED_GROUPS + 1)]
+            stored, others = largest[:MAX_STORED_GROUPS], None
+            if stored != largest:
+                others = points.withColumn("groups", F.array_except("groups", F.lit(stored))).where("size(groups) > 0")
+            folder = self._clean_up.enter_context(Folder(spark, shared_folder(spark)).temporary_subfolder())
+            self._parts = _stored_parcels(points, stored, f"{folder}/points"), others
+        return self._parts
+
+    def close(self) -> None:
+        """Remove what was stored."""
+        self._parts = None
+        self._clean_up.close()
+
+
+class _Parcels(NamedTuple):
+    """Rows of packed points, and the number by which they name each group."""
+
+    rows: DataFrame
+    numbers: Mapping[str, int]
+
+    def of(self, groups: Iterable[str]) -> DataFrame:
+        wanted = [self.numbers[group] for group in groups if group in self.numbers]
+        return self.rows.where(F.col("group").isin(wanted)).select("points")
+
+
 def nearest(
-    probes: DataFrame, points: DataFrame, max_k: int, dimensions: int = DIMENSIONS, block_rows: int = BLOCK_ROWS
+    probes: DataFrame,
+    points: DataFrame | StoredPoints,
+    max_k: int,
+    dimensions: int = DIMENSIONS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each probe, the k points of highest cosine in the groups it names, ties going to the smaller point_id.
 
@@ -66,61 +117,78 @@ def nearest(
     Returns:
         The identifying columns and k of the probe, with point_id, cosine, and `rank` from 1.
     """
-    points = points.select("point_id", "embedding", "groups")
+    if isinstance(points, StoredPoints):
+        parcels, points = points.parts()
+    else:
+        parcels, points = None, points.select("point_id", "embedding", "groups")
     identity = [name for name in probes.columns if name not in ("embedding", "groups", "k")]
     schema = extended(without(probes.schema, "embedding", "groups"), point_id=TEXT, cosine=DOUBLE).toNullable()
     bound_batches(probes.sparkSession)
     probes = materialize(probes.where(is_usable(F.col("embedding"), dimensions)))
     probe_count = probes.count()
     probe_bytes = probe_count * (dimensions * _BYTES_PER_NUMBER + _BYTES_PER_PROBE)
+    found = []
     if probe_count <= MAX_BROADCAST_BLOCKS * block_rows and probe_bytes <= one_task_budget(probes.sparkSession):
-        candidates = _score_in_place(probes, points, schema, dimensions)
+        found += _score_in_place(probes, parcels, points, schema, dimensions)
     else:
-        candidates = _score_in_blocks(probes, points, identity, schema, dimensions, block_rows)
+        if parcels is not None:
+            found += _score_parcels(probes, parcels, identity, schema, dimensions, block_rows)
+        if points is not None:
+            found += _score_in_blocks(probes, points, identity, schema, dimensions, block_rows)
+    candidates = reduce(DataFrame.union, found) if found else probes.sparkSession.createDataFrame([], schema)
     best_first = Window.partitionBy(*identity).orderBy(F.desc("cosine"), "point_id")
     # Only a literal bound lets Spark discard surplus candidates before the shuffle.
     is_hit = (F.col("rank") <= max_k) & (F.col("rank") <= F.col("k"))
     return candidates.withColumn("rank", F.row_number().over(best_first)).where(is_hit)
 
 
-def _score_in_place(probes: DataFrame, points: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
-    few_probes = broadcast_value(probes.sparkSession, probes.toArrow())
+def _score_in_place(
+    probes: DataFrame, parcels: _Parcels | None, points: DataFrame | None, schema: StructType, dimensions: int
+) -> Iterator[DataFrame]:
+    table = probes.toArrow()
+    few_probes = broadcast_value(probes.sparkSession, table)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _ProbeBlock(few_probes.value, dimensions).best_of(batches)
 
-    return spread(points, _VECTOR_BYTES_PER_TASK).mapInArrow(score, schema)
+    def score_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return score(_unpacked(parcel) for batch in batches for parcel in batch["points"])
+
+    if parcels is not None:
+        yield parcels.of(_rows_by_group(table["groups"])).mapInArrow(score_packed, schema)
+    if points is not None:
+        yield spread(points, _VECTOR_BYTES_PER_TASK).mapInArrow(score, schema)
 
 
 def _score_in_blocks(
     probes: DataFrame, points: DataFrame, identity: list[str], schema: StructType, dimensions: int, block_rows: int
-) -> DataFrame:
-    def block_counts(rows: DataFrame, side: str) -> DataFrame:
-        return _one_group_each(rows).groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
-
-    grid = materialize(block_counts(probes, "probe").join(block_counts(points, "point"), "group"))
+) -> Iterator[DataFrame]:
+    probe_blocks, point_blocks = _block_counts(probes, "probe", block_rows), _block_counts(points, "point", block_rows)
+    grid = materialize(probe_blocks.join(point_blocks, "group"))
     pairs = F.col("probe_blocks") * F.col("point_blocks")
-    largest = grid.where(pairs > MAX_SHUFFLED_PAIRS).orderBy(pairs.desc(), "group").take(MAX_STORED_GROUPS)
-    numbers = {row.group: number for number, row in enumerate(largest)}
-    others = grid.where(~F.col("group").isin(list(numbers)))
-    found = [_score_block_pairs(probes, points, others, identity, schema, dimensions)]
+    large = grid.where(pairs > MAX_SHUFFLED_PAIRS).orderBy(pairs.desc(), "group")
+    largest = [row.group for row in large.take(MAX_STORED_GROUPS)]
+    yield _score_block_pairs(probes, points, grid.where(~F.col("group").isin(largest)), identity, schema, dimensions)
     if largest:
-        parcels = _stored_parcels(points, numbers)
-        for row in largest:
-            searching = _one_group_each(probes).where(F.col("group") == row.group).drop("group")
-            blocks = searching.repartition(row.probe_blocks, *identity)
-            found.append(_score_stored(blocks, parcels.where(F.col("group") == numbers[row.group]), schema, dimensions))
-    return reduce(DataFrame.union, found)
+        parcels = _stored_parcels(points, largest, scratch_folder(points.sparkSession, "points"))
+        yield from _score_parcels(probes, parcels, identity, schema, dimensions, block_rows)
 
 
-def _stored_parcels(points: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
-    """The points of the numbered groups, packed where they lie and written to one folder per group."""
+def _block_counts(rows: DataFrame, side: str, block_rows: int) -> DataFrame:
+    return _one_group_each(rows).groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _stored_parcels(points: DataFrame, groups: list[str], folder: str) -> _Parcels:
+    """The points of these groups, packed where they lie and written to one subfolder per group."""
+    numbers = {group: number for number, group in enumerate(groups)}
+
+    def parcels_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
 
         def parcel(group: str) -> pa.RecordBatch:
-            return pa.record_batch([np.int32([numbers[group]]), [_packed(held.pop(group))]], _PARCELS.names)
+            rows = pa.Table.from_batches(held.pop(group)).drop_columns("groups")
+            rows = rows.append_column("groups", pa.repeat([group], len(rows)))
+            return pa.record_batch([np.int32([numbers[group]]), [_packed(rows)]], _PARCELS.names)
 
         for batch in batches:
             for group, members in _rows_by_group(batch["groups"]).items():
@@ -132,11 +200,27 @@ def _stored_parcels(points: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
                     members = members[room:]
         yield from map(parcel, list(held))
 
-    spark = points.sparkSession
-    folder = scratch_folder(spark, "points")
-    packed = points.where(F.arrays_overlap("groups", F.lit(list(numbers)))).mapInArrow(pack, _PARCELS)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Parcels wait on disk for the input to end, so that a worker's socket is never full in both directions.
+        with TemporaryFile() as waiting:
+            with pa.ipc.new_stream(waiting, to_arrow_schema(_PARCELS)) as stream:
+                for parcel in parcels_of(batches):
+                    stream.write(parcel)
+            waiting.seek(0)
+            yield from pa.ipc.open_stream(waiting)
+
+    packed = points.where(F.arrays_overlap("groups", F.lit(groups))).mapInArrow(pack, _PARCELS)
     packed.write.option("maxRecordsPerFile", _PARCELS_PER_FILE).partitionBy("group").parquet(folder)
-    return spark.read.schema(_PARCELS).parquet(folder)
+    return _Parcels(points.sparkSession.read.schema(_PARCELS).parquet(folder), numbers)
+
+
+def _score_parcels(
+    probes: DataFrame, parcels: _Parcels, identity: list[str], schema: StructType, dimensions: int, block_rows: int
+) -> Iterator[DataFrame]:
+    searched = _block_counts(probes, "probe", block_rows).where(F.col("group").isin(list(parcels.numbers)))
+    for group, block_count in sorted(searched.collect(), key=lambda row: parcels.numbers[row.group]):
+        searching = _one_group_each(probes).where(F.col("group") == group).drop("group")
+        yield _score_stored(searching.repartition(block_count, *identity), parcels.of([group]), schema, dimensions)
 
 
 def _score_stored(blocks: DataFrame, parcels: DataFrame, schema: StructType, dimensions: int) -> DataFrame:
@@ -144,7 +228,7 @@ def _score_stored(blocks: DataFrame, parcels: DataFrame, schema: StructType, dim
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if block := list(batches):
-            yield pa.record_batch({"probes": [_packed(block)]})
+            yield pa.record_batch({"probes": [_packed(pa.Table.from_batches(block))]})
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_struct_array())
@@ -154,15 +238,15 @@ def _score_stored(blocks: DataFrame, parcels: DataFrame, schema: StructType, dim
             yield from _ProbeBlock(_unpacked(first["probes"]), dimensions).best_of(points)
 
     packed = blocks.mapInArrow(pack, struct(probes=BYTES)).withColumn("block", F.spark_partition_id())
-    shares = parcels.select("points").coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+    shares = parcels.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     # All rows of a task have the same probes, so Python needs them only once.
     once = F.when(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0, F.col("probes"))
     paired = shares.crossJoin(packed.hint("shuffle_replicate_nl"))
     return paired.select("block", once.alias("probes"), "points").mapInArrow(score, schema)
 
 
-def _packed(batches: list[pa.RecordBatch]) -> bytes:
-    rows, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+def _packed(rows: pa.Table) -> bytes:
+    rows, sink = rows.combine_chunks(), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write(rows)

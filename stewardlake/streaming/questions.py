@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, closing, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stewardlake.assistant.answers import REJECTED_QUESTIONS
 from stewardlake.assistant.confidence import CONFIDENCE_THRESHOLD, declines, score_confidence
 from stewardlake.assistant.questions import accepted_questions, rejected_questions, validate_questions
 from stewardlake.assistant.retrieval import search_with_fallback
-from stewardlake.assistant.vector_index import VectorIndex
+from stewardlake.assistant.vector_index import StoredChunks, VectorIndex
 from stewardlake.schemas import DOUBLE, LONG, TEXT, TIME, struct
 from stewardlake.sources.store import Change, Store, append
 from stewardlake.streaming.runtime import StoreStream, counting_stream, first_arrivals
@@ -31,14 +33,17 @@ def escalation_stream(
 ) -> StoreStream:
     """Search `chunks` for each question and queue those with low confidence in `ESCALATIONS`, once each.
 
-    Invalid questions go to `REJECTED_QUESTIONS` with their reason. Every batch scans all chunks, unless an `index` of
-    them is given.
+    Invalid questions go to `REJECTED_QUESTIONS` with their reason. Unless an `index` of the chunks is given, every
+    batch is compared with all of them, in a copy that is stored once and removed when the stream stops.
     """
     store.create({ESCALATIONS: _ESCALATION, REJECTED_QUESTIONS: rejected_questions(questions).schema})
 
-    def changes_for(batch: DataFrame) -> list[Change]:
+    def searchable() -> AbstractContextManager[VectorIndex | StoredChunks]:
+        return closing(StoredChunks(chunks)) if index is None else nullcontext(index)
+
+    def changes_for(batch: DataFrame, searched: VectorIndex | StoredChunks) -> list[Change]:
         accepted = accepted_questions(batch)
-        graded = score_confidence(accepted, search_with_fallback(accepted, chunks, index=index), threshold)
+        graded = score_confidence(accepted, search_with_fallback(accepted, chunks, index=searched), threshold)
         found = {
             ESCALATIONS: graded.where("escalate").select(_ESCALATION.names),
             REJECTED_QUESTIONS: rejected_questions(batch),
@@ -48,7 +53,7 @@ def escalation_stream(
             for table, rows in found.items()
         ]
 
-    return StoreStream(ESCALATIONS, questions.drop("logged_reply"), store, changes_for)
+    return StoreStream(ESCALATIONS, questions.drop("logged_reply"), store, changes_for, searchable)
 
 
 def question_monitor_stream(questions: DataFrame, store: Store) -> StoreStream:

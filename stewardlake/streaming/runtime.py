@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack, suppress
 from dataclasses import dataclass
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,42 +29,58 @@ class StoreStream:
 
     The commit records the batch's number, so a batch that Spark repeats after a stop changes nothing. The stream's
     checkpoint lies inside the store, which keeps the two from being moved or lost apart.
+
+    `shared` opens what all batches of a run have in common. `changes_for` then gets that after the batch, and it is
+    closed when the run ends.
     """
 
     name: str
     rows: DataFrame
     store: Store
-    changes_for: Callable[[DataFrame], Sequence[Change]]
+    changes_for: Callable[..., Sequence[Change]]
+    shared: Callable[[], AbstractContextManager] | None = None
 
     def catch_up(self) -> Store:
         """Process all that has arrived, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        with ExitStack() as run:
+            self._start(run, availableNow=True).awaitTermination()
         return self.store
 
     def keep_current(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        with ExitStack() as run:
+            query = self._start(run, processingTime=interval)
+            if self.shared:
+                Thread(target=_close_after, args=(query, run.pop_all()), daemon=True).start()
+        return query
 
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
+    def _start(self, run: ExitStack, **trigger: bool | str) -> StreamingQuery:
         spark = self.store.spark
+        shared = [run.enter_context(self.shared())] if self.shared else []
         # A stream takes a copy of the settings as it starts. Those that the caller has chosen stand.
         with with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
             return (
                 self.rows.writeStream.outputMode("update")
                 .option("checkpointLocation", self.store.folder.child(f"_streams/{self.name}"))
-                .foreachBatch(self._commit_batch)
+                .foreachBatch(lambda batch, number: self._commit_batch(batch, number, *shared))
                 .trigger(**trigger)
                 .start()
             )
 
-    def _commit_batch(self, batch: DataFrame, number: int) -> None:
+    def _commit_batch(self, batch: DataFrame, number: int, *shared: object) -> None:
         step = Step(f"stream {self.name}", number)
         with temporary_scratch(self.store.spark):
             # Written once, even if committed before: that advances Spark's state, and gives the joins a batch of
             # known size in the store's own session, where adaptive execution is on.
             rows = materialize(batch, self.store.spark)
             if not self.store.has_done(step):
-                self.store.commit(*self.changes_for(rows), step=step)
+                self.store.commit(*self.changes_for(rows, *shared), step=step)
+
+
+def _close_after(query: StreamingQuery, run: ExitStack) -> None:
+    # The caller learns of a failure from the query itself.
+    with run, suppress(StreamingQueryException):
+        query.awaitTermination()
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

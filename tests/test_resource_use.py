@@ -1,7 +1,9 @@
 """What tasks hold in memory, shuffle and write must not outgrow the input. All rows are made up for these tests."""
 
+import time
 import tracemalloc
 import weakref
+from contextlib import closing
 from datetime import date, datetime
 
 import numpy as np
@@ -80,6 +82,52 @@ def test_a_large_batch_of_questions_does_not_multiply_the_chunks(spark, store, t
     assert traffic.shuffled_bytes < 2 * (asked.nbytes + known.nbytes)
 
 
+def test_the_batches_of_a_stream_share_one_copy_of_the_chunks(spark, store, tmp_path, either_plan):
+    known = random_vectors(2000)
+    chunks = materialize(spark.createDataFrame(vector_table("chunk_id", known, language="en")))
+    for batch in range(4):
+        asked = {2 * batch: known[batch].tolist(), 2 * batch + 1: (-known[batch]).tolist()}
+        rows = [{"question_id": n, "question": "Which form?", "embedding": vector} for n, vector in asked.items()]
+        write_table(tmp_path / "in" / f"{batch}.parquet", "questions", rows)
+    arrivals = read_arrivals(spark, str(tmp_path / "in"), "questions", files_per_batch=1)
+    with measured_traffic(spark) as traffic:
+        escalation_stream(arrivals, chunks, store).catch_up()
+    assert tuples(store.read(ESCALATIONS), "question_id") == [(1,), (3,), (5,), (7,)]
+    # A chunk is stored with all chunks and with those of its language.
+    assert traffic.shuffled_bytes + traffic.written_bytes < 2.2 * known.nbytes
+
+
+def test_a_stopped_stream_removes_its_copy_of_the_chunks(spark, store, tmp_path, monkeypatch):
+    def copies():
+        return list(tmp_path.glob("shared/*"))
+
+    monkeypatch.setattr(nearest, "shared_folder", lambda _: str(tmp_path / "shared"))
+    chunks = spark.createDataFrame(vector_table("chunk_id", random_vectors(5), language="en"))
+    write_table(tmp_path / "in" / "0.parquet", "questions", [{"question_id": 1, "question": "Which form?"}])
+    arrivals = read_arrivals(spark, str(tmp_path / "in"), "questions")
+    query = escalation_stream(arrivals, chunks, store).keep_current("1 second")
+    try:
+        query.processAllAvailable()
+        assert len(copies()) == 1
+    finally:
+        query.stop()
+    deadline = time.monotonic() + 30
+    while copies() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not copies()
+
+
+def test_groups_beyond_those_stored_are_searched_as_well(spark, monkeypatch, either_plan):
+    monkeypatch.setattr(nearest, "MAX_STORED_GROUPS", 2)
+    points = vector_table("point_id", random_vectors(90, 8))
+    points = spark.createDataFrame(points.append_column("groups", [[["all", "a"], ["all", "b"], ["all", "c"]] * 30]))
+    probes = vector_table("probe_id", random_vectors(12, 8), k=3)
+    probes = spark.createDataFrame(probes.append_column("groups", [[["all"], ["a", "b"], ["c"], ["unknown"]] * 3]))
+    with closing(nearest.StoredPoints(points)) as stored:
+        found = tuples(nearest.nearest(probes, stored, 3, 8))
+    assert len(found) == 27 and found == tuples(nearest.nearest(probes, points, 3, 8))
+
+
 @pytest.fixture
 def batch_limit(spark, configure):
     """Start from large Arrow batches; the result tells how many bytes the next batch may have."""
