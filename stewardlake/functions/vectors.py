@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 768
 
+_ROWS_PER_SUM = 128
+
 
 def is_usable(embedding: Column, dimensions: int = DIMENSIONS) -> Column:
     """A filter for the embeddings that have `dimensions` finite numbers, not all zero."""
@@ -29,8 +31,12 @@ def usable_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> t
 
 
 def lengths(matrix: np.ndarray) -> np.ndarray:
-    """The Euclidean length of each row, in double precision."""
-    return np.sqrt(np.square(matrix, dtype=np.float64).sum(axis=1))
+    """The Euclidean length of each row, in double precision, to which only a few rows are widened at a time."""
+    squares = np.empty(len(matrix))
+    for start in range(0, len(matrix), _ROWS_PER_SUM):
+        part = slice(start, start + _ROWS_PER_SUM)
+        squares[part] = np.square(matrix[part], dtype=np.float64).sum(axis=1)
+    return np.sqrt(squares)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

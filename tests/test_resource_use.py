@@ -59,6 +59,18 @@ def test_scoring_more_points_takes_no_more_memory():
     assert peak(2000) * 1.2 > peak(12_000)
 
 
+def test_a_block_of_probes_is_not_copied_in_double_precision():
+    vectors = random_vectors(nearest.BLOCK_ROWS)
+    probes = vector_table("probe_id", vectors, groups=["all"], k=3)
+    tracemalloc.start()
+    try:
+        block = nearest._ProbeBlock(probes, DIMENSIONS)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * vectors.nbytes
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(block.lengths, np.linalg.norm(vectors.astype(float), axis=1))
+
+
 def test_a_large_group_is_searched_exactly_without_a_copy_per_block(spark, as_if_large):
     wanted, known = random_vectors(200, 256), random_vectors(2500, 256)
     probes = materialize(spark.createDataFrame(vector_table("probe_id", wanted, groups=["all"], k=1)))
