@@ -28,6 +28,7 @@ MAX_CENTRES = 16_384
 _SEED_ROWS_PER_CENTRE = 16
 _MAX_CAREFUL_SEEDS = 128
 _ROWS_PER_PRODUCT = 512
+_SCORES_PER_PRODUCT = 1 << 19
 
 _CENTRES = struct(centre_id=INT, centre=VECTOR)
 _MEMBERSHIP = struct(centre_id=INT, similarity=DOUBLE)
@@ -190,8 +191,9 @@ def _spread_out(units: np.ndarray, count: int, random: np.random.Generator, tria
 def _closest(units: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the positions of the `count` most similar centres, and the cosines to them."""
     places, cosines = np.empty((len(units), count), dtype=np.int64), np.empty((len(units), count))
-    for start in range(0, len(units), _ROWS_PER_PRODUCT):
-        part = slice(start, start + _ROWS_PER_PRODUCT)
+    step = min(_ROWS_PER_PRODUCT, _SCORES_PER_PRODUCT // max(len(centres), 1))
+    for start in range(0, len(units), step):
+        part = slice(start, start + step)
         scores = units[part] @ centres.T
         places[part] = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores)[:, :count]
         cosines[part] = np.take_along_axis(scores, places[part], axis=1)

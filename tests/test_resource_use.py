@@ -14,7 +14,7 @@ from stewardlake.assistant.replies import Chat
 from stewardlake.corpus.embedding import Embedder
 from stewardlake.functions.vectors import DIMENSIONS, to_list_array
 from stewardlake.llm import jaccard
-from stewardlake.operators import nearest
+from stewardlake.operators import centres, nearest
 from stewardlake.operators.centres import k_means
 from stewardlake.operators.lookups import BucketedLookup
 from stewardlake.plans.daily import OutputFolders, run_daily_offload
@@ -229,6 +229,23 @@ def test_vectors_meet_the_centres_in_small_batches(spark, batch_limit):
     assert batch_limit() <= 4 << 20
 
 
+def test_ranking_more_centres_takes_no_more_memory():
+    units = random_vectors(512, 8)
+
+    def peak(count):
+        directions = random_vectors(count, 8)
+        tracemalloc.start()
+        try:
+            _, cosines = centres._closest(units, directions, 4)
+            taken = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert np.allclose(cosines, -np.sort(-units @ directions.T)[:, :4])
+        return taken
+
+    assert peak(2048) * 1.2 > peak(centres.MAX_CENTRES)
+
+
 def test_compaction_shuffles_each_row_once(spark, store, as_if_large):
     def rows(start, end, tag):
         return spark.range(start, end).selectExpr("nullif(id, 0) AS id", f"'{tag}' AS tag")
